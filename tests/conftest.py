@@ -6,6 +6,7 @@ import pytest
 from shelfgauge.operators import joins
 from shelfgauge.session import create_session
 from shelfgauge.sources import scratch
+from tests import samples
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,16 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return samples.write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return samples.write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def settings(spark):
     """A context in which some of the session's settings are changed."""
