@@ -13,7 +13,10 @@ def two_sided_p_value(t: str, dof: str) -> str:
     p-value is the ratio of two tail integrals of that function and no gamma function is needed.
     Unlike the incomplete beta function, this stays accurate with trillions of observations.
     """
-    return f"({_tail(f'asinh(abs({t}) / sqrt({dof}))', dof)} / {_tail('0D', dof)})"
+    x = f"(abs({t}) / sqrt({dof}))"
+    # This is asinh(x); the built-in loses digits near 0, where large samples put x.
+    start = f"log1p({x} * (1 + {x} / (1 + hypot(1, {x}))))"
+    return f"({_tail(start, dof)} / {_tail('0D', dof)})"
 
 
 def _tail(start: str, dof: str) -> str:

@@ -78,14 +78,16 @@ def _on_common_brands(offers: DataFrame, stores: StorePair) -> DataFrame:
     return side_by_side(common, ["item_name"], stores)
 
 
-def common_brand_prices(offers: DataFrame, stores: StorePair) -> DataFrame:
+def common_brand_prices(
+    offers: DataFrame, stores: StorePair, *, count_brands: bool = False
+) -> DataFrame:
     """Per item, the two stores' mean prices on their common brands, with Student's t-test."""
     # Two different constant prices are as significant as can be, although t is undefined.
     apart = "std_a = 0 AND std_b = 0 AND mean_a != mean_b"
     p_value = f"IF({apart}, 0D, p_value)"
     return t_test(_on_common_brands(offers, stores)).selectExpr(
         "item_name",
-        "parts_a AS common_brands",
+        *(["parts_a AS common_brands"] if count_brands else []),
         "n_a",
         "n_b",
         "mean_a",

@@ -64,7 +64,7 @@ def brand_study(
 
         offers = materialize(fences.kept_summary(), "offers")
         overlap = brands.overlap(offers, stores)
-        comparison = brands.common_brand_prices(offers, stores)
+        comparison = brands.common_brand_prices(offers, stores, count_brands=True)
         draft.write("brand_overlap", overlap, file_format="csv")
         draft.write("overlap_report", brands.overlap_headline(overlap), file_format="csv")
         draft.write("common_brand_comparison", comparison, file_format="csv")

@@ -14,6 +14,7 @@ A location takes one writer at a time.
 import copy
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -31,6 +32,9 @@ log = logging.getLogger(__name__)
 
 CONCURRENT_WRITES = 8
 
+_TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
+_RUN_FOLDER = re.compile(r"v(?P<version>[0-9]{8,})-[0-9a-f]{12}")
+
 
 @dataclass
 class StoredTable:
@@ -76,9 +80,10 @@ class Snapshot:
         used = {folder for table in self.tables.values() for folder in table.folders}
         finished = (
             f"{name}/{run}"
-            for name in self.tables
+            for name in self.folder.names()
+            if _TABLE_NAME.fullmatch(name)
             for run in self.folder.names(name)
-            if _run_prefix(0) < run < _run_prefix(self.version + 1)
+            if (match := _RUN_FOLDER.fullmatch(run)) and int(match["version"]) <= self.version
         )
         return [f"{self.folder.uri}/{folder}" for folder in finished if folder not in used]
 
@@ -111,7 +116,7 @@ class Draft(Snapshot):
         self, name: str, rows: DataFrame, *, append: bool = False, file_format: str = "parquet"
     ) -> "Future[DataFrame]":
         """Start replacing or extending a table. The future holds the rows just written."""
-        folder = f"{name}/{_run_prefix(self.version)}{uuid.uuid4().hex[:12]}"
+        folder = f"{name}/v{self.version:08d}-{uuid.uuid4().hex[:12]}"
         written = StoredTable(rows.schema.toNullable().toDDL(), file_format, [folder])
         if append and name in self.tables:
             self.tables[name].folders.append(folder)
@@ -166,10 +171,6 @@ def _manifest_name(version: int) -> str:
     return f"_versions/{version:08d}.json"
 
 
-def _run_prefix(version: int) -> str:
-    return f"v{version:08d}-"
-
-
 def _latest_version(folder: Folder) -> int:
     """Versions have no gaps, so a few probes find the last one even after a million batches."""
     found, step = 0, 1

@@ -72,7 +72,7 @@ def broadcast_threshold(spark: SparkSession) -> int:
 def listed_files(scan: DataFrame) -> DataFrame:
     """`scan.inputFiles()` as a column `file_uri`, without copying the list into Python."""
     spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     listing = spark._jsparkSession.createDataset(uris, as_text).toDF()
     return DataFrame(listing, spark).toDF("file_uri")

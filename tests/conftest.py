@@ -46,6 +46,36 @@ def empty_tables(tmp_path_factory):
     return samples.write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["awkward_tables", "medium_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A context whose job must die just before, or just `after`, it first calls a method."""
+
+    @contextmanager
+    def at(owner, method, *, after=False):
+        original = getattr(owner, method)
+
+        def stop(*arguments):
+            if after:
+                original(*arguments)
+            raise InterruptedError("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(owner, method, stop)
+            yield
+
+    return at
+
+
 @pytest.fixture
 def settings(spark):
     """A context in which some of the session's settings are changed."""
