@@ -12,6 +12,7 @@ from shelfgauge.plans import (
     dashboards,
     ingest,
     loads,
+    matched,
     models,
     products,
     quality,
@@ -41,6 +42,7 @@ AREAS = {
     "Products and categories": _plans_in(products),
     "Stores": _plans_in(stores),
     "Trends": _plans_in(trends),
+    "Matched products": _plans_in(matched),
     "Basket": _plans_in(baskets),
     "Brands": _plans_in(brands),
     "Studies": _plans_in(studies),

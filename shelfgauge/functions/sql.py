@@ -1,5 +1,6 @@
 """Glue between Python values and Spark SQL text."""
 
+import math
 import re
 from collections.abc import Iterable
 from datetime import date
@@ -23,7 +24,7 @@ def literal(value: str | int | float | date) -> str:
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, float):
-        return f"double('{float(value)!r}')"
+        return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, int):
         return str(value)
     raise TypeError(f"no SQL literal for {value!r}")

@@ -1,8 +1,10 @@
 """Reading the text of sheet cells and product names."""
 
+import re
 import string
+from collections.abc import Sequence
 
-from shelfgauge.functions.sql import literal, one_of
+from shelfgauge.functions.sql import literal
 
 # What collectors and spreadsheet tools write into a cell that has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
@@ -11,18 +13,18 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan",
 PRICE_DECORATIONS = ("KES", "KSH", "\N{NO-BREAK SPACE}", ",")
 
 _SPACE = r"\p{IsWhite_Space}"
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+_NO_SPACE = r"\P{IsWhite_Space}"
+_UNCASED = r"([^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 _PADDED_NUMBER = literal(rf"\A{_SPACE}*+({_DECIMAL}){_SPACE}*+\z")
 _PADDING = literal(rf"\A{_SPACE}++|{_SPACE}++\z")
-_WORD = literal(rf"[^{_SPACE}]+")
-_CASE_RUN = literal(rf"[{_CASED}]+|[^{_CASED}]+")
 
 
 def unless_missing(cell: str) -> str:
     """The cell unchanged, or null if it holds a missing-value marker."""
-    return f"IF({one_of(cell, MISSING_MARKERS)}, NULL, {cell})"
+    markers = ", ".join(map(literal, MISSING_MARKERS))
+    return f"IF(array_contains(array({markers}), {cell}), NULL, {cell})"
 
 
 def stripped(text: str) -> str:
@@ -30,14 +32,18 @@ def stripped(text: str) -> str:
     return f"regexp_replace({text}, {_PADDING}, '')"
 
 
-def words(text: str) -> str:
-    """The array of words in `text`, split at Unicode white space."""
-    return f"regexp_extract_all({text}, {_WORD}, 0)"
+def first_word(text: str, *, min_length: int = 1, other_than: Sequence[str] = ()) -> str:
+    """The first such word of `text`, or null. Words end at Unicode white space."""
+    excluded = "".join(f"(?!{re.escape(word)}(?!{_NO_SPACE}))" for word in other_than)
+    word = f"(?<!{_NO_SPACE}){excluded}{_NO_SPACE}{{{min_length},}}"
+    return f"regexp_substr({text}, {literal(word)})"
 
 
 def title_case(text: str) -> str:
-    """Capitalise every run of letters, as in O'Neil and Non-Aromatic; `initcap` needs spaces."""
-    return f"array_join(transform(regexp_extract_all({text}, {_CASE_RUN}, 0), r -> initcap(r)), '')"
+    """Capitalise every run of letters, as in O'Neil and Non-Aromatic."""
+    # `initcap` starts words only after spaces, so one is lent to every character without case.
+    spaced = f"regexp_replace({text}, {literal(_UNCASED)}, '$1 ')"
+    return f"regexp_replace(initcap({spaced}), {literal(_UNCASED + ' ')}, '$1')"
 
 
 def contains_phrase(text: str, phrase: str) -> str:
@@ -48,7 +54,7 @@ def contains_phrase(text: str, phrase: str) -> str:
 
 def parse_number(text: str) -> str:
     """`text` as a finite decimal number, else null. A bare cast would accept '12.5f' and 'inf'."""
-    number = f"try_cast(regexp_extract({text}, {_PADDED_NUMBER}, 1) AS DOUBLE)"
+    number = f"double(get(regexp_extract_all({text}, {_PADDED_NUMBER}, 1), 0))"
     # '1e999' overflows to infinity. Removing that from an array names the number only once, where
     # a comparison would run the pattern a second time.
     return f"get(array_remove(array_remove(array({number}), double('inf')), double('-inf')), 0)"

@@ -10,6 +10,7 @@ from shelfgauge.functions.dates import week_label
 from shelfgauge.functions.numbers import NOISE, denoised, percent
 from shelfgauge.functions.sql import exprs, literal
 from shelfgauge.operators.distributions import bin_edge, with_empty_bins
+from shelfgauge.operators.series import smoothed
 from shelfgauge.operators.significance import StorePair, effect_size, t_test
 
 ITEM_DAY = ("price_date", "store_name", "item_name")
@@ -87,6 +88,16 @@ def like_for_like(item_days: DataFrame, stores: StorePair) -> DataFrame:
     )
 
 
+def cost_trend(costs: DataFrame, window: int) -> DataFrame:
+    """Each store's daily costs, raw and smoothed over `window` collection days."""
+    return smoothed(costs, ["store_name"], "basket_cost", "smoothed_cost", window)
+
+
+def item_trend(item_days: DataFrame, window: int) -> DataFrame:
+    """Each item's daily mean price per store, raw and smoothed over `window` collection days."""
+    return smoothed(item_days, ["item_name", "store_name"], "avg_price", "smoothed_price", window)
+
+
 def weekly_summary(costs: DataFrame) -> DataFrame:
     """The number, mean and spread of each store's baskets per week."""
     weeks = costs.selectExpr(f"{week_label('price_date')} AS year_week", "store_name", "basket_cost")
@@ -202,3 +213,27 @@ def conclusion(costs: DataFrame, stores: StorePair) -> DataFrame:
         "cohens_d",
         "effect",
     )
+
+
+def store_overview(costs: DataFrame, offers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each store's key figures, from its daily costs and its summaries per brand and product."""
+    by_product = products.groupBy("store_name").agg(
+        *exprs("sum(observations) AS observations", "count(*) AS products")
+    )
+    by_brand = offers.groupBy("store_name").agg(
+        *exprs("count(DISTINCT brand) AS brands", "count(DISTINCT item_name) AS items_count")
+    )
+    by_day = costs.groupBy("store_name").agg(
+        *exprs(
+            "count(*) AS days",
+            "datediff(max(price_date), min(price_date)) AS span_days",
+            "avg(basket_cost) AS avg_basket_cost",
+        )
+    )
+    return by_product.join(by_brand, "store_name").join(by_day, "store_name")
+
+
+def definition(items: DataFrame, item_days: DataFrame) -> DataFrame:
+    """The basket's items with their number of observations."""
+    seen = item_days.groupBy("item_name").agg(*exprs("sum(observations) AS observations"))
+    return items.join(seen, "item_name", "left").fillna(0, "observations")

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shelfgauge.functions.sql import exprs, literal, partition_by
+from shelfgauge.operators.joins import fits_broadcast
 from shelfgauge.operators.summaries import counts_as_summary, merge
 
 QUARTILES = {"p25": 0.25, "median_price": 0.5, "p75": 0.75}
@@ -14,16 +15,28 @@ _SLICE = "signum(price) * floor(log1p(abs(price)) * 1000)"
 
 
 def describe(
-    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
+    counts: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float] = QUARTILES,
+    *,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """The summary per `keys` of price counts, with exact, linearly interpolated quantiles.
 
-    Spark's `percentile` holds all distinct values of a group in the memory of one task. Here a
-    group is ranked in narrow price slices, spread over the cluster. `counts` is read twice, so it
-    should be a stored table.
+    Spark's `percentile` holds all distinct values of a group in the memory of one task, so it is
+    used only if the counts are small enough to broadcast. Otherwise each group is ranked in narrow
+    price slices, spread over the cluster. `counts` is a stored table, or part of the one `bound`.
     """
-    picks = (f"{_quantile(level)} AS {name}" for name, level in quantiles.items())
-    return merge(counts_as_summary(_ranked(counts, keys)), keys, *picks)
+    if fits_broadcast(counts if bound is None else bound):
+        levels = f"array({', '.join(map(literal, quantiles.values()))})"
+        picks = [
+            f"percentile(price, {levels}, observations)[{place}] AS {name}"
+            for place, name in enumerate(quantiles)
+        ]
+    else:
+        counts = _ranked(counts, keys)
+        picks = [f"{_quantile(level)} AS {name}" for name, level in quantiles.items()]
+    return merge(counts_as_summary(counts), keys, *picks)
 
 
 def _ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

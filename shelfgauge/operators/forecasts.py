@@ -1,19 +1,21 @@
 """Forecasting any number of daily price series.
 
-Spark builds the gapless series, shuffles each to one task as an array of at most one value per
-calendar day, and expands the fitted models into forecasts. Only the fit itself runs in Python.
+Spark averages the facts per series and day, shuffles each series to one task as an array of at
+most one value per calendar day, and expands the fitted models into forecasts. Only the fit itself
+runs in Python.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgauge.functions.numbers import percent
-from shelfgauge.functions.sql import exprs, literal
+from shelfgauge.functions.numbers import NOISE, percent
+from shelfgauge.functions.sql import exprs, literal, partition_by
 from shelfgauge.operators import holt_winters
 from shelfgauge.operators.holt_winters import PERIOD
-from shelfgauge.operators.series import gapless
 
 MODEL_COLUMNS = ("alpha", "beta", "gamma", "start_state")
 BAND_COLUMNS = ("forecast_date", "days_ahead", "forecast", "lower_bound", "upper_bound")
@@ -21,32 +23,44 @@ BAND_COLUMNS = ("forecast_date", "days_ahead", "forecast", "lower_bound", "upper
 # Half the width of the error band, in standard deviations of the one-day errors.
 BAND_WIDTH = 1.96
 
+_FITTED = f"{holt_winters.MODEL}, current_avg DOUBLE"
+
 
 def fit_models(daily: DataFrame, keys: Sequence[str], min_dates: int = 10) -> DataFrame:
     """One model per series of a summary per `keys` and price_date with at least `min_dates` rows.
 
-    Beside the model stand last_date and current_avg, the mean of the last week.
+    Days without a row repeat the day before. Beside the model stand last_date and current_avg, the
+    mean of the last week.
     """
     if min_dates <= PERIOD:
         raise ValueError("a weekly pattern and a trend need more than a week of dates")
-    series = gapless(daily, keys, min_dates).groupBy(*keys)
+    # The rows are unique already, so collecting parts of a series before the shuffle gains nothing.
+    series = daily.repartition(*keys).groupBy(*keys)
     return (
         series.agg(
             *exprs(
                 "max(price_date) AS last_date",
-                "sort_array(collect_list(struct(price_date, avg_price))).avg_price AS prices",
+                "collect_list(unix_date(price_date)) AS days",
+                "collect_list(avg_price) AS prices",
             )
         )
-        .withColumn("model", F.pandas_udf(holt_winters.fit, holt_winters.MODEL)("prices"))
-        .selectExpr(
-            *keys,
-            "last_date",
-            f"{_mean(f'slice(prices, -{PERIOD}, {PERIOD})')} AS current_avg",
-            "model.*",
-        )
+        .where(f"size(days) >= {literal(min_dates)}")
+        .withColumn("model", F.pandas_udf(_fit, _FITTED)("days", "prices"))
+        .selectExpr(*keys, "last_date", "model.*")
     )
 
 
+def _fit(days: pd.Series, prices: pd.Series) -> pd.DataFrame:
+    series = pd.Series(map(_every_day, days, prices))
+    return holt_winters.fit(series).assign(current_avg=[each[-PERIOD:].mean() for each in series])
+
+
+def _every_day(days: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """The prices in order of their days, each repeated until the next."""
+    order = days.argsort()
+    return prices[order].repeat(np.diff(days[order], append=days.max() + 1))
+
+
 def daily_forecasts(models: DataFrame, horizon: int) -> DataFrame:
     """Repeat each model for the next `horizon` days, with the `BAND_COLUMNS`."""
     return models.selectExpr("*", f"explode({_days(horizon)}) AS days_ahead").selectExpr(
@@ -82,6 +96,32 @@ def item_forecasts(item_days: DataFrame, horizon: int) -> DataFrame:
     )
 
 
+def backtest(daily: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    """Fit each series of a stored daily summary without its last `horizon` days; score it on them.
+
+    The errors are mean absolute ones over the held-out days that have prices. naive_error is that
+    of simply repeating the mean of the last week.
+    """
+    cutoff = f"max(price_date) OVER ({partition_by(keys)}) - {literal(horizon)}"
+    split = daily.selectExpr(*keys, "price_date", "avg_price", f"price_date > {cutoff} AS held_out")
+    models = fit_models(split.where("NOT held_out"), keys)
+    error = f"abs(avg_price - ({_forecast('datediff(price_date, last_date)')}))"
+    in_band = f"count_if({error} <= {literal(BAND_WIDTH)} * error_std + {NOISE})"
+    return (
+        split.where("held_out")
+        .join(models, list(keys))
+        .groupBy(*keys)
+        .agg(
+            *exprs(
+                "count(*) AS days_tested",
+                f"avg({error}) AS forecast_error",
+                "avg(abs(avg_price - current_avg)) AS naive_error",
+                f"{percent(in_band, 'count(*)')} AS within_band_pct",
+            )
+        )
+    )
+
+
 def _days(horizon: int) -> str:
     if horizon < 1:
         raise ValueError("the horizon must be at least one day")

@@ -29,7 +29,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: str | None,
     bound: DataFrame | None = None,
     remeasure: bool = False,
 ) -> DataFrame:
@@ -41,7 +41,8 @@ def lookup(
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         spread_by: a column of `rows` that varies within a key, such as their id. The salt is its
-            hash rather than a random number, so a retried task deals its rows the same way.
+            hash rather than a random number, so a retried task deals its rows the same way. None
+            says that `rows` are already aggregated to a few per key and need no salt.
         bound: a stored table that is at least as large as `table`. Catalyst cannot estimate the
             size of joins and aggregates, so that of `bound` is checked in its place.
         remeasure: `table` may be far smaller than `bound`. If `bound` is too large, write `table`
@@ -54,6 +55,8 @@ def lookup(
         small = fits_broadcast(table)
     if small:
         return rows.join(F.broadcast(table), keys, how)
+    if spread_by is None:
+        return rows.join(table, keys, how)
 
     types = dict(rows.dtypes)
     fingerprint = "xxhash64(" + ", ".join(f"CAST({key} AS {types[key]})" for key in keys) + ")"

@@ -12,7 +12,7 @@ from shelfgauge.operators import dimensions
 from shelfgauge.operators.dimensions import IdBlock
 from shelfgauge.operators.joins import lookup
 from shelfgauge.schemas import WAREHOUSE_TABLES
-from shelfgauge.sources.scratch import materialize
+from shelfgauge.sources.scratch import materialize, materialize_all
 from shelfgauge.sources.snapshots import Draft
 from shelfgauge.sources.warehouse import Warehouse
 
@@ -98,7 +98,7 @@ def _insert(
     labels = rows.groupBy("price_date", "store_name", "category_name").agg(
         *exprs(f"count_if({LOADABLE}) AS loaded", "count(*) - loaded AS skipped")
     )
-    labels = materialize(labels, "labels")
+    labels, catalogue = materialize_all(labels=labels, products=dimensions.products(rows, order))
 
     def add(name: str, candidates: DataFrame):
         if name in draft.tables and name in _NATURAL_KEYS:
@@ -113,7 +113,6 @@ def _insert(
     categories = add("dim_categories", labels.selectExpr("category_name").dropna().distinct())
     stores = add("dim_stores", labels.selectExpr("store_name").distinct())
     dates = add("dim_dates", dimensions.calendar(labels))
-    catalogue = dimensions.products(rows, order)
     counts = labels.selectExpr("coalesce(sum(loaded), 0)", "coalesce(sum(skipped), 0)").first()
 
     categories.result()

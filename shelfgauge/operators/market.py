@@ -99,9 +99,7 @@ def store_correlation(observations: Observations, listings: DataFrame) -> DataFr
     Stores are paired only after the facts have shrunk to one mean per store and day. `listings`
     needs product_name and store_name.
     """
-    spread = listings.groupBy("product_name").agg(
-        *exprs("count(DISTINCT store_name) AS stores")
-    )
+    spread = listings.groupBy("product_name").agg(*exprs("count(DISTINCT store_name) AS stores"))
     shared = materialize(spread.where("stores > 1").selectExpr("product_name"), "shared-products")
     if shared.count() <= MIN_SHARED_PRODUCTS:
         shared = shared.where("false")

@@ -7,10 +7,11 @@ wanted: summaries aggregate by product id first, and single rows go through a sa
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from shelfgauge.functions.sql import one_of
+from shelfgauge.functions.sql import exprs, one_of
 from shelfgauge.operators.joins import fits_broadcast, lookup
 from shelfgauge.operators.summaries import merge, summarise
 from shelfgauge.sources.scratch import materialize
@@ -32,13 +33,13 @@ _EXTREMES = {
 class Observations:
     """Facts that count if `products` has their product_id, or flat rows without `products`.
 
-    `catalogue` is the stored table that bounds the size of `products`; `narrowed` says that
-    `products` may be much smaller than that.
+    The catalogue of `warehouse` bounds the size of `products`; `narrowed` says that they may be
+    much smaller than that.
     """
 
     facts: DataFrame
     products: DataFrame | None = None
-    catalogue: DataFrame | None = None
+    warehouse: Warehouse | None = None
     narrowed: bool = False
 
     def where(self, condition: str) -> "Observations":
@@ -67,7 +68,7 @@ class Observations:
             names,
             ["product_name"],
             spread_by="product_id",
-            bound=self.catalogue,
+            bound=self._catalogue,
             remeasure=True,
         )
         return replace(self, products=products, narrowed=True)
@@ -82,27 +83,46 @@ class Observations:
             self.products.selectExpr("product_id", *attributes),
             ["product_id"],
             spread_by="price_id",
-            bound=self.catalogue,
+            bound=self._catalogue,
             remeasure=self.narrowed,
         ).selectExpr(*columns)
 
     def summary(self, *keys: str, extremes: Sequence[str] = ()) -> DataFrame:
         """The price summary per `keys`; `extremes` adds first_id, first_date or last_date."""
+        parts = self.parts(*keys, extremes=extremes)
+        if not self._aggregates_first(keys):
+            return parts
+        return merge(parts, keys, *(f"{_EXTREMES[name][0]}({name}) AS {name}" for name in extremes))
+
+    def parts(self, *keys: str, extremes: Sequence[str] = ()) -> DataFrame:
+        """A `summary` that may have several rows per key, for callers that merge it anyway."""
         taken = [f"{_EXTREMES[name][0]}({_EXTREMES[name][1]}) AS {name}" for name in extremes]
         if not self._aggregates_first(keys):
             needed = dict.fromkeys([*keys, "price", *(_EXTREMES[name][1] for name in extremes)])
             return summarise(self.rows(*needed), keys, *taken)
+
+        # Grouping by ids is cheaper than by names, and leaves a hot product a handful of rows.
         attributes = self._product_columns(keys)
-        by_id = ["product_id", *(key for key in keys if key not in attributes)]
-        parts = summarise(self.facts, by_id, *taken).join(self.products, "product_id")
-        return merge(parts, keys, *(f"{_EXTREMES[name][0]}({name}) AS {name}" for name in extremes))
+        others = ["store_id" if key == "store_name" else key for key in keys if key not in attributes]
+        parts = summarise(self.facts, ["product_id", *others], *taken)
+        if "store_name" in keys:
+            parts = lookup(parts, self.warehouse["dim_stores"], ["store_id"], spread_by="product_id")
+        return lookup(parts, self.products, ["product_id"], spread_by=None, bound=self._catalogue)
+
+    def with_name_keys(self) -> tuple["Observations", DataFrame]:
+        """These observations with name_key, a number per product name, and the table of both.
+
+        Shuffles about as large as the facts carry the number, and get the name back afterwards.
+        """
+        names = self._catalogue.groupBy("product_name").agg(*exprs("min(product_id) AS name_key"))
+        return self.of_names(names), names
 
     def reusable(self, *columns: str) -> "Observations":
         """These observations for a job that reads `columns` of them several times.
 
         A broadcast join is cheaper to repeat than to store; a shuffled one is stored.
         """
-        if self.products is None or fits_broadcast(self.catalogue):
+        if self.products is None or fits_broadcast(self._catalogue):
             return self
         return Observations(materialize(self.rows(*columns), "observations"))
 
@@ -114,6 +134,10 @@ class Observations:
         found = self.products.where(one_of("product_id", {fact.product_id for fact in glance}))
         return found.isEmpty() and self.rows("price_id").isEmpty()
 
+    @cached_property
+    def _catalogue(self) -> DataFrame:
+        return catalogue_of(self.warehouse)
+
     def _product_columns(self, columns: Sequence[str]) -> list[str]:
         return [name for name in columns if name in self.products.columns]
 
@@ -121,7 +145,7 @@ class Observations:
         # A product has about one fact per store and day, so a daily grain would not shrink them.
         if self.products is None or "price_date" in keys:
             return False
-        return not fits_broadcast(self.catalogue)
+        return "product_name" in keys or not fits_broadcast(self._catalogue)
 
 
 def catalogue_of(warehouse: Warehouse) -> DataFrame:
@@ -150,7 +174,7 @@ def all_prices(warehouse: Warehouse, *, dated: bool = True, categories: bool = T
     With `dated` or `categories` off, that dimension is not read and plays no role.
     """
     products = with_category_names(warehouse) if categories else warehouse["dim_products"]
-    return Observations(located_facts(warehouse, dated=dated), products, catalogue_of(warehouse))
+    return Observations(located_facts(warehouse, dated=dated), products, warehouse)
 
 
 def shelf_prices(warehouse: Warehouse) -> Observations:
@@ -158,7 +182,7 @@ def shelf_prices(warehouse: Warehouse) -> Observations:
     return Observations(
         located_facts(warehouse).where("price > 0"),
         with_category_names(warehouse).where("category_name IS NOT NULL"),
-        catalogue_of(warehouse),
+        warehouse,
     )
 
 

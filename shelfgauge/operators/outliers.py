@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfgauge.functions.numbers import NOISE, comparable, percent
 from shelfgauge.functions.sql import exprs, literal
 from shelfgauge.operators.distributions import describe
-from shelfgauge.operators.joins import lookup
+from shelfgauge.operators.joins import fits_broadcast, lookup
 from shelfgauge.operators.observations import FLAT_COLUMNS, Observations
 from shelfgauge.operators.ranking import top
 from shelfgauge.operators.summaries import counts_as_summary, merge, price_counts
@@ -30,10 +30,12 @@ class Fences:
         self._keys = keys
         self._counts = materialize(price_counts(facts, keys), "price-counts")
         margin = f"IF(observations < {MIN_FENCED_GROUP}, NULL, {literal(reach)} * (q3 - q1))"
-        limits = describe(self._counts, keys, {"q1": 0.25, "q3": 0.75}).selectExpr(
+        self._limits = describe(self._counts, keys, {"q1": 0.25, "q3": 0.75}).selectExpr(
             *keys, f"q1 - {margin} AS lower_fence", f"q3 + {margin} AS upper_fence"
         )
-        self._limits = materialize(limits, "fences")
+        self._bound = self._counts
+        if not fits_broadcast(self._counts):
+            self._limits = self._bound = materialize(self._limits, "fences")
 
     def kept_facts(self) -> DataFrame:
         """The facts within their fences."""
@@ -43,14 +45,13 @@ class Fences:
         """The facts outside their fences, with lower_fence and upper_fence."""
         return self._judged(self._facts, "price_id").where("is_outlier").drop("is_outlier")
 
-    def kept_counts(self) -> DataFrame:
-        """The price counts of the kept facts."""
-        kept = self._judged(self._counts, "price").where("NOT is_outlier")
-        return kept.selectExpr(*self._keys, "price", "observations")
-
     def kept_summary(self) -> DataFrame:
         """The price summary of each group's kept facts."""
-        return merge(counts_as_summary(self.kept_counts()), self._keys)
+        return merge(counts_as_summary(self._kept_counts()), self._keys)
+
+    def kept_quartiles(self, keys: Sequence[str]) -> DataFrame:
+        """The price summary and exact quartiles of the kept facts per some of the group's keys."""
+        return describe(self._kept_counts(), keys, bound=self._counts)
 
     def removed_summary(self) -> DataFrame:
         """The number, lowest and highest price of the outliers of each group that has any."""
@@ -69,9 +70,12 @@ class Fences:
             )
         ).selectExpr("*", f"{percent('kept', 'sum(kept) OVER ()')} AS kept_share_pct")
 
+    def _kept_counts(self) -> DataFrame:
+        return self._judged(self._counts, "price").where("NOT is_outlier")
+
     def _judged(self, rows: DataFrame, spread_by: str) -> DataFrame:
         outside = f"price < lower_fence - {NOISE} OR price > upper_fence + {NOISE}"
-        fenced = lookup(rows, self._limits, self._keys, spread_by=spread_by)
+        fenced = lookup(rows, self._limits, self._keys, spread_by=spread_by, bound=self._bound)
         return fenced.selectExpr("*", f"coalesce({outside}, false) AS is_outlier")
 
 

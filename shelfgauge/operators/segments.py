@@ -65,7 +65,8 @@ def clustered(features: DataFrame, clusters: int = 4, seed: int = 42) -> DataFra
     cells, weights = _grid(points)
     nearest = "0"
     if len(cells):
-        nearest = _nearest(_converged(points, _best_start(cells, weights, clusters, seed), clusters))
+        centres = _converged(points, _best_start(cells, weights, clusters, seed), clusters)
+        nearest = _smallest(_distances(centres))
     return points.selectExpr("product_name", *FEATURES, f"{nearest} AS cluster_no")
 
 
@@ -87,7 +88,7 @@ def profiles(products: DataFrame) -> DataFrame:
         """,
         args={"volatile": VOLATILE_CV},
         products=products,
-        limits=describe(counts, [], TIER_QUANTILES),
+        limits=describe(counts, [], TIER_QUANTILES, bound=products),
     )
 
 
@@ -117,10 +118,10 @@ def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
     """The centres of the best of `RESTARTS` weighted k-means++ runs, cheapest segment first."""
-    random = np.random.default_rng(seed)
+    random, columns = np.random.default_rng(seed), cells.T.copy()
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([np.square(cells - centre).sum(axis=1) for centre in centres])
+        return np.square(columns - np.asarray(centres)[:, :, None]).sum(axis=1)
 
     def run() -> np.ndarray:
         centres, odds = [], weights
@@ -147,7 +148,7 @@ def _converged(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndar
     """Lloyd's algorithm with one aggregation over all products per iteration."""
     previous = None
     for _ in range(MAX_ITERATIONS):
-        before = "-1" if previous is None else _nearest(previous)
+        before = "-1" if previous is None else _smallest(_distances(previous))
         measures = ["count(*) AS size", "count_if(moved) AS moved"]
         measures.append(f"array({', '.join(f'avg({axis})' for axis in _AXES)}) AS mean")
         if len(centres) < clusters:
@@ -155,7 +156,7 @@ def _converged(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndar
         assigned = points.selectExpr(
             *_AXES,
             f"{_distances(centres)} AS distances",
-            f"{_nearest(centres)} AS cluster_no",
+            f"{_smallest('distances')} AS cluster_no",
             f"cluster_no != {before} AS moved",
         )
         found = sorted(assigned.groupBy("cluster_no").agg(*exprs(*measures)).collect())
@@ -175,13 +176,13 @@ def _converged(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndar
 
 
 def _distances(centres: np.ndarray) -> str:
-    def squared(centre: np.ndarray) -> str:
-        gaps = (f"({axis} - {literal(value)})" for axis, value in zip(_AXES, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return f"array({', '.join(squared(centre) for centre in centres)})"
+    """The array of a point's squared distances to the centres."""
+    squares = (
+        " + ".join(f"pow({axis} - {literal(value)}, 2)" for axis, value in zip(_AXES, centre))
+        for centre in centres
+    )
+    return f"array({', '.join(squares)})"
 
 
-def _nearest(centres: np.ndarray) -> str:
-    distances = _distances(centres)
+def _smallest(distances: str) -> str:
     return f"int(array_position({distances}, array_min({distances})) - 1)"

@@ -4,17 +4,20 @@ Rules and brand lists are tables that analysts edit. They are applied once per p
 price observation.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from shelfgauge.functions.sql import exprs, literal, one_of
-from shelfgauge.functions.text import stripped, title_case, words
+from shelfgauge.functions.text import first_word, stripped, title_case
 from shelfgauge.operators.joins import fits_broadcast, lookup
 from shelfgauge.operators.observations import catalogue_of, located_facts
 from shelfgauge.sources.scratch import materialize, unshuffled_if_tiny
 from shelfgauge.sources.warehouse import Warehouse
 
+# The rule sets of basket_rules: with many exclusions, with few, and without bulk packs.
+STRICT, BROAD, PIECE = "strict", "broad", "piece"
+# The lists of brand_terms.
+SHORT_LIST, LONG_LIST = "short", "long"
+
 # Words that describe a staple and so are passed over when guessing its brand.
 DESCRIPTIVE_WORDS = (
     "FORTIFIED",
@@ -32,19 +35,6 @@ DESCRIPTIVE_WORDS = (
 MAX_COMPILED_TERMS = 256
 _ANCHOR_LENGTH = 4
 
-
-@dataclass(frozen=True)
-class Method:
-    """A way to pick the basket: the rule set for items and the list of brands that goes with it."""
-
-    rule_set: str
-    brand_list: str
-
-
-STRICT = Method("strict", "short")
-BROAD = Method("broad", "short")
-SINGLE_PACKS = Method("piece", "long")
-
 _FITS = """forall(rule.all_words, word -> contains(name_key, word))
     AND (size(rule.any_words) = 0 OR exists(rule.any_words, word -> contains(name_key, word)))
     AND NOT exists(rule.no_words, word -> contains(name_key, word))"""
@@ -87,26 +77,30 @@ def with_brand(
 
     With the 'long' list, the fallback passes over descriptive and very short words.
     """
-    listed = terms.where(f"brand_list = {literal(brand_list)}").selectExpr("term_id", "term")
+    listed = terms.where(f"brand_list = {literal(brand_list)}").selectExpr(
+        "term_id", "term", f"{title_case('term')} AS listed_brand"
+    )
     named = products.selectExpr("*", "upper(product_name) AS upper_name")
-    guesses = [f"get({words('upper_name')}, 0)", "'Unknown'"]
-    if brand_list == "long":
-        telling = f"length(word) > 2 AND NOT {one_of('word', DESCRIPTIVE_WORDS)}"
-        guesses.insert(0, f"get(filter({words('upper_name')}, word -> {telling}), 0)")
-    brand = title_case(f"coalesce(term, {', '.join(guesses)})")
-    return _with_first_term(named, listed).selectExpr(
-        "* EXCEPT (upper_name, term)", f"{brand} AS {column}"
+    guess = first_word("upper_name")
+    if brand_list == LONG_LIST:
+        telling = first_word("upper_name", min_length=3, other_than=DESCRIPTIVE_WORDS)
+        guess = f"coalesce({telling}, {guess})"
+    return _with_listed_brand(named, listed).selectExpr(
+        "* EXCEPT (upper_name, listed_brand)",
+        f"coalesce(listed_brand, {title_case(guess)}, 'Unknown') AS {column}",
     )
 
 
-def _with_first_term(named: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add `term`, the listed term with the lowest id that upper_name contains, if any."""
+def _with_listed_brand(named: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add the listed_brand of the term with the lowest id that upper_name contains, if any."""
     terms = sorted(listed.take(MAX_COMPILED_TERMS + 1))
     if len(terms) <= MAX_COMPILED_TERMS:
         cases = " ".join(
-            f"WHEN contains(upper_name, {literal(term)}) THEN {literal(term)}" for _, term in terms
+            f"WHEN contains(upper_name, {literal(term)}) THEN {literal(brand)}"
+            for _, term, brand in terms
         )
-        return named.selectExpr("*", f"CASE {cases} END AS term" if cases else "string(NULL) AS term")
+        found = f"CASE {cases} END" if cases else "string(NULL)"
+        return named.selectExpr("*", f"{found} AS listed_brand")
 
     # A name can only contain a term if the term's first characters are among its short substrings.
     # That gives an equi-join; the whole term is then tested against the whole name.
@@ -119,37 +113,24 @@ def _with_first_term(named: DataFrame, listed: DataFrame) -> DataFrame:
         lookup(probes, anchored, ["anchor"], spread_by="product_id")
         .where("contains(upper_name, term)")
         .groupBy("product_id")
-        .agg(*exprs("min_by(term, term_id) AS term"))
+        .agg(*exprs("min_by(listed_brand, term_id) AS listed_brand"))
     )
     return named.join(found, "product_id", "left")
 
 
-def staple_products(
-    warehouse: Warehouse, method: Method, *, brands: bool = False, ranges: bool = True
-) -> DataFrame:
-    """The products that are staples, with item_name and, as asked, brand and plausible range."""
-    rules = warehouse["basket_rules"].where(f"rule_set = {literal(method.rule_set)}")
+def staple_products(warehouse: Warehouse, rule_set: str, brand_list: str | None = None) -> DataFrame:
+    """The products that are staples, with item_name and, given a list, brand."""
+    rules = warehouse["basket_rules"].where(f"rule_set = {literal(rule_set)}")
     staples = match_items(warehouse["dim_products"], rules)
-    if brands:
-        staples = with_brand(staples, warehouse["brand_terms"], method.brand_list)
-    if ranges:
-        plausible = warehouse["basket_items"].selectExpr(
-            "item_name", "min_price AS lowest_plausible", "max_price AS highest_plausible"
-        )
-        staples = lookup(staples, plausible, ["item_name"], spread_by="product_id")
-    return staples
+    return with_brand(staples, warehouse["brand_terms"], brand_list) if brand_list else staples
 
 
-def staple_facts(warehouse: Warehouse, staples: DataFrame) -> DataFrame:
-    """The facts of known dates and stores that belong to `staples`, with its columns."""
-    return lookup(
-        located_facts(warehouse),
-        staples,
-        ["product_id"],
-        spread_by="price_id",
-        bound=catalogue_of(warehouse),
-        remeasure=True,
+def with_price_range(staples: DataFrame, items: DataFrame) -> DataFrame:
+    """Keep the products of the basket's `items`, and add the ends of their plausible prices."""
+    ranges = items.selectExpr(
+        "item_name", "min_price AS lowest_plausible", "max_price AS highest_plausible"
     )
+    return lookup(staples, ranges, ["item_name"], spread_by="product_id")
 
 
 def range_checked(facts: DataFrame) -> DataFrame:
@@ -161,28 +142,28 @@ def range_checked(facts: DataFrame) -> DataFrame:
     )
 
 
-def screened_facts(warehouse: Warehouse, method: Method, *, brands: bool = False) -> DataFrame:
-    """All facts of staples, with their range_check."""
-    return range_checked(staple_facts(warehouse, staple_products(warehouse, method, brands=brands)))
-
-
 def plausible(screened: DataFrame) -> DataFrame:
     """The facts or summary rows within their item's price range."""
     return screened.where("range_check = 0")
 
 
-def basket_facts(warehouse: Warehouse, method: Method, *, brands: bool = False) -> DataFrame:
+def screened_facts(warehouse: Warehouse, rule_set: str, *, brands: bool = False) -> DataFrame:
+    """All facts of staples, with their range_check and, if asked, their brand by the short list."""
+    staples = staple_products(warehouse, rule_set, SHORT_LIST if brands else None)
+    return range_checked(_facts_of(warehouse, with_price_range(staples, warehouse["basket_items"])))
+
+
+def basket_facts(warehouse: Warehouse, rule_set: str, *, brands: bool = False) -> DataFrame:
     """The facts that baskets are priced from: staples at plausible prices."""
-    return plausible(screened_facts(warehouse, method, brands=brands))
+    return plausible(screened_facts(warehouse, rule_set, brands=brands))
 
 
 def single_pack_facts(warehouse: Warehouse, *, reused: bool = False) -> DataFrame:
-    """The facts of the brand study: branded single packs at any positive price.
+    """The facts of the brand study: single packs at any positive price, branded by the long list.
 
     If they are `reused` and their join is a shuffle, they are stored so that it runs only once.
     """
-    staples = staple_products(warehouse, SINGLE_PACKS, brands=True, ranges=False)
-    facts = staple_facts(warehouse, staples).where("price > 0")
+    facts = _facts_of(warehouse, staple_products(warehouse, PIECE, LONG_LIST)).where("price > 0")
     facts = facts.selectExpr(
         "price_id", "price_date", "item_name", "store_name", "brand", "product_name", "price"
     )
@@ -191,6 +172,17 @@ def single_pack_facts(warehouse: Warehouse, *, reused: bool = False) -> DataFram
     return facts
 
 
+def _facts_of(warehouse: Warehouse, staples: DataFrame) -> DataFrame:
+    return lookup(
+        located_facts(warehouse),
+        staples,
+        ["product_id"],
+        spread_by="price_id",
+        bound=catalogue_of(warehouse),
+        remeasure=True,
+    )
+
+
 def range_report(screened: DataFrame, items: DataFrame) -> DataFrame:
     """Per basket item, what the price range keeps of a summary with item_name and range_check."""
     counts = {"too_low": "range_check < 0", "too_high": "range_check > 0", "kept": "range_check = 0"}
@@ -198,7 +190,7 @@ def range_report(screened: DataFrame, items: DataFrame) -> DataFrame:
         *exprs(
             "sum(observations) AS matched",
             *(f"sum(observations) FILTER (WHERE {rows}) AS {name}" for name, rows in counts.items()),
-            "sum(observations * avg_price) FILTER (WHERE range_check = 0) AS kept_total",
+            "sum(total_price) FILTER (WHERE range_check = 0) AS kept_total",
         )
     )
     return items.join(totals, "item_name", "left").selectExpr(

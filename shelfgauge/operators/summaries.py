@@ -1,8 +1,8 @@
 """Price summaries that can be merged into coarser ones.
 
-A summary has its keys and the columns observations, avg_price, std_price, min_price and max_price.
-Facts are summarised once, with map-side partial aggregation; reports then work on the summary.
-Catalyst drops the measures that a report does not select.
+A summary has its keys and the columns observations, total_price, avg_price, std_price, min_price
+and max_price. Facts are summarised once, with map-side partial aggregation; reports then work on
+the summary. Catalyst drops the measures that a report does not select.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,8 @@ PRICE_LEVELS = ("observations", "avg_price", "min_price", "max_price")
 
 _MEASURES = (
     "count(*) AS observations",
-    "avg(price) AS avg_price",
+    "sum(price) AS total_price",
+    "sum(price) / count(*) AS avg_price",
     "IF(count(*) > 1 AND min(price) = max(price), 0D, stddev_samp(price)) AS std_price",
     "min(price) AS min_price",
     "max(price) AS max_price",
@@ -54,14 +55,15 @@ def merged_measures(only: str | None = None) -> dict[str, str]:
     among = f" FILTER (WHERE {only})" if only else ""
     count = f"sum(observations){among}"
     low, high = f"min(min_price){among}", f"max(max_price){among}"
-    mean = f"(sum(observations * avg_price){among} / {count})"
+    mean = f"(sum(total_price){among} / {count})"
     within = f"sum((observations - 1) * coalesce(std_price * std_price, 0D)){among}"
     # The sum of n * (part's mean - mean)^2, in one pass. Spark's covariance is computed around
     # running means, so this does not cancel the way a difference of sums of squares does.
-    between = f"""count(*){among} * (covar_pop(observations * avg_price, avg_price){among}
+    between = f"""count(*){among} * (covar_pop(total_price, avg_price){among}
         - {mean} * covar_pop(observations, avg_price){among})"""
     return {
         "observations": f"coalesce({count}, 0)",
+        "total_price": f"sum(total_price){among}",
         "avg_price": f"IF({low} = {high}, {low}, {mean})",
         "std_price": f"""CASE WHEN {count} < 2 THEN NULL WHEN {low} = {high} THEN 0D
             ELSE sqrt(({within} + greatest({between}, 0D)) / ({count} - 1)) END""",
@@ -78,5 +80,10 @@ def price_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def counts_as_summary(counts: DataFrame) -> DataFrame:
     """Price counts as a summary with one row per distinct price."""
     return counts.selectExpr(
-        "*", "price AS avg_price", "0D AS std_price", "price AS min_price", "price AS max_price"
+        "*",
+        "observations * price AS total_price",
+        "price AS avg_price",
+        "0D AS std_price",
+        "price AS min_price",
+        "price AS max_price",
     )

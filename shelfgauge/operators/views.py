@@ -1,6 +1,7 @@
 """The warehouse's three standard views, and opening a warehouse for SQL."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,8 @@ from shelfgauge.operators.summaries import PRICE_LEVELS, merge
 from shelfgauge.schemas import WAREHOUSE_TABLES
 from shelfgauge.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LISTING = ("product_name", "category_name", "store_name")
 
 
@@ -63,8 +66,9 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return labelled("table_name", **counts)
 
 
-def register(warehouse: Warehouse, names: Iterable[str] = SQL_NAMES) -> None:
+def register(warehouse: Warehouse, names: Collection[str] = SQL_NAMES) -> None:
     """Let the session's SQL see the warehouse's tables and views, replacing any of these names."""
     for name in names:
         rows = VIEWS[name](warehouse) if name in VIEWS else warehouse[name]
         rows.createOrReplaceTempView(name)
+    log.info("available to SQL: %s", ", ".join(names))

@@ -7,11 +7,11 @@ comparable use the 'strict' rules. Prices outside an item's plausible range neve
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge.functions.sql import exprs
-from shelfgauge.operators import baskets, distributions, series, staples
+from shelfgauge.operators import baskets, distributions, staples
 from shelfgauge.operators.baskets import ITEM_DAY
 from shelfgauge.operators.observations import all_prices
 from shelfgauge.operators.significance import StorePair
-from shelfgauge.operators.staples import BROAD, STRICT, Method
+from shelfgauge.operators.staples import BROAD, STRICT
 from shelfgauge.operators.summaries import merge, price_counts, summarise
 from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.snapshots import publishing
@@ -30,10 +30,10 @@ def basket_item_match(spark: SparkSession, location: str) -> DataFrame:
     return staples.match_items(warehouse["dim_products"], warehouse["basket_rules"])
 
 
-def basket_price_caps(spark: SparkSession, location: str) -> DataFrame:
+def basket_price_caps(spark: SparkSession, location: str, *, rule_set: str = STRICT) -> DataFrame:
     """Report per staple how many matched prices are too low, too high or plausible."""
     warehouse = Warehouse.open(spark, location)
-    screened = summarise(staples.screened_facts(warehouse, STRICT), ["item_name", "range_check"])
+    screened = summarise(staples.screened_facts(warehouse, rule_set), ["item_name", "range_check"])
     return staples.range_report(screened, warehouse["basket_items"])
 
 
@@ -54,12 +54,12 @@ def bulk_pack_report(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def daily_basket_cost(spark: SparkSession, location: str) -> DataFrame:
+def daily_basket_cost(spark: SparkSession, location: str, *, rule_set: str = BROAD) -> DataFrame:
     """Price the basket for every store and day as the sum of its items' mean prices.
 
     Absent items add nothing, so read basket_cost together with items_count.
     """
-    return baskets.daily_costs(_item_days(spark, location, BROAD))
+    return baskets.daily_costs(_item_days(spark, location, rule_set))
 
 
 def basket_cost_stats(spark: SparkSession, location: str) -> DataFrame:
@@ -74,28 +74,28 @@ def basket_cost_histogram(spark: SparkSession, location: str, *, bins: int = 20)
 
 def basket_cost_smoothed(spark: SparkSession, location: str, *, window: int = 7) -> DataFrame:
     """Smooth each store's basket cost with a centred mean over `window` collection days."""
-    costs = daily_basket_cost(spark, location)
-    return series.smoothed(costs, ["store_name"], "basket_cost", "smoothed_cost", window)
+    return baskets.cost_trend(daily_basket_cost(spark, location), window)
 
 
 def item_price_trend(spark: SparkSession, location: str, *, window: int = 7) -> DataFrame:
     """Follow each staple's daily price per store, raw and smoothed over `window` collection days."""
-    item_days = _item_days(spark, location, BROAD)
-    return series.smoothed(item_days, _ITEM_STORE, "avg_price", "smoothed_price", window)
+    return baskets.item_trend(_item_days(spark, location, BROAD), window)
 
 
-def basket_item_prices(spark: SparkSession, location: str) -> DataFrame:
+def basket_item_prices(spark: SparkSession, location: str, *, rule_set: str = BROAD) -> DataFrame:
     """Compare the stores on each staple's price and number of products, over all brands and days."""
-    facts = staples.basket_facts(Warehouse.open(spark, location), BROAD)
+    facts = staples.basket_facts(Warehouse.open(spark, location), rule_set)
     products = summarise(facts, [*_ITEM_STORE, "product_name"])
     return merge(products, _ITEM_STORE, "count(*) AS products").selectExpr(
         *_ITEM_STORE, "observations", "products", "avg_price", "min_price", "max_price"
     )
 
 
-def basket_item_quartiles(spark: SparkSession, location: str) -> DataFrame:
+def basket_item_quartiles(
+    spark: SparkSession, location: str, *, rule_set: str = BROAD
+) -> DataFrame:
     """Give exact box-plot figures of each staple's prices at each store."""
-    facts = staples.basket_facts(Warehouse.open(spark, location), BROAD)
+    facts = staples.basket_facts(Warehouse.open(spark, location), rule_set)
     counts = materialize(price_counts(facts, _ITEM_STORE), "price-counts")
     return distributions.describe(counts, _ITEM_STORE).selectExpr(
         *_ITEM_STORE, "observations", "min_price", *distributions.QUARTILES, "max_price"
@@ -160,8 +160,8 @@ def basket_cheaper_days(
     return baskets.cheaper_days(basket_head_to_head(spark, location, stores=stores))
 
 
-def _item_days(spark: SparkSession, location: str, method: Method) -> DataFrame:
-    return summarise(staples.basket_facts(Warehouse.open(spark, location), method), ITEM_DAY)
+def _item_days(spark: SparkSession, location: str, rule_set: str) -> DataFrame:
+    return summarise(staples.basket_facts(Warehouse.open(spark, location), rule_set), ITEM_DAY)
 
 
 def _paired_costs(spark: SparkSession, location: str, stores: StorePair) -> DataFrame:

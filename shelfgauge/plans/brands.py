@@ -7,7 +7,7 @@ brand list, and relies on interquartile fences instead of fixed ranges.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgauge.operators import brands, distributions, staples
+from shelfgauge.operators import brands, staples
 from shelfgauge.operators.brands import OFFER
 from shelfgauge.operators.observations import Observations, catalogue_of, located_facts
 from shelfgauge.operators.outliers import IQR_REACH, Fences
@@ -26,7 +26,7 @@ def product_brands(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, location)
     products = catalogue_of(warehouse)
-    for name in ("short", "long"):
+    for name in (staples.SHORT_LIST, staples.LONG_LIST):
         products = staples.with_brand(products, warehouse["brand_terms"], name, f"{name}_brand")
     return products
 
@@ -34,9 +34,8 @@ def product_brands(spark: SparkSession, location: str) -> DataFrame:
 def most_observed_brands(spark: SparkSession, location: str, *, count: int = 20) -> DataFrame:
     """List the most observed brands of the whole range, to see what the brand list still lacks."""
     warehouse = Warehouse.open(spark, location)
-    catalogue = catalogue_of(warehouse)
-    branded = staples.with_brand(catalogue, warehouse["brand_terms"], "long")
-    prices = Observations(located_facts(warehouse).where("price > 0"), branded, catalogue)
+    branded = staples.with_brand(catalogue_of(warehouse), warehouse["brand_terms"], "long")
+    prices = Observations(located_facts(warehouse).where("price > 0"), branded, warehouse)
     totals = prices.summary("brand").selectExpr("brand", "observations", "avg_price")
     return top(totals, count, "observations", ["brand"])
 
@@ -45,7 +44,7 @@ def common_brand_comparison(
     spark: SparkSession, location: str, *, stores: StorePair = StorePair()
 ) -> DataFrame:
     """Compare two stores per staple on the brands that both sell, with a t-test (basket view)."""
-    return brands.common_brand_prices(_basket_offers(spark, location), stores).drop("common_brands")
+    return brands.common_brand_prices(_basket_offers(spark, location), stores)
 
 
 def brand_mix_effect(
@@ -139,8 +138,7 @@ def unusual_item_prices(spark: SparkSession, location: str, *, count: int = 10)
     keys = ["item_name", "store_name"]
     fences = Fences(staples.single_pack_facts(Warehouse.open(spark, location), reused=True), OFFER)
     highest = top_per_group(fences.kept_facts(), keys, count, "price DESC, price_id")
-    usual = distributions.describe(fences.kept_counts(), keys, {"median_price": 0.5})
-    return highest.join(usual, keys).selectExpr(
+    return highest.join(fences.kept_quartiles(keys), keys).selectExpr(
         *keys, "rank_no", "price_id", "product_name", "brand", "price", "avg_price", "median_price"
     )
 

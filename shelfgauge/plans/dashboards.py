@@ -6,11 +6,13 @@ with each other. Drawing them is left to any tool that reads Parquet.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgauge.functions.sql import exprs, literal, one_of
+from shelfgauge.concurrency import concurrently
+from shelfgauge.functions.sql import one_of
 from shelfgauge.operators import (
     baskets,
     brands,
@@ -33,7 +35,7 @@ from shelfgauge.operators.summaries import merge, price_counts, stored_summaries
 from shelfgauge.operators.views import LISTING
 from shelfgauge.schemas import TABLES
 from shelfgauge.sources.csv_files import read_csv
-from shelfgauge.sources.scratch import materialize_all
+from shelfgauge.sources.scratch import materialize, materialize_all
 from shelfgauge.sources.snapshots import Draft, publishing
 from shelfgauge.sources.warehouse import Warehouse
 
@@ -44,6 +46,28 @@ class NoDataError(RuntimeError):
     """A dashboard has nothing to show; the tables of its last refresh stay in place."""
 
 
+@dataclass(frozen=True)
+class ForecastChoice:
+    """What the price dashboard forecasts: a category or a product, or else the first category."""
+
+    category: str | None = None
+    product: str | None = None
+    horizon: int = 30
+
+    def __post_init__(self):
+        if self.category is not None and self.product is not None:
+            raise ValueError("forecast either a category or a product")
+
+
+@dataclass(frozen=True)
+class TrendChoice:
+    """The item and store that the basket dashboard follows; None is the first by name."""
+
+    item: str | None = None
+    store: str | None = None
+    horizon: int = 14
+
+
 def price_dashboard_refresh(
     spark: SparkSession,
     location: str,
@@ -52,20 +76,15 @@ def price_dashboard_refresh(
     filters: PriceFilter = PriceFilter(),
     stores: StorePair = StorePair(),
     master_file: str | None = None,
-    forecast_category: str | None = None,
-    forecast_product: str | None = None,
-    horizon: int = 30,
+    forecast: ForecastChoice = ForecastChoice(),
     clusters: int = 4,
     threshold: float = outliers.Z_THRESHOLD,
 ) -> DataFrame:
     """Refresh the general price dashboard and return its headline figures.
 
     `filters` applies to every table. If the warehouse is missing or has no shelf prices, the rows
-    come from the CSV `master_file` instead. The forecast is for `forecast_product` or
-    `forecast_category`, by default the first category by name.
+    come from the CSV `master_file` instead.
     """
-    if forecast_category is not None and forecast_product is not None:
-        raise ValueError("forecast either a category or a product")
     prices = filters.apply(_dashboard_prices(spark, location, filters, master_file))
     prices = prices.reusable(*FLAT_COLUMNS)
     days, listings, counts = materialize_all(
@@ -73,24 +92,20 @@ def price_dashboard_refresh(
         listings=prices.summary(*LISTING, extremes=["first_date", "last_date"]),
         counts=price_counts(prices.rows("store_name", "price"), ["store_name"]),
     )
+    # Only rows of a master file can lack a name.
+    named = listings.where("product_name IS NOT NULL")
+    products = merge(named, ["product_name"])
     with publishing(spark, output) as draft:
         headline = draft.write("headline", market.headline(listings))
-        # Only rows of a master file can lack a name.
-        named = listings.where("product_name IS NOT NULL")
-        products = merge(named, ["product_name"])
-        found = draft.write("anomalies", outliers.z_score_anomalies(prices, products, threshold))
-        draft.write("volatility", market.variation_ranking(products))
-        draft.write("store_profile", distributions.store_profile(counts))
-        draft.write("price_histogram", distributions.histogram(counts, bins=50))
-        _write_trends(draft, days)
-        _write_comparisons(draft, days, named, stores)
-        _write_forecast(draft, prices, days, forecast_category, forecast_product, horizon)
-        draft.write("store_correlation", market.store_correlation(prices, named))
-        draft.write("anomaly_report", outliers.anomaly_breakdown(found.result()))
-
-        members = segments.clustered(segments.with_features(products), clusters)
-        draft.write("product_segments", members)
-        draft.write("segment_profiles", segments.profiles(members))
+        concurrently(
+            spark,
+            lambda: _write_segments(draft, products, clusters),
+            lambda: _write_trends(draft, days),
+            lambda: _write_comparisons(draft, prices, named, days, stores),
+            lambda: _write_anomalies(draft, prices, products, threshold),
+            lambda: _write_distributions(draft, products, counts),
+            lambda: _write_forecast(draft, prices, days, forecast),
+        )
     return headline.result()
 
 
@@ -103,15 +118,13 @@ def basket_dashboard_refresh(
     last_date: date | None = None,
     items: Sequence[str] = (),
     stores: StorePair = StorePair(),
-    trend_item: str | None = None,
-    trend_store: str | None = None,
+    trend: TrendChoice = TrendChoice(),
     window: int = 7,
-    horizon: int = 14,
 ) -> DataFrame:
     """Refresh the basket and brand dashboard and return its overview per store.
 
-    The date range and `items`, where none means all, apply to every table. Trend and forecast are
-    for `trend_item` at `trend_store`, by default the first of each by name.
+    The date range and `items`, where none means all, apply to every table. Trends are smoothed over
+    `window` collection days.
     """
     warehouse = Warehouse.open(spark, location)
     if not warehouse.exists():
@@ -128,24 +141,18 @@ def basket_dashboard_refresh(
     if item_days.isEmpty():
         raise NoDataError(f"no price at {location} matches a chosen basket item and date")
 
+    costs = baskets.daily_costs(item_days)
     with publishing(spark, output) as draft:
-        costs = baskets.daily_costs(item_days)
-        overview = draft.write("overview", _store_overview(costs, offers, products))
-        draft.write("basket_definition", _basket_definition(warehouse["basket_items"], item_days))
-        draft.write("daily_costs", costs)
-        draft.write("cost_statistics", baskets.cost_statistics(costs))
-        trend = series.smoothed(costs, ["store_name"], "basket_cost", "smoothed_cost", window)
-        draft.write("cost_trend", trend)
-
-        comparison = draft.write("common_brand_comparison", brands.common_brand_prices(offers, stores))
-        draft.write("brand_overlap", brands.overlap(offers, stores))
-        draft.write("top_brands", brands.top_brands(offers))
-        _write_item_trend(draft, item_days, trend_item, trend_store, window, horizon)
-
-        outcome = verdict.verdict(costs, comparison.result(), stores)
-        draft.write("verdict", outcome)
-        draft.write("recommendations", verdict.recommendations(outcome, comparison.result(), stores))
-    return overview.result()
+        draft.write("basket_definition", baskets.definition(warehouse["basket_items"], item_days))
+        concurrently(
+            spark,
+            lambda: _write_verdict(draft, costs, offers, stores),
+            lambda: _write_item_trend(draft, item_days, trend, window),
+            lambda: _write_costs(draft, costs, window),
+            lambda: _write_brands(draft, offers, stores),
+            lambda: draft.write("overview", baskets.store_overview(costs, offers, products)),
+        )
+    return draft.read("overview")
 
 
 def _dashboard_prices(
@@ -157,7 +164,7 @@ def _dashboard_prices(
     if master_file:
         log.warning("no prices in a warehouse at %s; using %s", location, master_file)
         rows = cleaning.plain_prices(read_csv(spark, master_file, TABLES["master_rows"]))
-        (rows,) = materialize_all(master=rows.withColumnRenamed("row_id", "price_id"))
+        rows = materialize(rows.withColumnRenamed("row_id", "price_id"), "master-rows")
         if not rows.isEmpty():
             return Observations(rows)
     raise NoDataError(f"neither a warehouse at {location} nor a master file has any prices")
@@ -172,39 +179,72 @@ def _write_trends(draft: Draft, days: DataFrame) -> None:
     draft.write("category_leaders", market.category_leaders(merge(categorised, ["category_name"])))
 
 
-def _write_comparisons(draft: Draft, days: DataFrame, listings: DataFrame, stores: StorePair) -> None:
+def _write_comparisons(
+    draft: Draft, prices: Observations, listings: DataFrame, days: DataFrame, stores: StorePair
+) -> None:
     categorised = listings.where("category_name IS NOT NULL")
     draft.write("store_tests", market.price_level_tests(days, stores))
     draft.write("category_comparison", market.category_comparison(categorised, stores))
     draft.write("product_gaps", market.product_gaps(listings, stores))
+    draft.write("store_correlation", market.store_correlation(prices, listings))
+
+
+def _write_anomalies(
+    draft: Draft, prices: Observations, products: DataFrame, threshold: float
+) -> None:
+    found = draft.write("anomalies", outliers.z_score_anomalies(prices, products, threshold))
+    draft.write("anomaly_report", outliers.anomaly_breakdown(found.result()))
+
+
+def _write_distributions(draft: Draft, products: DataFrame, counts: DataFrame) -> None:
+    draft.write("volatility", market.variation_ranking(products))
+    draft.write("store_profile", distributions.store_profile(counts))
+    draft.write("price_histogram", distributions.histogram(counts, bins=50))
+
+
+def _write_segments(draft: Draft, products: DataFrame, clusters: int) -> None:
+    members = segments.clustered(segments.with_features(products), clusters)
+    draft.write("product_segments", members)
+    draft.write("segment_profiles", segments.profiles(members))
 
 
 def _write_forecast(
-    draft: Draft,
-    prices: Observations,
-    days: DataFrame,
-    category: str | None,
-    product: str | None,
-    horizon: int,
+    draft: Draft, prices: Observations, days: DataFrame, choice: ForecastChoice
 ) -> None:
-    if product is not None:
+    if choice.product is not None:
         key = "product_name"
-        daily = prices.where_product(f"{key} = {literal(product)}").summary(key, "price_date")
+        daily = prices.where_product(one_of(key, [choice.product])).summary(key, "price_date")
     else:
         key = "category_name"
-        daily = merge(_chosen_or_first(days, category_name=category), [key, "price_date"])
+        daily = merge(_chosen_or_first(days, category_name=choice.category), [key, "price_date"])
     models = forecasts.fit_models(daily.withColumnRenamed(key, "series_name"), ["series_name"])
-    forecast = forecasts.daily_forecasts(models, horizon)
-    draft.write("forecast", forecast.selectExpr("series_name", "current_avg", *forecasts.BAND_COLUMNS))
+    ahead = forecasts.daily_forecasts(models, choice.horizon)
+    draft.write("forecast", ahead.selectExpr("series_name", "current_avg", *forecasts.BAND_COLUMNS))
 
 
-def _write_item_trend(
-    draft: Draft, item_days: DataFrame, item: str | None, store: str | None, window: int, horizon: int
-) -> None:
-    daily = _chosen_or_first(item_days, item_name=item, store_name=store)
-    keys = ["item_name", "store_name"]
-    draft.write("item_forecast", forecasts.item_forecasts(daily, horizon))
-    draft.write("item_trend", series.smoothed(daily, keys, "avg_price", "smoothed_price", window))
+def _write_costs(draft: Draft, costs: DataFrame, window: int) -> None:
+    draft.write("daily_costs", costs)
+    draft.write("cost_statistics", baskets.cost_statistics(costs))
+    draft.write("cost_trend", baskets.cost_trend(costs, window))
+
+
+def _write_brands(draft: Draft, offers: DataFrame, stores: StorePair) -> None:
+    draft.write("brand_overlap", brands.overlap(offers, stores))
+    draft.write("top_brands", brands.top_brands(offers))
+
+
+def _write_verdict(draft: Draft, costs: DataFrame, offers: DataFrame, stores: StorePair) -> None:
+    comparison = brands.common_brand_prices(offers, stores)
+    comparison = draft.write("common_brand_comparison", comparison).result()
+    outcome = verdict.verdict(costs, comparison, stores)
+    draft.write("verdict", outcome)
+    draft.write("recommendations", verdict.recommendations(outcome, comparison, stores))
+
+
+def _write_item_trend(draft: Draft, item_days: DataFrame, choice: TrendChoice, window: int) -> None:
+    daily = _chosen_or_first(item_days, item_name=choice.item, store_name=choice.store)
+    draft.write("item_forecast", forecasts.item_forecasts(daily, choice.horizon))
+    draft.write("item_trend", baskets.item_trend(daily, window))
 
 
 def _chosen_or_first(rows: DataFrame, **choices: str | None) -> DataFrame:
@@ -213,25 +253,3 @@ def _chosen_or_first(rows: DataFrame, **choices: str | None) -> DataFrame:
         rows = rows.where(f"{column} IS NOT NULL" if choice is None else one_of(column, [choice]))
     columns = list(choices)
     return rows.join(rows.select(columns).orderBy(columns).limit(1), columns, "left_semi")
-
-
-def _store_overview(costs: DataFrame, offers: DataFrame, products: DataFrame) -> DataFrame:
-    by_product = products.groupBy("store_name").agg(
-        *exprs("sum(observations) AS observations", "count(*) AS products")
-    )
-    by_brand = offers.groupBy("store_name").agg(
-        *exprs("count(DISTINCT brand) AS brands", "count(DISTINCT item_name) AS items_count")
-    )
-    by_day = costs.groupBy("store_name").agg(
-        *exprs(
-            "count(*) AS days",
-            "datediff(max(price_date), min(price_date)) AS span_days",
-            "avg(basket_cost) AS avg_basket_cost",
-        )
-    )
-    return by_product.join(by_brand, "store_name").join(by_day, "store_name")
-
-
-def _basket_definition(items: DataFrame, item_days: DataFrame) -> DataFrame:
-    seen = item_days.groupBy("item_name").agg(*exprs("sum(observations) AS observations"))
-    return items.join(seen, "item_name", "left").fillna(0, "observations")

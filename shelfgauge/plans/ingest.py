@@ -4,9 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgauge.functions.dates import date_text_in, real_date
+from shelfgauge.functions.sql import exprs
 from shelfgauge.operators import cleaning, dimensions
 from shelfgauge.operators.dimensions import MASTER_ORDER, IdBlock
+from shelfgauge.operators.joins import lookup
 from shelfgauge.sources import sheets
+from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.snapshots import publishing
 from shelfgauge.sources.warehouse import Warehouse
 
@@ -23,6 +27,34 @@ def sheet_file_log(
     return sheets.file_log(sheets.scan_sheets(sheets.dropped_files(spark, location, folders)))
 
 
+def duplicate_sheets(
+    spark: SparkSession, location: str, *, folders: Mapping[str, str] | None = None
+) -> DataFrame:
+    """List the files that repeat another of the same store and day byte for byte.
+
+    A load counts such copies again, so they are worth removing first. The original is the file with
+    the shortest name. Only digests are shuffled, never contents.
+    """
+    keys = ["store_name", "price_date", "digest"]
+    files = sheets.dropped_files(spark, location, folders).selectExpr(
+        "file_id",
+        "store_name",
+        "file_name",
+        f"{real_date(date_text_in('file_name'))} AS price_date",
+        "sha2(file_bytes, 256) AS digest",
+    )
+    files = materialize(files.where("price_date IS NOT NULL"), "digests")
+    first = "min(struct(length(file_name), file_name, file_id)) AS original"
+    originals = files.groupBy(*keys).agg(*exprs(first, "count(*) AS files")).where("files > 1")
+    return (
+        lookup(files, originals, keys, spread_by="file_id", bound=files, remeasure=True)
+        .where("file_id != original.file_id")
+        .selectExpr(
+            "file_id", "store_name", "price_date", "file_name", "original.file_name AS copy_of"
+        )
+    )
+
+
 def csv_sheet_scan(
     spark: SparkSession, location: str, *, folders: Mapping[str, str] | None = None
 ) -> DataFrame:

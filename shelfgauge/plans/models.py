@@ -10,6 +10,7 @@ from shelfgauge.operators.observations import Observations, shelf_prices
 from shelfgauge.operators.outliers import Z_THRESHOLD
 from shelfgauge.operators.ranking import top_per_group
 from shelfgauge.operators.summaries import summarise
+from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.snapshots import publishing
 from shelfgauge.sources.warehouse import Warehouse
 
@@ -54,10 +55,8 @@ def isolation_forest_anomalies(
 
 def product_price_features(spark: SparkSession, location: str) -> DataFrame:
     """Compute each product's price level and variability, the features that segments are made of."""
-    prices = _prices(spark, location)
-    return segments.feature_table(
-        prices.summary("product_name", "category_name", extremes=["first_id"])
-    )
+    parts = _prices(spark, location).parts("product_name", "category_name", extremes=["first_id"])
+    return segments.feature_table(parts)
 
 
 def product_segments(
@@ -89,8 +88,9 @@ def product_price_forecast(spark: SparkSession, location: str, *, horizon: int =
 
     Each row carries its Holt-Winters model, so a forecast can be audited or continued.
     """
-    models = _models(spark, location, "product_name")
-    days = forecasts.daily_forecasts(models, horizon)
+    prices, names = _prices(spark, location).with_name_keys()
+    models = forecasts.fit_models(prices.summary("name_key", "price_date"), ["name_key"])
+    days = forecasts.daily_forecasts(models.join(names, "name_key"), horizon)
     return days.selectExpr("product_name", *BAND_COLUMNS, *MODEL_COLUMNS)
 
 
@@ -101,13 +101,25 @@ def category_price_outlook(
 
     The daily_forecasts with their error bands go to `output`, as do the models.
     """
+    daily = _prices(spark, location).summary("category_name", "price_date")
     with publishing(spark, output) as draft:
-        models = draft.write("models", _models(spark, location, "category_name")).result()
+        models = draft.write("models", forecasts.fit_models(daily, ["category_name"])).result()
         days = forecasts.daily_forecasts(models, horizon)
         draft.write("daily_forecasts", days.selectExpr("category_name", *BAND_COLUMNS))
     return forecasts.outlook(models, ["category_name"], horizon)
 
 
+def category_forecast_backtest(
+    spark: SparkSession, location: str, *, horizon: int = 14
+) -> DataFrame:
+    """Tell how far each category's forecast can be trusted, by holding out its last days.
+
+    A forecast is worth showing where forecast_error is below naive_error.
+    """
+    daily = _prices(spark, location).summary("category_name", "price_date")
+    return forecasts.backtest(materialize(daily, "category-days"), ["category_name"], horizon)
+
+
 def item_store_forecast(spark: SparkSession, location: str, *, horizon: int = 14) -> DataFrame:
     """Forecast the price of every staple at every store that has offered it on 14 dates."""
     facts = staples.basket_facts(Warehouse.open(spark, location), staples.BROAD)
@@ -116,7 +128,3 @@ def item_store_forecast(spark: SparkSession, location: str, *, horizon: int = 14
 
 def _prices(spark: SparkSession, location: str) -> Observations:
     return shelf_prices(Warehouse.open(spark, location))
-
-
-def _models(spark: SparkSession, location: str, key: str) -> DataFrame:
-    return forecasts.fit_models(_prices(spark, location).summary(key, "price_date"), [key])

@@ -17,7 +17,7 @@ def incomplete_products(spark: SparkSession, location: str) -> DataFrame:
     flagged = all_prices(Warehouse.open(spark, location)).with_product_columns(
         *(f"{column} IS NULL AS no_{name}" for name, column in attributes.items())
     )
-    variants = flagged.summary("product_name", *(f"no_{name}" for name in attributes))
+    variants = flagged.parts("product_name", *(f"no_{name}" for name in attributes))
     missing = (f"sum(IF(no_{name}, observations, 0)) AS missing_{name}" for name in attributes)
     return (
         variants.groupBy("product_name")

@@ -1,0 +1,12 @@
+WITH files AS (
+    SELECT *, if(regexp_matches(file_name, '\d{4}-\d\d-\d\d'),
+                 try_strptime(regexp_extract(file_name, '\d{4}-\d\d-\d\d'), '%Y-%m-%d'),
+                 try_strptime(regexp_extract(file_name, '\d\d-\d\d-\d{4}'), '%d-%m-%Y'))::DATE
+                  AS price_date
+    FROM sheet_files)
+SELECT file_id, store_name, price_date, file_name, first(file_name) OVER alike AS copy_of
+FROM files
+WHERE price_date IS NOT NULL
+WINDOW alike AS (PARTITION BY store_name, price_date, file_bytes
+                 ORDER BY length(file_name), file_name, file_id)
+QUALIFY row_number() OVER alike > 1

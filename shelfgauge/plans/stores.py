@@ -31,7 +31,7 @@ def store_side_by_side(
     """Put two stores' mean prices side by side for the well-observed products that differ most."""
     keys = ("product_name", "category_name")
     prices = all_prices(Warehouse.open(spark, location), dated=False).where(stores.either)
-    paired = side_by_side(prices.summary(*LISTING), keys, stores)
+    paired = side_by_side(prices.parts(*LISTING), keys, stores)
     compared = paired.where(f"least(n_a, n_b) >= {literal(min_observations)}").selectExpr(
         *keys,
         "mean_a AS avg_a",
@@ -47,7 +47,7 @@ def top_product_gaps(
 ) -> DataFrame:
     """Show the widest shelf price gaps between two stores, also relative to the cheaper one."""
     prices = shelf_prices(Warehouse.open(spark, location)).where(stores.either)
-    return market.product_gaps(prices.summary("product_name", "store_name"), stores, count)
+    return market.product_gaps(prices.parts("product_name", "store_name"), stores, count)
 
 
 def category_store_comparison(
@@ -63,7 +63,7 @@ def store_price_ttest(
 ) -> DataFrame:
     """Test whether two stores' shelf prices differ, by Student's and by Welch's t-test."""
     prices = shelf_prices(Warehouse.open(spark, location)).where(stores.either)
-    return market.price_level_tests(prices.summary("store_name"), stores)
+    return market.price_level_tests(prices.parts("store_name"), stores)
 
 
 def store_price_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -93,7 +93,7 @@ def store_volume_imbalance(spark: SparkSession, location: str) -> DataFrame:
 def store_price_correlation(spark: SparkSession, location: str) -> DataFrame:
     """Measure how closely each two stores' daily price levels move together on shared products."""
     prices = shelf_prices(Warehouse.open(spark, location))
-    return market.store_correlation(prices, prices.summary("product_name", "store_name"))
+    return market.store_correlation(prices, prices.parts("product_name", "store_name"))
 
 
 def price_histogram(spark: SparkSession, location: str, *, bins: int = 50) -> DataFrame:

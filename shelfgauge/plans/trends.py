@@ -81,7 +81,9 @@ def daily_series_fill(spark: SparkSession, location: str, *, min_dates: int = 10
 
     Days without an observation repeat the day before and are marked is_filled.
     """
-    return series.gapless(_daily(spark, location, "product_name"), ["product_name"], min_dates)
+    prices, names = shelf_prices(Warehouse.open(spark, location)).with_name_keys()
+    filled = series.gapless(prices.summary("name_key", "price_date"), ["name_key"], min_dates)
+    return names.join(filled, "name_key").drop("name_key")
 
 
 def seasonal_decomposition(spark: SparkSession, location: str) -> DataFrame:

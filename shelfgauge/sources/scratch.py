@@ -6,11 +6,11 @@ the loss of any executor, and its real size is known to the joins that follow.
 
 import tempfile
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgauge.concurrency import concurrently
 from shelfgauge.sources.storage import Folder, estimated_bytes
 
 TINY_TABLE_BYTES = 256 * 1024
@@ -48,12 +48,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:
     """`materialize` several tables side by side; the keywords name their purposes."""
     spark = next(iter(tables.values())).sparkSession
-    with ThreadPoolExecutor(len(tables)) as writers:
-        stored = [
-            writers.submit(inheritable_thread_target(spark)(materialize), rows, purpose)
-            for purpose, rows in tables.items()
-        ]
-    return [table.result() for table in stored]
+    return concurrently(spark, *(partial(materialize, rows, name) for name, rows in tables.items()))
 
 
 def unshuffled_if_tiny(stored: DataFrame) -> DataFrame:

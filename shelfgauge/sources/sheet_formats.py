@@ -5,6 +5,7 @@ name nor reject a file as a whole.
 """
 
 import csv
+import functools
 import io
 import posixpath
 import re
@@ -74,11 +75,12 @@ def _workbook_records(content: bytes) -> Iterator[Record]:
     namespace = sheet.tag[: sheet.tag.find("}") + 1]
     value_tag, cell_tag, inline_tag = (namespace + tag for tag in ("v", "c", "is"))
     shared = [_rich_text(item, namespace) for item in strings]
+    column_position = functools.cache(_column_position)
     for row in sheet.iter(namespace + "row"):
         record, position = {}, -1
         for cell in row.findall(cell_tag):
             address, kind = cell.get("r"), cell.get("t")
-            position = _column_position(address) if address else position + 1
+            position = column_position(address.rstrip("0123456789")) if address else position + 1
             value = cell.findtext(value_tag)
             if kind == "inlineStr":
                 value = "".join(_rich_text(item, namespace) for item in cell.findall(inline_tag))
@@ -132,9 +134,9 @@ def _rich_text(item: ElementTree.Element, namespace: str) -> str:
     return text
 
 
-def _column_position(address: str) -> int:
-    """0 for 'A7', 26 for 'AA7'."""
+def _column_position(letters: str) -> int:
+    """0 for 'A', 26 for 'AA'."""
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1

@@ -20,7 +20,8 @@ from shelfgauge.sources.warehouse import Warehouse
 # Rows of different sheets are in this order wherever the earliest one counts.
 SHEET_ORDER = ("price_date", "store_name", "source_file", "row_no", "file_id")
 
-# Decoding costs far more per byte than scanning, so tasks get much less than a scan split.
+# Decoding costs far more per byte than scanning, so an input with fewer scan splits than there are
+# cores is worth dealing out again.
 _LEAST_BYTES_PER_TASK = 512 * 1024
 _SCAN_SPLIT_BYTES = 128 * 1024 * 1024
 _ROWS_PER_BATCH = 10_000
@@ -44,7 +45,7 @@ def dropped_files(
 
 
 def read_store_folders(
-    spark: SparkSession, folders: Mapping[str, str], *, streaming: bool = False, **options: str
+    spark: SparkSession, folders: Mapping[str, str], *, stream: bool = False, **options: str
 ) -> DataFrame:
     """The file table of one drop folder per store name.
 
@@ -55,10 +56,10 @@ def read_store_folders(
     for store, folder in folders.items():
         if not Folder(spark, folder).exists():
             raise FileNotFoundError(f"{store} has no drop folder at {folder}")
-        reader = spark.readStream if streaming else spark.read
+        reader = spark.readStream if stream else spark.read
         scan = reader.format("binaryFile").schema(_BINARY_FILE).options(**options).load(folder)
         files = scan.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
-        if not streaming:
+        if not stream:
             files = files.unionByName(_empty_files(scan, files))
         tables.append(
             files.selectExpr(
@@ -78,11 +79,11 @@ def _empty_files(scan: DataFrame, files: DataFrame) -> DataFrame:
     return listed.join(files.select("file_name"), "file_name", "left_anti")
 
 
-def scan_sheets(files: DataFrame) -> DataFrame:
+def scan_sheets(files: DataFrame, at_rest: DataFrame | None = None) -> DataFrame:
     """Decode a file table, at rest or streaming, in one pass that no bad file can stop.
 
     The result holds one entry per file and one per data row; `file_log` and `data_rows` tell them
-    apart.
+    apart. A stream has no size of its own to choose the number of tasks by; `at_rest` lends it one.
     """
     screened = files.selectExpr(
         "file_id",
@@ -96,7 +97,7 @@ def scan_sheets(files: DataFrame) -> DataFrame:
                 WHEN price_date IS NULL THEN 'bad_date' END AS skip_reason""",
         "IF(skip_reason IS NULL, file_bytes, NULL) AS content",
     )
-    tasks = _decoding_tasks(files)
+    tasks = _decoding_tasks(files if at_rest is None else at_rest)
     if tasks:
         screened = screened.repartition(tasks, "file_id")
     return screened.mapInArrow(_decode, _SCAN)
@@ -118,10 +119,9 @@ def data_rows(scan: DataFrame) -> DataFrame:
 
 def _decoding_tasks(files: DataFrame) -> int | None:
     """How many tasks to deal the files to; None where the scan's own splits will do."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
     if files.isStreaming:
-        return cores
-    size = estimated_bytes(files)
+        return None
+    size, cores = estimated_bytes(files), files.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return tasks if tasks > 1 and size < cores * _SCAN_SPLIT_BYTES else None
 

@@ -21,9 +21,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgauge.concurrency import submit
 from shelfgauge.sources.csv_files import read_csv, write_csv
 from shelfgauge.sources.scratch import scratch_location
 from shelfgauge.sources.storage import Folder
@@ -114,7 +114,7 @@ class Draft(Snapshot):
 
     def write(
         self, name: str, rows: DataFrame, *, append: bool = False, file_format: str = "parquet"
-    ) -> "Future[DataFrame]":
+    ) -> Future[DataFrame]:
         """Start replacing or extending a table. The future holds the rows just written."""
         folder = f"{name}/v{self.version:08d}-{uuid.uuid4().hex[:12]}"
         written = StoredTable(rows.schema.toNullable().toDDL(), file_format, [folder])
@@ -131,7 +131,7 @@ class Draft(Snapshot):
                 rows.write.parquet(target)
             return self._read(written)
 
-        self._writes.append(self._writers.submit(inheritable_thread_target(self.spark)(save)))
+        self._writes.append(submit(self._writers, self.spark, save))
         return self._writes[-1]
 
     def borrow(self, name: str, schema: str, paths: list[str]) -> None:

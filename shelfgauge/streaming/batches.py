@@ -68,26 +68,30 @@ class KeyedTable:
     """A published table with one row per key that batches are upserted into.
 
     A batch writes only the rows that it changes, marked with a revision, and readers take each
-    key's latest. `combine` merges rows of equal keys into one.
+    key's latest.
     """
 
     name: str
     keys: Sequence[str]
-    combine: Callable[[DataFrame], DataFrame]
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current row of every key."""
         return self._latest(snapshot, snapshot.read(self.name))
 
-    def upsert(self, draft: Draft, changes: DataFrame) -> None:
-        """Merge `changes`, already aggregated to few rows per key, into the table."""
+    def upsert(
+        self, draft: Draft, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Merge `changes`, already aggregated to few rows per key, into the table.
+
+        `combine` gets the changes and the stored rows of their keys, and returns one row per key.
+        """
         append = self.name in draft.tables and len(draft.paths(self.name)) < MAX_REVISIONS
         if self.name not in draft.tables:
-            rows = self.combine(changes)
+            rows = combine(changes)
         else:
             changes, stored = materialize(changes, "changes"), draft.read(self.name)
             touched = self._latest(draft, stored.join(changes, list(self.keys), "left_semi"))
-            rows = self.combine(touched.select(changes.columns).unionByName(changes))
+            rows = combine(touched.select(changes.columns).unionByName(changes))
             if not append:
                 others = stored.join(changes, list(self.keys), "left_anti")
                 rows = rows.unionByName(self._latest(draft, others))

@@ -6,7 +6,6 @@ not depend on the order of arrival, on batch sizes or on restarts.
 """
 
 from collections.abc import Mapping
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from shelfgauge.operators import baskets, cleaning, dimensions, outliers, staple
 from shelfgauge.operators.dimensions import MASTER_ORDER, PRODUCT_ATTRIBUTES, IdBlock
 from shelfgauge.operators.joins import lookup
 from shelfgauge.operators.observations import located_facts, shelf_prices, store_days
-from shelfgauge.operators.summaries import PRICE_LEVELS, merge, summarise
+from shelfgauge.operators.summaries import PRICE_LEVELS, merge, merged_measures, summarise
 from shelfgauge.sources import sheets
 from shelfgauge.sources.scratch import materialize, scratch_location
 from shelfgauge.sources.snapshots import Draft
@@ -25,6 +24,11 @@ from shelfgauge.streaming.batches import KeyedTable, batch_options, process_new_
 
 _STORE_DAY = ("price_date", "store_name")
 
+# The upserted tables. Read one with, for instance, `PRODUCTS.read(Snapshot.latest(spark, output))`.
+PRODUCTS = KeyedTable("products", ["product_name"])
+DAILY_STORE_PRICES = KeyedTable("daily_store_prices", _STORE_DAY)
+BASKET_COSTS = KeyedTable("basket_costs", _STORE_DAY)
+
 
 def stream_sheet_ingest(
     spark: SparkSession,
@@ -42,17 +46,18 @@ def stream_sheet_ingest(
     """
     output = output or scratch_location(spark, "stream")
     if folders:
-        files = sheets.read_store_folders(spark, folders, streaming=True, **batch_options(files_per_batch))
+        options = batch_options(files_per_batch)
+        scan = sheets.scan_sheets(sheets.read_store_folders(spark, folders, stream=True, **options))
     else:
-        files = table_feed(spark, location, "sheet_files", files_per_batch)
-    entries = cleaning.clean(sheets.scan_sheets(files))
-    entries.writeStream.trigger(availableNow=True).start(
-        f"{output}/sheets", "parquet", partitionBy="status", checkpointLocation=f"{output}/_checkpoint"
-    ).awaitTermination()
-    return sheets.data_rows(spark.read.schema(entries.schema).parquet(f"{output}/sheets"))
+        feed = table_feed(spark, location, "sheet_files", files_per_batch)
+        scan = sheets.scan_sheets(feed, at_rest=sheets.dropped_files(spark, location))
+    entries, table = cleaning.clean(scan), f"{output}/sheets"
+    writer = entries.writeStream.option("checkpointLocation", f"{output}/_checkpoint")
+    writer.partitionBy("status").trigger(availableNow=True).start(table, "parquet").awaitTermination()
+    return sheets.data_rows(spark.read.schema(entries.schema).parquet(table))
 
 
-def _combine_products(rows: DataFrame, ids: IdBlock = IdBlock()) -> DataFrame:
+def _combine_products(rows: DataFrame, ids: IdBlock) -> DataFrame:
     earliest = [f"earliest_{name}" for name in PRODUCT_ATTRIBUTES]
     merged = rows.groupBy("product_name").agg(
         *exprs(
@@ -74,9 +79,6 @@ def _combine_products(rows: DataFrame, ids: IdBlock = IdBlock()) -> DataFrame:
     )
 
 
-PRODUCTS = KeyedTable("products", ["product_name"], _combine_products)
-
-
 def stream_product_upsert(
     spark: SparkSession, location: str, *, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -101,7 +103,7 @@ def stream_product_upsert(
         if PRODUCTS.name in draft.tables:
             used = draft.read(PRODUCTS.name).selectExpr("min(product_id)", "max(product_id)")
             ids = IdBlock.beside(*used.first())
-        replace(PRODUCTS, combine=partial(_combine_products, ids=ids)).upsert(draft, changes)
+        PRODUCTS.upsert(draft, changes, partial(_combine_products, ids=ids))
 
     feed = table_feed(spark, location, "master_rows", files_per_batch)
     return PRODUCTS.read(process_new_files(feed, output, upsert)).selectExpr(
@@ -109,9 +111,6 @@ def stream_product_upsert(
     )
 
 
-DAILY_STORE_PRICES = KeyedTable("daily_store_prices", _STORE_DAY, partial(merge, keys=_STORE_DAY))
-
-
 def stream_daily_store_prices(
     spark: SparkSession, location: str, *, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -120,7 +119,8 @@ def stream_daily_store_prices(
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
         days = store_days(warehouse.with_tables(fact_prices=batch))
-        DAILY_STORE_PRICES.upsert(draft, days.selectExpr(*_STORE_DAY, *PRICE_LEVELS, "std_price"))
+        changes = days.selectExpr(*_STORE_DAY, *merged_measures())
+        DAILY_STORE_PRICES.upsert(draft, changes, partial(merge, keys=_STORE_DAY))
 
     feed = table_feed(spark, location, "fact_prices", files_per_batch)
     table = DAILY_STORE_PRICES.read(process_new_files(feed, output, upsert))
@@ -134,20 +134,18 @@ def _combine_baskets(rows: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "sum(observations) AS observations",
-                "sum(observations * avg_price) / sum(observations) AS avg_price",
+                "sum(total_price) AS total_price",
+                "sum(total_price) / sum(observations) AS avg_price",
             )
         )
     )
     return baskets.daily_costs(
         item_days,
-        "collect_list(struct(item_name, observations, avg_price)) AS items",
+        "collect_list(struct(item_name, observations, total_price)) AS items",
         "sum(observations) AS observations",
     )
 
 
-BASKET_COSTS = KeyedTable("basket_costs", _STORE_DAY, _combine_baskets)
-
-
 def stream_basket_cost(
     spark: SparkSession, location: str, *, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -157,14 +155,14 @@ def stream_basket_cost(
     """
     warehouse = Warehouse.open(spark, location)
     matched = staples.staple_products(warehouse, staples.BROAD).drop("product_name", "rule_set")
-    matched = materialize(matched, "staples")
+    matched = materialize(staples.with_price_range(matched, warehouse["basket_items"]), "staples")
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
         facts = located_facts(warehouse.with_tables(fact_prices=batch))
         facts = lookup(facts, matched, ["product_id"], spread_by="price_id")
         item_days = summarise(staples.plausible(staples.range_checked(facts)), baskets.ITEM_DAY)
-        items = "array(struct(item_name, observations, avg_price)) AS items"
-        BASKET_COSTS.upsert(draft, item_days.selectExpr(*_STORE_DAY, items))
+        items = "array(struct(item_name, observations, total_price)) AS items"
+        BASKET_COSTS.upsert(draft, item_days.selectExpr(*_STORE_DAY, items), _combine_baskets)
 
     feed = table_feed(spark, location, "fact_prices", files_per_batch)
     table = BASKET_COSTS.read(process_new_files(feed, output, upsert))

@@ -229,6 +229,12 @@ def write_awkward_tables(location, seed: int = 7) -> str:
         }
         for _ in range(600)
     ]
+    files = {
+        (store, f"{stem}{copy}.csv"): chance.choice([b"Name\nRice\n", b"Name\nTea\n"])
+        for store in ("StoreA", "StoreB")
+        for stem in ("2026-01-02", "02-01-2026", "2026-01-03", "2026-02-30", "latest")
+        for copy in (" (1)", " (2)", "")
+    }
     tables = {
         "dim_dates": dates,
         "dim_stores": stores,
@@ -236,6 +242,7 @@ def write_awkward_tables(location, seed: int = 7) -> str:
         "dim_products": products,
         "fact_prices": _numbered(facts, "price_id"),
         "master_rows": _numbered(master + master[:20], "row_id"),
+        "sheet_files": file_rows(files),
     }
     for name, rows in tables.items():
         write_table(location, name, chance.sample(rows, len(rows)))

@@ -4,7 +4,13 @@ import pytest
 
 from shelfgauge.operators.filters import PriceFilter
 from shelfgauge.plans import brands, ingest, models, stores, studies
-from shelfgauge.plans.dashboards import NoDataError, basket_dashboard_refresh, price_dashboard_refresh
+from shelfgauge.plans.dashboards import (
+    ForecastChoice,
+    NoDataError,
+    TrendChoice,
+    basket_dashboard_refresh,
+    price_dashboard_refresh,
+)
 from shelfgauge.sources.snapshots import Snapshot
 from tests.helpers import assert_matches_plain_sql, assert_same_rows, records, run_sql, tuples
 from tests.samples import day, write_prices
@@ -70,10 +76,11 @@ def test_price_filters_apply_to_every_table(spark, tmp_path, output):
         (5, "StoreB", "Rice 1", 291),
     ]
     filters = PriceFilter(day(1), day(16), "All", "Food", r"^rICE \d", 100.0, 290.0)
+    forecast = ForecastChoice(product="Rice 1")
     everything = write_prices(tmp_path / "all", wanted + unwanted)
-    price_dashboard_refresh(spark, everything, output=output, filters=filters, forecast_product="Rice 1")
+    price_dashboard_refresh(spark, everything, output=output, filters=filters, forecast=forecast)
     plain = write_prices(tmp_path / "wanted", wanted)
-    price_dashboard_refresh(spark, plain, output=f"{output}-plain", forecast_product="Rice 1")
+    price_dashboard_refresh(spark, plain, output=f"{output}-plain", forecast=forecast)
     assert_same_tables(spark, output, f"{output}-plain")
 
 
@@ -118,7 +125,7 @@ def test_the_basket_dashboard_writes_the_tables_of_the_single_reports(spark, med
 def test_basket_filters_apply_to_every_table(spark, tmp_path, output):
     wanted = varied_prices(["Alvo Rice", "Other Rice", "Alvo Tea"])
     unwanted = [(0, "StoreA", "Alvo Rice", 150), (17, "StoreB", "X Tea", 150), (5, "StoreA", "Bean", 150)]
-    chosen = {"items": ["rice", "tea", "caviar"], "trend_item": "tea", "trend_store": "StoreB"}
+    chosen = {"items": ["rice", "tea", "caviar"], "trend": TrendChoice("tea", "StoreB")}
     everything = write_prices(tmp_path / "all", wanted + unwanted)
     basket_dashboard_refresh(
         spark, everything, output=output, first_date=day(1), last_date=day(16), **chosen

@@ -100,6 +100,17 @@ def test_a_clean_pattern_is_continued_exactly_and_short_series_are_left_out(spar
     assert_same_rows(found.select(*columns), [dict(zip(columns, row)) for row in expected])
 
 
+def test_the_backtest_scores_only_days_that_the_model_has_not_seen(spark, tmp_path):
+    days = [number for number in range(42) if number not in (27, 30)]
+    prices = [(no, "S", "A", 100 + 2 * no, "Rising") for no in days]
+    prices += [(no, "S", "B", 100 if no < 28 else 130, "Jumping") for no in days]
+    prices += [(no, "S", "C", 100, "Young") for no in days[-20:]]
+    scores = models.category_forecast_backtest(spark, write_prices(tmp_path, prices))
+    behind = 2 * (np.mean([no for no in days if no >= 28]) - 23)
+    expected = [("Jumping", 13, 30.0, 30.0, 0.0), ("Rising", 13, 0.0, behind, 100.0)]
+    assert_same_rows(scores, [dict(zip(scores.columns, row)) for row in expected])
+
+
 def test_trend_and_season_weights_are_used_where_these_change():
     days = np.arange(1_500)
     turning = 500 + 300 * np.sin(days / 40)

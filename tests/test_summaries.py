@@ -7,7 +7,8 @@ import pytest
 from shelfgauge.operators import series
 from shelfgauge.operators.distributions import describe, histogram
 from shelfgauge.operators.summaries import merge, price_counts, stored_summaries, summarise
-from tests.helpers import assert_same_rows, records, tuples
+from shelfgauge.sources.scratch import materialize
+from tests.helpers import assert_same_rows, physical_plan, records, tuples
 from tests.samples import day
 
 random = np.random.default_rng(1)
@@ -37,6 +38,7 @@ def expected_summary(name):
     return {
         "name": name,
         "observations": len(values),
+        "total_price": values.sum(),
         "avg_price": values.mean(),
         "std_price": values.std(ddof=1) if len(values) > 1 else None,
         "min_price": values.min(),
@@ -56,13 +58,18 @@ def test_one_pass_gives_several_grains_and_keeps_null_keys(prices):
     assert_same_rows(by_part, summarise(prices, ["part"]))
 
 
-def test_quantiles_are_exact(prices):
+@pytest.mark.parametrize("in_slices", [False, True])
+def test_quantiles_are_exact(prices, request, in_slices):
+    if in_slices:
+        request.getfixturevalue("as_if_huge")
     levels = {"lowest": 0.0, "third": 0.33, "median": 0.5, "p75": 0.75, "highest": 1.0}
     expected = [
         expected_summary(name) | {key: np.quantile(values, level) for key, level in levels.items()}
         for name, values in GROUPS.items()
     ]
-    assert_same_rows(describe(price_counts(prices, ["name"]), ["name"], levels), expected)
+    described = describe(materialize(price_counts(prices, ["name"]), "counts"), ["name"], levels)
+    assert ("percentile" not in physical_plan(described)) == in_slices
+    assert_same_rows(described, expected)
 
 
 def test_equal_prices_fall_into_the_first_bin(prices):
