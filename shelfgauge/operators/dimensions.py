@@ -27,10 +27,10 @@ class IdBlock:
     first: int = 1
 
     @classmethod
-    def beside(cls, lowest: int | None, highest: int | None) -> "IdBlock":
-        """A block outside the range of the ids in use, above it if there is room."""
-        if highest is None:
-            return cls()
+    def beside(cls, *used: int | None) -> "IdBlock":
+        """A block outside the range of some ids in use, above it if there is room."""
+        known = [value for value in used if value is not None] or [0]
+        lowest, highest = min(known), max(known)
         if highest + _ID_BLOCK < 2**63:
             return cls(highest + 1)
         if lowest - _ID_BLOCK >= -(2**63):
@@ -84,7 +84,9 @@ def products(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def with_id(rows: DataFrame, dimension: DataFrame, name: str, key: str, spread_by: str) -> DataFrame:
+def with_id(
+    rows: DataFrame, dimension: DataFrame, name: str, key: str, spread_by: str | None
+) -> DataFrame:
     """Add `key`: the lowest id that the stored dimension has for the row's `name`, else null."""
     stored = unshuffled_if_tiny(dimension.selectExpr(name, key))
     ids = stored.groupBy(name).agg(*exprs(f"min({key}) AS {key}"))

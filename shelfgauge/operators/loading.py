@@ -2,17 +2,20 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from shelfgauge.concurrency import concurrently
 from shelfgauge.functions.sql import exprs
 from shelfgauge.operators import dimensions
 from shelfgauge.operators.dimensions import IdBlock
 from shelfgauge.operators.joins import lookup
 from shelfgauge.schemas import WAREHOUSE_TABLES
-from shelfgauge.sources.scratch import materialize, materialize_all
+from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.snapshots import Draft
 from shelfgauge.sources.warehouse import Warehouse
 
@@ -20,20 +23,16 @@ log = logging.getLogger(__name__)
 
 LOADABLE = "product_name IS NOT NULL AND price IS NOT NULL"
 
-_ID_COLUMNS = {
-    "dim_stores": "store_id",
-    "dim_categories": "category_id",
-    "dim_dates": "date_id",
-    "dim_products": "product_id",
-    "fact_prices": "price_id",
-}
-_NATURAL_KEYS = {
-    "dim_stores": "store_name",
-    "dim_categories": "category_name",
-    "dim_dates": "price_date",
-    "dim_products": "product_name",
+# Each dimension's surrogate id and the column by which collected rows refer to it.
+_DIMENSION_KEYS = {
+    "dim_stores": ("store_id", "store_name"),
+    "dim_categories": ("category_id", "category_name"),
+    "dim_dates": ("date_id", "price_date"),
+    "dim_products": ("product_id", "product_name"),
 }
 _IDS_IN_FACTS = ("price_id", "date_id", "store_id", "product_id")
+_IDS = (*_IDS_IN_FACTS, "category_id")
+_SHEET = ("store_name", "source_file")
 
 
 @dataclass(frozen=True)
@@ -52,8 +51,7 @@ class LoadReport:
 
 def build(draft: Draft, rows: DataFrame, order: Sequence[str]) -> LoadReport:
     """Write the five tables from clean rows. `order` says which of a product's rows is earliest."""
-    ids = dict.fromkeys(_ID_COLUMNS.values(), IdBlock())
-    return _logged(LoadReport(*_insert(draft, rows, order, ids), 0, ids["price_id"]))
+    return _Load(draft, order, dict.fromkeys(_IDS, IdBlock())).insert(rows)
 
 
 def append(draft: Draft, base: Warehouse, rows: DataFrame, order: Sequence[str]) -> LoadReport:
@@ -63,84 +61,98 @@ def append(draft: Draft, base: Warehouse, rows: DataFrame, order: Sequence[str])
             draft.borrow(name, schema, base.paths(name))
 
     # The only pass over the old facts finds both their sheets and the ids that they use.
-    ranges = (f"{end}({key}) AS {end}_{key}" for key in _IDS_IN_FACTS for end in ("min", "max"))
-    sheets = base["fact_prices"].groupBy("store_id", "source_file").agg(*exprs(*ranges))
-    sheets = materialize(sheets, "loaded-sheets")
-    ids = _unused_ids(base, sheets)
-
-    sheet_key = ["store_name", "source_file"]
+    sheets = base["fact_prices"].groupBy("store_id", "source_file")
+    ranges = (f"array(min({key}), max({key})) AS {key}" for key in _IDS_IN_FACTS)
+    sheets = materialize(sheets.agg(*exprs(*ranges)), "loaded-sheets")
     known = lookup(sheets, base["dim_stores"], ["store_id"], spread_by="source_file")
-    fresh = lookup(
-        rows, known.selectExpr(*sheet_key), sheet_key, "left_anti", spread_by=_row_key(order), bound=sheets
+    fresh = lookup(rows, known, _SHEET, "left_anti", spread_by=_row_key(order), bound=sheets)
+    ids, fresh, offered = concurrently(
+        draft.spark,
+        lambda: _unused_ids(base, sheets),
+        lambda: materialize(fresh, "fresh-rows"),
+        rows.count,
     )
-    loaded, skipped = _insert(draft, materialize(fresh, "fresh-rows"), order, ids)
-    return _logged(LoadReport(loaded, skipped, rows.count() - loaded - skipped, ids["price_id"]))
+    return _Load(draft, order, ids).insert(fresh, offered)
 
 
 def _unused_ids(base: Warehouse, sheets: DataFrame) -> dict[str, IdBlock]:
     """A block per id column. A dangling reference counts as used, or a new row would adopt it."""
-    in_facts = (f"explode(array(min_{key}, max_{key})) AS {key}" for key in _IDS_IN_FACTS)
-    used = base["dim_products"].selectExpr("category_id")
-    for ids in (
-        *(sheets.selectExpr(ends) for ends in in_facts),
-        *(base[name].selectExpr(_ID_COLUMNS[name]) for name in _NATURAL_KEYS),
-    ):
-        used = used.unionByName(ids, allowMissingColumns=True)
-    ranges = used.selectExpr(*(f"array(min({key}), max({key})) AS {key}" for key in used.columns))
-    return {key: IdBlock.beside(*ends) for key, ends in ranges.first().asDict().items()}
-
-
-def _insert(
-    draft: Draft, rows: DataFrame, order: Sequence[str], ids: Mapping[str, IdBlock]
-) -> tuple[int, int]:
-    """Add the missing dimension rows and then the facts; return the rows loaded and skipped."""
-    # One pass over the rows serves the three small dimensions and the counts.
-    labels = rows.groupBy("price_date", "store_name", "category_name").agg(
-        *exprs(f"count_if({LOADABLE}) AS loaded", "count(*) - loaded AS skipped")
-    )
-    labels, catalogue = materialize_all(labels=labels, products=dimensions.products(rows, order))
-
-    def add(name: str, candidates: DataFrame):
-        if name in draft.tables and name in _NATURAL_KEYS:
-            present = draft.read(name).selectExpr(_NATURAL_KEYS[name]).distinct()
-            candidates = candidates.join(present, _NATURAL_KEYS[name], "left_anti")
-        key = _ID_COLUMNS[name]
-        numbered = candidates.selectExpr(
-            f"{ids[key].next_id} AS {key}", "*", "current_timestamp() AS created_at"
-        )
-        return draft.write(name, numbered.to(StructType.fromDDL(WAREHOUSE_TABLES[name])), append=True)
+    ranges = [
+        sheets.selectExpr(*(f"array(min({k}[0]), max({k}[1])) AS {k}" for k in _IDS_IN_FACTS))
+    ]
+    for name in _DIMENSION_KEYS:
+        keys = [column for column in base[name].columns if column in _IDS]
+        ranges.append(base[name].selectExpr(*(f"array(min({k}), max({k})) AS {k}" for k in keys)))
+    found = concurrently(base.spark, *(table.first for table in ranges))
+    return {
+        key: IdBlock.beside(*(end for row in found if key in row for end in row[key]))
+        for key in _IDS
+    }
 
-    categories = add("dim_categories", labels.selectExpr("category_name").dropna().distinct())
-    stores = add("dim_stores", labels.selectExpr("store_name").distinct())
-    dates = add("dim_dates", dimensions.calendar(labels))
-    counts = labels.selectExpr("coalesce(sum(loaded), 0)", "coalesce(sum(skipped), 0)").first()
 
-    categories.result()
-    catalogue = dimensions.with_id(
-        catalogue, draft.read("dim_categories"), "category_name", "category_id", "product_name"
-    )
-    for written in (add("dim_products", catalogue), stores, dates):
-        written.result()
-
-    keyed = dimensions.with_fact_keys(
-        rows.where(LOADABLE),
-        draft.read("dim_dates"),
-        draft.read("dim_stores"),
-        draft.read("dim_products"),
-        _row_key(order),
-    )
-    # Evenly sized files that each hold few days let date filters skip the rest by their statistics.
-    # A rebalance, unlike a repartition, cuts a day that is too large into several tasks.
-    facts = keyed.selectExpr("date_id", "store_id", "product_id", "price", "source_file")
-    by_day = facts.hint("rebalance", "date_id")
-    add("fact_prices", by_day.sortWithinPartitions("date_id", "store_id", "source_file"))
-    return tuple(counts)
+@dataclass(frozen=True)
+class _Load:
+    """Inserts into a draft's tables, each dimension before the table that refers to it."""
+
+    draft: Draft
+    order: Sequence[str]
+    ids: Mapping[str, IdBlock]
+
+    def insert(self, rows: DataFrame, offered: int | None = None) -> LoadReport:
+        """Load `rows`, which are what is left of `offered` rows if some were ignored."""
+        (loaded, skipped), products = concurrently(
+            self.draft.spark,
+            lambda: self._insert_labels(rows),
+            lambda: materialize(dimensions.products(rows, self.order), "products"),
+        )
+        products = self._with_id(products, "dim_categories", spread_by="product_name")
+        self._insert_missing("dim_products", products)
+        self._insert_facts(rows)
+        ignored = 0 if offered is None else offered - loaded - skipped
+        log.info("rows loaded: %d, skipped: %d, ignored: %d", loaded, skipped, ignored)
+        return LoadReport(loaded, skipped, ignored, self.ids["price_id"])
+
+    def _insert_labels(self, rows: DataFrame) -> tuple[int, int]:
+        """One pass for the three small dimensions and the numbers of loadable and other rows."""
+        labels = rows.groupBy("price_date", "store_name", "category_name").agg(
+            *exprs(f"count_if({LOADABLE}) AS loaded", "count(*) - loaded AS skipped")
+        )
+        labels = materialize(labels, "labels")
+        candidates = {
+            "dim_stores": labels.selectExpr("store_name").distinct(),
+            "dim_categories": labels.selectExpr("category_name").dropna().distinct(),
+            "dim_dates": dimensions.calendar(labels),
+        }
+        totals = labels.selectExpr("coalesce(sum(loaded), 0)", "coalesce(sum(skipped), 0)")
+        inserts = (partial(self._insert_missing, *table) for table in candidates.items())
+        return concurrently(self.draft.spark, totals.first, *inserts)[0]
+
+    def _insert_missing(self, dimension: str, candidates: DataFrame) -> None:
+        key, _ = _DIMENSION_KEYS[dimension]
+        if dimension in self.draft.tables:
+            candidates = self._with_id(candidates, dimension).where(f"{key} IS NULL").drop(key)
+        self._write(dimension, key, candidates).result()
+
+    def _insert_facts(self, rows: DataFrame) -> None:
+        tables = map(self.draft.read, ("dim_dates", "dim_stores", "dim_products"))
+        facts = dimensions.with_fact_keys(rows.where(LOADABLE), *tables, _row_key(self.order))
+        facts = facts.selectExpr("date_id", "store_id", "product_id", "price", "source_file")
+        # Files that each hold few days let date filters skip the others by their statistics. A
+        # rebalance, unlike a repartition, cuts a day that is too large into several tasks.
+        by_day = facts.hint("rebalance", "date_id").sortWithinPartitions("date_id", "store_id")
+        self._write("fact_prices", "price_id", by_day)
+
+    def _with_id(self, rows: DataFrame, dimension: str, spread_by: str | None = None) -> DataFrame:
+        key, name = _DIMENSION_KEYS[dimension]
+        return dimensions.with_id(rows, self.draft.read(dimension), name, key, spread_by)
+
+    def _write(self, table: str, key: str, rows: DataFrame) -> Future[DataFrame]:
+        numbered = rows.selectExpr(
+            f"{self.ids[key].next_id} AS {key}", "*", "current_timestamp() AS created_at"
+        )
+        declared = numbered.to(StructType.fromDDL(WAREHOUSE_TABLES[table]))
+        return self.draft.write(table, declared, append=True)
 
 
 def _row_key(order: Sequence[str]) -> str:
     return f"struct({', '.join(order)})"
-
-
-def _logged(report: LoadReport) -> LoadReport:
-    log.info("rows loaded: %d, skipped: %d, ignored: %d", report.loaded, report.skipped, report.ignored)
-    return report

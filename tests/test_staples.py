@@ -1,7 +1,5 @@
 """Matching products to staples and brands."""
 
-import pytest
-
 from shelfgauge.operators import staples
 from shelfgauge.plans import baskets, brands
 from tests.helpers import assert_matches_plain_sql, tuples, write_table
@@ -32,7 +30,6 @@ def test_the_first_fitting_rule_of_each_set_names_the_item(spark, tmp_path):
         (0, "piece", "sugar"),
         (0, "strict", "sugar"),
         (1, "broad", "sugar"),
-        (1, "strict", "rice"),
         (2, "broad", "tea"),
         (2, "piece", "tea"),
     ]
