@@ -95,7 +95,9 @@ def _options_of(plan: Callable, given: Mapping[str, object]) -> dict[str, object
         if name in given:
             options[name] = given[name]
         elif dataclasses.is_dataclass(annotation):
-            spelled = {field.name: f"{name}_{field.name}" for field in dataclasses.fields(annotation)}
+            spelled = {
+                field.name: f"{name}_{field.name}" for field in dataclasses.fields(annotation)
+            }
             fields = {field: given[option] for field, option in spelled.items() if option in given}
             if fields:
                 options[name] = annotation(**fields)

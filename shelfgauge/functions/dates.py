@@ -9,8 +9,8 @@ _DAY_FIRST = literal("([0-9]{2})-([0-9]{2})-([0-9]{4})")
 
 def date_text_in(file_name: str) -> str:
     """The date-like part of a file name as YYYY-MM-DD text, or null. Year-first wins."""
-    day_first = f"regexp_replace(regexp_substr({file_name}, {_DAY_FIRST}), {_DAY_FIRST}, '$3-$2-$1')"
-    return f"coalesce(regexp_substr({file_name}, {_YEAR_FIRST}), {day_first})"
+    turned = f"regexp_replace(regexp_substr({file_name}, {_DAY_FIRST}), {_DAY_FIRST}, '$3-$2-$1')"
+    return f"coalesce(regexp_substr({file_name}, {_YEAR_FIRST}), {turned})"
 
 
 def real_date(text: str) -> str:

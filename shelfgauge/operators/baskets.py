@@ -100,7 +100,9 @@ def item_trend(item_days: DataFrame, window: int) -> DataFrame:
 
 def weekly_summary(costs: DataFrame) -> DataFrame:
     """The number, mean and spread of each store's baskets per week."""
-    weeks = costs.selectExpr(f"{week_label('price_date')} AS year_week", "store_name", "basket_cost")
+    weeks = costs.selectExpr(
+        f"{week_label('price_date')} AS year_week", "store_name", "basket_cost"
+    )
     return weeks.groupBy("year_week", "store_name").agg(
         *exprs(
             "count(*) AS baskets",

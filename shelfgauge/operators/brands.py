@@ -174,7 +174,9 @@ def imbalance(offers: DataFrame, leading: int = 3) -> DataFrame:
     return (
         stores.join(brands, "item_name")
         .join(leaders, "item_name")
-        .selectExpr("item_name", "observations", "stores", "brands", "imbalance_ratio", "top_brands")
+        .selectExpr(
+            "item_name", "observations", "stores", "brands", "imbalance_ratio", "top_brands"
+        )
     )
 
 

@@ -65,7 +65,9 @@ def _quantile(level: float) -> str:
 
 def store_profile(counts: DataFrame) -> DataFrame:
     """Describe stored price counts per store_name, and for all stores under a null name."""
-    both = counts.selectExpr("explode(array(store_name, NULL)) AS store_name", "price", "observations")
+    both = counts.selectExpr(
+        "explode(array(store_name, NULL)) AS store_name", "price", "observations"
+    )
     return describe(both, ["store_name"]).selectExpr(
         "store_name",
         "observations",

@@ -53,7 +53,8 @@ def fit(series: pd.Series) -> pd.DataFrame:
             values = np.stack(series.to_numpy()[block], axis=1)
             chosen[block], state = _best_start(values, basis, triangle)
             errors, final = _run(values, WEIGHTS[chosen[block]].T, state)
-            start[block], end[block], error_std[block] = state.T, final.T, errors.std(axis=0, ddof=1)
+            start[block], end[block] = state.T, final.T
+            error_std[block] = errors.std(axis=0, ddof=1)
     models = pd.DataFrame(WEIGHTS[chosen], columns=["alpha", "beta", "gamma"])
     return models.assign(start_state=list(start), end_state=list(end), error_std=error_std)
 
@@ -72,7 +73,9 @@ def _best_start(
     return best, naive + _DIRECTIONS @ shift[:, :, 0].T
 
 
-def _run(values: np.ndarray, weights: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _run(
+    values: np.ndarray, weights: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The errors of each day and the end state; axes after the first broadcast together.
 
     The end state's seasons begin with that of the day after the series.

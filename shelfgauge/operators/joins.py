@@ -15,6 +15,8 @@ ALWAYS_BROADCAST_BYTES = 16 * 1024
 
 MAX_HOT_KEYS = 1_000
 _PROBED_SHARE = 0.01
+# Parts land in partitions by hash, so they must be well below a partition in size to even out.
+_PARTS_PER_PARTITION = 8
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -71,7 +73,7 @@ def lookup(
 
 
 def _salts_of_hot_keys(rows: DataFrame, fingerprint: str, spread_by: str) -> dict[int, int]:
-    """Into how many parts to cut each key so that no part exceeds half a shuffle partition.
+    """Into how many parts to cut each key that would unbalance the shuffle partitions.
 
     The shares are estimated from a probe of the rows. They steer the plan, never the result.
     """
@@ -80,6 +82,6 @@ def _salts_of_hot_keys(rows: DataFrame, fingerprint: str, spread_by: str) -> dic
     counts = probe.selectExpr(f"{fingerprint} AS key").rollup("key").count()
     busiest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     total = busiest.pop(None, 0)
-    parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = {key: math.ceil(parts * count / total) for key, count in busiest.items()}
     return {key: count for key, count in salts.items() if count > 1}

@@ -62,7 +62,7 @@ def append(draft: Draft, base: Warehouse, rows: DataFrame, order: Sequence[str])
 
     # The only pass over the old facts finds both their sheets and the ids that they use.
     sheets = base["fact_prices"].groupBy("store_id", "source_file")
-    ranges = (f"array(min({key}), max({key})) AS {key}" for key in _IDS_IN_FACTS)
+    ranges = (f"{end}({key}) AS {end}_{key}" for key in _IDS_IN_FACTS for end in ("min", "max"))
     sheets = materialize(sheets.agg(*exprs(*ranges)), "loaded-sheets")
     known = lookup(sheets, base["dim_stores"], ["store_id"], spread_by="source_file")
     fresh = lookup(rows, known, _SHEET, "left_anti", spread_by=_row_key(order), bound=sheets)
@@ -77,12 +77,12 @@ def append(draft: Draft, base: Warehouse, rows: DataFrame, order: Sequence[str])
 
 def _unused_ids(base: Warehouse, sheets: DataFrame) -> dict[str, IdBlock]:
     """A block per id column. A dangling reference counts as used, or a new row would adopt it."""
-    ranges = [
-        sheets.selectExpr(*(f"array(min({k}[0]), max({k}[1])) AS {k}" for k in _IDS_IN_FACTS))
-    ]
+    ends = (f"array(min(min_{key}), max(max_{key})) AS {key}" for key in _IDS_IN_FACTS)
+    ranges = [sheets.selectExpr(*ends)]
     for name in _DIMENSION_KEYS:
         keys = [column for column in base[name].columns if column in _IDS]
-        ranges.append(base[name].selectExpr(*(f"array(min({k}), max({k})) AS {k}" for k in keys)))
+        ends = (f"array(min({key}), max({key})) AS {key}" for key in keys)
+        ranges.append(base[name].selectExpr(*ends))
     found = concurrently(base.spark, *(table.first for table in ranges))
     return {
         key: IdBlock.beside(*(end for row in found if key in row for end in row[key]))

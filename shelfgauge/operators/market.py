@@ -130,7 +130,9 @@ def store_correlation(observations: Observations, listings: DataFrame) -> DataFr
 
 def store_volume(observations: Observations) -> DataFrame:
     """Each store's amount of data, as a share of all and relative to the smallest store."""
-    listings = observations.summary("store_name", "product_name", extremes=["first_date", "last_date"])
+    listings = observations.summary(
+        "store_name", "product_name", extremes=["first_date", "last_date"]
+    )
     stores = listings.groupBy("store_name").agg(
         *exprs(
             "sum(observations) AS observations",

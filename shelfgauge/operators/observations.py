@@ -61,7 +61,9 @@ class Observations:
     def of_names(self, names: DataFrame) -> "Observations":
         """Keep the product names that `names` has one row for, and add its other columns."""
         if self.products is None:
-            facts = lookup(self.facts, names, ["product_name"], spread_by="price_id", remeasure=True)
+            facts = lookup(
+                self.facts, names, ["product_name"], spread_by="price_id", remeasure=True
+            )
             return replace(self, facts=facts)
         products = lookup(
             self.products,
@@ -103,10 +105,14 @@ class Observations:
 
         # Grouping by ids is cheaper than by names, and leaves a hot product a handful of rows.
         attributes = self._product_columns(keys)
-        others = ["store_id" if key == "store_name" else key for key in keys if key not in attributes]
+        others = [
+            "store_id" if key == "store_name" else key for key in keys if key not in attributes
+        ]
         parts = summarise(self.facts, ["product_id", *others], *taken)
         if "store_name" in keys:
-            parts = lookup(parts, self.warehouse["dim_stores"], ["store_id"], spread_by="product_id")
+            parts = lookup(
+                parts, self.warehouse["dim_stores"], ["store_id"], spread_by="product_id"
+            )
         return lookup(parts, self.products, ["product_id"], spread_by=None, bound=self._catalogue)
 
     def with_name_keys(self) -> tuple["Observations", DataFrame]:
@@ -168,7 +174,9 @@ def with_category_names(warehouse: Warehouse) -> DataFrame:
     return lookup(products, categories, ["category_id"], "left", spread_by="product_id")
 
 
-def all_prices(warehouse: Warehouse, *, dated: bool = True, categories: bool = True) -> Observations:
+def all_prices(
+    warehouse: Warehouse, *, dated: bool = True, categories: bool = True
+) -> Observations:
     """Every fact whose store, product and date are known, whatever its price.
 
     With `dated` or `categories` off, that dimension is not read and plays no role.

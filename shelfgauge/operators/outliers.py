@@ -57,7 +57,11 @@ class Fences:
         """The number, lowest and highest price of the outliers of each group that has any."""
         removed = self._judged(self._counts, "price").where("is_outlier")
         return removed.groupBy(*self._keys).agg(
-            *exprs("sum(observations) AS outliers", "min(price) AS min_price", "max(price) AS max_price")
+            *exprs(
+                "sum(observations) AS outliers",
+                "min(price) AS min_price",
+                "max(price) AS max_price",
+            )
         )
 
     def tally(self, key: str) -> DataFrame:

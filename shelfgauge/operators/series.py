@@ -35,7 +35,9 @@ def leading_category_series(daily: DataFrame, count: int = 5) -> DataFrame:
     return at_all_grains(kept, "category_name").drop("observations")
 
 
-def smoothed(daily: DataFrame, keys: Sequence[str], value: str, name: str, window: int) -> DataFrame:
+def smoothed(
+    daily: DataFrame, keys: Sequence[str], value: str, name: str, window: int
+) -> DataFrame:
     """Add `name`, the mean of `value` over `window` rows centred on each, fewer at the ends."""
     if window < 1:
         raise ValueError("the window needs at least one row")

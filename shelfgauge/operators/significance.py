@@ -37,7 +37,8 @@ class StorePair:
     def each(self, aggregate: str, name: str) -> list[str]:
         """An aggregate over each store's rows, as the columns `<name>_a` and `<name>_b`."""
         return [
-            f"{aggregate} FILTER (WHERE {rows}) AS {name}_{side}" for side, rows in self.sides.items()
+            f"{aggregate} FILTER (WHERE {rows}) AS {name}_{side}"
+            for side, rows in self.sides.items()
         ]
 
     def cheaper(self, difference: str, tie: str | None = None) -> str:

@@ -6,7 +6,7 @@ price observation.
 
 from pyspark.sql import DataFrame
 
-from shelfgauge.functions.sql import exprs, literal, one_of
+from shelfgauge.functions.sql import exprs, literal
 from shelfgauge.functions.text import first_word, stripped, title_case
 from shelfgauge.operators.joins import fits_broadcast, lookup
 from shelfgauge.operators.observations import catalogue_of, located_facts
@@ -118,7 +118,9 @@ def _with_listed_brand(named: DataFrame, listed: DataFrame) -> DataFrame:
     return named.join(found, "product_id", "left")
 
 
-def staple_products(warehouse: Warehouse, rule_set: str, brand_list: str | None = None) -> DataFrame:
+def staple_products(
+    warehouse: Warehouse, rule_set: str, brand_list: str | None = None
+) -> DataFrame:
     """The products that are staples, with item_name and, given a list, brand."""
     rules = warehouse["basket_rules"].where(f"rule_set = {literal(rule_set)}")
     staples = match_items(warehouse["dim_products"], rules)
@@ -185,11 +187,16 @@ def _facts_of(warehouse: Warehouse, staples: DataFrame) -> DataFrame:
 
 def range_report(screened: DataFrame, items: DataFrame) -> DataFrame:
     """Per basket item, what the price range keeps of a summary with item_name and range_check."""
-    counts = {"too_low": "range_check < 0", "too_high": "range_check > 0", "kept": "range_check = 0"}
+    counts = {
+        "too_low": "range_check < 0", "too_high": "range_check > 0", "kept": "range_check = 0"
+    }
     totals = screened.groupBy("item_name").agg(
         *exprs(
             "sum(observations) AS matched",
-            *(f"sum(observations) FILTER (WHERE {rows}) AS {name}" for name, rows in counts.items()),
+            *(
+                f"sum(observations) FILTER (WHERE {rows}) AS {name}"
+                for name, rows in counts.items()
+            ),
             "sum(total_price) FILTER (WHERE range_check = 0) AS kept_total",
         )
     )

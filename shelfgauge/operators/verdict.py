@@ -43,7 +43,7 @@ def recommendations(outcome: DataFrame, comparison: DataFrame, stores: StorePair
         """stack(3,
             'budget', string(NULL), basket_winner, basket_saving,
             'brand_loyal', NULL, brand_winner, brand_gap,
-            'strategic', NULL, CASE WHEN agree THEN basket_winner WHEN NOT agree THEN 'Split' END, NULL
+            'strategic', NULL, IF(NOT agree, 'Split', IF(agree, basket_winner, NULL)), NULL
         ) AS (shopper, item_name, shop_at, saving)"""
     ).where("shop_at IS NOT NULL")
     per_item = comparison.where("significant = 'Yes'").selectExpr(

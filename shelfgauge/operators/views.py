@@ -62,7 +62,9 @@ SQL_NAMES = (*WAREHOUSE_TABLES, *VIEWS)
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows in each of the five tables."""
-    counts = {name: warehouse[name].selectExpr("count(*) AS row_count") for name in WAREHOUSE_TABLES}
+    counts = {
+        name: warehouse[name].selectExpr("count(*) AS row_count") for name in WAREHOUSE_TABLES
+    }
     return labelled("table_name", **counts)
 
 

@@ -78,12 +78,12 @@ def basket_cost_smoothed(spark: SparkSession, location: str, *, window: int = 7)
 
 
 def item_price_trend(spark: SparkSession, location: str, *, window: int = 7) -> DataFrame:
-    """Follow each staple's daily price per store, raw and smoothed over `window` collection days."""
+    """Follow each staple's daily price per store, raw and smoothed over `window` of its days."""
     return baskets.item_trend(_item_days(spark, location, BROAD), window)
 
 
 def basket_item_prices(spark: SparkSession, location: str, *, rule_set: str = BROAD) -> DataFrame:
-    """Compare the stores on each staple's price and number of products, over all brands and days."""
+    """Compare the stores on each staple's price and number of products, over all brands."""
     facts = staples.basket_facts(Warehouse.open(spark, location), rule_set)
     products = summarise(facts, [*_ITEM_STORE, "product_name"])
     return merge(products, _ITEM_STORE, "count(*) AS products").selectExpr(
@@ -117,7 +117,11 @@ def basket_common_dates(
 
 
 def complete_basket_cost(
-    spark: SparkSession, location: str, *, stores: StorePair = StorePair(), output: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    stores: StorePair = StorePair(),
+    output: str | None = None,
 ) -> DataFrame:
     """Price two stores' baskets on common dates, where enough of the staples are present.
 

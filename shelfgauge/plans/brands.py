@@ -100,7 +100,9 @@ def brand_outlier_summary(spark: SparkSession, location: str) -> DataFrame:
     return _fences(spark, location).removed_summary()
 
 
-def brand_overlap(spark: SparkSession, location: str, *, stores: StorePair = StorePair()) -> DataFrame:
+def brand_overlap(
+    spark: SparkSession, location: str, *, stores: StorePair = StorePair()
+) -> DataFrame:
     """Measure per staple how many single-pack brands two stores share, outliers aside.
 
     Fences always keep the middle prices of a group, so removing outliers never takes a brand away
@@ -117,7 +119,11 @@ def weighted_brand_comparison(
 
 
 def brand_availability_matrix(
-    spark: SparkSession, location: str, *, stores: StorePair = StorePair(), output: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    stores: StorePair = StorePair(),
+    output: str | None = None,
 ) -> DataFrame:
     """Tabulate which of two stores carry each brand of each staple, without outliers.
 

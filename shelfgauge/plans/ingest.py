@@ -89,7 +89,9 @@ def cleaning_quality_report(spark: SparkSession, location: str) -> DataFrame:
 
 def product_dimension_build(spark: SparkSession, location: str) -> DataFrame:
     """Derive one product per name from master rows that disagree; the earliest value wins."""
-    products = dimensions.products(_clean_master_rows(Warehouse.open(spark, location)), MASTER_ORDER)
+    products = dimensions.products(
+        _clean_master_rows(Warehouse.open(spark, location)), MASTER_ORDER
+    )
     return products.selectExpr(f"{IdBlock().next_id} AS product_id", "*")
 
 
@@ -135,7 +137,9 @@ def master_file_fallback(
     The export is what `price_dashboard_refresh` falls back on while there is no warehouse.
     """
     with publishing(spark, output) as draft:
-        draft.write("master_file", Warehouse.open(spark, location)["master_rows"], file_format="csv")
+        draft.write(
+            "master_file", Warehouse.open(spark, location)["master_rows"], file_format="csv"
+        )
     return cleaning.plain_prices(draft.read("master_file"))
 
 

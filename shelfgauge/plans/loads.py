@@ -95,7 +95,9 @@ def warehouse_append(spark: SparkSession, location: str, *, output: str | None =
         _complete(draft, source, report)
 
     merged = Warehouse(draft)
-    flagged = merged["fact_prices"].selectExpr("*", f"{report.fact_ids.holds('price_id')} AS is_new")
+    flagged = merged["fact_prices"].selectExpr(
+        "*", f"{report.fact_ids.holds('price_id')} AS is_new"
+    )
     keys = ("store_name", "product_name", "category_name")
     parts = all_prices(merged.with_tables(fact_prices=flagged), dated=False).parts(*keys, "is_new")
     listings = merge(parts, keys, "sum(IF(is_new, observations, 0)) AS added")

@@ -54,7 +54,7 @@ def isolation_forest_anomalies(
 
 
 def product_price_features(spark: SparkSession, location: str) -> DataFrame:
-    """Compute each product's price level and variability, the features that segments are made of."""
+    """Compute each product's price level and variability, the features of its segment."""
     parts = _prices(spark, location).parts("product_name", "category_name", extremes=["first_id"])
     return segments.feature_table(parts)
 

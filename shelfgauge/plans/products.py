@@ -112,7 +112,7 @@ def store_assortment(spark: SparkSession, location: str, *, store: str = STORE_A
 
 
 def category_price_stats(spark: SparkSession, location: str) -> DataFrame:
-    """Profile each category by its number of products and the level and spread of all its prices."""
+    """Profile each category by its number of products and the level and spread of its prices."""
     return _categories(spark, location).selectExpr(
         "category_name", "products", *PRICE_LEVELS, "std_price"
     )

@@ -50,30 +50,26 @@ def warehouse_integrity_check(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, location)
 
-    def known(dimension: str, key: str) -> DataFrame:
-        return warehouse[dimension].selectExpr(key, f"true AS has_{key}")
+    def with_flag(rows: DataFrame, dimension: str, key: str, spread_by: str | None) -> DataFrame:
+        known = warehouse[dimension].selectExpr(key, f"true AS has_{key}")
+        return lookup(rows, known, [key], "left", spread_by=spread_by)
 
     def dangling(key: str) -> str:
         return f"sum(IF(has_{key}, 0, facts))"
 
     cells = warehouse["fact_prices"].groupBy("date_id", "store_id", "product_id")
     cells = cells.agg(*exprs("count(*) AS facts", "count_if(price <= 0) AS not_positive"))
-    cells = lookup(cells, known("dim_dates", "date_id"), ["date_id"], "left", spread_by="product_id")
-    cells = lookup(cells, known("dim_stores", "store_id"), ["store_id"], "left", spread_by="product_id")
-    facts = cells.join(known("dim_products", "product_id"), "product_id", "left").selectExpr(
+    cells = with_flag(cells, "dim_dates", "date_id", spread_by="product_id")
+    cells = with_flag(cells, "dim_stores", "store_id", spread_by="product_id")
+    facts = with_flag(cells, "dim_products", "product_id", spread_by=None).selectExpr(
         f"{dangling('date_id')} AS unknown_date",
         f"{dangling('store_id')} AS unknown_store",
         f"{dangling('product_id')} AS unknown_product",
         "sum(facts - 1) AS repeated_observation",
         "sum(not_positive) AS price_not_positive",
     )
-    products = lookup(
-        warehouse["dim_products"],
-        known("dim_categories", "category_id"),
-        ["category_id"],
-        "left",
-        spread_by="product_id",
-    ).selectExpr(
+    products = with_flag(warehouse["dim_products"], "dim_categories", "category_id", "product_id")
+    products = products.selectExpr(
         "count(category_id) - count(has_category_id) AS unknown_category",
         "count(product_name) - count(DISTINCT product_name) AS repeated_product_name",
     )

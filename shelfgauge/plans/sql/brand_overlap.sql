@@ -4,7 +4,7 @@ SELECT item_name,
        count(*) FILTER (availability = 'StoreA Only') AS only_a,
        count(*) FILTER (availability = 'StoreB Only') AS only_b,
        count(*) AS total_brands, 100 * common_brands / total_brands AS overlap_pct,
-       coalesce(string_agg(brand, ', ' ORDER BY brand) FILTER (availability = 'Both Stores'), 'None')
-           AS common_list
+       coalesce(string_agg(brand, ', ' ORDER BY brand) FILTER (availability = 'Both Stores'),
+                'None') AS common_list
 FROM brand_availability_matrix
 GROUP BY item_name

@@ -67,9 +67,10 @@ def store_price_ttest(
 
 
 def store_price_profile(spark: SparkSession, location: str) -> DataFrame:
-    """Describe the shelf prices of each store and, under a null name, of all, with exact quartiles."""
+    """Describe each store's shelf prices with exact quartiles; the null store stands for all."""
     rows = shelf_prices(Warehouse.open(spark, location)).rows("store_name", "price")
-    return distributions.store_profile(materialize(price_counts(rows, ["store_name"]), "price-counts"))
+    counts = materialize(price_counts(rows, ["store_name"]), "price-counts")
+    return distributions.store_profile(counts)
 
 
 def store_price_ranking(spark: SparkSession, location: str) -> DataFrame:
@@ -132,7 +133,9 @@ def approx_distinct_products(spark: SparkSession, location: str) -> DataFrame:
         hashed.rows("store_name", "price_date", "name_hash")
         .groupBy(*exprs("store_name", f"{month_start('price_date')} AS month_start"))
         .agg(
-            *exprs("count(*) AS facts", f"hll_sketch_agg(name_hash, {_DISTINCT_SKETCH_BITS}) AS names")
+            *exprs(
+                "count(*) AS facts", f"hll_sketch_agg(name_hash, {_DISTINCT_SKETCH_BITS}) AS names"
+            )
         )
     )
     levels = months.selectExpr(

@@ -20,7 +20,11 @@ from shelfgauge.sources.warehouse import Warehouse
 
 
 def basket_study(
-    spark: SparkSession, location: str, *, stores: StorePair = StorePair(), output: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    stores: StorePair = StorePair(),
+    output: str | None = None,
 ) -> DataFrame:
     """Find whose basket of staples is cheaper, by how much, and whether significantly.
 
@@ -50,7 +54,11 @@ def basket_study(
 
 
 def brand_study(
-    spark: SparkSession, location: str, *, stores: StorePair = StorePair(), output: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    stores: StorePair = StorePair(),
+    output: str | None = None,
 ) -> DataFrame:
     """Compare two stores per staple on the single-pack brands that both sell, without outliers.
 
@@ -69,12 +77,18 @@ def brand_study(
         draft.write("overlap_report", brands.overlap_headline(overlap), file_format="csv")
         draft.write("common_brand_comparison", comparison, file_format="csv")
         draft.write("winner_report", brands.winner(comparison, stores), file_format="csv")
-        draft.write("weighted_comparison", brands.weighted_prices(offers, stores), file_format="csv")
+        draft.write(
+            "weighted_comparison", brands.weighted_prices(offers, stores), file_format="csv"
+        )
     return comparison
 
 
 def store_verdict(
-    spark: SparkSession, location: str, *, stores: StorePair = StorePair(), output: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    stores: StorePair = StorePair(),
+    output: str | None = None,
 ) -> DataFrame:
     """Say which store is cheaper by whole basket and by same brands, and whether the two agree.
 

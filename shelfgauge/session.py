@@ -19,7 +19,7 @@ def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session; without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("shelfgauge").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("shelfgauge").config(map=SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

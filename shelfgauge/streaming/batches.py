@@ -24,7 +24,9 @@ def batch_options(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
 
 
-def table_feed(spark: SparkSession, location: str, name: str, files_per_batch: int | None) -> DataFrame:
+def table_feed(
+    spark: SparkSession, location: str, name: str, files_per_batch: int | None
+) -> DataFrame:
     """The Parquet file or growing folder `<location>/<name>.parquet` as a stream."""
     # A file source takes a lone file only through a pattern, hence the braces.
     folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(location))

@@ -53,7 +53,8 @@ def stream_sheet_ingest(
         scan = sheets.scan_sheets(feed, at_rest=sheets.dropped_files(spark, location))
     entries, table = cleaning.clean(scan), f"{output}/sheets"
     writer = entries.writeStream.option("checkpointLocation", f"{output}/_checkpoint")
-    writer.partitionBy("status").trigger(availableNow=True).start(table, "parquet").awaitTermination()
+    query = writer.partitionBy("status").trigger(availableNow=True).start(table, "parquet")
+    query.awaitTermination()
     return sheets.data_rows(spark.read.schema(entries.schema).parquet(table))
 
 
@@ -80,7 +81,11 @@ def _combine_products(rows: DataFrame, ids: IdBlock) -> DataFrame:
 
 
 def stream_product_upsert(
-    spark: SparkSession, location: str, *, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a product table current as master rows arrive; a product never changes its id.
 
@@ -112,7 +117,11 @@ def stream_product_upsert(
 
 
 def stream_daily_store_prices(
-    spark: SparkSession, location: str, *, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each store's daily price summary current; late facts correct the days they are from."""
     warehouse = Warehouse.open(spark, location)
@@ -147,7 +156,11 @@ def _combine_baskets(rows: DataFrame) -> DataFrame:
 
 
 def stream_basket_cost(
-    spark: SparkSession, location: str, *, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every store's daily basket cost current as facts arrive.
 

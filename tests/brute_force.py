@@ -62,7 +62,9 @@ def least_level_only_error(values) -> float:
     best = math.inf
     for alpha in np.linspace(0, 1, 11):
         base = holt_winters(values, alpha, 0, 0, np.zeros(9))[0]
-        effects = np.array([holt_winters(values, alpha, 0, 0, unit)[0] - base for unit in np.eye(9)])
+        effects = np.array(
+            [holt_winters(values, alpha, 0, 0, unit)[0] - base for unit in np.eye(9)]
+        )
         start = np.linalg.lstsq(effects.T, -base, rcond=1e-9)[0]
         best = min(best, np.square(holt_winters(values, alpha, 0, 0, start)[0]).sum())
     return best

@@ -16,7 +16,7 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 _STAPLES = ("maize meal", "sugar", "rice", "tea", "milk", "bean")
-_BRANDS = ("Alvo", "NEW ALVO", "o'brel", "Tri-Kem", "4zen", "Élvu", "UHT", "ab", "Sun Hill")
+_BRANDS = ("Alvo", "NEW ALVO", "o'brel", "Tri-Kem", "4zen", "Élvu", "UHT", "ab", "Sun\xa0Hill")
 _ODD_NAMES = (
     "",
     " ",
@@ -31,8 +31,9 @@ _ODD_NAMES = (
     "Foil Fat",
 )
 _PRICE_CELLS = (
-    "KES 1,250.00", "KSH 199", "kes 50", "12.5f", "1d", "inf", "NaN", "1e999", "-5", "0", ".5",
-    "70.", "1e2", "  88\n", "KKESSH7", "١٢", "0x1F", "", "n/a", None, "150", "155.5", "2,000",
+    *("KES 1,250.00", "KSH\xa0199", "kes 50", "12.5f", "1d", "inf", "NaN", "1e999", "-5", "0"),
+    *(".5", "70.", "1e2", "\N{EM SPACE} 88\n", "KKESSH7", "١٢", "0x1F", "", "n/a", None),
+    *("150", "155.5", "2,000"),
 )
 _TEXT_CELLS = ("NA", "N/A", "#N/A", "null", "None", "nan", "", " NA", None)
 
@@ -60,7 +61,8 @@ def package(rows_xml: str, strings_xml: str = "", leave_out: str | None = None)
     parts = {
         "_rels/.rels": _relationships(("rId1", "officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f"""<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>
-            <sheet name="Prices" sheetId="2" r:id="rId2"/><sheet name="Notes" sheetId="1" r:id="rId1"/>
+            <sheet name="Prices" sheetId="2" r:id="rId2"/>
+            <sheet name="Notes" sheetId="1" r:id="rId1"/>
             </sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": _relationships(
             ("rId1", "worksheet", "worksheets/sheet1.xml"),
@@ -120,13 +122,16 @@ def write_definitions(location) -> None:
     ]
     rules = [
         {"rule_set": rule_set, "item_name": name, "quantity": 2.0, "units": ["kg", "kilo", "kg"]}
-        | {"all_words": name.split()[:-1], "any_words": [name.split()[-1], "it's"], "no_words": banned}
+        | {"all_words": name.split()[:-1], "any_words": [name.split()[-1], "it's"]}
+        | {"no_words": banned}
         for rule_set, banned in (("strict", ["icing", "steak"]), ("broad", []), ("piece", ["box"]))
         for name in _STAPLES
     ]
     terms = [
         {"brand_list": brand_list, "term": term}
-        for brand_list, listed in (("short", ["ALVO"]), ("long", ["SUN HILL", "ALVO", "NEW ALVO", "O'B"]))
+        for brand_list, listed in (
+            ("short", ["ALVO"]), ("long", ["SUN HILL", "ALVO", "NEW ALVO", "O'B"])
+        )
         for term in listed
     ]
     write_table(location, "basket_items", items)
@@ -165,7 +170,7 @@ def write_prices(location, prices: list[tuple]) -> str:
 
 
 def write_awkward_tables(location, seed: int = 7) -> str:
-    """A warehouse and master rows full of ties, nulls, dangling ids, odd text and one hot product."""
+    """All tables, full of ties, nulls, dangling ids and odd text, and with one hot product."""
     chance = random.Random(seed)
     dates = [{"price_date": day(no)} for no in range(40) if no % 9 != 4]
     chance.shuffle(dates)
@@ -179,7 +184,9 @@ def write_awkward_tables(location, seed: int = 7) -> str:
     products = [
         {
             "product_name": name,
-            "category_id": chance.choice([*(row["category_id"] for row in categories[:5]), None, 5]),
+            "category_id": chance.choice(
+                [*(row["category_id"] for row in categories[:5]), None, 5]
+            ),
             "unit": chance.choice(["Kg"] * 8 + ["kg", " KILO\t", "L", "", None]),
             "quantity": chance.choice([2.0] * 16 + [0.25, 1e7, 12345678.5, 0.0001, 5.0, None]),
         }

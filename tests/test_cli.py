@@ -31,7 +31,9 @@ def test_a_report_prints_its_rows_for_the_chosen_stores(spark, location, capsys)
 
 
 def test_filters_given_as_options_replace_the_default_drill_down(spark, location, output):
-    cli.main(["filtered_prices", location, "--filters-first-date", str(day(1)), "--save-parquet", output])
+    cli.main(
+        ["filtered_prices", location, "--filters-first-date", str(day(1)), "--save-parquet", output]
+    )
     assert tuples(spark.read.parquet(output), "product_name") == [("Tea",)]
 
 

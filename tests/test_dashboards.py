@@ -66,7 +66,9 @@ def test_the_price_dashboard_writes_the_tables_of_the_single_reports(spark, smal
 
 
 def test_price_filters_apply_to_every_table(spark, tmp_path, output):
-    wanted = varied_prices([f"Rice {number}" for number in range(6)]) + [(3, "StoreA", "Rice 0", 290)]
+    wanted = varied_prices([f"Rice {number}" for number in range(6)]) + [
+        (3, "StoreA", "Rice 0", 290)
+    ]
     unwanted = [
         (0, "StoreA", "Rice 1", 150),
         (17, "StoreB", "Rice 1", 150),
@@ -124,7 +126,9 @@ def test_the_basket_dashboard_writes_the_tables_of_the_single_reports(spark, med
 
 def test_basket_filters_apply_to_every_table(spark, tmp_path, output):
     wanted = varied_prices(["Alvo Rice", "Other Rice", "Alvo Tea"])
-    unwanted = [(0, "StoreA", "Alvo Rice", 150), (17, "StoreB", "X Tea", 150), (5, "StoreA", "Bean", 150)]
+    unwanted = [
+        (0, "StoreA", "Alvo Rice", 150), (17, "StoreB", "X Tea", 150), (5, "StoreA", "Bean", 150)
+    ]
     chosen = {"items": ["rice", "tea", "caviar"], "trend": TrendChoice("tea", "StoreB")}
     everything = write_prices(tmp_path / "all", wanted + unwanted)
     basket_dashboard_refresh(

@@ -32,13 +32,29 @@ def test_prices_lose_their_decorations_and_must_then_be_plain_numbers(spark):
         "KKESSH7": 7.0,
     }
     cases |= dict.fromkeys(
-        ["kes 50", "12.5f", "1d", "inf", "NaN", "1e999", "-1e999", "0x1F", "1 250", "١٢", ".", "", None]
+        [
+            "kes 50",
+            "12.5f",
+            "1d",
+            "inf",
+            "NaN",
+            "1e999",
+            "-1e999",
+            "0x1F",
+            "1 250",
+            "١٢",
+            ".",
+            "",
+            None,
+        ]
     )
     assert evaluate(spark, text.parse_price("x"), list(cases)) == list(cases.values())
 
 
 @few_batches
-@given(strategies.lists(strategies.text("0123456789.eE+- ", max_size=6), min_size=200, max_size=200))
+@given(
+    strategies.lists(strategies.text("0123456789.eE+- ", max_size=6), min_size=200, max_size=200)
+)
 def test_numbers_parse_as_python_parses_them(spark, cells):
     def expected(cell):
         try:
@@ -63,7 +79,9 @@ def test_title_case_starts_every_run_of_letters(spark, names):
     )
 )
 def test_plain_decimals_read_back_and_have_no_exponent(spark, values):
-    for value, written in zip(values, evaluate(spark, numbers.plain_decimal("x"), values, "DOUBLE")):
+    for value, written in zip(
+        values, evaluate(spark, numbers.plain_decimal("x"), values, "DOUBLE")
+    ):
         assert re.fullmatch(r"-?\d+\.\d+", written) and float(written) == value
 
 

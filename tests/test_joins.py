@@ -34,7 +34,9 @@ def test_a_salted_lookup_equals_a_plain_join(rows, table, as_if_huge, how):
 
 def test_hot_and_null_keys_are_spread_over_the_tasks(rows, table, as_if_huge, settings):
     with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}):
-        joined = lookup(rows, table, ["key"], "left", spread_by="id").where("key IS DISTINCT FROM 0")
+        joined = lookup(rows, table, ["key"], "left", spread_by="id").where(
+            "key IS DISTINCT FROM 0"
+        )
         sizes = joined.selectExpr("spark_partition_id() AS task", "id").distinct().groupBy("task")
         assert max(row["count"] for row in sizes.count().collect()) < 3 * ROWS / 40
 

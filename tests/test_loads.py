@@ -18,8 +18,10 @@ from tests.samples import day, file_rows, store_folders, workbook, write_definit
 
 HEADER = b"Name,Product_Category,Unit,Quantity,Price\n"
 SHEETS = {
-    ("StoreA", "a_2026-04-01.csv"): HEADER + b"Rice,NA,Kg,,200\nRice,,Kg,,200\nTea,Hot,g,2x,0\n,X,,,5\n",
-    ("StoreA", "a_2026-04-02.csv"): HEADER + b"Rice,Late,g,9,220\nTea,,,250,Sold out\nSugar,,kg,2,150",
+    ("StoreA", "a_2026-04-01.csv"): HEADER
+    + b"Rice,NA,Kg,,200\nRice,,Kg,,200\nTea,Hot,g,2x,0\n,X,,,5\n",
+    ("StoreA", "a_2026-04-02.csv"): HEADER
+    + b"Rice,Late,g,9,220\nTea,,,250,Sold out\nSugar,,kg,2,150",
     ("StoreA", "a_latest.csv"): HEADER + b"Ghost,,,,1\n",
     ("StoreB", "b_01-04-2026.xlsx"): workbook(
         [["product_name", "category", "quantity", "price"], ["Rice", "Grains", 2, "KES 1,250.00"]]
@@ -73,7 +75,8 @@ def test_sheets_become_a_warehouse_with_its_reports(spark, source, output, tmp_p
     ]
     assert ("a_latest.csv", "no_date") in tuples(written.read("sheet_log"), "file_name", "status")
     assert records(written.read("load_report")) == [{"loaded": 6, "skipped": 2, "ignored": 0}]
-    assert tuples(written.read("cleaning_report"), "store_name", "valid_prices", "missing_prices") == [
+    report = written.read("cleaning_report")
+    assert tuples(report, "store_name", "valid_prices", "missing_prices") == [
         ("StoreA", 6, 1),
         ("StoreB", 1, 0),
     ]
@@ -83,12 +86,16 @@ def test_sheets_become_a_warehouse_with_its_reports(spark, source, output, tmp_p
 
 def test_sheets_give_basket_costs_by_the_products_pack_size(spark, source):
     costs = loads.sheets_to_basket_cost(spark, source)
-    assert tuples(costs, *costs.columns) == [(FIRST, "StoreA", 1, 200.0), (SECOND, "StoreA", 2, 370.0)]
+    assert tuples(costs, *costs.columns) == [
+        (FIRST, "StoreA", 1, 200.0), (SECOND, "StoreA", 2, 370.0)
+    ]
 
 
 def test_a_load_fails_without_a_required_store(spark, source, output, tmp_path):
     with pytest.raises(ValueError, match="StoreC"):
-        loads.sheets_to_warehouse(spark, source, output=output, required_stores=["StoreA", "StoreC"])
+        loads.sheets_to_warehouse(
+            spark, source, output=output, required_stores=["StoreA", "StoreC"]
+        )
     with pytest.raises(FileNotFoundError, match="StoreB"):
         loads.sheets_to_warehouse(spark, source, folders={"StoreB": str(tmp_path / "absent")})
     assert not Warehouse.open(spark, output).exists()

@@ -66,7 +66,9 @@ def test_product_forecasts_continue_well_fitted_models(spark, tables):
 
 def test_category_outlooks_sum_up_their_forecasts(spark, tables, output):
     series = daily_series(tables, "category_name", "shelf", 10)
-    outlooks = by_series(models.category_price_outlook(spark, tables, output=output), "category_name")
+    outlooks = by_series(
+        models.category_price_outlook(spark, tables, output=output), "category_name"
+    )
     daily = by_series(Snapshot.latest(spark, output).read("daily_forecasts"), "category_name")
     assert series and set(outlooks) == set(series)
     for key, (row,) in outlooks.items():
@@ -84,7 +86,9 @@ def test_staples_are_forecast_per_store(spark, tables):
     forecasts = by_series(models.item_store_forecast(spark, tables), "item_name", "store_name")
     assert series and set(forecasts) == set(series)
     for key, rows in forecasts.items():
-        assert [row["forecast"] for row in rows] == pytest.approx(replay(rows[0], series[key], 14)[1])
+        assert [row["forecast"] for row in rows] == pytest.approx(
+            replay(rows[0], series[key], 14)[1]
+        )
         assert rows[0]["current_avg"] == pytest.approx(series[key].tail(7).mean())
 
 
@@ -220,13 +224,17 @@ def test_models_of_an_empty_warehouse_are_empty(spark, empty_tables, model):
 
 
 def test_sketched_quartiles_are_within_their_rank_error(spark, tables):
-    sql = "SELECT category_name, store_name, list(price ORDER BY price) AS prices FROM shelf GROUP BY ALL"
+    sql = """
+        SELECT category_name, store_name, list(price ORDER BY price) AS prices
+        FROM shelf GROUP BY ALL"""
     groups = tuples(run_sql(tables, sql, "shelf"), "category_name", "store_name", "prices")
     found = by_series(stores.approx_price_quartiles(spark, tables), "category_name", "store_name")
     assert len(found) == len(groups)
     for category, store, prices in groups:
         (row,), size = found[category, store], len(prices)
-        assert (row["observations"], row["min_price"], row["max_price"]) == (size, prices[0], prices[-1])
+        assert (row["observations"], row["min_price"], row["max_price"]) == (
+            size, prices[0], prices[-1]
+        )
         for name, level in (("p25", 0.25), ("median_price", 0.5), ("p75", 0.75)):
             positions = np.flatnonzero(np.array(prices) == row[name]) + 1
             assert np.abs(positions - level * size).min() <= 0.001 * size + 1

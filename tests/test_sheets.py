@@ -15,7 +15,9 @@ from tests.samples import file_rows, package, store_folders, workbook
 
 GOOD_WORKBOOK = workbook([["price", "product_name"], [12.5, "Tea"], [], [None, "NA"]], shared=True)
 FILES = {
-    ("StoreA", "a_2026-04-07.csv"): b'\xef\xbb\xbfPrice,Page,Name\r\n\r\n9,1,"x,""y""\r\n"\r\n8\r\n',
+    (
+        "StoreA", "a_2026-04-07.csv"
+    ): b'\xef\xbb\xbfPrice,Page,Name\r\n\r\n9,1,"x,""y""\r\n"\r\n8\r\n',
     ("StoreA", "a 100%+ 2026-04-08.csv"): b"Name,Price\n",
     ("StoreA", "empty 100%+ 2026-04-09.csv"): b"",
     ("StoreA", "a_latest.csv"): b"Name\nx\n",
@@ -64,7 +66,14 @@ def test_stray_quotes_and_very_long_fields_are_read():
 
 @pytest.mark.parametrize(
     "content",
-    [b"", b"\xef\xbb\xbf\r\n\n", b"Name\nCr\xe8me\n", b'Name\nok\n"cut', b'Name\n"', b"Name\nok\na,\n"],
+    [
+        b"",
+        b"\xef\xbb\xbf\r\n\n",
+        b"Name\nCr\xe8me\n",
+        b'Name\nok\n"cut',
+        b'Name\n"',
+        b"Name\nok\na,\n",
+    ],
 )
 def test_a_damaged_csv_is_unreadable_as_a_whole(content):
     assert cells(content) is None
@@ -77,7 +86,8 @@ def test_workbook_cells_of_every_kind():
     rows = f"""
         <row><c r="A1" s="1"/></row>
         <row>{header}<c r="AB2" t="str"><f>X</f><v>Price</v></c></row>
-        <row><c r="A3" t="s"><v>0</v></c><c r="C3" t="b"><v>1</v></c><c r="AB3"><v>1.50E2</v></c></row>
+        <row><c r="A3" t="s"><v>0</v></c><c r="C3" t="b"><v>1</v></c>
+             <c r="AB3"><v>1.50E2</v></c></row>
         <row><c r="B4" t="e"><v>#N/A</v></c></row>"""
     strings = "<si><r><t>Ri</t></r><r><rPr/><t>ce_x000D_</t></r><rPh><t>hint</t></rPh></si>"
     assert cells(package(rows, strings), ".xlsx") == [
@@ -152,7 +162,9 @@ def test_a_file_larger_than_a_batch_keeps_all_rows_in_order(spark, tmp_path):
     assert rows.count() == 25_005
 
 
-def test_sample_sheets_read_the_same_from_the_table_and_from_folders(spark, medium_tables, tmp_path):
+def test_sample_sheets_read_the_same_from_the_table_and_from_folders(
+    spark, medium_tables, tmp_path
+):
     files = read_table(medium_tables, "sheet_files")
     folders = store_folders(
         tmp_path, {(file["store_name"], file["file_name"]): file["file_bytes"] for file in files}

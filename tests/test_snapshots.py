@@ -18,7 +18,9 @@ def test_a_failed_write_publishes_none_of_the_tables(spark, output):
         draft.write("numbers", spark.range(5))
         draft.write("broken", spark.range(1).selectExpr("string(raise_error('on purpose')) AS x"))
     latest = Snapshot.latest(spark, output)
-    assert (latest.version, list(latest.tables), latest.read("numbers").count()) == (1, ["numbers"], 3)
+    assert (latest.version, list(latest.tables), latest.read("numbers").count()) == (
+        1, ["numbers"], 3
+    )
 
 
 def test_readers_keep_their_version_and_old_folders_are_only_listed(spark, output):
@@ -29,7 +31,8 @@ def test_readers_keep_their_version_and_old_folders_are_only_listed(spark, outpu
         versions.append(Snapshot.latest(spark, output))
     assert [snapshot.version for snapshot in versions] == [1, 2, 3, 4, 5]
     assert [snapshot.read("numbers").count() for snapshot in versions[1:]] == [2, 3, 4, 5]
-    assert versions[2].unused_folders() == versions[0].paths("dropped") + versions[1].paths("numbers")
+    replaced = versions[0].paths("dropped") + versions[1].paths("numbers")
+    assert versions[2].unused_folders() == replaced
 
 
 def test_the_second_of_two_competing_writers_fails(spark, output):
@@ -42,7 +45,9 @@ def test_the_second_of_two_competing_writers_fails(spark, output):
 
 
 def test_csv_tables_keep_awkward_text(spark, output):
-    texts = ["a\r\nb", "\r", "\n", " x ", '"', '\\"', "a\\", "#c", "\0", "﻿x", "\x85", "NA", None]
+    texts = [
+        "a\r\nb", "\r", "\n", " x ", '"', '\\"', "a\\", "#c", "\0", "\ufeffx", "\x85", "NA", None
+    ]
     rows = spark.createDataFrame([(text, 1, text) for text in texts], "a STRING, no INT, b STRING")
     with publishing(spark, output) as draft:
         draft.write("texts", rows, file_format="csv")

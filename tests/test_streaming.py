@@ -37,7 +37,9 @@ class Feed:
 
     def deliver(self, files: int) -> None:
         for _ in range(files):
-            write_table(self.location, self._table, self._waiting.pop(), f"part{len(self._waiting)}")
+            write_table(
+                self.location, self._table, self._waiting.pop(), f"part{len(self._waiting)}"
+            )
 
 
 @pytest.mark.parametrize(
@@ -69,7 +71,9 @@ def test_stops_before_and_after_publishing_neither_lose_nor_double_rows(
     assert Snapshot.latest(spark, output).version == 5
 
 
-def test_products_keep_their_ids_while_late_rows_correct_them(spark, tables, tmp_path, output, stopping):
+def test_products_keep_their_ids_while_late_rows_correct_them(
+    spark, tables, tmp_path, output, stopping
+):
     feed = Feed(tables, tmp_path / "feed", "master_rows", files=4)
 
     def run():
@@ -98,7 +102,9 @@ def test_each_sheet_is_ingested_or_logged_once(spark, medium_tables, tmp_path, o
     rows = jobs.stream_sheet_ingest(spark, feed.location, output=output)
 
     raw = ingest.csv_sheet_scan(spark, medium_tables)
-    assert_same_rows(rows, cleaning.clean(raw.union(ingest.workbook_sheet_scan(spark, medium_tables))))
+    assert_same_rows(
+        rows, cleaning.clean(raw.union(ingest.workbook_sheet_scan(spark, medium_tables)))
+    )
     skipped = spark.read.parquet(f"{output}/sheets").where("status != 'loaded'")
     expected = ingest.sheet_file_log(spark, medium_tables).where("status != 'loaded'")
     assert tuples(skipped, "file_id", "status") == tuples(expected, "file_id", "status") != []
@@ -106,7 +112,8 @@ def test_each_sheet_is_ingested_or_logged_once(spark, medium_tables, tmp_path, o
 
 def test_sheets_are_picked_up_from_drop_folders(spark, tmp_path, output):
     folders = store_folders(tmp_path, {("A", "2026-01-02.csv"): b"Name,Price\nTea,KES 5\n"})
-    assert jobs.stream_sheet_ingest(spark, str(tmp_path), output=output, folders=folders).count() == 1
+    rows = jobs.stream_sheet_ingest(spark, str(tmp_path), output=output, folders=folders)
+    assert rows.count() == 1
     store_folders(tmp_path, {("A", "01-01-2026.csv"): b"product_name\nLate\n"})
     rows = jobs.stream_sheet_ingest(spark, str(tmp_path), output=output, folders=folders)
     assert tuples(rows, "product_name", "price") == [("Late", None), ("Tea", 5.0)]

@@ -32,13 +32,19 @@ def test_price_levels_are_tested_both_ways(spark, tables):
     for name in ("student", "welch"):
         test = brute_force.t_test(sample, pooled=name == "student")
         sizes = {key: sample[key] for key in ("n_a", "n_b", "mean_a", "mean_b")}
-        expected.append({"test_name": name} | sizes | test | {"significant": test["p_value"] < 0.05})
+        expected.append(
+            {"test_name": name} | sizes | test | {"significant": test["p_value"] < 0.05}
+        )
     assert_same_rows(stores.store_price_ttest(spark, tables), expected)
 
 
-@pytest.mark.parametrize(("a", "b"), [([], [1, 2]), ([1], [1, 2]), ([0.1] * 3, [0.7] * 3), ([], [])])
+@pytest.mark.parametrize(
+    ("a", "b"), [([], [1, 2]), ([1], [1, 2]), ([0.1] * 3, [0.7] * 3), ([], [])]
+)
 def test_there_is_no_test_without_two_prices_each_and_some_variation(spark, tmp_path, a, b):
-    prices = [(0, store, "Jam", x) for store, values in (("StoreA", a), ("StoreB", b)) for x in values]
+    prices = [
+        (0, store, "Jam", x) for store, values in (("StoreA", a), ("StoreB", b)) for x in values
+    ]
     tests = stores.store_price_ttest(spark, write_prices(tmp_path, prices))
     expected = [(len(a), len(b), None, None, None, None)] * 2
     assert tuples(tests, "n_a", "n_b", "t_stat", "dof", "p_value", "significant") == expected
@@ -51,7 +57,11 @@ def test_common_brands_are_compared_with_a_t_test(spark, tables):
 
 
 def test_significance_of_single_and_constant_prices(spark, tmp_path):
-    offers = {"Rice": ([150], [160, 170]), "Tea": ([150.1] * 3, [150.1] * 7), "Bean": ([150] * 2, [160] * 2)}
+    offers = {
+        "Rice": ([150], [160, 170]),
+        "Tea": ([150.1] * 3, [150.1] * 7),
+        "Bean": ([150] * 2, [160] * 2),
+    }
     prices = [
         (0, store, f"Alvo {item}", price)
         for item, sides in offers.items()
@@ -111,16 +121,20 @@ def test_the_brand_study_exports_its_tables_as_csv(spark, tables, output):
     assert {table.file_format for table in written.tables.values()} == {"csv"}
     assert_same_rows(written.read("common_brand_comparison"), expected)
     assert_matches_plain_sql(written.read("brand_overlap"), "brand_overlap", tables)
-    assert_matches_plain_sql(written.read("weighted_comparison"), "weighted_brand_comparison", tables)
+    assert_matches_plain_sql(
+        written.read("weighted_comparison"), "weighted_brand_comparison", tables
+    )
     outliers = run_sql(tables, plain_sql.statement("brand_price_outliers"))
     assert_same_rows(written.read("removed_outliers").select(outliers.column_names), outliers)
 
     tally = """
         SELECT p.store_name, count(*) - count(o.price) AS kept, count(o.price) AS removed,
                100 * kept / sum(kept) OVER () AS kept_share_pct
-        FROM single_packs p LEFT JOIN brand_price_outliers o USING (price_id) GROUP BY p.store_name"""
+        FROM single_packs p LEFT JOIN brand_price_outliers o USING (price_id)
+        GROUP BY p.store_name"""
     assert_same_rows(
-        written.read("outlier_report"), run_sql(tables, tally, "single_packs", "brand_price_outliers")
+        written.read("outlier_report"),
+        run_sql(tables, tally, "single_packs", "brand_price_outliers"),
     )
     headline = """
         SELECT count(*) AS items, avg(overlap_pct) AS avg_overlap_pct,
@@ -160,7 +174,9 @@ def test_the_verdict_weighs_both_methods(spark, tables, output):
 
 
 def test_budget_brands_can_reverse_the_verdict(spark, tmp_path):
-    offers = [("Joe's", "Alvo Rice", 220), ("Joe's", "Budget Rice", 100), ("Mart", "Alvo Rice", 200)]
+    offers = [
+        ("Joe's", "Alvo Rice", 220), ("Joe's", "Budget Rice", 100), ("Mart", "Alvo Rice", 200)
+    ]
     location = write_prices(tmp_path, [(day, *offer) for day in (0, 1) for offer in offers])
     pair = StorePair("Joe's", "Mart")
 
@@ -222,7 +238,9 @@ def test_kept_and_removed_facts_add_up(spark, tables, output):
         ),
     ],
 )
-def test_reports_deliver_their_second_table(spark, small_tables, output, job, table, statement, columns):
+def test_reports_deliver_their_second_table(
+    spark, small_tables, output, job, table, statement, columns
+):
     job(spark, small_tables, output=output)
     expected = run_sql(small_tables, f"SELECT {columns} FROM {statement} GROUP BY ALL", statement)
     assert_same_rows(Snapshot.latest(spark, output).read(table), expected)
