@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 LOADABLE = "product_name IS NOT NULL AND price IS NOT NULL"
 
+# A load with fewer facts per day is not partitioned, which would only make tiny files.
+MIN_FACTS_PER_PARTITION = 1_000_000
+
 # Each dimension's surrogate id and the column by which collected rows refer to it.
 _DIMENSION_KEYS = {
     "dim_stores": ("store_id", "store_name"),
@@ -100,20 +103,20 @@ class _Load:
 
     def insert(self, rows: DataFrame, offered: int | None = None) -> LoadReport:
         """Load `rows`, which are what is left of `offered` rows if some were ignored."""
-        (loaded, skipped), products = concurrently(
+        (loaded, skipped, days), products = concurrently(
             self.draft.spark,
             lambda: self._insert_labels(rows),
             lambda: materialize(dimensions.products(rows, self.order), "products"),
         )
         products = self._with_id(products, "dim_categories", spread_by="product_name")
         self._insert_missing("dim_products", products)
-        self._insert_facts(rows)
+        self._insert_facts(rows, partitioned=loaded >= days * MIN_FACTS_PER_PARTITION)
         ignored = 0 if offered is None else offered - loaded - skipped
         log.info("rows loaded: %d, skipped: %d, ignored: %d", loaded, skipped, ignored)
         return LoadReport(loaded, skipped, ignored, self.ids["price_id"])
 
-    def _insert_labels(self, rows: DataFrame) -> tuple[int, int]:
-        """One pass for the three small dimensions and the numbers of loadable and other rows."""
+    def _insert_labels(self, rows: DataFrame) -> tuple[int, int, int]:
+        """Fill the three small dimensions in one pass; count loadable rows, others and days."""
         labels = rows.groupBy("price_date", "store_name", "category_name").agg(
             *exprs(f"count_if({LOADABLE}) AS loaded", "count(*) - loaded AS skipped")
         )
@@ -123,7 +126,9 @@ class _Load:
             "dim_categories": labels.selectExpr("category_name").dropna().distinct(),
             "dim_dates": dimensions.calendar(labels),
         }
-        totals = labels.selectExpr("coalesce(sum(loaded), 0)", "coalesce(sum(skipped), 0)")
+        totals = labels.selectExpr(
+            "coalesce(sum(loaded), 0)", "coalesce(sum(skipped), 0)", "size(collect_set(price_date))"
+        )
         inserts = (partial(self._insert_missing, *table) for table in candidates.items())
         return concurrently(self.draft.spark, totals.first, *inserts)[0]
 
@@ -133,25 +138,27 @@ class _Load:
             candidates = self._with_id(candidates, dimension).where(f"{key} IS NULL").drop(key)
         self._write(dimension, key, candidates).result()
 
-    def _insert_facts(self, rows: DataFrame) -> None:
+    def _insert_facts(self, rows: DataFrame, partitioned: bool) -> None:
         tables = map(self.draft.read, ("dim_dates", "dim_stores", "dim_products"))
         facts = dimensions.with_fact_keys(rows.where(LOADABLE), *tables, _row_key(self.order))
         facts = facts.selectExpr("date_id", "store_id", "product_id", "price", "source_file")
-        # Files that each hold few days let date filters skip the others by their statistics. A
-        # rebalance, unlike a repartition, cuts a day that is too large into several tasks.
+        # Facts are kept together by day so that date filters skip the others. A rebalance, unlike
+        # a repartition, cuts a day that is too large into several tasks.
         by_day = facts.hint("rebalance", "date_id").sortWithinPartitions("date_id", "store_id")
-        self._write("fact_prices", "price_id", by_day)
+        self._write("fact_prices", "price_id", by_day, "date_id" if partitioned else None)
 
     def _with_id(self, rows: DataFrame, dimension: str, spread_by: str | None = None) -> DataFrame:
         key, name = _DIMENSION_KEYS[dimension]
         return dimensions.with_id(rows, self.draft.read(dimension), name, key, spread_by)
 
-    def _write(self, table: str, key: str, rows: DataFrame) -> Future[DataFrame]:
+    def _write(
+        self, table: str, key: str, rows: DataFrame, partition_by: str | None = None
+    ) -> Future[DataFrame]:
         numbered = rows.selectExpr(
             f"{self.ids[key].next_id} AS {key}", "*", "current_timestamp() AS created_at"
         )
         declared = numbered.to(StructType.fromDDL(WAREHOUSE_TABLES[table]))
-        return self.draft.write(table, declared, append=True)
+        return self.draft.write(table, declared, append=True, partition_by=partition_by)
 
 
 def _row_key(order: Sequence[str]) -> str:

@@ -10,8 +10,8 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree
 
 from shelfgauge.schemas import SHEET_HEADERS
@@ -19,17 +19,7 @@ from shelfgauge.schemas import SHEET_HEADERS
 # The cells of one line by column position, counted from 0.
 Record = dict[int, str]
 
-_DAMAGE = (
-    csv.Error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-    zipfile.BadZipFile,
-    zlib.error,
-)
+_XML_CHUNK_BYTES = 256 * 1024
 
 # No UTF-8 file decodes to a lone surrogate. Appended as a last line, it comes back as a record of
 # its own unless the file ends inside a quoted field.
@@ -48,7 +38,11 @@ def read_sheet(file_name: str, content: bytes) -> list[tuple[str | None, ...]] |
             positions.setdefault(title, position)
         wanted = [positions.get(title) for title in SHEET_HEADERS]
         return [tuple(map(record.get, wanted)) for record in records]
-    except _DAMAGE:
+    except MemoryError:
+        raise
+    except Exception:
+        # Damage surfaces as errors of the ZIP, compression, XML, text and CSV layers alike. Only a
+        # lack of memory is not the file's fault, and is left to Spark's retry.
         return None
 
 
@@ -68,24 +62,22 @@ def _csv_records(content: bytes) -> Iterator[Record]:
 
 
 def _workbook_records(content: bytes) -> Iterator[Record]:
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        sheet_part, strings_part = _workbook_parts(package)
-        sheet = ElementTree.fromstring(package.read(sheet_part))
-        strings = ElementTree.fromstring(package.read(strings_part)) if strings_part else ()
-    namespace = sheet.tag[: sheet.tag.find("}") + 1]
-    value_tag, cell_tag, inline_tag = (namespace + tag for tag in ("v", "c", "is"))
-    shared = [_rich_text(item, namespace) for item in strings]
+    package = zipfile.ZipFile(io.BytesIO(content))
+    sheet_part, strings_part = _workbook_parts(package)
+    strings = _children(package.open(strings_part), "*") if strings_part else ()
+    shared = [_rich_text(item, item.tag.removesuffix("si")) for item in strings]
     column_position = functools.cache(_column_position)
-    for row in sheet.iter(namespace + "row"):
-        record, position = {}, -1
-        for cell in row.findall(cell_tag):
+    for row in _children(package.open(sheet_part), "*/{*}sheetData"):
+        namespace = row.tag.removesuffix("row")
+        value_tag, record, position = namespace + "v", {}, -1
+        for cell in row:
             address, kind = cell.get("r"), cell.get("t")
             position = column_position(address.rstrip("0123456789")) if address else position + 1
             value = cell.findtext(value_tag)
-            if kind == "inlineStr":
-                value = "".join(_rich_text(item, namespace) for item in cell.findall(inline_tag))
-            elif kind == "s" and value:
+            if kind == "s" and value:
                 value = shared[int(value)]
+            elif kind == "inlineStr" and (item := cell.find(namespace + "is")) is not None:
+                value = _rich_text(item, namespace)
             elif kind == "b" and value:
                 value = "TRUE" if value == "1" else "FALSE"
             if value:
@@ -94,6 +86,22 @@ def _workbook_records(content: bytes) -> Iterator[Record]:
             yield record
 
 
+def _children(xml: IO[bytes], parent_path: str) -> Iterator[ElementTree.Element]:
+    """The children of one element, each released once read so that a long sheet fits in memory."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    while chunk := xml.read(_XML_CHUNK_BYTES):
+        for parent in document.iterfind(parent_path):
+            # The last child may go on in the chunk that is fed next.
+            yield from parent[:-1]
+            del parent[:-1]
+        parser.feed(chunk)
+    parser.close()
+    for parent in document.iterfind(parent_path):
+        yield from parent
+
+
 def _workbook_parts(package: zipfile.ZipFile) -> tuple[str, str | None]:
     """The names of the first worksheet and of the shared strings, if the workbook has any."""
     workbook = dict(_links(package, "").values()).get("officeDocument", "xl/workbook.xml")

@@ -20,8 +20,10 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfgauge.concurrency import submit
 from shelfgauge.sources.csv_files import read_csv, write_csv
@@ -33,7 +35,9 @@ log = logging.getLogger(__name__)
 CONCURRENT_WRITES = 8
 
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
-_RUN_FOLDER = re.compile(r"v(?P<version>[0-9]{8,})-[0-9a-f]{12}")
+# Named like a partition, the folders of many partitioned writes can be read as one table.
+_PARTITIONED_RUN = "run="
+_RUN_FOLDER = re.compile(r"(?:run=)?v(?P<version>[0-9]{8,})-[0-9a-f]{12}")
 
 
 @dataclass
@@ -98,7 +102,7 @@ class Snapshot:
     def _read(self, table: StoredTable) -> DataFrame:
         if table.file_format == "csv":
             return read_csv(self.spark, self._paths(table), table.schema)
-        return self.spark.read.schema(table.schema).parquet(*self._paths(table))
+        return read_parquet(self.spark, self._paths(table), table.schema)
 
 
 class Draft(Snapshot):
@@ -113,10 +117,17 @@ class Draft(Snapshot):
         self._writes: list[Future] = []
 
     def write(
-        self, name: str, rows: DataFrame, *, append: bool = False, file_format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        *,
+        append: bool = False,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
     ) -> Future[DataFrame]:
         """Start replacing or extending a table. The future holds the rows just written."""
-        folder = f"{name}/v{self.version:08d}-{uuid.uuid4().hex[:12]}"
+        run = f"v{self.version:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name}/{_PARTITIONED_RUN if partition_by else ''}{run}"
         written = StoredTable(rows.schema.toNullable().toDDL(), file_format, [folder])
         if append and name in self.tables:
             self.tables[name].folders.append(folder)
@@ -128,7 +139,7 @@ class Draft(Snapshot):
             if file_format == "csv":
                 write_csv(rows, target)
             else:
-                rows.write.parquet(target)
+                rows.write.parquet(target, partitionBy=partition_by)
             return self._read(written)
 
         self._writes.append(submit(self._writers, self.spark, save))
@@ -167,6 +178,25 @@ def revising(base: Snapshot, *, keep: bool = True) -> Iterator[Draft]:
         draft._publish()
 
 
+def read_parquet(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """Read a table's paths: one scan for its partitioned folders and one for all the others."""
+    flat, partitioned = [], {}
+    for path in paths:
+        parent, _, name = path.rpartition("/")
+        if name.startswith(_PARTITIONED_RUN):
+            partitioned.setdefault(parent, []).append(path)
+        else:
+            flat.append(path)
+    # Dynamic partition pruning looks at the first branch of a union.
+    scans = []
+    for parent, runs in partitioned.items():
+        scan = spark.read.schema(schema).option("basePath", parent).parquet(*runs)
+        scans.append(scan.select(StructType.fromDDL(schema).names))
+    if flat:
+        scans.append(spark.read.schema(schema).parquet(*flat))
+    return reduce(DataFrame.union, scans)
+
+
 def _manifest_name(version: int) -> str:
     return f"_versions/{version:08d}.json"
 

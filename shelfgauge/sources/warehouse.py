@@ -5,7 +5,7 @@ import copy
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge import schemas
-from shelfgauge.sources.snapshots import Snapshot
+from shelfgauge.sources.snapshots import Snapshot, read_parquet
 
 
 class Warehouse:
@@ -30,8 +30,7 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            reader = self.spark.read.schema(schemas.TABLES[name])
-            self._opened[name] = reader.parquet(*self.paths(name))
+            self._opened[name] = read_parquet(self.spark, self.paths(name), schemas.TABLES[name])
         return self._opened[name]
 
     def exists(self) -> bool:
@@ -54,7 +53,7 @@ class Warehouse:
         """This warehouse cut down to some rows of its date dimension.
 
         Facts are stored by day, so the range of the wanted ids is pushed into the fact scan, which
-        skips the row groups of other days unread.
+        skips the partitions or row groups of other days unread.
         """
         low, high = dates.selectExpr("min(date_id)", "max(date_id)").first()
         in_range = "false" if low is None else f"date_id BETWEEN {low} AND {high}"

@@ -19,9 +19,11 @@ from shelfgauge.sources.snapshots import Draft, Snapshot, revising
 MAX_REVISIONS = 16
 
 
-def batch_options(files_per_batch: int | None) -> dict[str, str]:
+def feed_options(files_per_batch: int | None) -> dict[str, str]:
     """File source options; without a limit, all new files form one batch."""
-    return {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    # By default Spark passes over a file that is dated a week before the newest one it has seen.
+    options = {"maxFileAge": "36500d"}
+    return options | {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else options
 
 
 def table_feed(
@@ -30,7 +32,7 @@ def table_feed(
     """The Parquet file or growing folder `<location>/<name>.parquet` as a stream."""
     # A file source takes a lone file only through a pattern, hence the braces.
     folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(location))
-    reader = spark.readStream.schema(schemas.TABLES[name]).options(**batch_options(files_per_batch))
+    reader = spark.readStream.schema(schemas.TABLES[name]).options(**feed_options(files_per_batch))
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 

@@ -20,7 +20,7 @@ from shelfgauge.sources import sheets
 from shelfgauge.sources.scratch import materialize, scratch_location
 from shelfgauge.sources.snapshots import Draft
 from shelfgauge.sources.warehouse import Warehouse
-from shelfgauge.streaming.batches import KeyedTable, batch_options, process_new_files, table_feed
+from shelfgauge.streaming.batches import KeyedTable, feed_options, process_new_files, table_feed
 
 _STORE_DAY = ("price_date", "store_name")
 
@@ -46,7 +46,7 @@ def stream_sheet_ingest(
     """
     output = output or scratch_location(spark, "stream")
     if folders:
-        options = batch_options(files_per_batch)
+        options = feed_options(files_per_batch)
         scan = sheets.scan_sheets(sheets.read_store_folders(spark, folders, stream=True, **options))
     else:
         feed = table_feed(spark, location, "sheet_files", files_per_batch)

@@ -3,7 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from shelfgauge.operators import joins
+from shelfgauge.operators import joins, loading
 from shelfgauge.session import create_session
 from shelfgauge.sources import scratch
 from tests import samples
@@ -99,5 +99,6 @@ def as_if_huge(settings, monkeypatch):
     """Plan as on a large cluster: nothing that grows is broadcast or counts as tiny."""
     monkeypatch.setattr(joins, "ALWAYS_BROADCAST_BYTES", 6_000)
     monkeypatch.setattr(scratch, "TINY_TABLE_BYTES", -1)
+    monkeypatch.setattr(loading, "MIN_FACTS_PER_PARTITION", 1)
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

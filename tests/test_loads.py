@@ -6,14 +6,22 @@ from pathlib import Path
 import pytest
 
 from shelfgauge import plain_sql
-from shelfgauge.operators import views
+from shelfgauge.operators import loading, views
 from shelfgauge.operators.dimensions import IdBlock
 from shelfgauge.plans import ingest, loads, quality, sql_reports
 from shelfgauge.schemas import WAREHOUSE_TABLES
 from shelfgauge.sources.snapshots import Snapshot
 from shelfgauge.sources.storage import Folder
 from shelfgauge.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, read_table, records, run_sql, tuples, write_table
+from tests.helpers import (
+    assert_same_rows,
+    physical_plan,
+    read_table,
+    records,
+    run_sql,
+    tuples,
+    write_table,
+)
 from tests.samples import day, file_rows, store_folders, workbook, write_definitions
 
 HEADER = b"Name,Product_Category,Unit,Quantity,Price\n"
@@ -155,7 +163,22 @@ def test_an_append_keeps_old_rows_and_loads_no_sheet_twice(spark, awkward_tables
     assert {path: path.read_bytes() for path in Path(awkward_tables).iterdir()} == files
 
 
-def test_a_warehouse_can_grow_in_place(spark, tmp_path):
+def test_large_loads_are_partitioned_and_date_filters_prune_them(
+    spark, awkward_tables, output, monkeypatch
+):
+    monkeypatch.setattr(loading, "MIN_FACTS_PER_PARTITION", 1)
+    merged = loads.warehouse_append(spark, awkward_tables, output=output)
+    assert_same_rows(merged, run_sql(awkward_tables, plain_sql.statement("warehouse_append")))
+    assert len(list(Path(output).glob("fact_prices/*/date_id=*"))) == 20
+
+    sql = f"SELECT price FROM price_details WHERE price_date = '{day(45)}'"
+    rows = sql_reports.adhoc_warehouse_sql(spark, output, sql=sql)
+    assert "dynamicpruning" in physical_plan(rows) and not rows.isEmpty()
+
+
+@pytest.mark.parametrize("facts_per_partition", [1, 1_000])
+def test_a_warehouse_can_grow_in_place(spark, tmp_path, monkeypatch, facts_per_partition):
+    monkeypatch.setattr(loading, "MIN_FACTS_PER_PARTITION", facts_per_partition)
     row = {"price_date": day(0), "store_name": "StoreA", "name_1": "Rice", "price_1": "10"}
     write_table(tmp_path, "master_rows", [row | {"row_id": 1, "source_file": "one.csv"}], "one")
     loads.warehouse_full_refresh(spark, str(tmp_path), output=str(tmp_path))

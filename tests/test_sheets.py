@@ -54,6 +54,13 @@ def test_workbook_cells_survive_a_round_trip(rows, shared):
     assert read_sheet("a.xlsx", workbook([list(SHEET_HEADERS), *rows], shared=shared)) == expected
 
 
+@pytest.mark.parametrize("shared", [False, True])
+def test_a_long_workbook_is_read_completely(shared):
+    rows = [[f"product {number} 🌾", number] for number in range(20_000)]
+    found = cells(workbook([["Name", "Price"], *rows], shared=shared), ".xlsx")
+    assert found == [{"name_1": name, "price_1": str(price)} for name, price in rows]
+
+
 def test_headers_match_exactly_and_the_first_of_equal_ones_wins():
     content = b"price,Price,Price,PRICE, Name,\n1,2,3,4,5,6\n,,3\n \n"
     assert cells(content) == [{"price_2": "1", "price_1": "2"}, {}, {"price_2": " "}]

@@ -1,7 +1,9 @@
 """Incremental jobs end at the batch result, whatever the order, batches and stops."""
 
+import os
 import random
 import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -110,11 +112,13 @@ def test_each_sheet_is_ingested_or_logged_once(spark, medium_tables, tmp_path, o
     assert tuples(skipped, "file_id", "status") == tuples(expected, "file_id", "status") != []
 
 
-def test_sheets_are_picked_up_from_drop_folders(spark, tmp_path, output):
+def test_sheets_are_picked_up_from_drop_folders_however_old(spark, tmp_path, output):
     folders = store_folders(tmp_path, {("A", "2026-01-02.csv"): b"Name,Price\nTea,KES 5\n"})
     rows = jobs.stream_sheet_ingest(spark, str(tmp_path), output=output, folders=folders)
     assert rows.count() == 1
     store_folders(tmp_path, {("A", "01-01-2026.csv"): b"product_name\nLate\n"})
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(tmp_path / "A" / "01-01-2026.csv", (a_month_ago, a_month_ago))
     rows = jobs.stream_sheet_ingest(spark, str(tmp_path), output=output, folders=folders)
     assert tuples(rows, "product_name", "price") == [("Late", None), ("Tea", 5.0)]
 
