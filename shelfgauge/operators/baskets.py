@@ -217,6 +217,17 @@ def conclusion(costs: DataFrame, stores: StorePair) -> DataFrame:
     )
 
 
+def headline(item_days: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row with the numbers of observations, items and brands, and the days that they span."""
+    both = item_days.selectExpr("price_date").unionByName(offers, allowMissingColumns=True)
+    return both.selectExpr(
+        "sum(observations) AS observations",
+        "count(DISTINCT item_name) AS items_count",
+        "count(DISTINCT brand) AS brands",
+        "datediff(max(price_date), min(price_date)) AS span_days",
+    )
+
+
 def store_overview(costs: DataFrame, offers: DataFrame, products: DataFrame) -> DataFrame:
     """Each store's key figures, from its daily costs and its summaries per brand and product."""
     by_product = products.groupBy("store_name").agg(

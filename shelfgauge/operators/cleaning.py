@@ -1,6 +1,7 @@
 """From the raw text cells of both header dialects to canonical price rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfgauge.functions.numbers import percent
 from shelfgauge.functions.sql import exprs
@@ -29,6 +30,14 @@ def clean(raw: DataFrame) -> DataFrame:
     )
 
 
+def keeping(rows: DataFrame, condition: str) -> DataFrame:
+    """The clean rows that meet a condition on their price, with each price parsed only once.
+
+    Catalyst would copy the parser into every clause of a plain filter; a generator stops that.
+    """
+    return rows.withColumn("price", F.expr("explode(array(price))")).where(condition)
+
+
 def quality_report(rows: DataFrame) -> DataFrame:
     """Per store, how many clean rows have a price and a name, and the level of the prices."""
     return rows.groupBy("store_name").agg(
@@ -48,11 +57,12 @@ def quality_report(rows: DataFrame) -> DataFrame:
 def plain_prices(master: DataFrame) -> DataFrame:
     """The master rows that can be used without a load: first dialect, plain positive price."""
     price = parse_number("replace(price_1, ',')")
-    return master.selectExpr(
+    rows = master.selectExpr(
         "row_id",
         "price_date",
         "store_name",
         f"{unless_missing('name_1')} AS product_name",
         f"{unless_missing('category_1')} AS category_name",
         f"{price} AS price",
-    ).where("price > 0")
+    )
+    return keeping(rows, "price > 0")

@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from shelfgauge.concurrency import concurrently
 from shelfgauge.functions.sql import exprs
-from shelfgauge.operators import dimensions
+from shelfgauge.operators import cleaning, dimensions
 from shelfgauge.operators.dimensions import IdBlock
 from shelfgauge.operators.joins import lookup
 from shelfgauge.schemas import WAREHOUSE_TABLES
 from shelfgauge.sources.scratch import materialize
-from shelfgauge.sources.snapshots import Draft
+from shelfgauge.sources.snapshots import Draft, read_parquet
 from shelfgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,10 +63,7 @@ def append(draft: Draft, base: Warehouse, rows: DataFrame, order: Sequence[str])
         if name not in draft.tables:
             draft.borrow(name, schema, base.paths(name))
 
-    # The only pass over the old facts finds both their sheets and the ids that they use.
-    sheets = base["fact_prices"].groupBy("store_id", "source_file")
-    ranges = (f"{end}({key}) AS {end}_{key}" for key in _IDS_IN_FACTS for end in ("min", "max"))
-    sheets = materialize(sheets.agg(*exprs(*ranges)), "loaded-sheets")
+    sheets = _updated_ledger(draft)
     known = lookup(sheets, base["dim_stores"], ["store_id"], spread_by="source_file")
     fresh = lookup(rows, known, _SHEET, "left_anti", spread_by=_row_key(order), bound=sheets)
     ids, fresh, offered = concurrently(
@@ -78,6 +75,22 @@ def append(draft: Draft, base: Warehouse, rows: DataFrame, order: Sequence[str])
     return _Load(draft, order, ids).insert(fresh, offered)
 
 
+def _updated_ledger(draft: Draft) -> DataFrame:
+    """The table loaded_sheets: the sheets of the existing facts and the ranges of their ids.
+
+    Only the fact folders that came after its last update are read, so a daily append does not get
+    slower as the history grows.
+    """
+    paths = draft.paths("fact_prices")
+    unread = paths[draft.properties.get("fact_paths_in_ledger", 0) :]
+    draft.properties["fact_paths_in_ledger"] = len(paths)
+    ranges = (f"{end}({key}) AS {end}_{key}" for key in _IDS_IN_FACTS for end in ("min", "max"))
+    facts = read_parquet(draft.spark, unread, WAREHOUSE_TABLES["fact_prices"])
+    sheets = facts.groupBy("store_id", "source_file").agg(*exprs(*ranges))
+    draft.write("loaded_sheets", sheets, append=True).result()
+    return draft.read("loaded_sheets")
+
+
 def _unused_ids(base: Warehouse, sheets: DataFrame) -> dict[str, IdBlock]:
     """A block per id column. A dangling reference counts as used, or a new row would adopt it."""
     ends = (f"array(min(min_{key}), max(max_{key})) AS {key}" for key in _IDS_IN_FACTS)
@@ -139,8 +152,9 @@ class _Load:
         self._write(dimension, key, candidates).result()
 
     def _insert_facts(self, rows: DataFrame, partitioned: bool) -> None:
+        loadable = cleaning.keeping(rows, LOADABLE)
         tables = map(self.draft.read, ("dim_dates", "dim_stores", "dim_products"))
-        facts = dimensions.with_fact_keys(rows.where(LOADABLE), *tables, _row_key(self.order))
+        facts = dimensions.with_fact_keys(loadable, *tables, _row_key(self.order))
         facts = facts.selectExpr("date_id", "store_id", "product_id", "price", "source_file")
         # Facts are kept together by day so that date filters skip the others. A rebalance, unlike
         # a repartition, cuts a day that is too large into several tasks.

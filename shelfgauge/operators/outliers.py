@@ -9,7 +9,7 @@ from shelfgauge.functions.sql import exprs, literal
 from shelfgauge.operators.distributions import describe
 from shelfgauge.operators.joins import fits_broadcast, lookup
 from shelfgauge.operators.observations import FLAT_COLUMNS, Observations
-from shelfgauge.operators.ranking import top
+from shelfgauge.operators.ranking import top, top_per_group
 from shelfgauge.operators.summaries import counts_as_summary, merge, price_counts
 from shelfgauge.sources.scratch import materialize
 
@@ -49,9 +49,23 @@ class Fences:
         """The price summary of each group's kept facts."""
         return merge(counts_as_summary(self._kept_counts()), self._keys)
 
-    def kept_quartiles(self, keys: Sequence[str]) -> DataFrame:
-        """The price summary and exact quartiles of the kept facts per some of the group's keys."""
-        return describe(self._kept_counts(), keys, bound=self._counts)
+    def highest_kept(self, keys: Sequence[str], count: int) -> DataFrame:
+        """The `count` dearest kept facts per some of the keys, with all kept ones' mean and median.
+
+        The counts tell from which price on a fact can make the list, so only those are ranked.
+        """
+        kept = self._kept_counts()
+        usual = describe(kept, keys, {"median_price": 0.5}, bound=self._counts)
+        dearest = top_per_group(kept, keys, count, "price DESC").groupBy(*keys)
+        levels = usual.join(dearest.agg(*exprs("min(price) AS entry_price")), list(keys))
+        levels = levels.selectExpr(*keys, "entry_price", "avg_price", "median_price")
+        facts = lookup(
+            self._facts, levels, keys, spread_by="price_id", bound=self._counts, remeasure=True
+        )
+        candidates = self._judged(facts.where("price >= entry_price"), "price_id")
+        return top_per_group(
+            candidates.where("NOT is_outlier"), keys, count, "price DESC, price_id"
+        )
 
     def removed_summary(self) -> DataFrame:
         """The number, lowest and highest price of the outliers of each group that has any."""

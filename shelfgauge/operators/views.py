@@ -1,7 +1,9 @@
 """The warehouse's three standard views, and opening a warehouse for SQL."""
 
 import logging
-from collections.abc import Collection
+import re
+import threading
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +18,9 @@ log = logging.getLogger(__name__)
 
 LISTING = ("product_name", "category_name", "store_name")
 
+# The names belong to the session, which threads that work on different warehouses may share.
+_SESSION_NAMES = threading.RLock()
+
 
 def price_details(warehouse: Warehouse) -> DataFrame:
     """One row per observation with its calendar, store, product and category columns."""
@@ -70,7 +75,16 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
 
 def register(warehouse: Warehouse, names: Collection[str] = SQL_NAMES) -> None:
     """Let the session's SQL see the warehouse's tables and views, replacing any of these names."""
-    for name in names:
-        rows = VIEWS[name](warehouse) if name in VIEWS else warehouse[name]
-        rows.createOrReplaceTempView(name)
+    with _SESSION_NAMES:
+        for name in names:
+            rows = VIEWS[name](warehouse) if name in VIEWS else warehouse[name]
+            rows.createOrReplaceTempView(name)
     log.info("available to SQL: %s", ", ".join(names))
+
+
+def query(warehouse: Warehouse, sql: str, parameters: Mapping[str, object]) -> DataFrame:
+    """Run a statement on the warehouse, preparing only the tables and views that it mentions."""
+    mentioned = set(re.findall(r"\w+", sql.lower())).intersection(SQL_NAMES)
+    with _SESSION_NAMES:
+        register(warehouse, mentioned)
+        return warehouse.spark.sql(sql, args=dict(parameters))

@@ -11,7 +11,7 @@ from shelfgauge.operators import brands, staples
 from shelfgauge.operators.brands import OFFER
 from shelfgauge.operators.observations import Observations, catalogue_of, located_facts
 from shelfgauge.operators.outliers import IQR_REACH, Fences
-from shelfgauge.operators.ranking import top, top_per_group
+from shelfgauge.operators.ranking import top
 from shelfgauge.operators.significance import StorePair
 from shelfgauge.operators.summaries import summarise
 from shelfgauge.sources.scratch import materialize
@@ -143,8 +143,7 @@ def unusual_item_prices(spark: SparkSession, location: str, *, count: int = 10)
     """
     keys = ["item_name", "store_name"]
     fences = Fences(staples.single_pack_facts(Warehouse.open(spark, location), reused=True), OFFER)
-    highest = top_per_group(fences.kept_facts(), keys, count, "price DESC, price_id")
-    return highest.join(fences.kept_quartiles(keys), keys).selectExpr(
+    return fences.highest_kept(keys, count).selectExpr(
         *keys, "rank_no", "price_id", "product_name", "brand", "price", "avg_price", "median_price"
     )
 

@@ -150,6 +150,7 @@ def basket_dashboard_refresh(
             lambda: _write_item_trend(draft, item_days, trend, window),
             lambda: _write_costs(draft, costs, window),
             lambda: _write_brands(draft, offers, stores),
+            lambda: draft.write("headline", baskets.headline(item_days, offers)),
             lambda: draft.write("overview", baskets.store_overview(costs, offers, products)),
         )
     return draft.read("overview")

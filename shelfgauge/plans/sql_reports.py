@@ -1,6 +1,5 @@
 """The warehouse as analysts see it: flat views, SQL access and summaries of what it holds."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,8 +88,8 @@ def warehouse_sql_report(spark: SparkSession, location: str) -> DataFrame:
         metric: rows.selectExpr("string(count(*)) AS metric_value")
         for metric, rows in (counted | {"Total Products": observed}).items()
     }
-    metrics["Date Range"] = spark.sql(
-        "SELECT concat(max(price_date), ' to ', min(price_date)) AS metric_value FROM dim_dates"
+    metrics["Date Range"] = warehouse["dim_dates"].selectExpr(
+        "concat(max(price_date), ' to ', min(price_date)) AS metric_value"
     )
     return labelled("metric", **metrics)
 
@@ -106,6 +105,4 @@ def adhoc_warehouse_sql(
 
     `parameters` fills markers such as `:store`, so values never have to be pasted into the text.
     """
-    mentioned = set(re.findall(r"\w+", sql.lower()))
-    views.register(Warehouse.open(spark, location), mentioned.intersection(views.SQL_NAMES))
-    return spark.sql(sql, args=dict(parameters or {}))
+    return views.query(Warehouse.open(spark, location), sql, parameters or {})

@@ -199,7 +199,7 @@ def stream_price_alerts(
     baseline = materialize(outliers.usual_prices(history), "baseline")
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        rows = cleaning.clean(batch).where("price > 0")
+        rows = cleaning.keeping(cleaning.clean(batch), "price > 0")
         judged = lookup(rows, baseline, ["product_name"], spread_by="row_id").selectExpr(
             "row_id",
             *_STORE_DAY,

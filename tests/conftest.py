@@ -1,12 +1,12 @@
 import os
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from shelfgauge.operators import joins, loading
 from shelfgauge.session import create_session
-from shelfgauge.sources import scratch
 from tests import samples
+from tests.helpers import changed_settings, plans_for_huge_tables
 
 
 @pytest.fixture(scope="session")
@@ -78,27 +78,10 @@ def stopping(monkeypatch):
 
 @pytest.fixture
 def settings(spark):
-    """A context in which some of the session's settings are changed."""
-
-    @contextmanager
-    def changed(values):
-        before = {key: spark.conf.get(key) for key in values}
-        try:
-            for key, value in values.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
-def as_if_huge(settings, monkeypatch):
-    """Plan as on a large cluster: nothing that grows is broadcast or counts as tiny."""
-    monkeypatch.setattr(joins, "ALWAYS_BROADCAST_BYTES", 6_000)
-    monkeypatch.setattr(scratch, "TINY_TABLE_BYTES", -1)
-    monkeypatch.setattr(loading, "MIN_FACTS_PER_PARTITION", 1)
-    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_huge(spark):
+    with plans_for_huge_tables(spark):
         yield

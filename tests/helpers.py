@@ -1,7 +1,9 @@
 """Comparing results, and building small tables for them."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,33 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfgauge import plain_sql, schemas
+from shelfgauge.operators import joins, loading
+from shelfgauge.sources import scratch
+
+
+@contextmanager
+def changed_settings(spark, values: dict[str, str]):
+    """Change some of the session's settings for a while."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def plans_for_huge_tables(spark):
+    """Plan as on a large cluster: nothing that grows is broadcast or counts as small."""
+    with (
+        changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch.object(joins, "ALWAYS_BROADCAST_BYTES", 6_000),
+        mock.patch.object(scratch, "TINY_TABLE_BYTES", -1),
+        mock.patch.object(loading, "MIN_FACTS_PER_PARTITION", 1),
+    ):
+        yield
 
 
 def run_sql(location, sql: str, *uses: str) -> pa.Table:

@@ -139,6 +139,7 @@ def test_basket_filters_apply_to_every_table(spark, tmp_path, output):
     assert_same_tables(spark, output, f"{output}-plain")
 
     written = Snapshot.latest(spark, output)
+    assert written.read("headline").collect() == [(96, 2, 2, 15)]
     definition = tuples(written.read("basket_definition"), "item_name", "observations")
     assert definition == [("caviar", 0), ("rice", 64), ("tea", 32)]
     assert set(tuples(written.read("item_trend"), "item_name", "store_name")) == {("tea", "StoreB")}

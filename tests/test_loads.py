@@ -186,6 +186,13 @@ def test_a_warehouse_can_grow_in_place(spark, tmp_path, monkeypatch, facts_per_p
     merged = loads.warehouse_append(spark, str(tmp_path), output=str(tmp_path))
     assert tuples(merged, "product_name", "observations", "added") == [("Rice", 2, 1)]
 
+    # The ledger lists each sheet once, so no append has read facts that an earlier one had read.
+    for _ in range(2):
+        merged = loads.warehouse_append(spark, str(tmp_path), output=str(tmp_path))
+    assert tuples(merged, "product_name", "observations", "added") == [("Rice", 2, 0)]
+    ledger = Snapshot.latest(spark, str(tmp_path)).read("loaded_sheets")
+    assert tuples(ledger, "source_file") == [("one.csv",), ("two.csv",)]
+
 
 def test_new_ids_go_below_the_used_ones_if_there_is_no_room_above():
     assert IdBlock.beside(3, 9).first == 10
