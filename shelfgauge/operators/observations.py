@@ -86,7 +86,8 @@ class Observations:
             ["product_id"],
             spread_by="price_id",
             bound=self._catalogue,
-            remeasure=self.narrowed,
+            # Names are most of the catalogue's size.
+            remeasure=self.narrowed or "product_name" not in attributes,
         ).selectExpr(*columns)
 
     def summary(self, *keys: str, extremes: Sequence[str] = ()) -> DataFrame:

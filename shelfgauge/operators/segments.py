@@ -1,27 +1,13 @@
-"""Segments of products with similar price behaviour, by k-means.
+"""Segments of products with similar price behaviour."""
 
-Prices are heavy-tailed, so k-means has many local optima and needs restarts. Running each restart
-over all products would take hundreds of passes. Instead Spark condenses the products into a grid of
-at most `MAX_CELLS` weighted cells, in which, unlike in a sample, every outlier keeps its pull. The
-restarts compete on that grid, and only the winner is iterated to convergence on all products.
-"""
-
-import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfgauge.functions.sql import exprs, literal
 from shelfgauge.operators.distributions import describe
+from shelfgauge.operators.kmeans import with_clusters
 from shelfgauge.operators.summaries import merge, price_counts
 from shelfgauge.sources.scratch import materialize
 
 FEATURES = ("price_mean", "price_std", "price_range", "price_cv")
-_AXES = tuple(f"z_{feature}" for feature in FEATURES)
-
-MAX_CELLS = 4_096
-RESTARTS = 30
-MAX_ITERATIONS = 300
-# Converged once at most this share of the products changes cluster.
-SETTLED_SHARE = 0.001
 
 # Quantiles of the products' mean prices that end the two lower tiers, and the coefficient of
 # variation from which a segment counts as volatile.
@@ -57,17 +43,9 @@ def feature_table(listings: DataFrame) -> DataFrame:
 
 
 def clustered(features: DataFrame, clusters: int = 4, seed: int = 42) -> DataFrame:
-    """Each product's `FEATURES` with its cluster_no, counted from 0."""
-    if clusters < 1:
-        raise ValueError("there must be at least one cluster")
+    """Each product's `FEATURES` with the cluster_no that k-means gives it."""
     stored = materialize(features.selectExpr("product_name", *FEATURES), "features")
-    points = _standardised(stored)
-    cells, weights = _grid(points)
-    nearest = "0"
-    if len(cells):
-        centres = _converged(points, _best_start(cells, weights, clusters, seed), clusters)
-        nearest = _smallest(_distances(centres))
-    return points.selectExpr("product_name", *FEATURES, f"{nearest} AS cluster_no")
+    return with_clusters(stored, FEATURES, clusters, seed)
 
 
 def profiles(products: DataFrame) -> DataFrame:
@@ -76,7 +54,9 @@ def profiles(products: DataFrame) -> DataFrame:
     return products.sparkSession.sql(
         """
         WITH segments AS (
-            SELECT cluster_no, count(*) AS products, avg(price_mean) AS avg_price,
+            SELECT cluster_no, count(*) AS products,
+                   IF(min(price_mean) = max(price_mean), min(price_mean), avg(price_mean))
+                       AS avg_price,
                    avg(price_std) AS avg_std, avg(price_range) AS avg_range, avg(price_cv) AS avg_cv
             FROM {products} GROUP BY cluster_no)
         SELECT * EXCEPT (tiers), concat(
@@ -90,99 +70,3 @@ def profiles(products: DataFrame) -> DataFrame:
         products=products,
         limits=describe(counts, [], TIER_QUANTILES, bound=products),
     )
-
-
-def _standardised(features: DataFrame) -> DataFrame:
-    """Add the `_AXES`: the features at mean 0 and variance 1, or 0 where they are constant."""
-    moments = features.selectExpr(*(f"array(avg({f}), stddev_pop({f}))" for f in FEATURES)).first()
-    axes = []
-    for feature, axis, (mean, spread) in zip(FEATURES, _AXES, moments):
-        varies = spread is not None and spread > 1e-12 * abs(mean)
-        value = f"({feature} - {literal(mean)}) / {literal(spread)}" if varies else "0D"
-        axes.append(f"{value} AS {axis}")
-    return features.selectExpr("*", *axes)
-
-
-def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of the occupied cells; cells widen away from the centre."""
-    cells_per_unit = 8.0
-    while True:
-        index = [f"floor(asinh({axis}) * {literal(cells_per_unit)})" for axis in _AXES]
-        means = exprs(*(f"avg({axis})" for axis in _AXES), "count(*)")
-        cells = points.groupBy(*exprs(*index)).agg(*means).take(MAX_CELLS + 1)
-        if len(cells) <= MAX_CELLS:
-            table = np.array(sorted(cells), dtype=float).reshape(-1, 2 * len(_AXES) + 1)
-            return table[:, len(_AXES) : -1], table[:, -1]
-        cells_per_unit /= 2
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The centres of the best of `RESTARTS` weighted k-means++ runs, cheapest segment first."""
-    random, columns = np.random.default_rng(seed), cells.T.copy()
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(columns - np.asarray(centres)[:, :, None]).sum(axis=1)
-
-    def run() -> np.ndarray:
-        centres, odds = [], weights
-        while len(centres) < clusters and odds.any():
-            centres.append(random.choice(cells, p=odds / odds.sum()))
-            odds = weights * distances(centres).min(axis=0)
-        owners = None
-        for _ in range(MAX_ITERATIONS):
-            previous, owners = owners, distances(centres).argmin(axis=0)
-            if np.array_equal(previous, owners):
-                break
-            shares = (owners == np.unique(owners)[:, None]) * weights
-            centres = shares @ cells / shares.sum(axis=1, keepdims=True)
-        return centres
-
-    def cost(centres: np.ndarray) -> float:
-        return round(np.average(distances(centres).min(axis=0), weights=weights), 9)
-
-    best = min((run() for _ in range(RESTARTS)), key=cost)
-    return best[np.lexsort(best.T[::-1].round(9))]
-
-
-def _converged(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray:
-    """Lloyd's algorithm with one aggregation over all products per iteration."""
-    previous = None
-    for _ in range(MAX_ITERATIONS):
-        before = "-1" if previous is None else _smallest(_distances(previous))
-        measures = ["count(*) AS size", "count_if(moved) AS moved"]
-        measures.append(f"array({', '.join(f'avg({axis})' for axis in _AXES)}) AS mean")
-        if len(centres) < clusters:
-            measures.append(f"max(struct(array_min(distances), {', '.join(_AXES)})) AS farthest")
-        assigned = points.selectExpr(
-            *_AXES,
-            f"{_distances(centres)} AS distances",
-            f"{_smallest('distances')} AS cluster_no",
-            f"cluster_no != {before} AS moved",
-        )
-        found = sorted(assigned.groupBy("cluster_no").agg(*exprs(*measures)).collect())
-        means = np.array([cluster.mean for cluster in found])
-        if len(found) < len(centres):
-            previous, centres = None, means
-            continue
-        if len(centres) < clusters:
-            distance, *point = max(cluster.farthest for cluster in found)
-            if distance > 1e-20:
-                previous, centres = None, np.vstack([centres, point])
-                continue
-        if sum(c.moved for c in found) <= SETTLED_SHARE * sum(c.size for c in found):
-            return previous
-        previous, centres = centres, means
-    return centres
-
-
-def _distances(centres: np.ndarray) -> str:
-    """The array of a point's squared distances to the centres."""
-    squares = (
-        " + ".join(f"pow({axis} - {literal(value)}, 2)" for axis, value in zip(_AXES, centre))
-        for centre in centres
-    )
-    return f"array({', '.join(squares)})"
-
-
-def _smallest(distances: str) -> str:
-    return f"int(array_position({distances}, array_min({distances})) - 1)"

@@ -119,12 +119,17 @@ def _with_listed_brand(named: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def staple_products(
-    warehouse: Warehouse, rule_set: str, brand_list: str | None = None
+    warehouse: Warehouse, rule_set: str, brand_list: str | None = None, *, names: bool = False
 ) -> DataFrame:
-    """The products that are staples, with item_name and, given a list, brand."""
+    """The product_id and item_name of the staples, and their brand given a list.
+
+    Without their `names` they are small enough to broadcast for far larger catalogues.
+    """
     rules = warehouse["basket_rules"].where(f"rule_set = {literal(rule_set)}")
     staples = match_items(warehouse["dim_products"], rules)
-    return with_brand(staples, warehouse["brand_terms"], brand_list) if brand_list else staples
+    if brand_list:
+        staples = with_brand(staples, warehouse["brand_terms"], brand_list)
+    return staples.drop("rule_set") if names else staples.drop("rule_set", "product_name")
 
 
 def with_price_range(staples: DataFrame, items: DataFrame) -> DataFrame:
@@ -149,27 +154,31 @@ def plausible(screened: DataFrame) -> DataFrame:
     return screened.where("range_check = 0")
 
 
-def screened_facts(warehouse: Warehouse, rule_set: str, *, brands: bool = False) -> DataFrame:
-    """All facts of staples, with their range_check and, if asked, their brand by the short list."""
-    staples = staple_products(warehouse, rule_set, SHORT_LIST if brands else None)
+def screened_facts(
+    warehouse: Warehouse, rule_set: str, *, brands: bool = False, names: bool = False
+) -> DataFrame:
+    """All facts of staples with their range_check and, if asked, short-list brand and name."""
+    staples = staple_products(warehouse, rule_set, SHORT_LIST if brands else None, names=names)
     return range_checked(_facts_of(warehouse, with_price_range(staples, warehouse["basket_items"])))
 
 
-def basket_facts(warehouse: Warehouse, rule_set: str, *, brands: bool = False) -> DataFrame:
-    """The facts that baskets are priced from: staples at plausible prices."""
-    return plausible(screened_facts(warehouse, rule_set, brands=brands))
+def basket_facts(
+    warehouse: Warehouse, rule_set: str, *, brands: bool = False, names: bool = False
+) -> DataFrame:
+    """The facts that baskets are priced from: the `screened_facts` at plausible prices."""
+    return plausible(screened_facts(warehouse, rule_set, brands=brands, names=names))
 
 
-def single_pack_facts(warehouse: Warehouse, *, reused: bool = False) -> DataFrame:
+def single_pack_facts(warehouse: Warehouse, *, listed: bool = False) -> DataFrame:
     """The facts of the brand study: single packs at any positive price, branded by the long list.
 
-    If they are `reused` and their join is a shuffle, they are stored so that it runs only once.
+    Facts that are not only summarised but also `listed` get their product_name. If their join is a
+    shuffle, they are then stored so that it runs only once.
     """
-    facts = _facts_of(warehouse, staple_products(warehouse, PIECE, LONG_LIST)).where("price > 0")
-    facts = facts.selectExpr(
-        "price_id", "price_date", "item_name", "store_name", "brand", "product_name", "price"
-    )
-    if reused and not fits_broadcast(catalogue_of(warehouse)):
+    staples = staple_products(warehouse, PIECE, LONG_LIST, names=listed)
+    facts = _facts_of(warehouse, staples).where("price > 0")
+    facts = facts.selectExpr("price_id", "price_date", "store_name", *staples.columns, "price")
+    if listed and not fits_broadcast(catalogue_of(warehouse)):
         return materialize(facts, "single-packs")
     return facts
 

@@ -84,7 +84,7 @@ def item_price_trend(spark: SparkSession, location: str, *, window: int = 7) ->
 
 def basket_item_prices(spark: SparkSession, location: str, *, rule_set: str = BROAD) -> DataFrame:
     """Compare the stores on each staple's price and number of products, over all brands."""
-    facts = staples.basket_facts(Warehouse.open(spark, location), rule_set)
+    facts = staples.basket_facts(Warehouse.open(spark, location), rule_set, names=True)
     products = summarise(facts, [*_ITEM_STORE, "product_name"])
     return merge(products, _ITEM_STORE, "count(*) AS products").selectExpr(
         *_ITEM_STORE, "observations", "products", "avg_price", "min_price", "max_price"

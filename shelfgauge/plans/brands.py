@@ -86,7 +86,7 @@ def brand_price_outliers(
     Each staple, store and brand has its own fences. At `output` go outliers and kept_facts, which
     together are all single-pack facts, and outlier_summary.
     """
-    facts = staples.single_pack_facts(Warehouse.open(spark, location), reused=True)
+    facts = staples.single_pack_facts(Warehouse.open(spark, location), listed=True)
     fences = Fences(facts, OFFER, reach)
     with publishing(spark, output) as draft:
         draft.write("kept_facts", fences.kept_facts())
@@ -142,7 +142,7 @@ def unusual_item_prices(spark: SparkSession, location: str, *, count: int = 10)
     A multipack that is its brand's only product passes the fences, but stands out here.
     """
     keys = ["item_name", "store_name"]
-    fences = Fences(staples.single_pack_facts(Warehouse.open(spark, location), reused=True), OFFER)
+    fences = Fences(staples.single_pack_facts(Warehouse.open(spark, location), listed=True), OFFER)
     return fences.highest_kept(keys, count).selectExpr(
         *keys, "rank_no", "price_id", "product_name", "brand", "price", "avg_price", "median_price"
     )

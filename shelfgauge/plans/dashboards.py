@@ -133,7 +133,7 @@ def basket_dashboard_refresh(
     warehouse = PriceFilter(first_date, last_date).prune(warehouse)
     warehouse = warehouse.with_tables(basket_items=warehouse["basket_items"].where(chosen))
     item_days, offers, products = stored_summaries(
-        staples.basket_facts(warehouse, staples.BROAD, brands=True),
+        staples.basket_facts(warehouse, staples.BROAD, brands=True, names=True),
         ITEM_DAY,
         OFFER,
         ["store_name", "product_name"],

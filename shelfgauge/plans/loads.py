@@ -1,10 +1,11 @@
 """The jobs that write a warehouse.
 
 Each reads its input at `location` and publishes the star schema at `output` in one step, so a job
-that stops is run again and readers never see half a load. Afterwards the session's SQL tables and
-views point at the new version.
+that stops is run again and readers never see half a load. The views are defined over the
+published tables, so SQL on that location sees the new version at once.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from shelfgauge.sources.scratch import materialize, scratch_location
 from shelfgauge.sources.snapshots import Draft, Snapshot, publishing, revising
 from shelfgauge.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def sheets_to_warehouse(
     spark: SparkSession,
@@ -79,8 +82,14 @@ def warehouse_full_refresh(
     return views.table_sizes(warehouse).toDF("entry", "row_count").union(skipped)
 
 
-def warehouse_append(spark: SparkSession, location: str, *, output: str | None = None) -> DataFrame:
-    """Merge the master rows into a warehouse, loading no sheet twice; summarise the result.
+def warehouse_append(
+    spark: SparkSession,
+    location: str,
+    *,
+    output: str | None = None,
+    folders: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Merge the master rows, or the sheets in `folders`, into a warehouse, no sheet twice.
 
     The warehouse is that at `output`. If there is none yet, it starts as a copy of the one at
     `location` that shares its files. A sheet is recognised by store and file name, so running the
@@ -90,8 +99,13 @@ def warehouse_append(spark: SparkSession, location: str, *, output: str | None =
     source = Warehouse.open(spark, location)
     target = Warehouse(Snapshot.latest(spark, output or scratch_location(spark, "output")))
     with revising(target.snapshot) as draft:
-        base = target if target.exists() else source
-        report = loading.append(draft, base, cleaning.clean(source["master_rows"]), MASTER_ORDER)
+        if folders:
+            files, rows = _read_sheets(spark, location, folders)
+            draft.write("sheet_log", files)
+        else:
+            rows = cleaning.clean(source["master_rows"])
+        order = sheets.SHEET_ORDER if folders else MASTER_ORDER
+        report = loading.append(draft, target if target.exists() else source, rows, order)
         _complete(draft, source, report)
 
     merged = Warehouse(draft)
@@ -112,13 +126,9 @@ def _load_sheets(
     required_stores: Sequence[str],
     export_csv: bool,
 ) -> Warehouse:
-    # Decoding is the costly step, so it runs once for the log, the dimensions and the facts.
-    scan = sheets.scan_sheets(sheets.dropped_files(spark, location, folders))
-    scan = materialize(cleaning.clean(scan), "sheets")
-    log, rows = sheets.file_log(scan), sheets.data_rows(scan)
-    _require_sheets(log, required_stores)
+    files, rows = _read_sheets(spark, location, folders, required_stores)
     with publishing(spark, output) as draft:
-        draft.write("sheet_log", log)
+        draft.write("sheet_log", files)
         draft.write("cleaning_report", cleaning.quality_report(rows))
         if export_csv:
             columns = ("price_date", "store_name", *cleaning.CLEAN_COLUMNS, "source_file")
@@ -128,12 +138,27 @@ def _load_sheets(
     return Warehouse(draft)
 
 
-def _require_sheets(log: DataFrame, stores: Sequence[str]) -> None:
-    loaded = log.where(f"status = 'loaded' AND {one_of('store_name', stores)}")
-    (present,) = loaded.agg(*exprs("collect_set(store_name)")).first()
-    missing = sorted(set(stores) - set(present))
+def _read_sheets(
+    spark: SparkSession,
+    location: str,
+    folders: Mapping[str, str] | None,
+    required_stores: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """The file log and the clean rows. Decoding is the costly step, so its result is stored."""
+    scan = sheets.scan_sheets(sheets.dropped_files(spark, location, folders))
+    scan = materialize(cleaning.clean(scan), "sheets")
+    files, missing = sheets.file_log(scan), set(required_stores)
+    required = f"collect_set(store_name) FILTER (WHERE {one_of('store_name', required_stores)})"
+    for status, count, stores in files.groupBy("status").agg(
+        *exprs("count(*)", required)
+    ).collect():
+        if status == "loaded":
+            missing -= set(stores)
+        else:
+            log.warning("files skipped as %s: %d", status, count)
     if missing:
-        raise ValueError(f"no loadable sheet for {', '.join(missing)}")
+        raise ValueError(f"no loadable sheet for {', '.join(sorted(missing))}; see sheet_file_log")
+    return files, sheets.data_rows(scan)
 
 
 def _complete(draft: Draft, source: Warehouse, report: loading.LoadReport) -> None:

@@ -65,7 +65,7 @@ def brand_study(
     The comparison, the overlap of brands, the weighted comparison, the removed outliers and three
     short reports on them go to `output` as CSV.
     """
-    fences = Fences(staples.single_pack_facts(Warehouse.open(spark, location), reused=True), OFFER)
+    fences = Fences(staples.single_pack_facts(Warehouse.open(spark, location), listed=True), OFFER)
     with publishing(spark, output) as draft:
         draft.write("removed_outliers", fences.removed_facts(), file_format="csv")
         draft.write("outlier_report", fences.tally("store_name"), file_format="csv")

@@ -167,7 +167,7 @@ def stream_basket_cost(
     A cost is a sum of means and cannot be added to, so each basket is stored with its items.
     """
     warehouse = Warehouse.open(spark, location)
-    matched = staples.staple_products(warehouse, staples.BROAD).drop("product_name", "rule_set")
+    matched = staples.staple_products(warehouse, staples.BROAD)
     matched = materialize(staples.with_price_range(matched, warehouse["basket_items"]), "staples")
 
     def upsert(draft: Draft, batch: DataFrame) -> None:

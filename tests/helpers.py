@@ -31,11 +31,11 @@ def changed_settings(spark, values: dict[str, str]):
 
 
 @contextmanager
-def plans_for_huge_tables(spark):
-    """Plan as on a large cluster: nothing that grows is broadcast or counts as small."""
+def plans_for_huge_tables(spark, always_broadcast_bytes: int = 6_000):
+    """Plan as on a large cluster: only tables the size of the sample calendar count as small."""
     with (
         changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
-        mock.patch.object(joins, "ALWAYS_BROADCAST_BYTES", 6_000),
+        mock.patch.object(joins, "ALWAYS_BROADCAST_BYTES", always_broadcast_bytes),
         mock.patch.object(scratch, "TINY_TABLE_BYTES", -1),
         mock.patch.object(loading, "MIN_FACTS_PER_PARTITION", 1),
     ):

@@ -194,6 +194,22 @@ def test_a_warehouse_can_grow_in_place(spark, tmp_path, monkeypatch, facts_per_p
     assert tuples(ledger, "source_file") == [("one.csv",), ("two.csv",)]
 
 
+def test_an_append_from_drop_folders_adds_only_the_new_sheets(spark, source, output, tmp_path):
+    loads.sheets_to_warehouse(spark, source, output=output)
+    late = {("StoreA", "a_2026-03-30.csv"): HEADER + b"Rice,Other,g,1,190\nJam,,,,80\n"}
+    loads.warehouse_append(
+        spark, source, output=output, folders=store_folders(tmp_path, SHEETS | late)
+    )
+    written = Snapshot.latest(spark, output)
+    assert records(written.read("load_report")) == [{"loaded": 2, "skipped": 0, "ignored": 8}]
+    assert tuples(written.read("dim_products"), "product_name", "unit") == [
+        ("Jam", None),
+        ("Rice", "Kg"),
+        ("Sugar", "kg"),
+        ("Tea", "g"),
+    ]
+
+
 def test_new_ids_go_below_the_used_ones_if_there_is_no_room_above():
     assert IdBlock.beside(3, 9).first == 10
     assert IdBlock.beside(3, 2**63 - 1).first == 3 - 2**56

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from shelfgauge import plain_sql
-from shelfgauge.operators import holt_winters, segments
+from shelfgauge.operators import holt_winters, kmeans, segments
 from shelfgauge.plans import models, stores
 from shelfgauge.sources.snapshots import Snapshot
 from tests import brute_force
@@ -154,7 +154,7 @@ def test_segments_are_as_good_as_restarted_k_means(spark, tables, clusters):
 
 
 def test_segments_converge_from_a_coarse_grid(spark, medium_tables, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_CELLS", 60)
+    monkeypatch.setattr(kmeans, "MAX_CELLS", 60)
     assert_good_partition(models.product_segments(spark, medium_tables).toArrow().to_pandas(), 4)
 
 
