@@ -33,63 +33,77 @@ WEIGHTS = np.array(
 _DIRECTIONS = np.eye(2 + PERIOD)[:, :-1]
 _DIRECTIONS[-1, 2:] = -1
 
-_VALUES_PER_BLOCK = 1_000_000
+# Series are fitted in blocks that stay in the processor's cache and, if long, in memory.
+_SERIES_PER_BLOCK = 160
+_ERRORS_PER_BLOCK = 8_000_000
 
 
 def fit(series: pd.Series) -> pd.DataFrame:
     """One `MODEL` row per array of at least `PERIOD` + 1 daily values."""
-    lengths = series.map(len).to_numpy()
-    # How the errors respond to each direction of the start state, the same for every series.
-    silence = np.zeros((lengths.max(), 1, 1))
-    responses = _run(silence, WEIGHTS.T[:, :, None], _DIRECTIONS[:, None, :])[0].transpose(1, 0, 2)
-    chosen = np.empty(len(series), dtype=int)
-    start, end = np.empty((2, len(series), 2 + PERIOD))
-    error_std = np.empty(len(series))
+    lengths = series.map(len).sort_values()
+    longest = lengths.max()
+    # How the errors respond to each direction of the start state is the same for every series. So
+    # is the matrix of the normal equations, for every length.
+    silence = np.zeros((longest, 1, 1))
+    responses, _ = _run(silence, np.ones(longest), WEIGHTS.T[:, :, None], _DIRECTIONS[:, None, :])
+    normal = np.cumsum(responses[..., :, None] * responses[..., None, :], axis=0)
+
+    step = np.clip(_ERRORS_PER_BLOCK // (longest * len(WEIGHTS)), 1, _SERIES_PER_BLOCK)
+    blocks = (series[lengths.index[first : first + step]] for first in range(0, len(series), step))
+    return pd.concat(_fit_block(block, responses, normal) for block in blocks).loc[series.index]
+
+
+def _fit_block(series: pd.Series, responses: np.ndarray, normal: np.ndarray) -> pd.DataFrame:
+    """Fit series of similar lengths. Arrays run over day, weights, direction and series."""
+    lengths, columns = series.map(len).to_numpy(), np.arange(len(series))
+    values = np.zeros((lengths.max(), len(series)))
+    for column, prices in enumerate(series):
+        values[: len(prices), column] = prices
+    running = np.arange(len(values))[:, None] < lengths
+
+    # Start from the best fixed line and pattern, which is the fit with all weights at 0. The errors
+    # are then small, and comparing the candidates does not come down to rounding.
+    moved = responses[: len(values), 0].T @ ((values - values[0]) * running)
+    fixed = _DIRECTIONS @ np.linalg.solve(normal[lengths - 1, 0], -moved.T[..., None])[..., 0].T
+    fixed[0] += values[0]
+
+    # For all weights, find the shift of that state that removes the most error.
+    errors, _ = _run(values[:, None, :], running, WEIGHTS.T[:, :, None], fixed[:, None, :])
+    slopes = responses[: len(values)].transpose(1, 2, 0) @ errors.transpose(1, 0, 2)
+    shifts = np.empty_like(slopes)
     for length in np.unique(lengths):
-        basis, triangle = np.linalg.qr(responses[:, :length])
-        same = np.flatnonzero(lengths == length)
-        step = max(1, _VALUES_PER_BLOCK // (length * len(WEIGHTS)))
-        for block in np.split(same, range(step, len(same), step)):
-            values = np.stack(series.to_numpy()[block], axis=1)
-            chosen[block], state = _best_start(values, basis, triangle)
-            errors, final = _run(values, WEIGHTS[chosen[block]].T, state)
-            start[block], end[block] = state.T, final.T
-            error_std[block] = errors.std(axis=0, ddof=1)
-    models = pd.DataFrame(WEIGHTS[chosen], columns=["alpha", "beta", "gamma"])
-    return models.assign(start_state=list(start), end_state=list(end), error_std=error_std)
-
-
-def _best_start(
-    values: np.ndarray, basis: np.ndarray, triangle: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each column of `values`, the row of `WEIGHTS` and the start state that fit it best."""
-    naive = np.zeros((2 + PERIOD, values.shape[1]))
-    naive[0] = values[0]
-    errors = _run(values[:, None, :], WEIGHTS.T[:, :, None], naive[:, None, :])[0]
-    removable = basis.transpose(0, 2, 1) @ errors.transpose(1, 0, 2)
-    left = np.einsum("tws,tws->ws", errors, errors) - np.square(removable).sum(axis=1)
-    best = left.argmin(axis=0)
-    shift = np.linalg.solve(triangle[best], -removable[best, :, np.arange(len(best)), None])
-    return best, naive + _DIRECTIONS @ shift[:, :, 0].T
+        same = lengths == length
+        shifts[..., same] = np.linalg.solve(normal[length - 1], -slopes[..., same])
+    best = (np.einsum("dws,dws->ws", errors, errors) + (slopes * shifts).sum(axis=1)).argmin(axis=0)
+
+    start = fixed + _DIRECTIONS @ shifts[best, :, columns].T
+    errors, end = _run(values, running, WEIGHTS[best].T, start)
+    # The end state's seasons begin with that of the day after the series.
+    end[2:] = end[2 + (lengths + np.arange(PERIOD)[:, None]) % PERIOD, columns]
+    return pd.DataFrame(WEIGHTS[best], series.index, ["alpha", "beta", "gamma"]).assign(
+        start_state=list(start.T),
+        end_state=list(end.T),
+        error_std=errors.std(axis=0, ddof=1, where=running),
+    )
 
 
 def _run(
-    values: np.ndarray, weights: np.ndarray, start: np.ndarray
+    values: np.ndarray, running: np.ndarray, weights: np.ndarray, start: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The errors of each day and the end state; axes after the first broadcast together.
+    """The errors of each day and the last state; axes after the first broadcast together.
 
-    The end state's seasons begin with that of the day after the series.
+    On the days on which a series is not `running`, it has no errors and its state stands still.
     """
     alpha, beta, gamma = weights
     shape = np.broadcast_shapes(values.shape[1:], alpha.shape, start.shape[1:])
-    level, trend, *seasons = np.array(np.broadcast_to(start, (2 + PERIOD, *shape)), order="C")
+    state = np.array(np.broadcast_to(start, (2 + PERIOD, *shape)), order="C")
+    level, trend, *seasons = state
     errors, trend_gain = np.empty((len(values), *shape)), alpha * beta
-    for day, value in enumerate(values):
+    for day, (value, counts) in enumerate(zip(values, running.astype(float))):
         season = seasons[day % PERIOD]
-        level += trend
-        error = np.subtract(value - level, season, out=errors[day])
+        level += counts * trend
+        error = np.multiply(value - level - season, counts, out=errors[day])
         level += alpha * error
         trend += trend_gain * error
         season += gamma * error
-    upcoming = len(values) % PERIOD
-    return errors, np.stack([level, trend, *seasons[upcoming:], *seasons[:upcoming]])
+    return errors, state

@@ -126,6 +126,13 @@ def test_trend_and_season_weights_are_used_where_these_change():
         assert errors.std(ddof=1) == pytest.approx(model["error_std"])
 
 
+def test_steep_series_with_little_noise_are_fitted_beside_others_of_any_length():
+    noise = np.random.default_rng(0).normal(scale=0.01, size=700)
+    series = [1e8 + 3.3e6 * np.arange(days) + noise[:days] for days in (700, 11, 119, 30, 10)]
+    for model, values in zip(holt_winters.fit(pd.Series(series)).to_dict("records"), series):
+        replay(model, pd.Series(values), 0)
+
+
 def test_no_candidate_weights_let_errors_explode():
     start = [1.0, 0.0, *WEEKLY]
     for weights in holt_winters.WEIGHTS:
