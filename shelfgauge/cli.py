@@ -9,9 +9,24 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType
 
+from pyspark.sql import DataFrame, SparkSession
+
 from shelfgauge import catalog
 from shelfgauge.session import create_session
 from shelfgauge.sources.csv_files import write_csv
+from shelfgauge.sources.snapshots import Snapshot
+
+
+def published(spark: SparkSession, location: str, *, table: str | None = None) -> DataFrame:
+    """List the tables that the last job published at a location with their paths, or show one."""
+    snapshot = Snapshot.latest(spark, location)
+    if table:
+        return snapshot.read(table)
+    tables = [(name, snapshot.paths(name)) for name in sorted(snapshot.tables)]
+    return spark.createDataFrame(tables, "table_name STRING, paths ARRAY<STRING>")
+
+
+COMMANDS = catalog.PLANS | {"published": published}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -19,9 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfgauge").setLevel(logging.INFO)
-    spark = create_session(given.master)
-    options = _options_of(catalog.PLANS[given.command], vars(given))
-    result = catalog.run(spark, given.location, given.command, **options)
+    plan = COMMANDS[given.command]
+    result = plan(create_session(given.master), given.location, **_options_of(plan, vars(given)))
     if given.save_csv:
         write_csv(result, given.save_csv)
     elif given.save_parquet:
@@ -34,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser("shelfgauge", description="Retail shelf-price analytics.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, plan in catalog.PLANS.items():
+    for name, plan in COMMANDS.items():
         text = inspect.getdoc(plan)
         command = commands.add_parser(
             name, help=text.splitlines()[0].replace("%", "%%"), description=text

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from shelfgauge.functions.sql import exprs, literal
 
 MAX_CELLS = 4_096
-RESTARTS = 30
+RESTARTS = 50
 MAX_ITERATIONS = 300
 # Converged once at most this share of the rows changes cluster.
 SETTLED_SHARE = 0.001

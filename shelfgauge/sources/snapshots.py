@@ -16,7 +16,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -42,12 +42,16 @@ _RUN_FOLDER = re.compile(r"(?:run=)?v(?P<version>[0-9]{8,})-[0-9a-f]{12}")
 
 @dataclass
 class StoredTable:
-    """Where a table lies: `folders` under the location, and `borrowed` paths outside of it."""
+    """Where a table lies: `folders` under the location, and `borrowed` paths outside of it.
+
+    In a table with `keys`, a row that was appended later replaces the earlier row of its key.
+    """
 
     schema: str
     file_format: str = "parquet"
     folders: list[str] = field(default_factory=list)
     borrowed: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -102,7 +106,12 @@ class Snapshot:
     def _read(self, table: StoredTable) -> DataFrame:
         if table.file_format == "csv":
             return read_csv(self.spark, self._paths(table), table.schema)
-        return read_parquet(self.spark, self._paths(table), table.schema)
+        paths = self._paths(table)
+        rows = read_parquet(self.spark, paths, table.schema)
+        if table.keys and len(paths) > 1:
+            age = f"row_number() OVER (PARTITION BY {', '.join(table.keys)} ORDER BY _version DESC)"
+            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        return rows.drop("_version", "_age") if table.keys else rows
 
 
 class Draft(Snapshot):
@@ -124,11 +133,16 @@ class Draft(Snapshot):
         append: bool = False,
         file_format: str = "parquet",
         partition_by: str | None = None,
+        keys: Sequence[str] = (),
     ) -> Future[DataFrame]:
         """Start replacing or extending a table. The future holds the rows just written."""
+        if keys:
+            rows = rows.selectExpr("*", f"{self.version} AS _version")
         run = f"v{self.version:08d}-{uuid.uuid4().hex[:12]}"
         folder = f"{name}/{_PARTITIONED_RUN if partition_by else ''}{run}"
-        written = StoredTable(rows.schema.toNullable().toDDL(), file_format, [folder])
+        written = StoredTable(
+            rows.schema.toNullable().toDDL(), file_format, [folder], keys=list(keys)
+        )
         if append and name in self.tables:
             self.tables[name].folders.append(folder)
         else:

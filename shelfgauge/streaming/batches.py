@@ -6,12 +6,10 @@ the written table is the state, and each micro-batch is merged into it.
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge import schemas
-from shelfgauge.functions.sql import partition_by
 from shelfgauge.sources.scratch import materialize, scratch_location
 from shelfgauge.sources.snapshots import Draft, Snapshot, revising
 
@@ -62,47 +60,32 @@ def process_new_files(
 
     result = Snapshot.latest(spark, output)
     if not result.tables:
+        # No file has arrived yet. An empty batch gives readers empty tables instead of an error.
         with revising(result) as result:
             apply(result, spark.read.schema(feed.schema).parquet())
     return result
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A published table with one row per key that batches are upserted into.
+def upsert(
+    draft: Draft,
+    name: str,
+    keys: Sequence[str],
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Merge `changes`, already aggregated to few rows per key, into a table with one row per key.
 
-    A batch writes only the rows that it changes, marked with a revision, and readers take each
-    key's latest.
+    `combine` gets the changes and the stored rows of their keys, and returns one row per key. Only
+    these rows are written, except when it is time to compact the table.
     """
-
-    name: str
-    keys: Sequence[str]
-
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The current row of every key."""
-        return self._latest(snapshot, snapshot.read(self.name))
-
-    def upsert(
-        self, draft: Draft, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Merge `changes`, already aggregated to few rows per key, into the table.
-
-        `combine` gets the changes and the stored rows of their keys, and returns one row per key.
-        """
-        append = self.name in draft.tables and len(draft.paths(self.name)) < MAX_REVISIONS
-        if self.name not in draft.tables:
-            rows = combine(changes)
-        else:
-            changes, stored = materialize(changes, "changes"), draft.read(self.name)
-            touched = self._latest(draft, stored.join(changes, list(self.keys), "left_semi"))
-            rows = combine(touched.select(changes.columns).unionByName(changes))
-            if not append:
-                others = stored.join(changes, list(self.keys), "left_anti")
-                rows = rows.unionByName(self._latest(draft, others))
-        draft.write(self.name, rows.selectExpr("*", f"{draft.version} AS revision"), append=append)
-
-    def _latest(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
-        if len(snapshot.paths(self.name)) > 1:
-            age = f"row_number() OVER ({partition_by(self.keys)} ORDER BY revision DESC) AS age"
-            rows = rows.selectExpr("*", age).where("age = 1")
-        return rows.drop("revision", "age")
+    if name not in draft.tables:
+        draft.write(name, combine(changes), keys=keys)
+        return
+    changes, stored = materialize(changes, "changes"), draft.read(name)
+    touched = stored.join(changes, list(keys), "left_semi")
+    merged = combine(touched.select(changes.columns).unionByName(changes))
+    if len(draft.paths(name)) < MAX_REVISIONS:
+        draft.write(name, merged, keys=keys, append=True)
+    else:
+        untouched = stored.join(changes, list(keys), "left_anti")
+        draft.write(name, merged.unionByName(untouched), keys=keys)

@@ -20,15 +20,10 @@ from shelfgauge.sources import sheets
 from shelfgauge.sources.scratch import materialize, scratch_location
 from shelfgauge.sources.snapshots import Draft
 from shelfgauge.sources.warehouse import Warehouse
-from shelfgauge.streaming.batches import KeyedTable, feed_options, process_new_files, table_feed
+from shelfgauge.streaming.batches import feed_options, process_new_files, table_feed, upsert
 
 _STORE_DAY = ("price_date", "store_name")
 
-# The upserted tables. Read one with, for instance, `PRODUCTS.read(Snapshot.latest(spark, output))`.
-PRODUCTS = KeyedTable("products", ["product_name"])
-DAILY_STORE_PRICES = KeyedTable("daily_store_prices", _STORE_DAY)
-BASKET_COSTS = KeyedTable("basket_costs", _STORE_DAY)
-
 
 def stream_sheet_ingest(
     spark: SparkSession,
@@ -93,7 +88,7 @@ def stream_product_upsert(
     date can still take precedence.
     """
 
-    def upsert(draft: Draft, batch: DataFrame) -> None:
+    def apply(draft: Draft, batch: DataFrame) -> None:
         named = cleaning.clean(batch).where("product_name IS NOT NULL")
         changes = named.groupBy("product_name").agg(
             *exprs(
@@ -105,13 +100,14 @@ def stream_product_upsert(
             )
         )
         ids = IdBlock()
-        if PRODUCTS.name in draft.tables:
-            used = draft.read(PRODUCTS.name).selectExpr("min(product_id)", "max(product_id)")
+        if "products" in draft.tables:
+            used = draft.read("products").selectExpr("min(product_id)", "max(product_id)")
             ids = IdBlock.beside(*used.first())
-        PRODUCTS.upsert(draft, changes, partial(_combine_products, ids=ids))
+        upsert(draft, "products", ["product_name"], changes, partial(_combine_products, ids=ids))
 
     feed = table_feed(spark, location, "master_rows", files_per_batch)
-    return PRODUCTS.read(process_new_files(feed, output, upsert)).selectExpr(
+    table = process_new_files(feed, output, apply).read("products")
+    return table.selectExpr(
         "product_id", "product_name", *PRODUCT_ATTRIBUTES, "first_date", "last_date", "row_count"
     )
 
@@ -126,13 +122,13 @@ def stream_daily_store_prices(
     """Keep each store's daily price summary current; late facts correct the days they are from."""
     warehouse = Warehouse.open(spark, location)
 
-    def upsert(draft: Draft, batch: DataFrame) -> None:
+    def apply(draft: Draft, batch: DataFrame) -> None:
         days = store_days(warehouse.with_tables(fact_prices=batch))
         changes = days.selectExpr(*_STORE_DAY, *merged_measures())
-        DAILY_STORE_PRICES.upsert(draft, changes, partial(merge, keys=_STORE_DAY))
+        upsert(draft, "daily_store_prices", _STORE_DAY, changes, partial(merge, keys=_STORE_DAY))
 
     feed = table_feed(spark, location, "fact_prices", files_per_batch)
-    table = DAILY_STORE_PRICES.read(process_new_files(feed, output, upsert))
+    table = process_new_files(feed, output, apply).read("daily_store_prices")
     return table.selectExpr(*_STORE_DAY, *PRICE_LEVELS)
 
 
@@ -170,15 +166,16 @@ def stream_basket_cost(
     matched = staples.staple_products(warehouse, staples.BROAD)
     matched = materialize(staples.with_price_range(matched, warehouse["basket_items"]), "staples")
 
-    def upsert(draft: Draft, batch: DataFrame) -> None:
+    def apply(draft: Draft, batch: DataFrame) -> None:
         facts = located_facts(warehouse.with_tables(fact_prices=batch))
         facts = lookup(facts, matched, ["product_id"], spread_by="price_id")
         item_days = summarise(staples.plausible(staples.range_checked(facts)), baskets.ITEM_DAY)
         items = "array(struct(item_name, observations, total_price)) AS items"
-        BASKET_COSTS.upsert(draft, item_days.selectExpr(*_STORE_DAY, items), _combine_baskets)
+        changes = item_days.selectExpr(*_STORE_DAY, items)
+        upsert(draft, "basket_costs", _STORE_DAY, changes, _combine_baskets)
 
     feed = table_feed(spark, location, "fact_prices", files_per_batch)
-    table = BASKET_COSTS.read(process_new_files(feed, output, upsert))
+    table = process_new_files(feed, output, apply).read("basket_costs")
     return table.selectExpr(*_STORE_DAY, "observations", "items_count", "basket_cost")
 
 
@@ -198,7 +195,7 @@ def stream_price_alerts(
     history = shelf_prices(Warehouse.open(spark, location)).summary("product_name")
     baseline = materialize(outliers.usual_prices(history), "baseline")
 
-    def append(draft: Draft, batch: DataFrame) -> None:
+    def apply(draft: Draft, batch: DataFrame) -> None:
         rows = cleaning.keeping(cleaning.clean(batch), "price > 0")
         judged = lookup(rows, baseline, ["product_name"], spread_by="row_id").selectExpr(
             "row_id",
@@ -212,4 +209,4 @@ def stream_price_alerts(
         draft.write("alerts", judged.where(outliers.beyond("z_score", threshold)), append=True)
 
     feed = table_feed(spark, location, "master_rows", files_per_batch)
-    return process_new_files(feed, output, append).read("alerts")
+    return process_new_files(feed, output, apply).read("alerts")

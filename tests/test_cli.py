@@ -45,6 +45,11 @@ def test_a_load_takes_folders_and_its_warehouse_answers_sql(spark, tmp_path, out
     cli.main(["adhoc_warehouse_sql", output, "--sql", sql, "--parameters", "store=A"])
     assert "total 12.0" in capsys.readouterr().out
 
+    cli.main(["published", output])
+    assert f"{output}/sheet_log/" in capsys.readouterr().out
+    cli.main(["published", output, "--table", "sheet_log"])
+    assert "2026-01-02.csv" in capsys.readouterr().out
+
 
 def test_a_job_must_be_told_where_to_publish(location):
     with pytest.raises(SystemExit):

@@ -74,8 +74,9 @@ def test_stops_before_and_after_publishing_neither_lose_nor_double_rows(
 
 
 def test_products_keep_their_ids_while_late_rows_correct_them(
-    spark, tables, tmp_path, output, stopping
+    spark, tables, tmp_path, output, stopping, monkeypatch
 ):
+    monkeypatch.setattr(batches, "MAX_REVISIONS", 2)
     feed = Feed(tables, tmp_path / "feed", "master_rows", files=4)
 
     def run():
