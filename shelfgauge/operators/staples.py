@@ -197,15 +197,14 @@ def _facts_of(warehouse: Warehouse, staples: DataFrame) -> DataFrame:
 def range_report(screened: DataFrame, items: DataFrame) -> DataFrame:
     """Per basket item, what the price range keeps of a summary with item_name and range_check."""
     counts = {
-        "too_low": "range_check < 0", "too_high": "range_check > 0", "kept": "range_check = 0"
+        "matched": "true",
+        "too_low": "range_check < 0",
+        "too_high": "range_check > 0",
+        "kept": "range_check = 0",
     }
     totals = screened.groupBy("item_name").agg(
         *exprs(
-            "sum(observations) AS matched",
-            *(
-                f"sum(observations) FILTER (WHERE {rows}) AS {name}"
-                for name, rows in counts.items()
-            ),
+            *(f"sum(IF({rows}, observations, 0)) AS {name}" for name, rows in counts.items()),
             "sum(total_price) FILTER (WHERE range_check = 0) AS kept_total",
         )
     )
@@ -213,6 +212,6 @@ def range_report(screened: DataFrame, items: DataFrame) -> DataFrame:
         "item_name",
         "item_code",
         "pack_size",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("matched", *counts)),
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
         "kept_total / kept AS avg_kept_price",
     )

@@ -129,7 +129,7 @@ def complete_basket_cost(
     how many baskets had each number of items before any was dropped.
     """
     paired = materialize(_paired_costs(spark, location, stores), "baskets")
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "complete_basket_cost") as draft:
         draft.write("completeness", baskets.completeness(paired))
         costs = draft.write("comparable_costs", baskets.comparable_costs(paired))
     return costs.result()

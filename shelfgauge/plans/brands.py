@@ -88,7 +88,7 @@ def brand_price_outliers(
     """
     facts = staples.single_pack_facts(Warehouse.open(spark, location), listed=True)
     fences = Fences(facts, OFFER, reach)
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "brand_price_outliers") as draft:
         draft.write("kept_facts", fences.kept_facts())
         draft.write("outlier_summary", fences.removed_summary())
         outliers = draft.write("outliers", fences.removed_facts())
@@ -130,7 +130,7 @@ def brand_availability_matrix(
     The table availability_classes at `output` counts the rows of each class.
     """
     offers = _fences(spark, location, stores).kept_summary()
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "brand_availability_matrix") as draft:
         matrix = draft.write("availability", brands.availability(offers, stores)).result()
         draft.write("availability_classes", brands.availability_classes(matrix))
     return matrix

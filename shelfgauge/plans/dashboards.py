@@ -95,7 +95,7 @@ def price_dashboard_refresh(
     # Only rows of a master file can lack a name.
     named = listings.where("product_name IS NOT NULL")
     products = merge(named, ["product_name"])
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "price_dashboard") as draft:
         headline = draft.write("headline", market.headline(listings))
         concurrently(
             spark,
@@ -142,7 +142,7 @@ def basket_dashboard_refresh(
         raise NoDataError(f"no price at {location} matches a chosen basket item and date")
 
     costs = baskets.daily_costs(item_days)
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "basket_dashboard") as draft:
         draft.write("basket_definition", baskets.definition(warehouse["basket_items"], item_days))
         concurrently(
             spark,

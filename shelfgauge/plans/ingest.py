@@ -77,7 +77,7 @@ def clean_price_rows(spark: SparkSession, location: str, *, output: str | None =
     rows = _clean_master_rows(Warehouse.open(spark, location)).selectExpr(
         "row_id", "price_date", "store_name", *cleaning.CLEAN_COLUMNS, "source_file"
     )
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "clean_price_rows") as draft:
         draft.write("clean_rows", rows, file_format="csv")
     return rows
 
@@ -136,7 +136,7 @@ def master_file_fallback(
 
     The export is what `price_dashboard_refresh` falls back on while there is no warehouse.
     """
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "master_file_fallback") as draft:
         draft.write(
             "master_file", Warehouse.open(spark, location)["master_rows"], file_format="csv"
         )

@@ -19,11 +19,14 @@ from shelfgauge.operators.summaries import merge, summarise
 from shelfgauge.schemas import DEFINITION_TABLES
 from shelfgauge.sources import sheets
 from shelfgauge.sources.scratch import materialize, scratch_location
-from shelfgauge.sources.snapshots import Draft, Snapshot, publishing, revising
+from shelfgauge.sources.snapshots import Draft, publishing, revising
 from shelfgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Any load may follow any other at the same output.
+_OWNER = "warehouse"
+
 
 def sheets_to_warehouse(
     spark: SparkSession,
@@ -73,7 +76,7 @@ def warehouse_full_refresh(
 ) -> DataFrame:
     """Rebuild the warehouse from the master rows; return each table's size and the rows skipped."""
     source = Warehouse.open(spark, location)
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, _OWNER) as draft:
         report = loading.build(draft, cleaning.clean(source["master_rows"]), MASTER_ORDER)
         _complete(draft, source, report)
     warehouse = Warehouse(draft)
@@ -97,8 +100,8 @@ def warehouse_append(
     them were `added`; load_report counts the ignored, skipped and loaded rows.
     """
     source = Warehouse.open(spark, location)
-    target = Warehouse(Snapshot.latest(spark, output or scratch_location(spark, "output")))
-    with revising(target.snapshot) as draft:
+    target = Warehouse.open(spark, output or scratch_location(spark, _OWNER))
+    with revising(target.snapshot, _OWNER) as draft:
         if folders:
             files, rows = _read_sheets(spark, location, folders)
             draft.write("sheet_log", files)
@@ -127,7 +130,7 @@ def _load_sheets(
     export_csv: bool,
 ) -> Warehouse:
     files, rows = _read_sheets(spark, location, folders, required_stores)
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, _OWNER) as draft:
         draft.write("sheet_log", files)
         draft.write("cleaning_report", cleaning.quality_report(rows))
         if export_csv:

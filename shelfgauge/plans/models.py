@@ -37,7 +37,7 @@ def anomaly_report(
 
     All anomalies and the 20 strongest_anomalies go to `output`.
     """
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "anomaly_report") as draft:
         found = zscore_anomalies(spark, location, threshold=threshold)
         found = draft.write("anomalies", found).result()
         draft.write("strongest_anomalies", outliers.strongest(found))
@@ -102,7 +102,7 @@ def category_price_outlook(
     The daily_forecasts with their error bands go to `output`, as do the models.
     """
     daily = _prices(spark, location).summary("category_name", "price_date")
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "category_price_outlook") as draft:
         models = draft.write("models", forecasts.fit_models(daily, ["category_name"])).result()
         days = forecasts.daily_forecasts(models, horizon)
         draft.write("daily_forecasts", days.selectExpr("category_name", *BAND_COLUMNS))

@@ -77,8 +77,9 @@ def warehouse_table_sizes(spark: SparkSession, location: str) -> DataFrame:
 def warehouse_sql_report(spark: SparkSession, location: str) -> DataFrame:
     """Open the warehouse for SQL and return the standard summary of its sizes and dates.
 
-    Afterwards `spark.sql` sees the five tables and the three views by name. 'Unique Products'
-    counts catalogue rows, while 'Total Products' counts the names that were actually observed.
+    The five tables and the three views are listed in the log, and `spark.sql` then sees them by
+    name. 'Unique Products' counts catalogue rows, while 'Total Products' counts the names that were
+    actually observed. `catalog.run` and the command line run any other report by its name.
     """
     warehouse = Warehouse.open(spark, location)
     views.register(warehouse)

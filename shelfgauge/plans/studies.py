@@ -32,7 +32,7 @@ def basket_study(
     cover, with enough of the items. The tables at `output` show what each of these steps kept.
     """
     warehouse = Warehouse.open(spark, location)
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "basket_study") as draft:
         draft.write("store_volume", market.store_volume(all_prices(warehouse, categories=False)))
         facts = staples.screened_facts(warehouse, STRICT)
         (screened,) = stored_summaries(facts, [*ITEM_DAY, "range_check"])
@@ -66,7 +66,7 @@ def brand_study(
     short reports on them go to `output` as CSV.
     """
     fences = Fences(staples.single_pack_facts(Warehouse.open(spark, location), listed=True), OFFER)
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "brand_study") as draft:
         draft.write("removed_outliers", fences.removed_facts(), file_format="csv")
         draft.write("outlier_report", fences.tally("store_name"), file_format="csv")
 
@@ -101,7 +101,7 @@ def store_verdict(
         [*ITEM_DAY, "range_check"],
         [*OFFER, "range_check"],
     )
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "store_verdict") as draft:
         draft.write("price_ranges", staples.range_report(screened_days, warehouse["basket_items"]))
 
         costs = baskets.daily_costs(staples.plausible(screened_days))

@@ -8,7 +8,7 @@ current folders of every table:
 
 Readers see a job's tables together or not at all, so a job that stops halfway is simply run again.
 Nothing is overwritten or deleted; `Snapshot.unused_folders` tells a retention job what may go.
-A location takes one writer at a time.
+The manifests must all stay. A location takes one writer at a time.
 """
 
 import copy
@@ -173,21 +173,28 @@ class Draft(Snapshot):
 
 
 @contextmanager
-def publishing(spark: SparkSession, location: str | None) -> Iterator[Draft]:
+def publishing(spark: SparkSession, location: str | None, owner: str) -> Iterator[Draft]:
     """Replace all tables at `location` with those written in the block, if it succeeds.
 
     The writes run side by side. Without a location the tables go to scratch space.
     """
-    base = Snapshot.latest(spark, location or scratch_location(spark, "output"))
-    with revising(base, keep=False) as draft:
+    base = Snapshot.latest(spark, location or scratch_location(spark, owner))
+    with revising(base, owner, keep=False) as draft:
         yield draft
 
 
 @contextmanager
-def revising(base: Snapshot, *, keep: bool = True) -> Iterator[Draft]:
-    """Publish the version after `base` if the block succeeds and no other job got there first."""
+def revising(base: Snapshot, owner: str, *, keep: bool = True) -> Iterator[Draft]:
+    """Publish the version after `base` if the block succeeds and no other run got there first.
+
+    A location belongs to the `owner` that first published there, so that a mistyped output cannot
+    replace a warehouse with a report.
+    """
+    if base.properties.get("owner", owner) != owner:
+        raise ValueError(f"{base.folder.uri} belongs to {base.properties['owner']}, not {owner}")
     with ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
         draft = Draft(base, writers, keep)
+        draft.properties["owner"] = owner
         yield draft
         draft._publish()
 

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge import schemas
 from shelfgauge.sources.scratch import materialize, scratch_location
-from shelfgauge.sources.snapshots import Draft, Snapshot, revising
+from shelfgauge.sources.snapshots import Draft, Snapshot, read_parquet, revising
+from shelfgauge.sources.warehouse import Warehouse
 
 # An upserted table is rewritten whole once this many batches have added to it.
 MAX_REVISIONS = 16
 
+# Writes what one batch changes into the next version of a job's table.
+Step = Callable[[Draft, DataFrame], None]
+
 
 def feed_options(files_per_batch: int | None) -> dict[str, str]:
     """File source options; without a limit, all new files form one batch."""
@@ -34,36 +38,59 @@ def table_feed(
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def process_new_files(
-    feed: DataFrame, output: str | None, apply: Callable[[Draft, DataFrame], None]
-) -> Snapshot:
-    """Call `apply` with each batch that `output` has not seen, then stop.
+def process_new_files(feed: DataFrame, output: str | None, table: str, apply: Step) -> DataFrame:
+    """Call `apply` with each batch that `output` has not seen, then stop and return its `table`.
 
-    A batch's tables and its number are published in one step. If the job stops before Spark has
+    A batch's rows and its number are published in one step. If the job stops before Spark has
     noted the batch as done, it is offered again, recognised by its number and passed over.
     """
     spark = feed.sparkSession
-    output = output or scratch_location(spark, "stream")
+    output = output or scratch_location(spark, table)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         current = Snapshot.latest(batch.sparkSession, output)
-        if current.properties.get("stream_id", stream_id) != stream_id:
-            raise RuntimeError(f"the tables at {output} were built with another checkpoint")
+        if current.properties.get("source", stream_id) != stream_id:
+            raise RuntimeError(f"the table at {output} was built with another checkpoint")
         if batch_id > current.properties.get("batch_id", -1):
-            with revising(current) as draft:
+            with revising(current, table) as draft:
                 apply(draft, batch)
-                draft.properties.update(stream_id=stream_id, batch_id=batch_id)
+                draft.properties.update(source=stream_id, batch_id=batch_id)
 
     writer = feed.writeStream.option("checkpointLocation", f"{output}/_checkpoint")
     writer.foreachBatch(apply_once).trigger(availableNow=True).start().awaitTermination()
 
     result = Snapshot.latest(spark, output)
     if not result.tables:
-        # No file has arrived yet. An empty batch gives readers empty tables instead of an error.
-        with revising(result) as result:
-            apply(result, spark.read.schema(feed.schema).parquet())
-    return result
+        # No file has arrived yet. An empty batch gives readers an empty table instead of an error.
+        with revising(result, table) as result:
+            apply(result, spark.createDataFrame([], feed.schema))
+    return result.read(table)
+
+
+def process_new_facts(
+    warehouse: Warehouse, files_per_batch: int | None, output: str | None, table: str, apply: Step
+) -> DataFrame:
+    """`process_new_files` for the facts of a warehouse.
+
+    Where loads publish them, the feed is the list of published folders rather than the files on
+    disk, among which may be those of a load that was stopped.
+    """
+    spark = warehouse.spark
+    if "fact_prices" not in warehouse.snapshot.tables:
+        feed = table_feed(spark, warehouse.snapshot.folder.uri, "fact_prices", files_per_batch)
+        return process_new_files(feed, output, table, apply)
+
+    result = Snapshot.latest(spark, output or scratch_location(spark, table))
+    paths, last_read = warehouse.paths("fact_prices"), result.properties.get("source")
+    if last_read and last_read not in paths:
+        raise RuntimeError("the warehouse has been rebuilt since the last run; use a new output")
+    unread = paths[paths.index(last_read) + 1 :] if last_read else paths
+    if unread:
+        with revising(result, table) as result:
+            apply(result, read_parquet(spark, unread, schemas.TABLES["fact_prices"]))
+            result.properties["source"] = paths[-1]
+    return result.read(table)
 
 
 def upsert(

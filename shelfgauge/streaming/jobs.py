@@ -20,7 +20,13 @@ from shelfgauge.sources import sheets
 from shelfgauge.sources.scratch import materialize, scratch_location
 from shelfgauge.sources.snapshots import Draft
 from shelfgauge.sources.warehouse import Warehouse
-from shelfgauge.streaming.batches import feed_options, process_new_files, table_feed, upsert
+from shelfgauge.streaming.batches import (
+    feed_options,
+    process_new_facts,
+    process_new_files,
+    table_feed,
+    upsert,
+)
 
 _STORE_DAY = ("price_date", "store_name")
 
@@ -106,7 +112,7 @@ def stream_product_upsert(
         upsert(draft, "products", ["product_name"], changes, partial(_combine_products, ids=ids))
 
     feed = table_feed(spark, location, "master_rows", files_per_batch)
-    table = process_new_files(feed, output, apply).read("products")
+    table = process_new_files(feed, output, "products", apply)
     return table.selectExpr(
         "product_id", "product_name", *PRODUCT_ATTRIBUTES, "first_date", "last_date", "row_count"
     )
@@ -127,8 +133,7 @@ def stream_daily_store_prices(
         changes = days.selectExpr(*_STORE_DAY, *merged_measures())
         upsert(draft, "daily_store_prices", _STORE_DAY, changes, partial(merge, keys=_STORE_DAY))
 
-    feed = table_feed(spark, location, "fact_prices", files_per_batch)
-    table = process_new_files(feed, output, apply).read("daily_store_prices")
+    table = process_new_facts(warehouse, files_per_batch, output, "daily_store_prices", apply)
     return table.selectExpr(*_STORE_DAY, *PRICE_LEVELS)
 
 
@@ -174,8 +179,7 @@ def stream_basket_cost(
         changes = item_days.selectExpr(*_STORE_DAY, items)
         upsert(draft, "basket_costs", _STORE_DAY, changes, _combine_baskets)
 
-    feed = table_feed(spark, location, "fact_prices", files_per_batch)
-    table = process_new_files(feed, output, apply).read("basket_costs")
+    table = process_new_facts(warehouse, files_per_batch, output, "basket_costs", apply)
     return table.selectExpr(*_STORE_DAY, "observations", "items_count", "basket_cost")
 
 
@@ -209,4 +213,4 @@ def stream_price_alerts(
         draft.write("alerts", judged.where(outliers.beyond("z_score", threshold)), append=True)
 
     feed = table_feed(spark, location, "master_rows", files_per_batch)
-    return process_new_files(feed, output, apply).read("alerts")
+    return process_new_files(feed, output, "alerts", apply)

@@ -12,9 +12,12 @@ from tests.helpers import assert_same_rows
 
 
 def test_a_failed_write_publishes_none_of_the_tables(spark, output):
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "job") as draft:
         draft.write("numbers", spark.range(3))
-    with pytest.raises(PySparkException, match="on purpose"), publishing(spark, output) as draft:
+    with (
+        pytest.raises(PySparkException, match="on purpose"),
+        publishing(spark, output, "job") as draft,
+    ):
         draft.write("numbers", spark.range(5))
         draft.write("broken", spark.range(1).selectExpr("string(raise_error('on purpose')) AS x"))
     latest = Snapshot.latest(spark, output)
@@ -26,7 +29,7 @@ def test_a_failed_write_publishes_none_of_the_tables(spark, output):
 def test_readers_keep_their_version_and_old_folders_are_only_listed(spark, output):
     versions = []
     for size in range(1, 6):
-        with publishing(spark, output) as draft:
+        with publishing(spark, output, "job") as draft:
             draft.write("numbers" if size > 1 else "dropped", spark.range(size, numPartitions=1))
         versions.append(Snapshot.latest(spark, output))
     assert [snapshot.version for snapshot in versions] == [1, 2, 3, 4, 5]
@@ -37,19 +40,27 @@ def test_readers_keep_their_version_and_old_folders_are_only_listed(spark, outpu
 
 def test_the_second_of_two_competing_writers_fails(spark, output):
     base = Snapshot.latest(spark, output)
-    with revising(base) as draft:
+    with revising(base, "job") as draft:
         draft.write("numbers", spark.range(1))
-    with pytest.raises(FileExistsError), revising(base) as draft:
+    with pytest.raises(FileExistsError), revising(base, "job") as draft:
         draft.write("numbers", spark.range(2))
     assert Snapshot.latest(spark, output).read("numbers").count() == 1
 
 
+def test_a_job_cannot_replace_the_tables_of_another(spark, output):
+    with publishing(spark, output, "warehouse") as draft:
+        draft.write("numbers", spark.range(1))
+    with pytest.raises(ValueError, match="belongs to warehouse"), publishing(spark, output, "job"):
+        pass
+    assert list(Snapshot.latest(spark, output).tables) == ["numbers"]
+
+
 def test_csv_tables_keep_awkward_text(spark, output):
     texts = [
         "a\r\nb", "\r", "\n", " x ", '"', '\\"', "a\\", "#c", "\0", "\ufeffx", "\x85", "NA", None
     ]
     rows = spark.createDataFrame([(text, 1, text) for text in texts], "a STRING, no INT, b STRING")
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, "job") as draft:
         draft.write("texts", rows, file_format="csv")
     assert_same_rows(Snapshot.latest(spark, output).read("texts"), rows)
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfgauge import plain_sql
 from shelfgauge.operators import cleaning
-from shelfgauge.plans import ingest
+from shelfgauge.plans import ingest, loads, sql_reports
 from shelfgauge.sources.snapshots import Snapshot
 from shelfgauge.sources.storage import Folder
 from shelfgauge.streaming import batches, jobs
@@ -136,6 +136,27 @@ def test_a_batch_writes_only_the_days_that_it_changes(spark, tmp_path, output):
     assert tuples(newest, "price_date", "observations", "avg_price") == [(day(0), 2, 20.0)]
 
 
+def test_a_summary_follows_the_published_loads_of_a_warehouse(
+    spark, awkward_tables, small_tables, tmp_path, output, stopping
+):
+    warehouse = str(tmp_path / "warehouse")
+
+    def assert_current():
+        summary = jobs.stream_daily_store_prices(spark, warehouse, output=output)
+        assert_same_rows(summary, sql_reports.daily_store_prices(spark, warehouse))
+
+    loads.warehouse_full_refresh(spark, small_tables, output=warehouse)
+    assert_current()
+    with stopping(Folder, "publish_text"):
+        loads.warehouse_append(spark, awkward_tables, output=warehouse)
+    assert_current()
+    loads.warehouse_append(spark, awkward_tables, output=warehouse)
+    assert_current()
+    loads.warehouse_full_refresh(spark, small_tables, output=warehouse)
+    with pytest.raises(RuntimeError, match="rebuilt"):
+        assert_current()
+
+
 def test_tables_refuse_a_foreign_checkpoint(spark, small_tables, tmp_path, output):
     jobs.stream_daily_store_prices(spark, small_tables, output=output)
     shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
