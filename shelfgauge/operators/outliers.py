@@ -39,11 +39,11 @@ class Fences:
 
     def kept_facts(self) -> DataFrame:
         """The facts within their fences."""
-        return self._judged(self._facts, "price_id").where("NOT is_outlier").drop("is_outlier")
+        return self._fenced(self._facts, "price_id").where("NOT is_outlier").drop("is_outlier")
 
     def removed_facts(self) -> DataFrame:
         """The facts outside their fences, with lower_fence and upper_fence."""
-        return self._judged(self._facts, "price_id").where("is_outlier").drop("is_outlier")
+        return self._fenced(self._facts, "price_id").where("is_outlier").drop("is_outlier")
 
     def kept_summary(self) -> DataFrame:
         """The price summary of each group's kept facts."""
@@ -62,14 +62,14 @@ class Fences:
         facts = lookup(
             self._facts, levels, keys, spread_by="price_id", bound=self._counts, remeasure=True
         )
-        candidates = self._judged(facts.where("price >= entry_price"), "price_id")
+        candidates = self._fenced(facts.where("price >= entry_price"), "price_id")
         return top_per_group(
             candidates.where("NOT is_outlier"), keys, count, "price DESC, price_id"
         )
 
     def removed_summary(self) -> DataFrame:
         """The number, lowest and highest price of the outliers of each group that has any."""
-        removed = self._judged(self._counts, "price").where("is_outlier")
+        removed = self._fenced(self._counts, "price").where("is_outlier")
         return removed.groupBy(*self._keys).agg(
             *exprs(
                 "sum(observations) AS outliers",
@@ -80,7 +80,7 @@ class Fences:
 
     def tally(self, key: str) -> DataFrame:
         """The kept and removed facts per value of one small key, and its share of all kept."""
-        totals = self._judged(self._counts, "price").groupBy(key)
+        totals = self._fenced(self._counts, "price").groupBy(key)
         return totals.agg(
             *exprs(
                 "sum(IF(is_outlier, 0, observations)) AS kept",
@@ -89,9 +89,9 @@ class Fences:
         ).selectExpr("*", f"{percent('kept', 'sum(kept) OVER ()')} AS kept_share_pct")
 
     def _kept_counts(self) -> DataFrame:
-        return self._judged(self._counts, "price").where("NOT is_outlier")
+        return self._fenced(self._counts, "price").where("NOT is_outlier")
 
-    def _judged(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def _fenced(self, rows: DataFrame, spread_by: str) -> DataFrame:
         outside = f"price < lower_fence - {NOISE} OR price > upper_fence + {NOISE}"
         fenced = lookup(rows, self._limits, self._keys, spread_by=spread_by, bound=self._bound)
         return fenced.selectExpr("*", f"coalesce({outside}, false) AS is_outlier")

@@ -201,7 +201,7 @@ def stream_price_alerts(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         rows = cleaning.keeping(cleaning.clean(batch), "price > 0")
-        judged = lookup(rows, baseline, ["product_name"], spread_by="row_id").selectExpr(
+        scored = lookup(rows, baseline, ["product_name"], spread_by="row_id").selectExpr(
             "row_id",
             *_STORE_DAY,
             "product_name",
@@ -210,7 +210,7 @@ def stream_price_alerts(
             "std_price",
             f"{outliers.z_score()} AS z_score",
         )
-        draft.write("alerts", judged.where(outliers.beyond("z_score", threshold)), append=True)
+        draft.write("alerts", scored.where(outliers.beyond("z_score", threshold)), append=True)
 
     feed = table_feed(spark, location, "master_rows", files_per_batch)
     return process_new_files(feed, output, "alerts", apply)

@@ -90,8 +90,8 @@ def best_k_means_cost(points: np.ndarray, clusters: int, runs: int = 10) -> floa
     return min(costs)
 
 
-def isolation_scores(prices: np.ndarray, judged: np.ndarray, trees: int) -> np.ndarray:
-    """The scores of the `judged` prices, by sending them down every tree of a forest."""
+def isolation_scores(prices: np.ndarray, queried: np.ndarray, trees: int) -> np.ndarray:
+    """The scores of the `queried` prices, by sending them down every tree of a forest."""
     random, size = np.random.default_rng(0), min(256, len(prices))
 
     def usual(count):
@@ -105,5 +105,5 @@ def isolation_scores(prices: np.ndarray, judged: np.ndarray, trees: int) -> np.n
         lengths[points >= cut] = descend(sample[sample >= cut], points[points >= cut], depth + 1)
         return lengths
 
-    depths = [descend(random.choice(prices, size, replace=False), judged, 0) for _ in range(trees)]
+    depths = [descend(random.choice(prices, size, replace=False), queried, 0) for _ in range(trees)]
     return 2 ** (-np.mean(depths, axis=0) / usual(size))
