@@ -6,6 +6,8 @@ the loss of any executor, and its real size is known to the joins that follow.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,21 @@ def materialize_all(**tables: DataFrame) -> list[DataFrame]:
     return concurrently(spark, *(partial(materialize, rows, name) for name, rows in tables.items()))
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each query in the block as it ends, not at some later time.
+
+    A chain of stored steps then needs the disk of its largest step rather than that of all.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def unshuffled_if_tiny(stored: DataFrame) -> DataFrame:
     """Spare a stored table of at most `TINY_TABLE_BYTES` the shuffles of later steps.
 
