@@ -1,0 +1,26 @@
+"""Numbering rows in a total order without sending them through one task."""
+
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfgauge.sources.scratch import materialize
+
+# `monotonically_increasing_id` holds the row's number in this many bits, below its partition's.
+_ROW_BITS = 33
+
+
+def with_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """`rows` with their gapless position in `order` as a column `rank`, from 0.
+
+    Ranges of the order are numbered side by side, and only their sizes are collected. Choosing
+    the ranges evaluates `rows` an extra time, so store them first if they are costly.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = materialize(ordered.withColumn("rank", F.monotonically_increasing_id()), "ranks")
+    part = F.shiftright("rank", _ROW_BITS).cast("int")
+    sizes = dict(numbered.groupBy(part).count().collect())
+    before = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
+    firsts = F.expr("array(" + ", ".join(f"{count}L" for count in before) + ")")
+    return numbered.withColumn("rank", firsts[part] + F.col("rank") % 2**_ROW_BITS)
