@@ -26,7 +26,13 @@ def published(spark: SparkSession, location: str, *, table: str | None = None) -
     return spark.createDataFrame(tables, "table_name STRING, paths ARRAY<STRING>")
 
 
-COMMANDS = catalog.PLANS | {"published": published}
+def unused_folders(spark: SparkSession, location: str) -> DataFrame:
+    """List the folders of earlier runs at a location that its current tables no longer read."""
+    folders = Snapshot.latest(spark, location).unused_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder STRING")
+
+
+COMMANDS = catalog.PLANS | {"published": published, "unused_folders": unused_folders}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

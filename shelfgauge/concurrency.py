@@ -2,14 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def submit[T](threads: ThreadPoolExecutor, spark: SparkSession, step: Callable[[], T]) -> Future[T]:
-    """Start `step` in the caller's job group and scheduler pool, so it is cancelled with them."""
-    return threads.submit(inheritable_thread_target(spark)(step))
+    """Start `step` in the caller's context, job group and scheduler pool."""
+    return threads.submit(copy_context().run, inheritable_thread_target(spark)(step))
 
 
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

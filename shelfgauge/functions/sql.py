@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that end a string literal, or start an escape, a variable or a placeholder.
@@ -40,3 +40,11 @@ def partition_by(keys: Iterable[str]) -> str:
     """The partition clause of a window, empty without keys."""
     listed = ", ".join(keys)
     return f"PARTITION BY {listed}" if listed else ""
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """`name`, lengthened until no column of the `tables` has it."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name

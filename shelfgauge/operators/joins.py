@@ -1,19 +1,19 @@
 """The join that puts dimension rows or group figures beside many, possibly skewed, rows."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgauge.functions.sql import one_of
+from shelfgauge.functions.sql import one_of, unused_name
 from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.storage import broadcast_threshold, estimated_bytes
 
 # Tables this small, such as the list of stores, are broadcast whatever the session's threshold.
 ALWAYS_BROADCAST_BYTES = 16 * 1024
 
-MAX_HOT_KEYS = 1_000
 _PROBED_SHARE = 0.01
 # Parts land in partitions by hash, so they must be well below a partition in size to even out.
 _PARTS_PER_PARTITION = 8
@@ -34,6 +34,7 @@ def lookup(
     spread_by: str | None,
     bound: DataFrame | None = None,
     remeasure: bool = False,
+    known_shares: Callable[[], Mapping[int, float]] | None = None,
 ) -> DataFrame:
     """`rows.join(table, keys, how)` without ever sending a frequent key to a single task.
 
@@ -49,6 +50,7 @@ def lookup(
             size of joins and aggregates, so that of `bound` is checked in its place.
         remeasure: `table` may be far smaller than `bound`. If `bound` is too large, write `table`
             and go by its real size.
+        known_shares: gives the `hot_key_shares` of `rows`, which then need not be probed.
     """
     keys = list(keys)
     small = fits_broadcast(table if bound is None else bound)
@@ -60,28 +62,47 @@ def lookup(
     if spread_by is None:
         return rows.join(table, keys, how)
 
-    types = dict(rows.dtypes)
-    fingerprint = "xxhash64(" + ", ".join(f"CAST({key} AS {types[key]})" for key in keys) + ")"
-    salts = _salts_of_hot_keys(rows, fingerprint, spread_by)
-    if not salts:
+    shares = known_shares() if known_shares else probed_shares(rows, keys, spread_by)
+    parts, keys_by_salts = _parts(rows), defaultdict(list)
+    for key, share in shares.items():
+        if parts * share > 1:
+            # Powers of two keep the choice to a few set lookups, however many keys are hot.
+            keys_by_salts[2 ** math.ceil(math.log2(parts * share))].append(key)
+    if not keys_by_salts:
         return rows.join(table, keys, how)
-    by_key = ", ".join(f"{key}L, {count}" for key, count in salts.items())
-    count = f"IF({one_of(fingerprint, salts)}, map({by_key})[{fingerprint}], 1)"
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {count})) AS salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS salt")
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    fingerprint = _fingerprint(rows, keys)
+    cases = (f"WHEN {one_of(fingerprint, hot)} THEN {n}" for n, hot in keys_by_salts.items())
+    count = f"CASE {' '.join(cases)} ELSE 1 END"
+    salt = unused_name("salt", rows, table)
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {count})) AS {salt}")
+    copies = table.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS {salt}")
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
-def _salts_of_hot_keys(rows: DataFrame, fingerprint: str, spread_by: str) -> dict[int, int]:
-    """Into how many parts to cut each key that would unbalance the shuffle partitions.
+def hot_key_shares(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> dict[int, float]:
+    """The share of the rows, by the key's hash, of each key that would unbalance a shuffle.
 
-    The shares are estimated from a probe of the rows. They steer the plan, never the result.
+    These are the keys with over an eighth of a partition's rows, which bounds their number.
     """
+    parts = _parts(rows)
+    weighted = rows.selectExpr(f"{_fingerprint(rows, keys)} AS key", f"{weight} AS weight")
+    totals = weighted.rollup("key").agg(F.sum("weight").alias("total"))
+    busiest = dict(totals.orderBy(F.desc("total")).limit(parts + 1).collect())
+    total = busiest.pop(None, 0)
+    return {key: count / total for key, count in busiest.items() if parts * count > total}
+
+
+def probed_shares(rows: DataFrame, keys: Sequence[str], spread_by: str) -> dict[int, float]:
+    """`hot_key_shares` estimated from a probe of the rows. They steer a plan, never a result."""
     # A condition on a hash, unlike `sample`, is pushed below any joins that produce the rows.
     probe = rows.where(f"xxhash64({spread_by}) < {int((_PROBED_SHARE - 0.5) * 2**64)}")
-    counts = probe.selectExpr(f"{fingerprint} AS key").rollup("key").count()
-    busiest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    total = busiest.pop(None, 0)
-    parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = {key: math.ceil(parts * count / total) for key, count in busiest.items()}
-    return {key: count for key, count in salts.items() if count > 1}
+    return hot_key_shares(probe, keys)
+
+
+def _parts(rows: DataFrame) -> int:
+    return _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> str:
+    types = dict(rows.dtypes)
+    return "xxhash64(" + ", ".join(f"CAST({key} AS {types[key]})" for key in keys) + ")"

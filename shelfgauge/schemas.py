@@ -50,4 +50,11 @@ DEFINITION_TABLES = {
     "brand_terms": "term_id BIGINT, brand_list STRING, term STRING",
 }
 
-TABLES = WAREHOUSE_TABLES | COLLECTED_TABLES | DEFINITION_TABLES
+REFERENCE_TABLES = {
+    "unit_factors": "unit_text STRING, base_unit STRING, factor DOUBLE",
+    "official_price_index": """
+        release_id BIGINT, item_code STRING, month_start DATE, index_value DOUBLE,
+        published_on DATE""",
+}
+
+TABLES = WAREHOUSE_TABLES | COLLECTED_TABLES | DEFINITION_TABLES | REFERENCE_TABLES

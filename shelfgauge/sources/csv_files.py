@@ -1,4 +1,6 @@
-"""CSV exports that read back to the same values."""
+"""CSV exports that read back to the same values, and reading other people's CSV files."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_ANY_DIALECT = {"escape": '"', "multiLine": "true"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -20,7 +23,28 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT).csv(folder)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | list[str], schema: StructType | str, any_header: bool = False
+) -> DataFrame:
     """Read files of `write_csv`. Empty text comes back as null; a foreign header is an error."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=any_header)
     return reader.csv(paths)
+
+
+def read_titles(spark: SparkSession, path: str) -> list[str]:
+    """The header of a CSV file, or that which the files of a folder share."""
+    first = spark.read.options(**_ANY_DIALECT).csv(path).first()
+    return [(title or "").removeprefix("\ufeff") for title in first or ()]
+
+
+def read_by_title(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The text under some titles, matched exactly and in any order, under the names given.
+
+    Spark's own header matching cannot tell Price from price. A missing title is a ValueError.
+    """
+    titles = read_titles(spark, path)
+    if missing := [title for title in columns if title not in titles]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    schema = ", ".join(f"cell_{position} STRING" for position in range(len(titles)))
+    cells = spark.read.schema(schema).options(**_ANY_DIALECT, header=True).csv(path)
+    return cells.selectExpr(*(f"cell_{titles.index(t)} AS {name}" for t, name in columns.items()))

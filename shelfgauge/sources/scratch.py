@@ -5,19 +5,18 @@ the loss of any executor, and its real size is known to the joins that follow.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgauge.concurrency import concurrently
-from shelfgauge.sources.storage import Folder, estimated_bytes
+from shelfgauge.sources.storage import Folder, OwnFolder, estimated_bytes
 
 TINY_TABLE_BYTES = 256 * 1024
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, Folder] = {}
+_temporary: ContextVar[list[OwnFolder] | None] = ContextVar("temporary tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,26 +30,45 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared folder that lasts until the application ends."""
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     shared = shared_folder(spark)
     if shared not in _application_folders:
-        _application_folders[shared] = Folder(spark, shared).temporary_subfolder("shelfgauge")
-    return f"{_application_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+        own = Folder(spark, shared).new_subfolder("shelfgauge")
+        own.remove_at_exit()
+        _application_folders[shared] = Folder(spark, own.uri)
+    return _application_folders[shared].new_subfolder(purpose)
+
+
+def scratch_location(spark: SparkSession, purpose: str) -> str:
+    """An unused location in the shared folder that lasts until the application ends."""
+    return _new_folder(spark, purpose).uri
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` now and return them as a stored table."""
+def materialize(rows: DataFrame, purpose: str, *, lasting: bool = False) -> DataFrame:
+    """Compute `rows` now and return them as a stored table.
+
+    The table goes when the enclosing `temporary_tables` ends. Without one, or if it is `lasting`,
+    it stays until the application ends.
+    """
     spark = rows.sparkSession
-    location = scratch_location(spark, purpose)
-    rows.write.parquet(location)
-    return unshuffled_if_tiny(spark.read.schema(rows.schema).parquet(location))
+    folder = _new_folder(spark, purpose)
+    if not lasting and (temporary := _temporary.get()) is not None:
+        temporary.append(folder)
+    rows.write.parquet(folder.uri)
+    return unshuffled_if_tiny(spark.read.schema(rows.schema).parquet(folder.uri))
 
 
-def materialize_all(**tables: DataFrame) -> list[DataFrame]:
-    """`materialize` several tables side by side; the keywords name their purposes."""
-    spark = next(iter(tables.values())).sparkSession
-    return concurrently(spark, *(partial(materialize, rows, name) for name, rows in tables.items()))
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that a block or a decorated job stores; its result must not read them."""
+    made = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager

@@ -7,20 +7,21 @@ current folders of every table:
     <location>/<table>/v00000002-<run>/part-*
 
 Readers see a job's tables together or not at all, so a job that stops halfway is simply run again.
-Nothing is overwritten or deleted; `Snapshot.unused_folders` tells a retention job what may go.
-The manifests must all stay. A location takes one writer at a time.
+A job that fails removes what it wrote itself. What other runs wrote is never overwritten or
+deleted; `Snapshot.unused_folders` lists what may go. The manifests must all stay. A location takes
+one writer at a time.
 """
 
 import copy
 import json
 import logging
 import re
-import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 from shelfgauge.concurrency import submit
 from shelfgauge.sources.csv_files import read_csv, write_csv
 from shelfgauge.sources.scratch import scratch_location
-from shelfgauge.sources.storage import Folder
+from shelfgauge.sources.storage import Folder, OwnFolder, literal_pattern
 
 log = logging.getLogger(__name__)
 
@@ -38,13 +39,15 @@ _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 # Named like a partition, the folders of many partitioned writes can be read as one table.
 _PARTITIONED_RUN = "run="
 _RUN_FOLDER = re.compile(r"(?:run=)?v(?P<version>[0-9]{8,})-[0-9a-f]{12}")
+_IN_PARTITION = re.compile(r"(?P<table>.+?)(?:/run=[^/]+|(?<=\.parquet)(?:/[^/=]+=[^/]*)+/[^/]+)")
 
 
 @dataclass
 class StoredTable:
     """Where a table lies: `folders` under the location, and `borrowed` paths outside of it.
 
-    In a table with `keys`, a row that was appended later replaces the earlier row of its key.
+    In a table with `keys`, a row that was appended later replaces the earlier row of its key. A CSV
+    table with `titles` has these in its header instead of its column names.
     """
 
     schema: str
@@ -52,6 +55,7 @@ class StoredTable:
     folders: list[str] = field(default_factory=list)
     borrowed: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    titles: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -62,7 +66,7 @@ class Snapshot:
     folder: Folder
     version: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
-    properties: dict[str, str | int] = field(default_factory=dict)
+    properties: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, spark: SparkSession, location: str) -> "Snapshot":
@@ -85,15 +89,15 @@ class Snapshot:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of stopped jobs, which this version does not read."""
-        used = {folder for table in self.tables.values() for folder in table.folders}
+        used = {path for table in self.tables.values() for path in self._paths(table)}
         finished = (
-            f"{name}/{run}"
+            f"{self.folder.uri}/{name}/{run}"
             for name in self.folder.names()
             if _TABLE_NAME.fullmatch(name)
             for run in self.folder.names(name)
             if (match := _RUN_FOLDER.fullmatch(run)) and int(match["version"]) <= self.version
         )
-        return [f"{self.folder.uri}/{folder}" for folder in finished if folder not in used]
+        return [path for path in finished if path not in used]
 
     def _table(self, name: str) -> StoredTable:
         if name not in self.tables:
@@ -105,7 +109,7 @@ class Snapshot:
 
     def _read(self, table: StoredTable) -> DataFrame:
         if table.file_format == "csv":
-            return read_csv(self.spark, self._paths(table), table.schema)
+            return read_csv(self.spark, self._paths(table), table.schema, bool(table.titles))
         paths = self._paths(table)
         rows = read_parquet(self.spark, paths, table.schema)
         if table.keys and len(paths) > 1:
@@ -124,6 +128,7 @@ class Draft(Snapshot):
             self.properties = dict(base.properties)
         self._writers = writers
         self._writes: list[Future] = []
+        self._made: list[OwnFolder] = []
 
     def write(
         self,
@@ -134,15 +139,17 @@ class Draft(Snapshot):
         file_format: str = "parquet",
         partition_by: str | None = None,
         keys: Sequence[str] = (),
+        titles: Sequence[str] = (),
     ) -> Future[DataFrame]:
         """Start replacing or extending a table. The future holds the rows just written."""
         if keys:
             rows = rows.selectExpr("*", f"{self.version} AS _version")
-        run = f"v{self.version:08d}-{uuid.uuid4().hex[:12]}"
-        folder = f"{name}/{_PARTITIONED_RUN if partition_by else ''}{run}"
-        written = StoredTable(
-            rows.schema.toNullable().toDDL(), file_format, [folder], keys=list(keys)
-        )
+        prefix = _PARTITIONED_RUN if partition_by else ""
+        run = self.folder.new_subfolder(f"{name}/{prefix}v{self.version:08d}")
+        self._made.append(run)
+        folder = f"{name}/{run.uri.rpartition('/')[2]}"
+        schema = rows.schema.toNullable().toDDL()
+        written = StoredTable(schema, file_format, [folder], keys=list(keys), titles=list(titles))
         if append and name in self.tables:
             self.tables[name].folders.append(folder)
         else:
@@ -151,7 +158,7 @@ class Draft(Snapshot):
         def save() -> DataFrame:
             (target,) = self._paths(written)
             if file_format == "csv":
-                write_csv(rows, target)
+                write_csv(rows.toDF(*titles) if titles else rows, target)
             else:
                 rows.write.parquet(target, partitionBy=partition_by)
             return self._read(written)
@@ -163,9 +170,16 @@ class Draft(Snapshot):
         """Start a table from Parquet files elsewhere, which are neither copied nor changed."""
         self.tables[name] = StoredTable(schema, borrowed=list(paths))
 
-    def _publish(self) -> None:
+    def _finish_writes(self) -> None:
         for write in self._writes:
             write.result()
+
+    def _discard(self) -> None:
+        self._writers.shutdown(cancel_futures=True)
+        for folder in self._made:
+            folder.remove()
+
+    def _publish(self) -> None:
         tables = {name: asdict(table) for name, table in self.tables.items()}
         manifest = json.dumps({"tables": tables, "properties": self.properties}, indent=1)
         self.folder.publish_text(_manifest_name(self.version), manifest)
@@ -195,7 +209,12 @@ def revising(base: Snapshot, owner: str, *, keep: bool = True) -> Iterator[Draft
     with ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
         draft = Draft(base, writers, keep)
         draft.properties["owner"] = owner
-        yield draft
+        try:
+            yield draft
+            draft._finish_writes()
+        except Exception:
+            draft._discard()
+            raise
         draft._publish()
 
 
@@ -203,11 +222,10 @@ def read_parquet(spark: SparkSession, paths: list[str], schema: str) -> DataFram
     """Read a table's paths: one scan for its partitioned folders and one for all the others."""
     flat, partitioned = [], {}
     for path in paths:
-        parent, _, name = path.rpartition("/")
-        if name.startswith(_PARTITIONED_RUN):
-            partitioned.setdefault(parent, []).append(path)
+        if inside := _IN_PARTITION.fullmatch(path):
+            partitioned.setdefault(inside["table"], []).append(literal_pattern(path))
         else:
-            flat.append(path)
+            flat.append(literal_pattern(path))
     # Dynamic partition pruning looks at the first branch of a union.
     scans = []
     for parent, runs in partitioned.items():
@@ -215,7 +233,7 @@ def read_parquet(spark: SparkSession, paths: list[str], schema: str) -> DataFram
         scans.append(scan.select(StructType.fromDDL(schema).names))
     if flat:
         scans.append(spark.read.schema(schema).parquet(*flat))
-    return reduce(DataFrame.union, scans)
+    return reduce(DataFrame.union, scans) if scans else spark.read.schema(schema).parquet()
 
 
 def _manifest_name(version: int) -> str:

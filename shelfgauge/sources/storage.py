@@ -3,6 +3,7 @@
 Paths go through Hadoop's file systems, so they may be local, on HDFS or in an object store.
 """
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +52,26 @@ class Folder:
             self._files.delete(pending, False)
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return made.toString()
+    def new_subfolder(self, prefix: str) -> "OwnFolder":
+        """A place in this folder under a name that has never been used."""
+        return OwnFolder(self._files, self._child(f"{prefix}-{uuid.uuid4().hex[:12]}"))
+
+
+class OwnFolder:
+    """A folder that this run has named and fills. No other kind can be removed."""
+
+    def __init__(self, files, path):
+        self._files, self._path = files, path
+        self.uri: str = path.toString()
+
+    def remove(self) -> None:
+        """Remove the folder now, if anything was written there."""
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Make the folder, and have it removed when the application ends."""
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -69,10 +84,6 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """`scan.inputFiles()` as a column `file_uri`, without copying the list into Python."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = spark._jsparkSession.createDataset(uris, as_text).toDF()
-    return DataFrame(listing, spark).toDF("file_uri")
+def literal_pattern(path: str) -> str:
+    """`path` as a pattern that matches only itself; Spark's readers take every path for one."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

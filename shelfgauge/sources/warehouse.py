@@ -1,12 +1,20 @@
 """Opening a folder of tables for analysis."""
 
 import copy
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge import schemas
 from shelfgauge.sources.snapshots import Snapshot, read_parquet
 
+# Any load may follow any other at the same output.
+WAREHOUSE_OWNER = "warehouse"
+
+# Properties of a published warehouse: what a rebuild changes and appends keep, and the shares of
+# the facts that the busiest products own.
+LINEAGE, HOT_PRODUCTS = "lineage", "hot_products"
+
 
 class Warehouse:
     """The star schema at a location, and the input and definition tables beside it.
@@ -43,6 +51,15 @@ class Warehouse:
             return self.snapshot.paths(name)
         return [f"{self.snapshot.folder.uri}/{name}.parquet"]
 
+    def pinned_paths(self, name: str) -> list[str]:
+        """Paths that will always hold just the table's present rows.
+
+        Published folders never change, but a plain folder may gain files, so its files are named.
+        """
+        if name in self.snapshot.tables:
+            return self.snapshot.paths(name)
+        return sorted(unquote(uri).replace(":///", ":/", 1) for uri in self[name].inputFiles())
+
     def with_tables(self, **tables: DataFrame) -> "Warehouse":
         """This warehouse with some tables swapped for other rows; nothing is written."""
         changed = copy.copy(self)

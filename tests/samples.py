@@ -29,6 +29,9 @@ _ODD_NAMES = (
     "süß sugar",
     "Icing Sugar",
     "Foil Fat",
+    "Rice 2.5Kg Bale 0 g",
+    "Soda 6x500 ml, 2 large",
+    "Tea 1,5kg 8 FL. OZ",
 )
 _PRICE_CELLS = (
     *("KES 1,250.00", "KSH\xa0199", "kes 50", "12.5f", "1d", "inf", "NaN", "1e999", "-5", "0"),
@@ -114,7 +117,7 @@ def store_folders(root, files: dict[tuple[str, str], bytes]) -> dict[str, str]:
 
 
 def write_definitions(location) -> None:
-    """A basket of six 2 kg staples and one that nothing matches, with rules and brand lists."""
+    """Six 2 kg staples and one that nothing matches, with rules, brands, units and an index."""
     items = [
         {"item_name": name, "item_code": f"C{no}", "pack_size": "2.0kg"}
         | {"min_price": 100.0, "max_price": 300.0}
@@ -134,6 +137,17 @@ def write_definitions(location) -> None:
         )
         for term in listed
     ]
+    factors = [("kg", "kg", 1.0), ("kilo", "kg", 1.0), ("g", "kg", 0.001), ("l", "l", 1.0)]
+    factors += [("ml", "l", 0.001), ("fl. oz", "l", 0.03)]
+    releases = [
+        {"item_code": code, "month_start": month, "index_value": value}
+        for month, values in ((date(2025, 12, 1), [80.0, 100.0]), (date(2026, 1, 1), [110.0, None]))
+        for value in values
+        for code in ("C0", "C2", "C3", "C4" if month.month == 1 else "C5")
+    ]
+    columns = ("unit_text", "base_unit", "factor")
+    write_table(location, "unit_factors", [dict(zip(columns, row)) for row in factors])
+    write_table(location, "official_price_index", _numbered(releases, "release_id"))
     write_table(location, "basket_items", items)
     write_table(location, "basket_rules", _numbered(rules, "rule_id")[::-1])
     write_table(location, "brand_terms", _numbered(terms, "term_id")[::-1])

@@ -41,6 +41,12 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(rows, table, as_if_huge, se
         assert max(row["count"] for row in sizes.count().collect()) < 3 * ROWS / 40
 
 
+def test_every_key_that_would_unbalance_the_partitions_is_hot(spark, settings):
+    rows = spark.range(1_500).selectExpr("id AS key", "1000 AS n").union(spark.sql("SELECT -1, 1"))
+    with settings({"spark.sql.shuffle.partitions": "400"}):
+        assert len(joins.hot_key_shares(rows.coalesce(1), ["key"], "n")) == 1_500
+
+
 def test_a_table_within_the_threshold_is_broadcast(rows, table):
     plan = physical_plan(lookup(rows, table, ["key"], spread_by="id"))
     assert "BroadcastHashJoin" in plan and "salt" not in plan

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfgauge.sources.scratch import materialize, shared_folder
+from shelfgauge.concurrency import concurrently
+from shelfgauge.sources.scratch import materialize, shared_folder, temporary_tables
 from shelfgauge.sources.snapshots import Snapshot, publishing, revising
 from tests.helpers import assert_same_rows
 
@@ -24,6 +25,7 @@ def test_a_failed_write_publishes_none_of_the_tables(spark, output):
     assert (latest.version, list(latest.tables), latest.read("numbers").count()) == (
         1, ["numbers"], 3
     )
+    assert len(list(Path(output).glob("*/v0*"))) == 1
 
 
 def test_readers_keep_their_version_and_old_folders_are_only_listed(spark, output):
@@ -71,6 +73,17 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(file.startswith(folder) for file in files)
 
 
+def test_a_job_frees_its_intermediate_tables_and_no_others(spark):
+    def stored(**options):
+        (file,) = materialize(spark.range(3, numPartitions=1), "numbers", **options).inputFiles()
+        return Path.from_uri(file)
+
+    earlier = stored()
+    with temporary_tables():
+        freed, lasting = [stored(), *concurrently(spark, stored)], stored(lasting=True)
+    assert [file.exists() for file in (earlier, lasting, *freed)] == [True, True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

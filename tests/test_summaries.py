@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfgauge.operators import series
 from shelfgauge.operators.distributions import describe, histogram
+from shelfgauge.operators.ranking import with_rank
 from shelfgauge.operators.summaries import merge, price_counts, stored_summaries, summarise
 from shelfgauge.sources.scratch import materialize
 from tests.helpers import assert_same_rows, physical_plan, records, tuples
@@ -85,3 +87,14 @@ def test_smoothing_equals_a_centred_rolling_mean(spark, window):
     found = tuples(series.smoothed(daily, [], "cost", "smooth", window), "price_date", "smooth")
     expected = pd.Series(values).rolling(window, center=True, min_periods=1).mean()
     assert [value for _, value in found] == pytest.approx(list(expected))
+
+
+def test_ranks_are_gapless_across_partitions(spark, settings):
+    rows = spark.range(5_000, numPartitions=3).selectExpr("id", "IF(id % 3 = 0, 0, id % 97) AS key")
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = with_rank(rows, F.desc("key"), "id")
+    expected = sorted(rows.collect(), key=lambda row: (-row.key, row.id))
+    assert sorted((row["rank"], row.id) for row in ranked.collect()) == [
+        (rank, row.id) for rank, row in enumerate(expected)
+    ]
+    assert with_rank(rows.where("false"), "id").isEmpty()
