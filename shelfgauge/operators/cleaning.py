@@ -54,11 +54,11 @@ def quality_report(rows: DataFrame) -> DataFrame:
     )
 
 
-def plain_prices(master: DataFrame) -> DataFrame:
+def plain_prices(master: DataFrame, *extra: str) -> DataFrame:
     """The master rows that can be used without a load: first dialect, plain positive price."""
     price = parse_number("replace(price_1, ',')")
     rows = master.selectExpr(
-        "row_id",
+        *extra,
         "price_date",
         "store_name",
         f"{unless_missing('name_1')} AS product_name",

@@ -4,13 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgauge.functions.dates import date_text_in, real_date
 from shelfgauge.functions.sql import exprs
 from shelfgauge.operators import cleaning, dimensions
 from shelfgauge.operators.dimensions import MASTER_ORDER, IdBlock
 from shelfgauge.operators.joins import lookup
 from shelfgauge.sources import sheets
-from shelfgauge.sources.scratch import materialize
+from shelfgauge.sources.master_files import MASTER_HEADERS, read_master_file
+from shelfgauge.sources.scratch import materialize, temporary_tables
 from shelfgauge.sources.snapshots import publishing
 from shelfgauge.sources.warehouse import Warehouse
 
@@ -30,20 +30,15 @@ def sheet_file_log(
 def duplicate_sheets(
     spark: SparkSession, location: str, *, folders: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """List the files that repeat another of the same store and day byte for byte.
+    """List the loadable files that repeat another of the same store and day byte for byte.
 
     A load counts such copies again, so they are worth removing first. The original is the file with
     the shortest name. Only digests are shuffled, never contents.
     """
     keys = ["store_name", "price_date", "digest"]
-    files = sheets.dropped_files(spark, location, folders).selectExpr(
-        "file_id",
-        "store_name",
-        "file_name",
-        f"{real_date(date_text_in('file_name'))} AS price_date",
-        "sha2(file_bytes, 256) AS digest",
-    )
-    files = materialize(files.where("price_date IS NOT NULL"), "digests")
+    scan = sheets.scan_sheets(sheets.dropped_files(spark, location, folders), digests=True)
+    files = scan.where("digest IS NOT NULL").selectExpr("file_id", "source_file AS file_name", *keys)
+    files = materialize(files, "digests")
     first = "min(struct(length(file_name), file_name, file_id)) AS original"
     originals = files.groupBy(*keys).agg(*exprs(first, "count(*) AS files")).where("files > 1")
     return (
@@ -140,7 +135,34 @@ def master_file_fallback(
         draft.write(
             "master_file", Warehouse.open(spark, location)["master_rows"], file_format="csv"
         )
-    return cleaning.plain_prices(draft.read("master_file"))
+    return cleaning.plain_prices(draft.read("master_file"), "row_id")
+
+
+@temporary_tables()
+def sheets_to_master_file(
+    spark: SparkSession,
+    location: str,
+    *,
+    output: str | None = None,
+    folders: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Stack all sheets into a master CSV under their own headers; return the rows that it serves.
+
+    These are the rows with a plain positive price under Price, read back from master_file. Beside
+    it at `output` go sheet_log and row_report, the stacked, served and dropped rows per store.
+    """
+    scan = materialize(sheets.scan_sheets(sheets.dropped_files(spark, location, folders)), "sheets")
+    stacked = sheets.data_rows(scan).select(*MASTER_HEADERS.values())
+    with publishing(spark, output, "sheets_to_master_file") as draft:
+        draft.write("sheet_log", sheets.file_log(scan))
+        draft.write("master_file", stacked, file_format="csv", titles=list(MASTER_HEADERS)).result()
+        served = cleaning.plain_prices(read_master_file(spark, *draft.paths("master_file")))
+        both = stacked.selectExpr("store_name", "false AS is_served")
+        both = both.union(served.selectExpr("store_name", "true"))
+        counts = ("count_if(NOT is_served) AS stacked", "count_if(is_served) AS served")
+        report = both.groupBy("store_name").agg(*exprs(*counts, "stacked - served AS dropped"))
+        draft.write("row_report", report)
+    return served
 
 
 def _scan(files: DataFrame, suffix: str) -> DataFrame:

@@ -10,16 +10,22 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from typing import IO
 from xml.etree import ElementTree
 
 from shelfgauge.schemas import SHEET_HEADERS
+from shelfgauge.sources.drop_folders import StorageError
 
 # The cells of one line by column position, counted from 0.
 Record = dict[int, str]
 
+# A longer sheet is decoded twice instead of being held in memory: to check it, then to return it.
+MAX_HELD_ROWS = 100_000
+
 _XML_CHUNK_BYTES = 256 * 1024
+_MAX_FIELD_CHARS = 2**28
 
 # No UTF-8 file decodes to a lone surrogate. Appended as a last line, it comes back as a record of
 # its own unless the file ends inside a quoted field.
@@ -29,31 +35,44 @@ _END_OF_FILE = "\ud800"
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def read_sheet(file_name: str, content: bytes) -> list[tuple[str | None, ...]] | None:
-    """The data rows of a file, with one cell per entry of `SHEET_HEADERS`; None if unreadable."""
-    records = _workbook_records(content) if file_name.endswith(".xlsx") else _csv_records(content)
+def read_sheet(file_name: str, file: IO[bytes]) -> tuple[int, Iterable[tuple]] | None:
+    """The number of a file's data rows and the rows, with one cell per entry of `SHEET_HEADERS`.
+
+    A file that is damaged anywhere gives None.
+    """
+    rows = _rows(file_name, file)
     try:
-        positions = {}
-        for position, title in sorted(next(records, {}).items()):
-            positions.setdefault(title, position)
-        wanted = [positions.get(title) for title in SHEET_HEADERS]
-        return [tuple(map(record.get, wanted)) for record in records]
-    except MemoryError:
+        held = list(islice(rows, MAX_HELD_ROWS))
+        further = sum(1 for _ in rows)
+    except (MemoryError, StorageError):
         raise
     except Exception:
-        # Damage surfaces as errors of the ZIP, compression, XML, text and CSV layers alike. Only a
-        # lack of memory is not the file's fault, and is left to Spark's retry.
+        # Damage surfaces as errors of the ZIP, compression, XML, text and CSV layers alike. What is
+        # not the file's fault is left to Spark's retry.
         return None
+    return len(held) + further, _rows(file_name, file) if further else held
+
+
+def _rows(file_name: str, file: IO[bytes]) -> Iterator[tuple[str | None, ...]]:
+    file.seek(0)
+    records = _workbook_records(file) if file_name.endswith(".xlsx") else _csv_records(file)
+    positions = {}
+    for position, title in sorted(next(records, {}).items()):
+        positions.setdefault(title, position)
+    wanted = [positions.get(title) for title in SHEET_HEADERS]
+    for record in records:
+        yield tuple(map(record.get, wanted))
 
 
-def _csv_records(content: bytes) -> Iterator[Record]:
-    text = f"{content.decode('utf-8-sig')}\n{_END_OF_FILE}"
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
+def _csv_records(file: IO[bytes]) -> Iterator[Record]:
+    lines = io.TextIOWrapper(file, "utf-8-sig", newline="")
+    csv.field_size_limit(_MAX_FIELD_CHARS)
     width = None
-    for fields in filter(None, csv.reader(io.StringIO(text, newline=""))):
+    for fields in filter(None, csv.reader(chain(lines, ["\n", _END_OF_FILE]))):
         if fields[-1].endswith(_END_OF_FILE):
             if fields != [_END_OF_FILE] or width is None:
                 raise ValueError("the file is empty or ends inside a quoted field")
+            lines.detach()
             return
         width = width or len(fields)
         if len(fields) > width:
@@ -61,8 +80,8 @@ def _csv_records(content: bytes) -> Iterator[Record]:
         yield {position: value for position, value in enumerate(fields) if value}
 
 
-def _workbook_records(content: bytes) -> Iterator[Record]:
-    package = zipfile.ZipFile(io.BytesIO(content))
+def _workbook_records(file: IO[bytes]) -> Iterator[Record]:
+    package = zipfile.ZipFile(file)
     sheet_part, strings_part = _workbook_parts(package)
     strings = _children(package.open(strings_part), "*") if strings_part else ()
     shared = [_rich_text(item, item.tag.removesuffix("si")) for item in strings]

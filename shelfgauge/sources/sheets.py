@@ -1,20 +1,24 @@
 """Scanning the stores' daily CSV and XLSX sheets into raw text cells.
 
-The input is a file table: file_id, store_name, file_name and file_bytes. Spark dates and screens
-the files and spreads them over tasks; each task decodes one file at a time.
+The input has a row per file: file_id, store_name, file_name, and either its content in file_bytes
+or the folder that holds it. Spark dates and screens the files by name and spreads them over tasks;
+each task opens and decodes one candidate at a time.
 """
 
+import hashlib
+import io
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge.functions.dates import date_text_in, real_date
-from shelfgauge.functions.sql import literal
 from shelfgauge.schemas import CELL_COLUMNS, CELLS
+from shelfgauge.sources.drop_folders import FileOpener, list_files
 from shelfgauge.sources.sheet_formats import read_sheet
-from shelfgauge.sources.storage import Folder, estimated_bytes, listed_files
+from shelfgauge.sources.storage import estimated_bytes
 from shelfgauge.sources.warehouse import Warehouse
 
 # Rows of different sheets are in this order wherever the earliest one counts.
@@ -26,65 +30,30 @@ _LEAST_BYTES_PER_TASK = 512 * 1024
 _SCAN_SPLIT_BYTES = 128 * 1024 * 1024
 _ROWS_PER_BATCH = 10_000
 
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILE_COLUMNS = ("file_id", "price_date", "store_name", "source_file")
 _SCAN = f"""
     file_id BIGINT, price_date DATE, store_name STRING, source_file STRING,
-    status STRING, row_count BIGINT, row_no INT, {CELLS}"""
-_DECODED_TYPES = {"status": pa.string(), "row_count": pa.int64(), "row_no": pa.int32()}
-_DECODED_TYPES |= dict.fromkeys(CELL_COLUMNS, pa.string())
+    status STRING, row_count BIGINT, digest BINARY, row_no INT, {CELLS}"""
+_DECODED_TYPES = {"status": pa.string(), "row_count": pa.int64(), "digest": pa.binary()}
+_DECODED_TYPES |= {"row_no": pa.int32()} | dict.fromkeys(CELL_COLUMNS, pa.string())
 
 
 def dropped_files(
     spark: SparkSession, location: str, folders: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The file table of `folders` if any are given, else the table sheet_files at `location`."""
+    """The files in `folders` if any are given, else the table sheet_files at `location`."""
     if folders:
-        return read_store_folders(spark, folders)
+        return list_files(spark, folders)
     return Warehouse.open(spark, location)["sheet_files"]
 
 
-def read_store_folders(
-    spark: SparkSession, folders: Mapping[str, str], *, stream: bool = False, **options: str
-) -> DataFrame:
-    """The file table of one drop folder per store name.
-
-    As everywhere in Spark, names that start with '.' or '_' are hidden. A stream does not see
-    files of zero bytes either.
-    """
-    tables = []
-    for store, folder in folders.items():
-        if not Folder(spark, folder).exists():
-            raise FileNotFoundError(f"{store} has no drop folder at {folder}")
-        reader = spark.readStream if stream else spark.read
-        scan = reader.format("binaryFile").schema(_BINARY_FILE).options(**options).load(folder)
-        files = scan.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
-        if not stream:
-            files = files.unionByName(_empty_files(scan, files))
-        tables.append(
-            files.selectExpr(
-                f"xxhash64({literal(store)}, file_name) AS file_id",
-                f"{literal(store)} AS store_name",
-                "file_name",
-                "content AS file_bytes",
-            )
-        )
-    return reduce(DataFrame.unionByName, tables)
-
-
-def _empty_files(scan: DataFrame, files: DataFrame) -> DataFrame:
-    """Files that Spark lists but gives no task. They belong in the log as unreadable."""
-    name = "url_decode(replace(substring_index(file_uri, '/', -1), '+', '%2B'))"
-    listed = listed_files(scan).selectExpr(f"{name} AS file_name", "X'' AS content")
-    return listed.join(files.select("file_name"), "file_name", "left_anti")
-
-
-def scan_sheets(files: DataFrame, at_rest: DataFrame | None = None) -> DataFrame:
-    """Decode a file table, at rest or streaming, in one pass that no bad file can stop.
+def scan_sheets(files: DataFrame, *, digests: bool = False) -> DataFrame:
+    """Decode the `dropped_files` in one pass that no bad file can stop.
 
     The result holds one entry per file and one per data row; `file_log` and `data_rows` tell them
-    apart. A stream has no size of its own to choose the number of tasks by; `at_rest` lends it one.
+    apart. With `digests`, the entry of a loaded file has the SHA-256 of its bytes.
     """
+    listed = "folder" in files.columns
     screened = files.selectExpr(
         "file_id",
         "store_name",
@@ -95,12 +64,13 @@ def scan_sheets(files: DataFrame, at_rest: DataFrame | None = None) -> DataFrame
                 THEN 'ignored'
                 WHEN date_text IS NULL THEN 'no_date'
                 WHEN price_date IS NULL THEN 'bad_date' END AS skip_reason""",
-        "IF(skip_reason IS NULL, file_bytes, NULL) AS content",
+        "folder" if listed else "IF(skip_reason IS NULL, file_bytes, NULL) AS content",
     )
-    tasks = _decoding_tasks(files if at_rest is None else at_rest)
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = partitions if listed else _decoding_tasks(files)
     if tasks:
         screened = screened.repartition(tasks, "file_id")
-    return screened.mapInArrow(_decode, _SCAN)
+    return screened.mapInArrow(partial(_decode, digests=digests), _SCAN)
 
 
 def file_log(scan: DataFrame) -> DataFrame:
@@ -113,44 +83,45 @@ def file_log(scan: DataFrame) -> DataFrame:
 def data_rows(scan: DataFrame) -> DataFrame:
     """One row per data row of the loaded files: its origin, then its raw or cleaned cells."""
     origin = ("file_id", "row_no", "price_date", "store_name", "source_file")
-    cells = f"* EXCEPT ({', '.join(origin)}, status, row_count)"
+    cells = f"* EXCEPT ({', '.join(origin)}, status, row_count, digest)"
     return scan.where("row_no IS NOT NULL").selectExpr(*origin, cells)
 
 
 def _decoding_tasks(files: DataFrame) -> int | None:
     """How many tasks to deal the files to; None where the scan's own splits will do."""
-    if files.isStreaming:
-        return None
     size, cores = estimated_bytes(files), files.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return tasks if tasks > 1 and size < cores * _SCAN_SPLIT_BYTES else None
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    no_cells = (None,) * len(CELL_COLUMNS)
+def _decode(batches: Iterator[pa.RecordBatch], digests: bool) -> Iterator[pa.RecordBatch]:
+    opener = FileOpener()
     for files in batches:
-        owners, entries = [], []
-        for index, name in enumerate(files["source_file"].to_pylist()):
-            reason = files["skip_reason"][index].as_py()
-            rows = None if reason else read_sheet(name, files["content"][index].as_py() or b"")
-            if rows is None:
-                entries.append((reason or "unreadable", None, None, *no_cells))
-            else:
-                entries.append(("loaded", len(rows), None, *no_cells))
-                entries.extend(("loaded", None, no, *cells) for no, cells in enumerate(rows, 1))
-            owners.extend([index] * (len(entries) - len(owners)))
-            if len(entries) >= _ROWS_PER_BATCH or index == len(files) - 1:
-                yield from _as_batches(files, owners, entries)
-                owners, entries = [], []
-
-
-def _as_batches(
-    files: pa.RecordBatch, owners: list[int], entries: list[tuple]
-) -> Iterator[pa.RecordBatch]:
-    """Put each entry beside the columns of the file that it came from."""
-    for start in range(0, len(entries), _ROWS_PER_BATCH):
-        part = slice(start, start + _ROWS_PER_BATCH)
-        batch = files.select(_FILE_COLUMNS).take(owners[part])
-        for (name, arrow_type), values in zip(_DECODED_TYPES.items(), zip(*entries[part])):
-            batch = batch.append_column(name, pa.array(values, arrow_type))
-        yield batch
+        for entries in batched(_entries(files, opener, digests), _ROWS_PER_BATCH):
+            owners, *columns = zip(*entries)
+            batch = files.select(_FILE_COLUMNS).take(list(owners))
+            for (name, arrow_type), values in zip(_DECODED_TYPES.items(), columns):
+                batch = batch.append_column(name, pa.array(values, arrow_type))
+            yield batch
+
+
+def _entries(files: pa.RecordBatch, opener: FileOpener, digests: bool) -> Iterator[tuple]:
+    """For every file and each of its rows: the file's index, then the `_DECODED_TYPES`."""
+    no_row = (None,) * (1 + len(CELL_COLUMNS))
+    for index, name in enumerate(files["source_file"].to_pylist()):
+        if reason := files["skip_reason"][index].as_py():
+            yield index, reason, None, None, *no_row
+            continue
+        if "folder" in files.column_names:
+            file = opener.open(files["folder"][index].as_py(), name)
+        else:
+            file = io.BytesIO(files["content"][index].as_py())
+        with file:
+            digest = hashlib.file_digest(file, "sha256").digest() if digests else None
+            if (sheet := read_sheet(name, file)) is None:
+                yield index, "unreadable", None, None, *no_row
+                continue
+            count, rows = sheet
+            yield index, "loaded", count, digest, *no_row
+            for number, cells in enumerate(rows, 1):
+                yield index, "loaded", None, None, number, *cells

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 from datetime import date
 
 import pytest
@@ -9,7 +10,10 @@ from hypothesis import given, settings, strategies
 
 from shelfgauge.plans import ingest
 from shelfgauge.schemas import CELL_COLUMNS, SHEET_HEADERS
-from shelfgauge.sources.sheet_formats import read_sheet
+from shelfgauge.sources import sheet_formats
+from shelfgauge.sources.drop_folders import FileOpener, StorageError
+from shelfgauge.sources.snapshots import Snapshot
+from shelfgauge.streaming import jobs
 from tests.helpers import assert_same_rows, read_table, tuples, write_table
 from tests.samples import file_rows, package, store_folders, workbook
 
@@ -32,6 +36,14 @@ tables_of_cells = strategies.lists(
 )
 
 
+def read_sheet(name: str, content: bytes) -> list[tuple] | None:
+    if (sheet := sheet_formats.read_sheet(name, io.BytesIO(content))) is None:
+        return None
+    count, rows = sheet[0], list(sheet[1])
+    assert count == len(rows)
+    return rows
+
+
 def cells(content: bytes, suffix: str = ".csv") -> list[dict] | None:
     rows = read_sheet(f"sheet{suffix}", content)
     return rows and [{name: cell for name, cell in zip(CELL_COLUMNS, row) if cell} for row in rows]
@@ -157,6 +169,45 @@ def test_files_are_logged_and_scanned(spark, tmp_path, source):
     ]
 
 
+def test_no_name_or_size_hides_a_file_or_stops_a_job(spark, tmp_path, output):
+    names = ("_a_2026-04-01.csv", ".a_2026-04-01.csv", "a_2026-04-01T10:30.csv", "{*}[2026-04-01].csv")
+    files = {("A 1%", name): b"Name,Price\nTea,5\n" for name in names}
+    files |= {("A 1%", "2026-04-02.csv"): b"", ("A 1%", "backup.zip"): b""}
+    write_table(tmp_path, "sheet_files", file_rows(files))
+    folders, location = store_folders(tmp_path, files), str(tmp_path)
+    # The file is sparse and takes no room.
+    os.truncate(tmp_path / "A 1%" / "backup.zip", 3 * 2**30)
+    (tmp_path / "A 1%" / "archive").mkdir()
+
+    streamed = jobs.stream_sheet_ingest(spark, location, output=output, folders=folders)
+    scanned = ingest.csv_sheet_scan(spark, location, folders=folders)
+    assert tuples(streamed, "source_file") == tuples(scanned, "source_file") == sorted(zip(names))
+    expected = dict.fromkeys(names, "loaded") | {"2026-04-02.csv": "unreadable", "backup.zip": "ignored"}
+    for log in (
+        ingest.sheet_file_log(spark, location),
+        ingest.sheet_file_log(spark, location, folders=folders),
+        Snapshot.latest(spark, output).read("sheet_log"),
+    ):
+        assert tuples(log, "file_name", "status") == sorted(expected.items())
+
+
+def test_a_vanished_file_is_unreadable_but_failing_storage_fails_the_task(tmp_path):
+    class Offline(io.BytesIO):
+        def read1(self, size=-1):
+            raise StorageError("the connection was reset")
+
+    assert sheet_formats.read_sheet("a.csv", FileOpener().open(f"file:{tmp_path}", "a.csv")) is None
+    with pytest.raises(StorageError):
+        sheet_formats.read_sheet("a.csv", Offline())
+
+
+def test_a_sheet_too_long_to_hold_is_still_read_or_rejected_whole(monkeypatch):
+    monkeypatch.setattr(sheet_formats, "MAX_HELD_ROWS", 2)
+    expected = [{"name_1": name} for name in "abc"]
+    assert cells(b"Name\na\nb\nc") == cells(workbook([["Name"], *"abc"]), ".xlsx") == expected
+    assert cells(b"Name\na\nb\nc,d") is None
+
+
 def test_a_file_larger_than_a_batch_keeps_all_rows_in_order(spark, tmp_path):
     sizes = {"2026-01-01.csv": 3, "2026-01-02.csv": 25_000, "2026-01-03.csv": 2}
     files = {
