@@ -76,11 +76,12 @@ CHOSEN_ATTRIBUTES = (
 )
 
 
-def products(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One row per product name, with its earliest known category, unit and quantity."""
+def products(rows: DataFrame, order: Sequence[str], **extra: str) -> DataFrame:
+    """One row per product name: its earliest known attributes, and `extra` aggregates by name."""
     named = rows.where("product_name IS NOT NULL").groupBy("product_name")
-    return named.agg(*exprs(*earliest_attributes(order))).selectExpr(
-        "product_name", *CHOSEN_ATTRIBUTES
+    further = (f"{value} AS {name}" for name, value in extra.items())
+    return named.agg(*exprs(*earliest_attributes(order), *further)).selectExpr(
+        "product_name", *CHOSEN_ATTRIBUTES, *extra
     )
 
 

@@ -1,6 +1,8 @@
 """Writing clean price rows into the star schema, as a fresh warehouse or on top of one."""
 
 import logging
+import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -13,11 +15,11 @@ from shelfgauge.concurrency import concurrently
 from shelfgauge.functions.sql import exprs
 from shelfgauge.operators import cleaning, dimensions
 from shelfgauge.operators.dimensions import IdBlock
-from shelfgauge.operators.joins import lookup
+from shelfgauge.operators.joins import hot_key_shares, lookup
 from shelfgauge.schemas import WAREHOUSE_TABLES
 from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.snapshots import Draft, read_parquet
-from shelfgauge.sources.warehouse import Warehouse
+from shelfgauge.sources.warehouse import HOT_PRODUCTS, LINEAGE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,8 @@ _DIMENSION_KEYS = {
 _IDS_IN_FACTS = ("price_id", "date_id", "store_id", "product_id")
 _IDS = (*_IDS_IN_FACTS, "category_id")
 _SHEET = ("store_name", "source_file")
+# A product that was hot in some load is forgotten once its share of all facts is this small.
+_COOLED = 1e-6
 
 
 @dataclass(frozen=True)
@@ -54,15 +58,20 @@ class LoadReport:
 
 def build(draft: Draft, rows: DataFrame, order: Sequence[str]) -> LoadReport:
     """Write the five tables from clean rows. `order` says which of a product's rows is earliest."""
+    draft.properties |= {LINEAGE: uuid.uuid4().hex, HOT_PRODUCTS: {}, "facts": 0}
     return _Load(draft, order, dict.fromkeys(_IDS, IdBlock())).insert(rows)
 
 
-def append(draft: Draft, base: Warehouse, rows: DataFrame, order: Sequence[str]) -> LoadReport:
-    """Add the sheets that `base` does not have yet. Its files are shared, never rewritten."""
+def start_as_copy(draft: Draft, base: Warehouse) -> None:
+    """Give a draft the star schema of `base`, unless it has one, by sharing its present files."""
     for name, schema in WAREHOUSE_TABLES.items():
         if name not in draft.tables:
-            draft.borrow(name, schema, base.paths(name))
+            draft.borrow(name, schema, base.pinned_paths(name))
+
 
+def append(draft: Draft, base: Warehouse, rows: DataFrame, order: Sequence[str]) -> LoadReport:
+    """Add the sheets that `base` does not have yet. Its files are shared, never rewritten."""
+    start_as_copy(draft, base)
     sheets = _updated_ledger(draft)
     known = lookup(sheets, base["dim_stores"], ["store_id"], spread_by="source_file")
     fresh = lookup(rows, known, _SHEET, "left_anti", spread_by=_row_key(order), bound=sheets)
@@ -72,6 +81,8 @@ def append(draft: Draft, base: Warehouse, rows: DataFrame, order: Sequence[str])
         lambda: materialize(fresh, "fresh-rows"),
         rows.count,
     )
+    if fresh.isEmpty():
+        return LoadReport(0, 0, offered, ids["price_id"])
     return _Load(draft, order, ids).insert(fresh, offered)
 
 
@@ -84,6 +95,8 @@ def _updated_ledger(draft: Draft) -> DataFrame:
     paths = draft.paths("fact_prices")
     unread = paths[draft.properties.get("fact_paths_in_ledger", 0) :]
     draft.properties["fact_paths_in_ledger"] = len(paths)
+    if not unread and "loaded_sheets" in draft.tables:
+        return draft.read("loaded_sheets")
     ranges = (f"{end}({key}) AS {end}_{key}" for key in _IDS_IN_FACTS for end in ("min", "max"))
     facts = read_parquet(draft.spark, unread, WAREHOUSE_TABLES["fact_prices"])
     sheets = facts.groupBy("store_id", "source_file").agg(*exprs(*ranges))
@@ -116,14 +129,17 @@ class _Load:
 
     def insert(self, rows: DataFrame, offered: int | None = None) -> LoadReport:
         """Load `rows`, which are what is left of `offered` rows if some were ignored."""
+        products = dimensions.products(rows, self.order, row_count="count(*)")
         (loaded, skipped, days), products = concurrently(
             self.draft.spark,
             lambda: self._insert_labels(rows),
-            lambda: materialize(dimensions.products(rows, self.order), "products"),
+            lambda: materialize(products, "products"),
         )
-        products = self._with_id(products, "dim_categories", spread_by="product_name")
-        self._insert_missing("dim_products", products)
+        categorised = self._with_id(products, "dim_categories", spread_by="product_name")
+        self._insert_missing("dim_products", categorised)
         self._insert_facts(rows, partitioned=loaded >= days * MIN_FACTS_PER_PARTITION)
+        if HOT_PRODUCTS in self.draft.properties and loaded:
+            self._note_hot_products(products, loaded)
         ignored = 0 if offered is None else offered - loaded - skipped
         log.info("rows loaded: %d, skipped: %d, ignored: %d", loaded, skipped, ignored)
         return LoadReport(loaded, skipped, ignored, self.ids["price_id"])
@@ -161,6 +177,17 @@ class _Load:
         by_day = facts.hint("rebalance", "date_id").sortWithinPartitions("date_id", "store_id")
         self._write("fact_prices", "price_id", by_day, "date_id" if partitioned else None)
 
+    def _note_hot_products(self, products: DataFrame, loaded: int) -> None:
+        """Record the products that own a large share of the facts, so that no query has to look."""
+        counts = self._with_id(products.select("product_name", "row_count"), "dim_products")
+        properties = self.draft.properties
+        properties["facts"] += loaded
+        news = loaded / properties["facts"]
+        shares = Counter({key: (1 - news) * share for key, share in properties[HOT_PRODUCTS].items()})
+        for key, share in hot_key_shares(counts, ["product_id"], "row_count").items():
+            shares[str(key)] += news * share
+        properties[HOT_PRODUCTS] = {key: share for key, share in shares.items() if share > _COOLED}
+
     def _with_id(self, rows: DataFrame, dimension: str, spread_by: str | None = None) -> DataFrame:
         key, name = _DIMENSION_KEYS[dimension]
         return dimensions.with_id(rows, self.draft.read(dimension), name, key, spread_by)

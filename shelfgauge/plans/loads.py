@@ -16,17 +16,14 @@ from shelfgauge.operators.dimensions import MASTER_ORDER
 from shelfgauge.operators.observations import all_prices
 from shelfgauge.operators.significance import STORE_A, STORE_B
 from shelfgauge.operators.summaries import merge, summarise
-from shelfgauge.schemas import DEFINITION_TABLES
+from shelfgauge.schemas import DEFINITION_TABLES, REFERENCE_TABLES
 from shelfgauge.sources import sheets
-from shelfgauge.sources.scratch import materialize, scratch_location
-from shelfgauge.sources.snapshots import Draft, publishing, revising
-from shelfgauge.sources.warehouse import Warehouse
+from shelfgauge.sources.scratch import materialize, scratch_location, temporary_tables
+from shelfgauge.sources.snapshots import Draft, Snapshot, publishing, revising
+from shelfgauge.sources.warehouse import WAREHOUSE_OWNER, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Any load may follow any other at the same output.
-_OWNER = "warehouse"
-
 
 def sheets_to_warehouse(
     spark: SparkSession,
@@ -76,7 +73,7 @@ def warehouse_full_refresh(
 ) -> DataFrame:
     """Rebuild the warehouse from the master rows; return each table's size and the rows skipped."""
     source = Warehouse.open(spark, location)
-    with publishing(spark, output, _OWNER) as draft:
+    with temporary_tables(), publishing(spark, output, WAREHOUSE_OWNER) as draft:
         report = loading.build(draft, cleaning.clean(source["master_rows"]), MASTER_ORDER)
         _complete(draft, source, report)
     warehouse = Warehouse(draft)
@@ -95,13 +92,14 @@ def warehouse_append(
     """Merge the master rows, or the sheets in `folders`, into a warehouse, no sheet twice.
 
     The warehouse is that at `output`. If there is none yet, it starts as a copy of the one at
-    `location` that shares its files. A sheet is recognised by store and file name, so running the
-    job again adds nothing. Each returned row is a listing with its observations and how many of
-    them were `added`; load_report counts the ignored, skipped and loaded rows.
+    `location`: it shares the files that are there now and never sees later ones. A sheet is
+    recognised by store and file name, so running the job again adds nothing. Each returned row is a
+    listing with its observations and how many of them were `added`; load_report counts the ignored,
+    skipped and loaded rows.
     """
     source = Warehouse.open(spark, location)
-    target = Warehouse.open(spark, output or scratch_location(spark, _OWNER))
-    with revising(target.snapshot, _OWNER) as draft:
+    target = Warehouse.open(spark, output or scratch_location(spark, WAREHOUSE_OWNER))
+    with temporary_tables(), revising(target.snapshot, WAREHOUSE_OWNER) as draft:
         if folders:
             files, rows = _read_sheets(spark, location, folders)
             draft.write("sheet_log", files)
@@ -121,6 +119,7 @@ def warehouse_append(
     return listings.selectExpr(*keys, "observations", "added", "avg_price")
 
 
+@temporary_tables()
 def _load_sheets(
     spark: SparkSession,
     location: str,
@@ -130,7 +129,7 @@ def _load_sheets(
     export_csv: bool,
 ) -> Warehouse:
     files, rows = _read_sheets(spark, location, folders, required_stores)
-    with publishing(spark, output, _OWNER) as draft:
+    with publishing(spark, output, WAREHOUSE_OWNER) as draft:
         draft.write("sheet_log", files)
         draft.write("cleaning_report", cleaning.quality_report(rows))
         if export_csv:
@@ -165,9 +164,12 @@ def _read_sheets(
 
 
 def _complete(draft: Draft, source: Warehouse, report: loading.LoadReport) -> None:
-    """Add the load's report, and point at the source's basket definitions if there are none."""
+    """Add the load's report. The output keeps its definitions, or else points at the source's."""
     counts = (f"{getattr(report, name)}L AS {name}" for name in ("loaded", "skipped", "ignored"))
     draft.write("load_report", draft.spark.sql(f"SELECT {', '.join(counts)}"))
-    for name, schema in DEFINITION_TABLES.items():
-        if name in source and name not in Warehouse(draft):
+    published = Snapshot.latest(draft.spark, draft.folder.uri).tables
+    for name, schema in (DEFINITION_TABLES | REFERENCE_TABLES).items():
+        if name in published:
+            draft.tables[name] = published[name]
+        elif name in source and name not in Warehouse(draft):
             draft.borrow(name, schema, source.paths(name))

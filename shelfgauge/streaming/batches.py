@@ -6,13 +6,19 @@ the written table is the state, and each micro-batch is merged into it.
 
 import re
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfgauge import schemas
-from shelfgauge.sources.scratch import materialize, scratch_location
-from shelfgauge.sources.snapshots import Draft, Snapshot, read_parquet, revising
-from shelfgauge.sources.warehouse import Warehouse
+from shelfgauge.operators.joins import lookup
+from shelfgauge.sources.scratch import materialize, scratch_location, temporary_tables
+from shelfgauge.sources.snapshots import Draft, Snapshot, revising
+from shelfgauge.sources.storage import literal_pattern
+from shelfgauge.sources.warehouse import LINEAGE, Warehouse
 
 # An upserted table is rewritten whole once this many batches have added to it.
 MAX_REVISIONS = 16
@@ -21,11 +27,11 @@ MAX_REVISIONS = 16
 Step = Callable[[Draft, DataFrame], None]
 
 
-def feed_options(files_per_batch: int | None) -> dict[str, str]:
-    """File source options; without a limit, all new files form one batch."""
+def _reader(spark: SparkSession, name: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of a table's files; without a limit, all new files form one batch."""
     # By default Spark passes over a file that is dated a week before the newest one it has seen.
-    options = {"maxFileAge": "36500d"}
-    return options | {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else options
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def table_feed(
@@ -33,9 +39,30 @@ def table_feed(
 ) -> DataFrame:
     """The Parquet file or growing folder `<location>/<name>.parquet` as a stream."""
     # A file source takes a lone file only through a pattern, hence the braces.
-    folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(location))
-    reader = spark.readStream.schema(schemas.TABLES[name]).options(**feed_options(files_per_batch))
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    pattern = f"{literal_pattern(str(location))}/{{{name}.parquet}}"
+    return _reader(spark, name, files_per_batch).parquet(pattern)
+
+
+def fact_feed(warehouse: Warehouse, files_per_batch: int | None) -> DataFrame:
+    """The files of a warehouse's facts as a stream, whether they are plain or published.
+
+    The source's pattern names just the table's present paths, so it never meets the files of a load
+    that was stopped. Spark's record of the files that it has read outlasts changes of the pattern.
+    """
+    spark, own = warehouse.spark, warehouse.snapshot.folder.uri
+    by_root = {own: []}
+    for path in warehouse.paths("fact_prices"):
+        root = own if path.startswith(f"{own}/") else path.rpartition("/fact_prices")[0]
+        by_root.setdefault(root, []).append(path.removeprefix(f"{root}/"))
+    feeds = []
+    for root, paths in by_root.items():
+        # Between braces no sign can be escaped, so any character stands in for it.
+        choices = ",".join(re.sub(r"[\\{}\[\]*,]", "?", path) for path in paths) or "_none"
+        reader = _reader(spark, "fact_prices", files_per_batch).option("recursiveFileLookup", True)
+        files = reader.parquet(f"{literal_pattern(root)}/{{{choices}}}")
+        partition = "regexp_extract(_metadata.file_path, '/date_id=(-?[0-9]+)/')"
+        feeds.append(files.withColumn("date_id", F.expr(f"nvl(date_id, try_cast({partition} AS LONG))")))
+    return reduce(DataFrame.union, feeds)
 
 
 def process_new_files(feed: DataFrame, output: str | None, table: str, apply: Step) -> DataFrame:
@@ -53,7 +80,7 @@ def process_new_files(feed: DataFrame, output: str | None, table: str, apply: St
         if current.properties.get("source", stream_id) != stream_id:
             raise RuntimeError(f"the table at {output} was built with another checkpoint")
         if batch_id > current.properties.get("batch_id", -1):
-            with revising(current, table) as draft:
+            with temporary_tables(), revising(current, table) as draft:
                 apply(draft, batch)
                 draft.properties.update(source=stream_id, batch_id=batch_id)
 
@@ -71,26 +98,17 @@ def process_new_files(feed: DataFrame, output: str | None, table: str, apply: St
 def process_new_facts(
     warehouse: Warehouse, files_per_batch: int | None, output: str | None, table: str, apply: Step
 ) -> DataFrame:
-    """`process_new_files` for the facts of a warehouse.
-
-    Where loads publish them, the feed is the list of published folders rather than the files on
-    disk, among which may be those of a load that was stopped.
-    """
-    spark = warehouse.spark
-    if "fact_prices" not in warehouse.snapshot.tables:
-        feed = table_feed(spark, warehouse.snapshot.folder.uri, "fact_prices", files_per_batch)
-        return process_new_files(feed, output, table, apply)
-
-    result = Snapshot.latest(spark, output or scratch_location(spark, table))
-    paths, last_read = warehouse.paths("fact_prices"), result.properties.get("source")
-    if last_read and last_read not in paths:
+    """`process_new_files` for the facts of a warehouse, across appends but not a rebuild."""
+    lineage = warehouse.snapshot.properties.get(LINEAGE)
+    if output and Snapshot.latest(warehouse.spark, output).properties.get(LINEAGE, lineage) != lineage:
         raise RuntimeError("the warehouse has been rebuilt since the last run; use a new output")
-    unread = paths[paths.index(last_read) + 1 :] if last_read else paths
-    if unread:
-        with revising(result, table) as result:
-            apply(result, read_parquet(spark, unread, schemas.TABLES["fact_prices"]))
-            result.properties["source"] = paths[-1]
-    return result.read(table)
+
+    def apply_noting_lineage(draft: Draft, batch: DataFrame) -> None:
+        apply(draft, batch)
+        draft.properties[LINEAGE] = lineage
+
+    feed = fact_feed(warehouse, files_per_batch)
+    return process_new_files(feed, output, table, apply_noting_lineage)
 
 
 def upsert(
@@ -99,20 +117,18 @@ def upsert(
     keys: Sequence[str],
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-) -> None:
+) -> Future[DataFrame]:
     """Merge `changes`, already aggregated to few rows per key, into a table with one row per key.
 
     `combine` gets the changes and the stored rows of their keys, and returns one row per key. Only
-    these rows are written, except when it is time to compact the table.
+    these rows are written, except when it is time to compact the table. The future holds them.
     """
     if name not in draft.tables:
-        draft.write(name, combine(changes), keys=keys)
-        return
+        return draft.write(name, combine(changes), keys=keys)
     changes, stored = materialize(changes, "changes"), draft.read(name)
-    touched = stored.join(changes, list(keys), "left_semi")
+    touched = lookup(stored, changes.select(*keys), keys, "left_semi", spread_by=None)
     merged = combine(touched.select(changes.columns).unionByName(changes))
     if len(draft.paths(name)) < MAX_REVISIONS:
-        draft.write(name, merged, keys=keys, append=True)
-    else:
-        untouched = stored.join(changes, list(keys), "left_anti")
-        draft.write(name, merged.unionByName(untouched), keys=keys)
+        return draft.write(name, merged, keys=keys, append=True)
+    untouched = lookup(stored, changes.select(*keys), keys, "left_anti", spread_by=None)
+    return draft.write(name, merged.unionByName(untouched), keys=keys)

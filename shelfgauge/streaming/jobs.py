@@ -5,6 +5,7 @@ and returns the whole result. Schedule it as often as needed with the same `outp
 not depend on the order of arrival, on batch sizes or on restarts.
 """
 
+import math
 from collections.abc import Mapping
 from functools import partial
 
@@ -17,18 +18,14 @@ from shelfgauge.operators.joins import lookup
 from shelfgauge.operators.observations import located_facts, shelf_prices, store_days
 from shelfgauge.operators.summaries import PRICE_LEVELS, merge, merged_measures, summarise
 from shelfgauge.sources import sheets
-from shelfgauge.sources.scratch import materialize, scratch_location
-from shelfgauge.sources.snapshots import Draft
+from shelfgauge.sources.drop_folders import list_files
+from shelfgauge.sources.scratch import materialize, scratch_location, temporary_tables
+from shelfgauge.sources.snapshots import Draft, Snapshot, revising
 from shelfgauge.sources.warehouse import Warehouse
-from shelfgauge.streaming.batches import (
-    feed_options,
-    process_new_facts,
-    process_new_files,
-    table_feed,
-    upsert,
-)
+from shelfgauge.streaming.batches import process_new_facts, process_new_files, table_feed, upsert
 
 _STORE_DAY = ("price_date", "store_name")
+_STAMP = ("length", "modified")
 
 
 def stream_sheet_ingest(
@@ -41,22 +38,49 @@ def stream_sheet_ingest(
 ) -> DataFrame:
     """Append the cleaned rows of the sheets not seen before to a table, each sheet exactly once.
 
-    The sheets come from `folders`, by store, or else from the table sheet_files. Rows and log
-    entries share the Parquet table `<output>/sheets`, so they are committed together. It is
-    partitioned by status: the skipped files are the rows whose status is not 'loaded'.
+    The sheets come from `folders`, by store, or else from the table sheet_files. Their rows go to
+    the table sheets, and sheet_log has every file once with its status. A file in a folder that was
+    unreadable, such as an upload in progress, is tried again once its length or time has changed.
     """
-    output = output or scratch_location(spark, "stream")
     if folders:
-        options = feed_options(files_per_batch)
-        scan = sheets.scan_sheets(sheets.read_store_folders(spark, folders, stream=True, **options))
-    else:
-        feed = table_feed(spark, location, "sheet_files", files_per_batch)
-        scan = sheets.scan_sheets(feed, at_rest=sheets.dropped_files(spark, location))
-    entries, table = cleaning.clean(scan), f"{output}/sheets"
-    writer = entries.writeStream.option("checkpointLocation", f"{output}/_checkpoint")
-    query = writer.partitionBy("status").trigger(availableNow=True).start(table, "parquet")
-    query.awaitTermination()
-    return sheets.data_rows(spark.read.schema(entries.schema).parquet(table))
+        return sheets.data_rows(_ingest_folders(spark, folders, output, files_per_batch))
+
+    def apply(draft: Draft, files: DataFrame) -> None:
+        draft.write("sheet_log", _ingest(draft, files), append=True)
+
+    feed = table_feed(spark, location, "sheet_files", files_per_batch)
+    return sheets.data_rows(process_new_files(feed, output, "sheets", apply))
+
+
+def _ingest(draft: Draft, files: DataFrame) -> DataFrame:
+    """Append the rows of some files to the table sheets, and return their log."""
+    entries = cleaning.clean(sheets.scan_sheets(files))
+    written = draft.write("sheets", entries, append=True, partition_by="status")
+    return sheets.file_log(written.result())
+
+
+@temporary_tables()
+def _ingest_folders(
+    spark: SparkSession, folders: Mapping[str, str], output: str | None, files_per_batch: int | None
+) -> DataFrame:
+    """Ingest the files that the log does not settle. Each batch is published with its entries."""
+    current = Snapshot.latest(spark, output or scratch_location(spark, "sheets"))
+    files = list_files(spark, folders)
+    if current.tables:
+        seen = current.read("sheet_log").selectExpr("file_id", "(status, length, modified) AS seen")
+        changed = "length != seen.length OR modified != seen.modified"
+        files = files.join(seen, "file_id", "left")
+        files = files.where(f"seen IS NULL OR seen.status = 'unreadable' AND ({changed})")
+    files = materialize(files.drop("seen"), "new-files")
+    waiting = files.count()
+    n_batches = math.ceil(waiting / files_per_batch) if files_per_batch else min(waiting, 1)
+    # A first run without files still publishes, so that readers find empty tables.
+    for number in range(n_batches or not current.tables):
+        batch = files.where(f"pmod(file_id, {n_batches or 1}) = {number}")
+        with revising(current, "sheets") as current:
+            entries = _ingest(current, batch).join(batch.select("file_id", *_STAMP), "file_id")
+            current.write("sheet_log", entries, append=True, keys=["file_id"])
+    return current.read("sheets")
 
 
 def _combine_products(rows: DataFrame, ids: IdBlock) -> DataFrame:
@@ -81,6 +105,10 @@ def _combine_products(rows: DataFrame, ids: IdBlock) -> DataFrame:
     )
 
 
+def _highest_id(products: DataFrame) -> int:
+    return products.selectExpr("coalesce(max(product_id), 0)").first()[0]
+
+
 def stream_product_upsert(
     spark: SparkSession,
     location: str,
@@ -105,11 +133,12 @@ def stream_product_upsert(
                 *dimensions.earliest_attributes(MASTER_ORDER),
             )
         )
-        ids = IdBlock()
-        if "products" in draft.tables:
-            used = draft.read("products").selectExpr("min(product_id)", "max(product_id)")
-            ids = IdBlock.beside(*used.first())
-        upsert(draft, "products", ["product_name"], changes, partial(_combine_products, ids=ids))
+        highest = draft.properties.get("highest_id")
+        if highest is None:
+            highest = _highest_id(draft.read("products")) if "products" in draft.tables else 0
+        combine = partial(_combine_products, ids=IdBlock.beside(highest))
+        written = upsert(draft, "products", ["product_name"], changes, combine).result()
+        draft.properties["highest_id"] = max(highest, _highest_id(written))
 
     feed = table_feed(spark, location, "master_rows", files_per_batch)
     table = process_new_files(feed, output, "products", apply)
@@ -156,6 +185,7 @@ def _combine_baskets(rows: DataFrame) -> DataFrame:
     )
 
 
+@temporary_tables()
 def stream_basket_cost(
     spark: SparkSession,
     location: str,
@@ -183,6 +213,7 @@ def stream_basket_cost(
     return table.selectExpr(*_STORE_DAY, "observations", "items_count", "basket_cost")
 
 
+@temporary_tables()
 def stream_price_alerts(
     spark: SparkSession,
     location: str,

@@ -163,6 +163,33 @@ def test_an_append_keeps_old_rows_and_loads_no_sheet_twice(spark, awkward_tables
     assert {path: path.read_bytes() for path in Path(awkward_tables).iterdir()} == files
 
 
+def test_a_copy_does_not_see_its_source_grow(spark, tmp_path, output):
+    source = tmp_path / "a source [1]"
+    write_table(source, "dim_stores", [{"store_id": 1, "store_name": "S"}])
+    write_table(source, "dim_dates", [{"date_id": 1, "price_date": day(0)}])
+    write_table(source, "dim_products", [{"product_id": 1, "product_name": "Rice"}])
+    (source / "dim_categories.parquet").mkdir()
+    fact = {"date_id": 1, "store_id": 1, "product_id": 1, "price": 10.0}
+    row = {"price_date": day(0), "store_name": "S", "name_1": "Rice", "price_1": "10"}
+    for number, in_facts, in_master in ((1, "one.csv", "late.csv"), (2, "two.csv", "two.csv")):
+        facts = [fact | {"price_id": number, "source_file": in_facts}]
+        write_table(source, "fact_prices", facts, in_facts)
+        write_table(source, "master_rows", [row | {"row_id": number, "source_file": in_master}], in_master)
+        loads.warehouse_append(spark, str(source), output=output)
+    tables = contents(spark, output)
+    assert tuples(tables["fact_prices"], "source_file") == [("late.csv",), ("one.csv",), ("two.csv",)]
+    assert_unique_ids(tables)
+
+
+def test_a_load_records_its_hot_products_so_that_views_read_no_fact(
+    spark, medium_tables, output, as_if_huge
+):
+    loads.warehouse_full_refresh(spark, medium_tables, output=output)
+    warehouse = Warehouse.open(spark, output)
+    broken = warehouse["fact_prices"].where("assert_true(price_id < 0) IS NULL")
+    assert "salt" in physical_plan(views.price_details(warehouse.with_tables(fact_prices=broken)))
+
+
 def test_large_loads_are_partitioned_and_date_filters_prune_them(
     spark, awkward_tables, output, monkeypatch
 ):

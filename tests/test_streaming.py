@@ -10,8 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfgauge import plain_sql
-from shelfgauge.operators import cleaning
-from shelfgauge.plans import ingest, loads, sql_reports
+from shelfgauge.operators import cleaning, loading
+from shelfgauge.plans import baskets, ingest, loads, sql_reports
 from shelfgauge.sources.snapshots import Snapshot
 from shelfgauge.sources.storage import Folder
 from shelfgauge.streaming import batches, jobs
@@ -108,7 +108,7 @@ def test_each_sheet_is_ingested_or_logged_once(spark, medium_tables, tmp_path, o
     assert_same_rows(
         rows, cleaning.clean(raw.union(ingest.workbook_sheet_scan(spark, medium_tables)))
     )
-    skipped = spark.read.parquet(f"{output}/sheets").where("status != 'loaded'")
+    skipped = Snapshot.latest(spark, output).read("sheet_log").where("status != 'loaded'")
     expected = ingest.sheet_file_log(spark, medium_tables).where("status != 'loaded'")
     assert tuples(skipped, "file_id", "status") == tuples(expected, "file_id", "status") != []
 
@@ -124,6 +124,49 @@ def test_sheets_are_picked_up_from_drop_folders_however_old(spark, tmp_path, out
     assert tuples(rows, "product_name", "price") == [("Late", None), ("Tea", 5.0)]
 
 
+def test_an_upload_in_progress_is_ingested_once_it_is_complete(spark, tmp_path, output, stopping):
+    files = {("A", "2026-01-02.csv"): b"", ("A", "2026-01-03.csv"): b"Name\nJam\n"}
+    folders = store_folders(tmp_path, files)
+
+    def run():
+        rows = jobs.stream_sheet_ingest(spark, "", output=output, folders=folders, files_per_batch=1)
+        log = Snapshot.latest(spark, output).read("sheet_log")
+        return tuples(rows, "product_name"), tuples(log, "status")
+
+    assert run() == ([("Jam",)], [("loaded",), ("unreadable",)])
+    store_folders(tmp_path, {("A", "2026-01-02.csv"): b"Name\nTea\n"})
+    with stopping(Folder, "publish_text"):
+        run()
+    assert run() == run() == ([("Jam",), ("Tea",)], [("loaded",), ("loaded",)])
+
+
+@pytest.mark.parametrize(
+    ("job", "report"),
+    [
+        (jobs.stream_daily_store_prices, sql_reports.daily_store_prices),
+        (jobs.stream_basket_cost, baskets.daily_basket_cost),
+    ],
+)
+def test_a_stream_over_plain_tables_resumes_after_an_append_in_place(
+    spark, small_tables, tmp_path, output, monkeypatch, job, report
+):
+    monkeypatch.setattr(loading, "MIN_FACTS_PER_PARTITION", 1)
+    feed = Feed(small_tables, tmp_path / "feed", "fact_prices", files=2)
+    feed.deliver(1)
+    job(spark, feed.location, output=output)
+    feed.deliver(1)
+    loads.warehouse_append(spark, feed.location, output=feed.location)
+    result, expected = job(spark, feed.location, output=output, files_per_batch=9), report(spark, feed.location)
+    assert_same_rows(result.select(expected.columns), expected)
+    assert Snapshot.latest(spark, output).version > 2
+
+
+def test_a_stream_reads_the_shared_and_the_own_facts_of_a_copy(spark, small_tables, output):
+    loads.warehouse_append(spark, small_tables, output=output)
+    streamed = jobs.stream_daily_store_prices(spark, output)
+    assert_same_rows(streamed, sql_reports.daily_store_prices(spark, output))
+
+
 def test_a_batch_writes_only_the_days_that_it_changes(spark, tmp_path, output):
     source = write_prices(tmp_path / "all", [(number, "S", "P", 10) for number in range(4)])
     feed = Feed(source, tmp_path / "feed", "fact_prices", files=1)
