@@ -196,6 +196,12 @@ def mean_costs(costs: DataFrame, stores: StorePair) -> DataFrame:
     )
 
 
+def cost_test(costs: DataFrame, stores: StorePair) -> DataFrame:
+    """One row with Student's test of two stores' daily costs; null where it is undefined."""
+    tested = t_test(mean_costs(costs, stores))
+    return tested.selectExpr("n_a", "n_b", "mean_a", "mean_b", "t_stat", "p_value", "significant")
+
+
 def conclusion(costs: DataFrame, stores: StorePair) -> DataFrame:
     """The cheaper store with saving, t-test and effect size; no row if a store has no basket."""
     means = mean_costs(costs, stores).where("n_a > 0 AND n_b > 0")

@@ -37,9 +37,14 @@ def availability(offers: DataFrame, stores: StorePair) -> DataFrame:
     )
 
 
-def availability_classes(matrix: DataFrame) -> DataFrame:
-    """The number of item brands in each class of `availability`."""
-    return matrix.groupBy("availability").agg(*exprs("count(*) AS brands"))
+def availability_classes(matrix: DataFrame, stores: StorePair) -> DataFrame:
+    """The number of item brands in each of the three classes of `availability`, even if 0."""
+    counts = matrix.selectExpr(
+        "count_if(observations_b = 0) AS a", "count_if(observations_a = 0) AS b", "count(*) AS n"
+    )
+    only_a, only_b = (literal(f"{store} Only") for store in (stores.a, stores.b))
+    classes = f"stack(3, 'Both Stores', n - a - b, {only_a}, a, {only_b}, b)"
+    return counts.selectExpr(f"{classes} AS (availability, brands)")
 
 
 def overlap(offers: DataFrame, stores: StorePair) -> DataFrame:

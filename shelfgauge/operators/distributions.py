@@ -2,7 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfgauge.functions.sql import exprs, literal, partition_by
 from shelfgauge.operators.joins import fits_broadcast
@@ -39,6 +42,28 @@ def describe(
     return merge(counts_as_summary(counts), keys, *picks)
 
 
+def prices_at(counts: DataFrame, ranks: np.ndarray) -> np.ndarray:
+    """The prices at some `ranks`, from 0, among all observations of stored price counts.
+
+    Of counts too large to broadcast, only the rows that hold one of the ranks are collected.
+    """
+    if fits_broadcast(counts):
+        rows = counts.toArrow().sort_by("price")
+        ends = np.cumsum(rows["observations"].to_numpy())
+    else:
+        wanted = np.unique(ranks)
+
+        @F.pandas_udf("boolean")
+        def holds_one(start: pd.Series, end: pd.Series) -> pd.Series:
+            return pd.Series(wanted.searchsorted(start) < wanted.searchsorted(end))
+
+        ranked = _ranked(counts, []).selectExpr("*", "cheaper + observations AS reached")
+        rows = ranked.where(holds_one("cheaper", "reached")).select("price", "reached")
+        rows = rows.toArrow().sort_by("reached")
+        ends = rows["reached"].to_numpy()
+    return rows["price"].to_numpy()[ends.searchsorted(ranks, side="right")]
+
+
 def _ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add group_size and `cheaper`, the group's number of observations before this row."""
     fields = ", ".join([*keys, f"{_SLICE} AS slice_no"])

@@ -1,9 +1,10 @@
 """The filters that dashboards and drill-downs offer."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from shelfgauge.functions.sql import literal
+from shelfgauge.functions.sql import literal, one_of
 from shelfgauge.operators.observations import Observations
 from shelfgauge.sources.warehouse import Warehouse
 
@@ -50,6 +51,23 @@ class PriceFilter:
         return observations
 
 
+@dataclass(frozen=True)
+class BasketFilter:
+    """Which days and staples to look at: the `items`, or all if none is named, but `without`."""
+
+    first_date: date | None = None
+    last_date: date | None = None
+    items: Sequence[str] = ()
+    without: Sequence[str] = ()
+
+    def prune(self, warehouse: Warehouse) -> Warehouse:
+        """The warehouse with only these days, and with only these staples in its basket."""
+        chosen = one_of("item_name", self.items) if self.items else "true"
+        items = warehouse["basket_items"].where(f"{chosen} AND NOT {one_of('item_name', self.without)}")
+        days = PriceFilter(self.first_date, self.last_date)
+        return days.prune(warehouse).with_tables(basket_items=items)
+
+
 def _within(column: str, low: date | float | None, high: date | float | None) -> list[str]:
     ends = ((">=", low), ("<=", high))
     return [f"{column} {sign} {literal(end)}" for sign, end in ends if end is not None]

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgauge.functions.numbers import NOISE, percent
+from shelfgauge.functions.numbers import NOISE, denoised, percent
 from shelfgauge.functions.sql import exprs, literal, partition_by
 from shelfgauge.operators import holt_winters
 from shelfgauge.operators.holt_winters import PERIOD
@@ -20,13 +20,15 @@ from shelfgauge.operators.holt_winters import PERIOD
 MODEL_COLUMNS = ("alpha", "beta", "gamma", "start_state")
 BAND_COLUMNS = ("forecast_date", "days_ahead", "forecast", "lower_bound", "upper_bound")
 
+MIN_DATES = 10
+
 # Half the width of the error band, in standard deviations of the one-day errors.
 BAND_WIDTH = 1.96
 
 _FITTED = f"{holt_winters.MODEL}, current_avg DOUBLE"
 
 
-def fit_models(daily: DataFrame, keys: Sequence[str], min_dates: int = 10) -> DataFrame:
+def fit_models(daily: DataFrame, keys: Sequence[str], min_dates: int = MIN_DATES) -> DataFrame:
     """One model per series of a summary per `keys` and price_date with at least `min_dates` rows.
 
     Days without a row repeat the day before. Beside the model stand last_date and current_avg, the
@@ -82,7 +84,7 @@ def outlook(models: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
         f"{_mean('path')} AS forecast_avg",
         "array_min(path) AS forecast_min",
         "array_max(path) AS forecast_max",
-        f"{percent('forecast_avg - current_avg', 'current_avg')} AS change_pct",
+        f"{denoised(percent('forecast_avg - current_avg', 'current_avg'))} AS change_pct",
         *MODEL_COLUMNS,
     )
 

@@ -7,62 +7,68 @@ instead of a hundred descents.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.sql import literal
-from shelfgauge.operators.summaries import price_counts
-from shelfgauge.sources.scratch import materialize
+from shelfgauge.operators.distributions import prices_at
 
 TREES = 100
 FACTS_PER_TREE = 256
 
 
-def isolation_scores(facts: DataFrame, contamination: float = 0.05, seed: int = 42) -> DataFrame:
-    """Add anomaly_score and is_anomaly to facts that have price_id and price.
-
-    At most the share `contamination` is flagged. The result depends on the seed and the facts, not
-    on how they are partitioned. `facts` is read three times.
-    """
-    if not 0 < contamination < 1:
-        raise ValueError("contamination is a share between 0 and 1")
-    counts = materialize(price_counts(facts), "price-counts")
-    (total,) = counts.selectExpr("sum(observations)").first()
-    if not total:
-        return facts.selectExpr("*", "0.5D AS anomaly_score", "false AS is_anomaly")
-    cuts, scores = _grow_forest(_training_pool(facts, total, seed), seed)
-
-    @F.pandas_udf("double")
-    def score(prices: pd.Series) -> pd.Series:
-        return pd.Series(scores[np.searchsorted(cuts, prices.to_numpy())])
-
-    # `percentile` keeps one entry per distinct score, and the forest has a fixed number of steps.
-    cutoff = f"percentile(score, {literal(1 - contamination)}, observations)"
-    (threshold,) = counts.withColumn("score", score("price")).selectExpr(cutoff).first()
-    scored = facts.withColumn("anomaly_score", score("price"))
-    return scored.selectExpr("*", f"anomaly_score > {literal(threshold)} AS is_anomaly")
-
-
-def _training_pool(facts: DataFrame, total: int, seed: int) -> np.ndarray:
-    """A uniform draw of as many prices as all trees use together: those with the lowest hashes."""
-    size = TREES * FACTS_PER_TREE
-    draws = facts.selectExpr(f"xxhash64({literal(seed)}, price_id) AS draw", "price")
-    if total > 2 * size:
-        # Twice the expected range of the winning hashes; the rest need not leave the scan.
-        draws = draws.where(f"draw < {-(2**63) + 2**64 * 2 * size // total}")
-    return draws.orderBy("draw", "price").limit(size).toArrow()["price"].to_numpy()
-
-
-def _grow_forest(pool: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """All cuts in ascending order, and the score of the prices up to each and above the last."""
-    random = np.random.default_rng(seed)
-    size = min(FACTS_PER_TREE, len(pool))
+@dataclass(frozen=True)
+class IsolationForest:
+    """`score` is the anomaly score of a row's price; prices above `threshold` are anomalies."""
+
+    score: Column
+    threshold: float
+
+    @classmethod
+    def grow(cls, counts: DataFrame, contamination: float, seed: int) -> "IsolationForest":
+        """The forest of stored price counts, flagging at most the share `contamination` of them.
+
+        Every tree has its own draw from all observations. They are drawn by their rank in price,
+        so the forest depends on the seed and the prices, not on how these are partitioned.
+        """
+        if not 0 < contamination < 1:
+            raise ValueError("contamination is a share between 0 and 1")
+        (total,) = counts.selectExpr("sum(observations)").first()
+        if not total:
+            return cls(F.lit(0.5), 0.5)
+        random, size = np.random.default_rng(seed), min(FACTS_PER_TREE, total)
+        ranks = np.sort([random.choice(total, size, replace=False) for _ in range(TREES)])
+        cuts, scores = _step_function(prices_at(counts, ranks), random)
+
+        @F.pandas_udf("double")
+        def score(prices: pd.Series) -> pd.Series:
+            return pd.Series(scores[np.searchsorted(cuts, prices.to_numpy())])
+
+        # `percentile` keeps one entry per distinct score, and the forest has a fixed number of them.
+        cutoff = f"percentile(score, {literal(1 - contamination)}, observations)"
+        (threshold,) = counts.withColumn("score", score("price")).selectExpr(cutoff).first()
+        return cls(score("price"), threshold)
+
+    @property
+    def flags(self) -> Column:
+        """The condition that a row's price is an anomaly."""
+        return self.score > self.threshold
+
+    def scored(self, facts: DataFrame) -> DataFrame:
+        """Add anomaly_score and is_anomaly to rows with a price."""
+        scored = facts.withColumn("anomaly_score", self.score)
+        return scored.selectExpr("*", f"anomaly_score > {literal(self.threshold)} AS is_anomaly")
+
+
+def _step_function(draws: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """All trees' cuts in ascending order, and the score up to each and above the last."""
+    size = draws.shape[1]
     lowest_depth, cuts, changes = 0.0, [], []
-    for _ in range(TREES):
-        prices = np.sort(random.choice(pool, size, replace=False))
+    for prices in draws:
         edges, depths = zip(*_leaves(prices, -math.inf, 0, math.ceil(math.log2(size)), random))
         lowest_depth += depths[0]
         cuts.extend(edges[1:])

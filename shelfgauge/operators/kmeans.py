@@ -1,39 +1,60 @@
-"""K-means with restarts in a handful of passes.
+"""K-means with restarts, all advanced together over all rows.
 
-Heavy-tailed data gives k-means many local optima, and running each restart over all rows would take
-hundreds of passes. Instead Spark condenses the rows into a grid of at most `MAX_CELLS` weighted
-cells, in which, unlike in a sample, every outlier keeps its pull. The restarts compete on that
-grid, and only the winner is iterated to convergence on all rows. Nothing depends on partitioning.
+Heavy-tailed data gives k-means many local optima, so it needs many restarts. They share their
+passes: each seeding step and each Lloyd iteration is one aggregation, from which only a row per
+restart and cluster is collected. Draws are hashes of the rows' keys, so nothing depends on
+partitioning.
 """
 
+import json
+import logging
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
-import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from shelfgauge.functions.sql import exprs, literal
 
-MAX_CELLS = 4_096
-RESTARTS = 50
+log = logging.getLogger(__name__)
+
+RESTARTS = 30
 MAX_ITERATIONS = 300
-# Converged once at most this share of the rows changes cluster.
-SETTLED_SHARE = 0.001
+# A restart has converged once at most this share of the rows changes cluster.
+SETTLED_SHARE = 0.005
+
+
+class NotConvergedError(RuntimeError):
+    """No restart settled within `MAX_ITERATIONS`."""
+
 
+@dataclass
+class _Restart:
+    restart: int
+    centres: list[list[float]] = field(default_factory=list)
+    previous: list[list[float]] | None = None
 
-def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int, seed: int) -> DataFrame:
+
+def with_clusters(
+    rows: DataFrame, key: str, features: Sequence[str], clusters: int, seed: int
+) -> DataFrame:
     """Add cluster_no, counted from 0, to a stored table, by a few of its columns standardised.
 
-    All clusters are used unless there are fewer distinct points.
+    `key` tells the rows apart. All clusters are used unless there are fewer distinct points.
     """
     if clusters < 1:
         raise ValueError("there must be at least one cluster")
     axes = _standardised(rows, features)
-    points = rows.selectExpr(*(f"{axis} AS {name}" for axis, name in zip(axes, features)))
-    cells, weights = _grid(points)
-    if not len(cells):
+    points = rows.selectExpr(
+        f"xxhash64({literal(seed)}, {key}) AS draw",
+        *(f"{axis} AS {name}" for axis, name in zip(axes, features)),
+    )
+    restarts = _seeded(points, features, clusters)
+    if not restarts[0].centres:
         return rows.selectExpr("*", "0 AS cluster_no")
-    centres = _converged(points, _best_start(cells, weights, clusters, seed), clusters)
-    return rows.selectExpr("*", f"{_nearest(axes, centres)}.cluster_no AS cluster_no")
+    best = sorted(_best_centres(points, features, restarts), key=lambda c: [round(x, 9) for x in c])
+    distances = [_distance(axes, map(literal, centre)) for centre in best]
+    return rows.selectExpr("*", f"{_nearest(distances)} AS cluster_no")
 
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> list[str]:
@@ -47,91 +68,91 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> list[str]:
     ]
 
 
-def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of the occupied cells; cells widen away from the centre."""
-    axes, cells_per_unit = points.columns, 8.0
-    while True:
-        index = [f"floor(asinh({axis}) * {literal(cells_per_unit)})" for axis in axes]
-        means = exprs(*(f"avg({axis})" for axis in axes), "count(*)")
-        cells = points.groupBy(*exprs(*index)).agg(*means).take(MAX_CELLS + 1)
-        if len(cells) <= MAX_CELLS:
-            table = np.array(sorted(cells), dtype=float).reshape(-1, 2 * len(axes) + 1)
-            return table[:, len(axes) : -1], table[:, -1]
-        cells_per_unit /= 2
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The centres of the best of `RESTARTS` weighted k-means++ runs, in ascending order."""
-    random, columns = np.random.default_rng(seed), cells.T.copy()
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(columns - np.asarray(centres)[:, :, None]).sum(axis=1)
-
-    def run() -> np.ndarray:
-        centres, odds = [], weights
-        while len(centres) < clusters and odds.any():
-            centres.append(random.choice(cells, p=odds / odds.sum()))
-            odds = weights * distances(centres).min(axis=0)
-        owners = None
-        for _ in range(MAX_ITERATIONS):
-            previous, owners = owners, distances(centres).argmin(axis=0)
-            if np.array_equal(previous, owners):
-                break
-            shares = (owners == np.unique(owners)[:, None]) * weights
-            centres = shares @ cells / shares.sum(axis=1, keepdims=True)
-        return centres
-
-    def cost(centres: np.ndarray) -> float:
-        return round(np.average(distances(centres).min(axis=0), weights=weights), 9)
-
-    best = min((run() for _ in range(RESTARTS)), key=cost)
-    return best[np.lexsort(best.T[::-1].round(9))]
-
-
-def _converged(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray:
-    """Lloyd's algorithm on all points, with one aggregation per iteration."""
-    previous = None
+def _seeded(points: DataFrame, axes: Sequence[str], clusters: int) -> list[_Restart]:
+    """K-means++: each restart draws a point with odds by its squared distance to earlier ones."""
+    restarts = [_Restart(number) for number in range(RESTARTS)]
+    for count in range(clusters):
+        odds = _smallest(_distances(axes, "centres", count)) if count else "1D"
+        uniform = f"(shiftrightunsigned(xxhash64(draw, restart, {count}), 12) + 0.5D) / {2**52}"
+        # Of exponential clocks with these odds as rates, the first to ring is such a draw.
+        clocks = _beside(points, restarts).selectExpr("*", f"{odds} AS odds").where("odds > 1e-20")
+        clocks = clocks.selectExpr("*", f"-ln({uniform}) / odds AS rings")
+        drawn = clocks.groupBy("restart").agg(*exprs(*(f"min_by({x}, rings)" for x in axes))).collect()
+        if len(drawn) < len(restarts):
+            break
+        for number, *point in drawn:
+            restarts[number].centres.append(point)
+    return restarts
+
+
+def _best_centres(points: DataFrame, axes: Sequence[str], restarts: list[_Restart]) -> list:
+    """Lloyd's algorithm for every restart until it settles, and the centres of the cheapest."""
+    settled = []
     for _ in range(MAX_ITERATIONS):
-        found = _clusters_around(points, centres, previous, farthest=len(centres) < clusters)
-        means = np.array([cluster.mean for cluster in found])
-        if len(found) < len(centres):
-            # A centre has lost all its points. Go on without it; the next iteration replaces it.
-            previous, centres = None, means
-            continue
-        if len(centres) < clusters:
-            # Open another cluster at the worst-served point, unless all sit on their centres.
-            distance, *point = max(cluster.farthest for cluster in found)
-            if distance > 1e-20:
-                previous, centres = None, np.vstack([centres, point])
+        found, moving = _clusters_around(points, axes, restarts), []
+        for run in restarts:
+            own = found[run.restart]
+            if len(own) < len(run.centres):
                 continue
-        if sum(c.moved for c in found) <= SETTLED_SHARE * sum(c.size for c in found):
-            # It is the previous partition that has just been shown to agree with its own means.
-            return previous
-        previous, centres = centres, means
-    return centres
+            if run.previous and sum(c.moved for c in own) <= SETTLED_SHARE * sum(c.size for c in own):
+                # It is the previous partition that has just been shown to agree with its own means.
+                settled.append((round(sum(c.cost for c in own), 6), run.restart, run.previous))
+            else:
+                moving.append(_Restart(run.restart, [c.mean for c in own], run.centres))
+        if not (restarts := moving):
+            break
+    if not settled:
+        raise NotConvergedError(f"k-means did not settle in {MAX_ITERATIONS} iterations")
+    if len(settled) < RESTARTS:
+        log.warning("%d k-means restarts lost a cluster or did not settle", RESTARTS - len(settled))
+    return min(settled)[-1]
 
 
 def _clusters_around(
-    points: DataFrame, centres: np.ndarray, previous: np.ndarray | None, *, farthest: bool
-) -> list[Row]:
-    """Per centre, the size and mean of its points and how many of them were elsewhere before."""
-    axes = points.columns
-    before = "-1" if previous is None else f"{_nearest(axes, previous)}.cluster_no"
-    measures = [
+    points: DataFrame, axes: Sequence[str], restarts: list[_Restart]
+) -> dict[int, list[Row]]:
+    """By restart, each cluster's size, mean, cost and number of points that were elsewhere."""
+    count = len(restarts[0].centres)
+    now, before = ([f"{side}_{n}" for n in range(count)] for side in ("now", "before"))
+    distances = _distances(axes, "centres", count) + _distances(axes, "previous", count)
+    measured = _beside(points, restarts).selectExpr(
+        "restart", *axes, *(f"{value} AS {name}" for value, name in zip(distances, now + before))
+    )
+    clusters = measured.selectExpr("*", f"{_nearest(now)} AS cluster_no").groupBy("restart", "cluster_no")
+    measures = exprs(
         "count(*) AS size",
         f"array({', '.join(f'avg({axis})' for axis in axes)}) AS mean",
-        f"count_if(nearest.cluster_no != {before}) AS moved",
-    ]
-    if farthest:
-        measures.append(f"max(struct(nearest.distance, {', '.join(axes)})) AS farthest")
-    assigned = points.selectExpr("*", f"{_nearest(axes, centres)} AS nearest")
-    return sorted(assigned.groupBy("nearest.cluster_no").agg(*exprs(*measures)).collect())
-
-
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> str:
-    """A struct of the squared distance to the nearest centre and that centre's cluster_no."""
-    choices = []
-    for number, centre in enumerate(centres):
-        squares = (f"pow({axis} - {literal(value)}, 2)" for axis, value in zip(axes, centre))
-        choices.append(f"struct({' + '.join(squares)} AS distance, {number} AS cluster_no)")
-    return f"array_min(array({', '.join(choices)}))"
+        f"sum({_smallest(now)}) AS cost",
+        f"count_if(cluster_no != {_nearest(before)}) AS moved",
+    )
+    found = defaultdict(list)
+    for cluster in sorted(clusters.agg(*measures).collect()):
+        found[cluster.restart].append(cluster)
+    return found
+
+
+def _beside(points: DataFrame, restarts: list[_Restart]) -> DataFrame:
+    """Every point once per restart. As one constant, the centres need no new code in each pass."""
+    centres = "ARRAY<ARRAY<DOUBLE>>"
+    shape = f"ARRAY<STRUCT<restart INT, centres {centres}, previous {centres}>>"
+    values = literal(json.dumps([asdict(run) for run in restarts]))
+    return points.selectExpr("*", f"inline(from_json({values}, '{shape}'))")
+
+
+def _distance(axes: Sequence[str], centre) -> str:
+    return " + ".join(f"pow({axis} - {value}, 2)" for axis, value in zip(axes, centre))
+
+
+def _distances(axes: Sequence[str], centres: str, count: int) -> list[str]:
+    """The squared distances to the first `count` points of an array column."""
+    places = range(len(axes))
+    return [_distance(axes, (f"{centres}[{n}][{i}]" for i in places)) for n in range(count)]
+
+
+def _smallest(values: Sequence[str]) -> str:
+    return f"least({', '.join(values)})" if len(values) > 1 else values[0]
+
+
+def _nearest(distances: Sequence[str]) -> str:
+    cases = " ".join(f"WHEN {distance} THEN {number}" for number, distance in enumerate(distances))
+    return f"CASE {_smallest(distances)} {cases} END"

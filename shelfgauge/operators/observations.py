@@ -7,15 +7,16 @@ wanted: summaries aggregate by product id first, and single rows go through a sa
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shelfgauge.functions.sql import exprs, one_of
-from shelfgauge.operators.joins import fits_broadcast, lookup
-from shelfgauge.operators.summaries import merge, summarise
+from shelfgauge.operators.joins import fits_broadcast, lookup, probed_shares
+from shelfgauge.operators.summaries import merge, stored_summaries, summarise
 from shelfgauge.sources.scratch import materialize
-from shelfgauge.sources.warehouse import Warehouse
+from shelfgauge.sources.storage import estimated_bytes
+from shelfgauge.sources.warehouse import HOT_PRODUCTS, Warehouse
 
 FLAT_COLUMNS = ("price_id", "price_date", "store_name", "product_name", "category_name", "price")
 
@@ -28,6 +29,8 @@ _EXTREMES = {
     "last_date": ("max", "price_date"),
 }
 
+_probed_facts: dict[tuple[int, int], dict[int, float]] = {}
+
 
 @dataclass(frozen=True)
 class Observations:
@@ -42,7 +45,7 @@ class Observations:
     warehouse: Warehouse | None = None
     narrowed: bool = False
 
-    def where(self, condition: str) -> "Observations":
+    def where(self, condition: str | Column) -> "Observations":
         """Keep the observations that meet a condition on date, store or price."""
         return replace(self, facts=self.facts.where(condition))
 
@@ -85,9 +88,10 @@ class Observations:
             self.products.selectExpr("product_id", *attributes),
             ["product_id"],
             spread_by="price_id",
-            bound=self._catalogue,
+            bound=self._catalogue if len(attributes) < 2 else self.warehouse["dim_products"],
             # Names are most of the catalogue's size.
             remeasure=self.narrowed or "product_name" not in attributes,
+            known_shares=partial(hot_products, self.warehouse),
         ).selectExpr(*columns)
 
     def summary(self, *keys: str, extremes: Sequence[str] = ()) -> DataFrame:
@@ -95,11 +99,11 @@ class Observations:
         parts = self.parts(*keys, extremes=extremes)
         if not self._aggregates_first(keys):
             return parts
-        return merge(parts, keys, *(f"{_EXTREMES[name][0]}({name}) AS {name}" for name in extremes))
+        return merge(parts, keys, *_merged(extremes))
 
     def parts(self, *keys: str, extremes: Sequence[str] = ()) -> DataFrame:
         """A `summary` that may have several rows per key, for callers that merge it anyway."""
-        taken = [f"{_EXTREMES[name][0]}({_EXTREMES[name][1]}) AS {name}" for name in extremes]
+        taken = _taken(extremes)
         if not self._aggregates_first(keys):
             needed = dict.fromkeys([*keys, "price", *(_EXTREMES[name][1] for name in extremes)])
             return summarise(self.rows(*needed), keys, *taken)
@@ -124,14 +128,19 @@ class Observations:
         names = self._catalogue.groupBy("product_name").agg(*exprs("min(product_id) AS name_key"))
         return self.of_names(names), names
 
-    def reusable(self, *columns: str) -> "Observations":
-        """These observations for a job that reads `columns` of them several times.
-
-        A broadcast join is cheaper to repeat than to store; a shuffled one is stored.
-        """
-        if self.products is None or fits_broadcast(self._catalogue):
-            return self
-        return Observations(materialize(self.rows(*columns), "observations"))
+    def stored_summaries(self, *grains: Sequence[str], extremes: Sequence[str] = ()) -> list[DataFrame]:
+        """One stored `summary` per list of keys, from a single pass that carries no names."""
+        by_id = [self._by_id(grain) for grain in grains]
+        measured = ("price", *(_EXTREMES[name][1] for name in extremes))
+        rows = self.rows(*dict.fromkeys(name for names in (*by_id, measured) for name in names))
+        summaries = stored_summaries(rows, *by_id, extra=_taken(extremes))
+        for place, grain in enumerate(grains):
+            if by_id[place] != list(grain):
+                named = lookup(
+                    summaries[place], self.products, ["product_id"], spread_by=None, bound=self._catalogue
+                )
+                summaries[place] = materialize(merge(named, grain, *_merged(extremes)), "summary")
+        return summaries
 
     def is_empty(self) -> bool:
         """Whether there is no observation. Unless there is none, the first few facts tell."""
@@ -148,6 +157,11 @@ class Observations:
     def _product_columns(self, columns: Sequence[str]) -> list[str]:
         return [name for name in columns if name in self.products.columns]
 
+    def _by_id(self, keys: Sequence[str]) -> list[str]:
+        if self.products is None or "product_name" not in keys:
+            return list(keys)
+        return ["product_id", *(key for key in keys if key not in self.products.columns)]
+
     def _aggregates_first(self, keys: Sequence[str]) -> bool:
         # A product has about one fact per store and day, so a daily grain would not shrink them.
         if self.products is None or "price_date" in keys:
@@ -155,6 +169,25 @@ class Observations:
         return "product_name" in keys or not fits_broadcast(self._catalogue)
 
 
+def _taken(extremes: Sequence[str]) -> list[str]:
+    return [f"{_EXTREMES[name][0]}({_EXTREMES[name][1]}) AS {name}" for name in extremes]
+
+
+def _merged(extremes: Sequence[str]) -> list[str]:
+    return [f"{_EXTREMES[name][0]}({name}) AS {name}" for name in extremes]
+
+
+def hot_products(warehouse: Warehouse) -> dict[int, float]:
+    """The `hot_key_shares` of the facts' product ids: as loads recorded them, or probed once."""
+    if (recorded := warehouse.snapshot.properties.get(HOT_PRODUCTS)) is not None:
+        return {int(key): share for key, share in recorded.items()}
+    facts = warehouse["fact_prices"]
+    version = (facts.semanticHash(), estimated_bytes(facts))
+    if version not in _probed_facts:
+        _probed_facts[version] = probed_shares(facts, ["product_id"], "price_id")
+    return _probed_facts[version]
+
+
 def catalogue_of(warehouse: Warehouse) -> DataFrame:
     """The ids and names of all products: the size bound of anything with a row per product."""
     return warehouse["dim_products"].selectExpr("product_id", "product_name")

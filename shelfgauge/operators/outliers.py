@@ -1,12 +1,13 @@
-"""Prices that do not belong: by interquartile fences and by z-score."""
+"""Prices that do not belong: by interquartile fences, by z-score and by isolation."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfgauge.functions.numbers import NOISE, comparable, percent
+from shelfgauge.functions.numbers import NOISE, comparable, denoised, percent
 from shelfgauge.functions.sql import exprs, literal
 from shelfgauge.operators.distributions import describe
+from shelfgauge.operators.isolation import IsolationForest
 from shelfgauge.operators.joins import fits_broadcast, lookup
 from shelfgauge.operators.observations import FLAT_COLUMNS, Observations
 from shelfgauge.operators.ranking import top, top_per_group
@@ -124,8 +125,17 @@ def z_score_anomalies(
     return rows.selectExpr("*", f"{z_score()} AS z_score").where(beyond("z_score", threshold))
 
 
+def isolation_anomalies(
+    observations: Observations, products: DataFrame, forest: IsolationForest
+) -> DataFrame:
+    """The observations that `forest` flags, with the columns of `z_score_anomalies`."""
+    usual = products.selectExpr("product_name", "avg_price", "std_price")
+    rows = observations.where(forest.flags).of_names(usual).rows(*FLAT_COLUMNS, *usual.columns[1:])
+    return rows.selectExpr("*", f"coalesce({denoised(z_score())}, 0D) AS z_score")
+
+
 def anomaly_breakdown(anomalies: DataFrame) -> DataFrame:
-    """The number, share and largest size of z-score anomalies per category and per store."""
+    """The number, share and largest z-score of anomalies per category and per store."""
     groups = "stack(2, 'category', category_name, 'store', store_name) AS (breakdown, group_name)"
     share = percent("anomalies", "sum(anomalies) OVER (PARTITION BY breakdown)")
     return (
@@ -137,5 +147,5 @@ def anomaly_breakdown(anomalies: DataFrame) -> DataFrame:
 
 
 def strongest(anomalies: DataFrame, count: int = 20) -> DataFrame:
-    """The z-score anomalies that lie farthest out."""
+    """The anomalies that lie farthest out by their z-score."""
     return top(anomalies, count, comparable("abs(z_score)"), ["price_id"])

@@ -1,9 +1,14 @@
 """Segments of products with similar price behaviour."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfgauge.functions.numbers import comparable
+from shelfgauge.functions.sql import literal
 from shelfgauge.operators.distributions import describe
+from shelfgauge.operators.joins import lookup
 from shelfgauge.operators.kmeans import with_clusters
+from shelfgauge.operators.ranking import with_rank
 from shelfgauge.operators.summaries import merge, price_counts
 from shelfgauge.sources.scratch import materialize
 
@@ -43,9 +48,29 @@ def feature_table(listings: DataFrame) -> DataFrame:
 
 
 def clustered(features: DataFrame, clusters: int = 4, seed: int = 42) -> DataFrame:
-    """Each product's `FEATURES` with the cluster_no that k-means gives it."""
-    stored = materialize(features.selectExpr("product_name", *FEATURES), "features")
-    return with_clusters(stored, FEATURES, clusters, seed)
+    """Each product's `FEATURES`, and its category if given, with its cluster_no by k-means."""
+    names = [name for name in ("product_name", "category_name") if name in features.columns]
+    stored = materialize(features.selectExpr(*names, *FEATURES), "features")
+    return with_clusters(stored, "product_name", FEATURES, clusters, seed)
+
+
+def members(products: DataFrame, cluster: int | None = None) -> DataFrame:
+    """All `clustered` products of one cluster or of each, dearest first, with their segment."""
+    chosen = "true" if cluster is None else f"cluster_no = {literal(cluster)}"
+    before = "sum(products) OVER (ORDER BY cluster_no) - products AS before"
+    segments = profiles(products).where(chosen).selectExpr("cluster_no", "segment", before)
+    dearest = F.expr(comparable("price_mean")).desc()
+    ranked = with_rank(products.where(chosen), "cluster_no", dearest, "product_name")
+    return lookup(ranked, materialize(segments, "segments"), ["cluster_no"], spread_by="rank").selectExpr(
+        "cluster_no",
+        "segment",
+        "rank - before + 1 AS rank_no",
+        "product_name",
+        "category_name",
+        "price_mean",
+        "price_std",
+        "price_range",
+    )
 
 
 def profiles(products: DataFrame) -> DataFrame:

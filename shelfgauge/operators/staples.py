@@ -4,13 +4,15 @@ Rules and brand lists are tables that analysts edit. They are applied once per p
 price observation.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from shelfgauge.functions.sql import exprs, literal
 from shelfgauge.functions.text import first_word, stripped, title_case
-from shelfgauge.operators.joins import fits_broadcast, lookup
-from shelfgauge.operators.observations import catalogue_of, located_facts
-from shelfgauge.sources.scratch import materialize, unshuffled_if_tiny
+from shelfgauge.operators.joins import lookup
+from shelfgauge.operators.observations import catalogue_of, hot_products, located_facts
+from shelfgauge.sources.scratch import unshuffled_if_tiny
 from shelfgauge.sources.warehouse import Warehouse
 
 # The rule sets of basket_rules: with many exclusions, with few, and without bulk packs.
@@ -35,13 +37,20 @@ DESCRIPTIVE_WORDS = (
 MAX_COMPILED_TERMS = 256
 _ANCHOR_LENGTH = 4
 
-_FITS = """forall(rule.all_words, word -> contains(name_key, word))
+# Whether the lower-cased name_key has the words that a `rule` asks for.
+WORDS_FIT = """forall(rule.all_words, word -> contains(name_key, word))
     AND (size(rule.any_words) = 0 OR exists(rule.any_words, word -> contains(name_key, word)))
     AND NOT exists(rule.no_words, word -> contains(name_key, word))"""
 
 
 def match_items(products: DataFrame, rules: DataFrame) -> DataFrame:
-    """The item of each product under each rule set: that of the first rule it fits.
+    """The item of each product under each rule set: that of the first rule it fits."""
+    first = "explode(slice(rules, 1, 1).item_name) AS item_name"
+    return fitting_rules(products, rules).selectExpr("* EXCEPT (rules)", first)
+
+
+def fitting_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per product and rule set, the `rules` that it fits in order of precedence, perhaps none.
 
     A product meets only the rules for its own pack size, through an equi-join on it.
     """
@@ -63,11 +72,9 @@ def match_items(products: DataFrame, rules: DataFrame) -> DataFrame:
         f"lower({stripped('unit')}) AS unit_key",
         "lower(product_name) AS name_key",
     )
-    first_fit = f"slice(filter(candidates, rule -> {_FITS}), 1, 1)"
     sized = lookup(keyed, by_pack, ["quantity", "unit_key"], spread_by="product_id", bound=rules)
-    return sized.selectExpr(
-        "product_id", "rule_set", "product_name", f"explode({first_fit}.item_name) AS item_name"
-    )
+    fitting = f"filter(candidates, rule -> {WORDS_FIT}) AS rules"
+    return sized.selectExpr("product_id", "rule_set", "product_name", fitting)
 
 
 def with_brand(
@@ -101,21 +108,26 @@ def _with_listed_brand(named: DataFrame, listed: DataFrame) -> DataFrame:
         )
         found = f"CASE {cases} END" if cases else "string(NULL)"
         return named.selectExpr("*", f"{found} AS listed_brand")
+    first = exprs("min_by(listed_brand, term_id) AS listed_brand")
+    found = contained_terms(named, listed).groupBy("product_id").agg(*first)
+    return named.join(found, "product_id", "left")
+
 
-    # A name can only contain a term if the term's first characters are among its short substrings.
-    # That gives an equi-join; the whole term is then tested against the whole name.
-    substrings = f"""array_distinct(flatten(transform(sequence(0, {_ANCHOR_LENGTH}),
+def contained_terms(products: DataFrame, terms: DataFrame) -> DataFrame:
+    """product_id beside every row of `terms` whose term the upper-cased product name contains.
+
+    A name can only contain a term if the term's first characters are among its short substrings.
+    That gives an equi-join; the whole term is then tested against the whole name.
+    """
+    anchored = terms.selectExpr("*", f"left(term, {_ANCHOR_LENGTH}) AS anchor")
+    (sizes,) = anchored.selectExpr("collect_set(length(anchor))").first()
+    substrings = f"""array_distinct(flatten(transform(array({", ".join(map(str, sizes or [1]))}),
         size -> transform(sequence(1, greatest(length(upper_name), 1)),
                           start -> substring(upper_name, start, size)))))"""
-    probes = named.selectExpr("product_id", "upper_name", f"explode({substrings}) AS anchor")
-    anchored = listed.selectExpr("*", f"left(term, {_ANCHOR_LENGTH}) AS anchor")
-    found = (
-        lookup(probes, anchored, ["anchor"], spread_by="product_id")
-        .where("contains(upper_name, term)")
-        .groupBy("product_id")
-        .agg(*exprs("min_by(listed_brand, term_id) AS listed_brand"))
-    )
-    return named.join(found, "product_id", "left")
+    probes = products.selectExpr("product_id", "upper(product_name) AS upper_name")
+    probes = probes.selectExpr("*", f"explode({substrings}) AS anchor")
+    found = lookup(probes, anchored, ["anchor"], spread_by="product_id")
+    return found.where("contains(upper_name, term)").drop("anchor", "upper_name")
 
 
 def staple_products(
@@ -159,7 +171,7 @@ def screened_facts(
 ) -> DataFrame:
     """All facts of staples with their range_check and, if asked, short-list brand and name."""
     staples = staple_products(warehouse, rule_set, SHORT_LIST if brands else None, names=names)
-    return range_checked(_facts_of(warehouse, with_price_range(staples, warehouse["basket_items"])))
+    return range_checked(facts_of(warehouse, with_price_range(staples, warehouse["basket_items"])))
 
 
 def basket_facts(
@@ -169,21 +181,24 @@ def basket_facts(
     return plausible(screened_facts(warehouse, rule_set, brands=brands, names=names))
 
 
-def single_pack_facts(warehouse: Warehouse, *, listed: bool = False) -> DataFrame:
-    """The facts of the brand study: single packs at any positive price, branded by the long list.
+def single_pack_facts(warehouse: Warehouse) -> DataFrame:
+    """The facts of the brand study: single packs at any positive price, branded by the long list."""
+    staples = staple_products(warehouse, PIECE, LONG_LIST)
+    facts = facts_of(warehouse, staples).where("price > 0")
+    return facts.selectExpr("price_id", "price_date", "store_name", *staples.columns, "price")
 
-    Facts that are not only summarised but also `listed` get their product_name. If their join is a
-    shuffle, they are then stored so that it runs only once.
-    """
-    staples = staple_products(warehouse, PIECE, LONG_LIST, names=listed)
-    facts = _facts_of(warehouse, staples).where("price > 0")
-    facts = facts.selectExpr("price_id", "price_date", "store_name", *staples.columns, "price")
-    if listed and not fits_broadcast(catalogue_of(warehouse)):
-        return materialize(facts, "single-packs")
-    return facts
+
+def with_product_names(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Put product_name after the product_id of those facts that are to be listed."""
+    shares = partial(hot_products, warehouse)
+    catalogue, columns = catalogue_of(warehouse), list(facts.columns)
+    columns.insert(columns.index("product_id") + 1, "product_name")
+    named = lookup(facts, catalogue, ["product_id"], spread_by="price_id", known_shares=shares)
+    return named.select(columns)
 
 
-def _facts_of(warehouse: Warehouse, staples: DataFrame) -> DataFrame:
+def facts_of(warehouse: Warehouse, staples: DataFrame) -> DataFrame:
+    """The facts of some products, with their date, their store and the columns of `staples`."""
     return lookup(
         located_facts(warehouse),
         staples,
@@ -191,6 +206,7 @@ def _facts_of(warehouse: Warehouse, staples: DataFrame) -> DataFrame:
         spread_by="price_id",
         bound=catalogue_of(warehouse),
         remeasure=True,
+        known_shares=partial(hot_products, warehouse),
     )
 
 

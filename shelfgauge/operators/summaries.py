@@ -29,12 +29,15 @@ def summarise(rows: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*exprs(*_MEASURES, *extra))
 
 
-def stored_summaries(rows: DataFrame, *grains: Sequence[str]) -> list[DataFrame]:
+def stored_summaries(
+    rows: DataFrame, *grains: Sequence[str], extra: Sequence[str] = ()
+) -> list[DataFrame]:
     """One stored summary per list of keys, all from a single pass over `rows`."""
     if len(grains) == 1:
-        return [materialize(summarise(rows, grains[0]), "summary")]
+        return [materialize(summarise(rows, grains[0], *extra), "summary")]
     keys = list(dict.fromkeys(key for grain in grains for key in grain))
-    grouped = rows.groupingSets(grains, *keys).agg(*exprs("grouping_id() AS grain", *_MEASURES))
+    measures = exprs("grouping_id() AS grain", *_MEASURES, *extra)
+    grouped = rows.groupingSets(grains, *keys).agg(*measures)
     stored = materialize(grouped, "summaries")
     summaries = []
     for grain in grains:

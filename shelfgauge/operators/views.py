@@ -8,16 +8,21 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from shelfgauge.functions.numbers import plain_decimal
+from shelfgauge.operators.joins import lookup
 from shelfgauge.operators.observations import all_prices, store_days
-from shelfgauge.operators.ranking import labelled
+from shelfgauge.operators.ranking import labelled, top
 from shelfgauge.operators.summaries import PRICE_LEVELS, merge
 from shelfgauge.schemas import WAREHOUSE_TABLES
+from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 LISTING = ("product_name", "category_name", "store_name")
 
+# The first facts pass through one task. If so many are not enough, all facts are joined instead.
+_MAX_FIRST_FACTS = 100_000
+
 # The names belong to the session, which threads that work on different warehouses may share.
 _SESSION_NAMES = threading.RLock()
 
@@ -50,6 +55,23 @@ def price_details(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def first_price_details(warehouse: Warehouse, count: int) -> DataFrame:
+    """The `count` rows of `price_details` with the lowest ids.
+
+    Only the first facts are joined, and more of them if too few have all their references.
+    """
+    wanted = 2 * count + 10
+    while wanted <= _MAX_FIRST_FACTS:
+        first = materialize(warehouse["fact_prices"].orderBy("price_id").limit(wanted), "first-facts")
+        products = lookup(warehouse["dim_products"], first, ["product_id"], "left_semi", spread_by=None)
+        few = warehouse.with_tables(fact_prices=first, dim_products=materialize(products, "products"))
+        if price_details(few).count() >= count or first.count() < wanted:
+            warehouse = few
+            break
+        wanted *= 30
+    return top(price_details(warehouse), count, "price_id", [], lowest=True)
+
+
 def daily_store_prices(warehouse: Warehouse) -> DataFrame:
     """The price levels per date and store."""
     keys = ("price_date", "store_name")

@@ -14,7 +14,7 @@ from shelfgauge.operators.outliers import IQR_REACH, Fences
 from shelfgauge.operators.ranking import top
 from shelfgauge.operators.significance import StorePair
 from shelfgauge.operators.summaries import summarise
-from shelfgauge.sources.scratch import materialize
+from shelfgauge.sources.scratch import materialize, temporary_tables
 from shelfgauge.sources.snapshots import publishing
 from shelfgauge.sources.warehouse import Warehouse
 
@@ -78,6 +78,7 @@ def item_store_imbalance(spark: SparkSession, location: str) -> DataFrame:
     return brands.imbalance(materialize(_single_pack_offers(spark, location), "offers"))
 
 
+@temporary_tables()
 def brand_price_outliers(
     spark: SparkSession, location: str, *, reach: float = IQR_REACH, output: str | None = None
 ) -> DataFrame:
@@ -86,12 +87,13 @@ def brand_price_outliers(
     Each staple, store and brand has its own fences. At `output` go outliers and kept_facts, which
     together are all single-pack facts, and outlier_summary.
     """
-    facts = staples.single_pack_facts(Warehouse.open(spark, location), listed=True)
-    fences = Fences(facts, OFFER, reach)
+    warehouse = Warehouse.open(spark, location)
+    fences = Fences(staples.single_pack_facts(warehouse), OFFER, reach)
     with publishing(spark, output, "brand_price_outliers") as draft:
-        draft.write("kept_facts", fences.kept_facts())
+        draft.write("kept_facts", staples.with_product_names(fences.kept_facts(), warehouse))
         draft.write("outlier_summary", fences.removed_summary())
-        outliers = draft.write("outliers", fences.removed_facts())
+        removed = staples.with_product_names(fences.removed_facts(), warehouse)
+        outliers = draft.write("outliers", removed)
     return outliers.result().selectExpr("price_id", *OFFER, "price", "lower_fence", "upper_fence")
 
 
@@ -132,7 +134,7 @@ def brand_availability_matrix(
     offers = _fences(spark, location, stores).kept_summary()
     with publishing(spark, output, "brand_availability_matrix") as draft:
         matrix = draft.write("availability", brands.availability(offers, stores)).result()
-        draft.write("availability_classes", brands.availability_classes(matrix))
+        draft.write("availability_classes", brands.availability_classes(matrix, stores))
     return matrix
 
 
@@ -142,8 +144,9 @@ def unusual_item_prices(spark: SparkSession, location: str, *, count: int = 10)
     A multipack that is its brand's only product passes the fences, but stands out here.
     """
     keys = ["item_name", "store_name"]
-    fences = Fences(staples.single_pack_facts(Warehouse.open(spark, location), listed=True), OFFER)
-    return fences.highest_kept(keys, count).selectExpr(
+    warehouse = Warehouse.open(spark, location)
+    highest = Fences(staples.single_pack_facts(warehouse), OFFER).highest_kept(keys, count)
+    return staples.with_product_names(highest, warehouse).selectExpr(
         *keys, "rank_no", "price_id", "product_name", "brand", "price", "avg_price", "median_price"
     )
 

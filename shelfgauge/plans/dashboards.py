@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge.concurrency import concurrently
-from shelfgauge.functions.sql import one_of
+from shelfgauge.functions.sql import literal, one_of
 from shelfgauge.operators import (
     baskets,
     brands,
@@ -28,19 +28,24 @@ from shelfgauge.operators import (
 )
 from shelfgauge.operators.baskets import ITEM_DAY
 from shelfgauge.operators.brands import OFFER
-from shelfgauge.operators.filters import PriceFilter
-from shelfgauge.operators.observations import FLAT_COLUMNS, Observations, shelf_prices
+from shelfgauge.operators.dimensions import IdBlock
+from shelfgauge.operators.filters import BasketFilter, PriceFilter
+from shelfgauge.operators.isolation import IsolationForest
+from shelfgauge.operators.observations import Observations, shelf_prices
+from shelfgauge.operators.ranking import labelled
 from shelfgauge.operators.significance import StorePair
-from shelfgauge.operators.summaries import merge, price_counts, stored_summaries
+from shelfgauge.operators.summaries import PRICE_LEVELS, merge, stored_summaries
 from shelfgauge.operators.views import LISTING
-from shelfgauge.schemas import TABLES
-from shelfgauge.sources.csv_files import read_csv
-from shelfgauge.sources.scratch import materialize, materialize_all
+from shelfgauge.sources.master_files import read_master_file
+from shelfgauge.sources.scratch import materialize, temporary_tables
 from shelfgauge.sources.snapshots import Draft, publishing
 from shelfgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The view that `basket_dashboard_panels` shows when given no filter.
+WINTER_WITHOUT_TEA = BasketFilter(date(2025, 12, 1), date(2026, 2, 15), without=["Tea Leaves 250g"])
+
 
 class NoDataError(RuntimeError):
     """A dashboard has nothing to show; the tables of its last refresh stay in place."""
@@ -59,6 +64,20 @@ class ForecastChoice:
             raise ValueError("forecast either a category or a product")
 
 
+@dataclass(frozen=True)
+class AnomalyChoice:
+    """Anomalies by 'zscore' beyond `threshold`, or the share `contamination` by 'isolation'."""
+
+    method: str = "zscore"
+    threshold: float = outliers.Z_THRESHOLD
+    contamination: float = 0.05
+    seed: int = 42
+
+    def __post_init__(self):
+        if self.method not in ("zscore", "isolation"):
+            raise ValueError(f"anomalies are found by zscore or isolation, not {self.method}")
+
+
 @dataclass(frozen=True)
 class TrendChoice:
     """The item and store that the basket dashboard follows; None is the first by name."""
@@ -68,6 +87,7 @@ class TrendChoice:
     horizon: int = 14
 
 
+@temporary_tables()
 def price_dashboard_refresh(
     spark: SparkSession,
     location: str,
@@ -77,21 +97,24 @@ def price_dashboard_refresh(
     stores: StorePair = StorePair(),
     master_file: str | None = None,
     forecast: ForecastChoice = ForecastChoice(),
+    anomalies: AnomalyChoice = AnomalyChoice(),
     clusters: int = 4,
-    threshold: float = outliers.Z_THRESHOLD,
 ) -> DataFrame:
     """Refresh the general price dashboard and return its headline figures.
 
     `filters` applies to every table. If the warehouse is missing or has no shelf prices, the rows
-    come from the CSV `master_file` instead.
+    come from the CSV `master_file` instead. The facts are read three times and never stored: for
+    all summaries, for the store correlation and for the anomalies.
     """
     prices = filters.apply(_dashboard_prices(spark, location, filters, master_file))
-    prices = prices.reusable(*FLAT_COLUMNS)
-    days, listings, counts = materialize_all(
-        days=prices.summary("price_date", "store_name", "category_name"),
-        listings=prices.summary(*LISTING, extremes=["first_date", "last_date"]),
-        counts=price_counts(prices.rows("store_name", "price"), ["store_name"]),
+    chosen = "false" if forecast.product is None else one_of("product_name", [forecast.product])
+    days, listings, counts = prices.with_product_columns(f"{chosen} AS is_chosen").stored_summaries(
+        ["price_date", "store_name", "category_name", "is_chosen"],
+        LISTING,
+        ["store_name", "price"],
+        extremes=["first_id", "first_date", "last_date"],
     )
+    counts = counts.select("store_name", "price", "observations")
     # Only rows of a master file can lack a name.
     named = listings.where("product_name IS NOT NULL")
     products = merge(named, ["product_name"])
@@ -99,16 +122,17 @@ def price_dashboard_refresh(
         headline = draft.write("headline", market.headline(listings))
         concurrently(
             spark,
-            lambda: _write_segments(draft, products, clusters),
+            lambda: _write_segments(draft, named, clusters),
             lambda: _write_trends(draft, days),
             lambda: _write_comparisons(draft, prices, named, days, stores),
-            lambda: _write_anomalies(draft, prices, products, threshold),
+            lambda: _write_anomalies(draft, prices, products, counts, anomalies),
             lambda: _write_distributions(draft, products, counts),
-            lambda: _write_forecast(draft, prices, days, forecast),
+            lambda: _write_forecast(draft, days, forecast),
         )
     return headline.result()
 
 
+@temporary_tables()
 def basket_dashboard_refresh(
     spark: SparkSession,
     location: str,
@@ -129,9 +153,7 @@ def basket_dashboard_refresh(
     warehouse = Warehouse.open(spark, location)
     if not warehouse.exists():
         raise NoDataError(f"there is no warehouse at {location}")
-    chosen = one_of("item_name", items) if items else "true"
-    warehouse = PriceFilter(first_date, last_date).prune(warehouse)
-    warehouse = warehouse.with_tables(basket_items=warehouse["basket_items"].where(chosen))
+    warehouse = BasketFilter(first_date, last_date, items).prune(warehouse)
     item_days, offers, products = stored_summaries(
         staples.basket_facts(warehouse, staples.BROAD, brands=True, names=True),
         ITEM_DAY,
@@ -150,12 +172,49 @@ def basket_dashboard_refresh(
             lambda: _write_item_trend(draft, item_days, trend, window),
             lambda: _write_costs(draft, costs, window),
             lambda: _write_brands(draft, offers, stores),
+            lambda: _write_panels(draft, costs, offers, stores),
             lambda: draft.write("headline", baskets.headline(item_days, offers)),
             lambda: draft.write("overview", baskets.store_overview(costs, offers, products)),
         )
     return draft.read("overview")
 
 
+@temporary_tables()
+def basket_dashboard_panels(
+    spark: SparkSession,
+    location: str,
+    *,
+    output: str | None = None,
+    filters: BasketFilter = WINTER_WITHOUT_TEA,
+    stores: StorePair = StorePair(),
+) -> DataFrame:
+    """Refresh five panels of the basket dashboard by themselves, and return all their figures.
+
+    The tables ttest, cost_histogram, item_prices, brand_counts and availability go to `output`. A
+    returned row is one metric of one panel; names that do not apply to it are null.
+    """
+    warehouse = filters.prune(Warehouse.open(spark, location))
+    facts = staples.basket_facts(warehouse, staples.BROAD, brands=True)
+    item_days, offers = stored_summaries(facts, ITEM_DAY, OFFER)
+    with publishing(spark, output, "basket_dashboard_panels") as draft:
+        _write_panels(draft, baskets.daily_costs(item_days), offers, stores)
+
+    def figures(panel: str, *metrics: str) -> DataFrame:
+        table = draft.read(panel)
+        names = (n if n in table.columns else f"string(NULL) AS {n}" for n in OFFER[:2])
+        stacked = f"stack({len(metrics)}, {', '.join(metrics)}) AS (metric, metric_value)"
+        return table.selectExpr(*names, stacked)
+
+    metrics = {
+        "item_prices": ["'avg_price', avg_price"],
+        "brand_counts": ["'brands', double(brands)"],
+        "cost_histogram": ["concat('bin_', bin_no), double(days)"],
+        "availability": ["availability, double(brands)"],
+        "ttest": ["'t_stat', t_stat", "'p_value', p_value"],
+    }
+    return labelled("panel", **{panel: figures(panel, *own) for panel, own in metrics.items()})
+
+
 def _dashboard_prices(
     spark: SparkSession, location: str, filters: PriceFilter, master_file: str | None
 ) -> Observations:
@@ -164,8 +223,9 @@ def _dashboard_prices(
         return shelf_prices(filters.prune(warehouse))
     if master_file:
         log.warning("no prices in a warehouse at %s; using %s", location, master_file)
-        rows = cleaning.plain_prices(read_csv(spark, master_file, TABLES["master_rows"]))
-        rows = materialize(rows.withColumnRenamed("row_id", "price_id"), "master-rows")
+        rows = cleaning.plain_prices(read_master_file(spark, master_file))
+        rows = rows.dropna(subset=["price_date", "store_name"])
+        rows = materialize(rows.selectExpr(f"{IdBlock().next_id} AS price_id", "*"), "master-rows")
         if not rows.isEmpty():
             return Observations(rows)
     raise NoDataError(f"neither a warehouse at {location} nor a master file has any prices")
@@ -191,10 +251,16 @@ def _write_comparisons(
 
 
 def _write_anomalies(
-    draft: Draft, prices: Observations, products: DataFrame, threshold: float
+    draft: Draft, prices: Observations, products: DataFrame, counts: DataFrame, how: AnomalyChoice
 ) -> None:
-    found = draft.write("anomalies", outliers.z_score_anomalies(prices, products, threshold))
-    draft.write("anomaly_report", outliers.anomaly_breakdown(found.result()))
+    if how.method == "isolation":
+        forest = IsolationForest.grow(counts, how.contamination, how.seed)
+        found = outliers.isolation_anomalies(prices, products, forest)
+    else:
+        found = outliers.z_score_anomalies(prices, products, how.threshold)
+    found = draft.write("anomalies", found).result()
+    draft.write("anomaly_report", outliers.anomaly_breakdown(found))
+    draft.write("strongest_anomalies", outliers.strongest(found))
 
 
 def _write_distributions(draft: Draft, products: DataFrame, counts: DataFrame) -> None:
@@ -203,24 +269,34 @@ def _write_distributions(draft: Draft, products: DataFrame, counts: DataFrame) -
     draft.write("price_histogram", distributions.histogram(counts, bins=50))
 
 
-def _write_segments(draft: Draft, products: DataFrame, clusters: int) -> None:
-    members = segments.clustered(segments.with_features(products), clusters)
+def _write_segments(draft: Draft, listings: DataFrame, clusters: int) -> None:
+    members = segments.clustered(segments.feature_table(listings), clusters)
     draft.write("product_segments", members)
     draft.write("segment_profiles", segments.profiles(members))
 
 
-def _write_forecast(
-    draft: Draft, prices: Observations, days: DataFrame, choice: ForecastChoice
-) -> None:
-    if choice.product is not None:
-        key = "product_name"
-        daily = prices.where_product(one_of(key, [choice.product])).summary(key, "price_date")
+def _write_forecast(draft: Draft, days: DataFrame, choice: ForecastChoice) -> None:
+    if choice.product is None:
+        name, days = "category_name", _chosen_or_first(days, category_name=choice.category)
     else:
-        key = "category_name"
-        daily = merge(_chosen_or_first(days, category_name=choice.category), [key, "price_date"])
-    models = forecasts.fit_models(daily.withColumnRenamed(key, "series_name"), ["series_name"])
-    ahead = forecasts.daily_forecasts(models, choice.horizon)
+        name, days = literal(choice.product), days.where("is_chosen")
+    daily = merge(days.selectExpr("*", f"{name} AS series_name"), ["series_name", "price_date"])
+    model = materialize(forecasts.fit_models(daily, ["series_name"]), "model")
+    ahead = forecasts.daily_forecasts(model, choice.horizon)
     draft.write("forecast", ahead.selectExpr("series_name", "current_avg", *forecasts.BAND_COLUMNS))
+    draft.write("forecast_summary", forecasts.outlook(model, ["series_name"], choice.horizon))
+    if model.isEmpty():
+        log.warning("%s has too few dates for a forecast; it needs %d", choice, forecasts.MIN_DATES)
+
+
+def _write_panels(draft: Draft, costs: DataFrame, offers: DataFrame, stores: StorePair) -> None:
+    item_prices = merge(offers, ["item_name", "store_name"])
+    draft.write("ttest", baskets.cost_test(costs, stores))
+    draft.write("cost_histogram", baskets.cost_histogram(costs, bins=20))
+    draft.write("item_prices", item_prices.selectExpr("item_name", "store_name", *PRICE_LEVELS))
+    draft.write("brand_counts", brands.variety(offers))
+    matrix = brands.availability(offers, stores)
+    draft.write("availability", brands.availability_classes(matrix, stores))
 
 
 def _write_costs(draft: Draft, costs: DataFrame, window: int) -> None:

@@ -1,19 +1,26 @@
 """Anomalies, segments and forecasts of the shelf prices."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge.functions.numbers import comparable
-from shelfgauge.operators import forecasts, isolation, outliers, segments, staples
+from shelfgauge.functions.sql import one_of
+from shelfgauge.operators import forecasts, outliers, segments, staples
 from shelfgauge.operators.baskets import ITEM_DAY
-from shelfgauge.operators.forecasts import BAND_COLUMNS, MODEL_COLUMNS
-from shelfgauge.operators.observations import Observations, shelf_prices
+from shelfgauge.operators.forecasts import BAND_COLUMNS, MIN_DATES, MODEL_COLUMNS
+from shelfgauge.operators.isolation import IsolationForest
+from shelfgauge.operators.joins import lookup
+from shelfgauge.operators.observations import FLAT_COLUMNS, Observations, shelf_prices
 from shelfgauge.operators.outliers import Z_THRESHOLD
 from shelfgauge.operators.ranking import top_per_group
-from shelfgauge.operators.summaries import summarise
-from shelfgauge.sources.scratch import materialize
+from shelfgauge.operators.summaries import price_counts, summarise
+from shelfgauge.sources.scratch import materialize, temporary_tables
 from shelfgauge.sources.snapshots import publishing
 from shelfgauge.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def zscore_anomalies(
     spark: SparkSession, location: str, *, threshold: float = Z_THRESHOLD
@@ -48,9 +55,44 @@ def isolation_forest_anomalies(
     spark: SparkSession, location: str, *, contamination: float = 0.05, seed: int = 42
 ) -> DataFrame:
     """Score how rare each price is with an isolation forest and flag the rarest share."""
-    columns = ("price_id", "price")
-    facts = _prices(spark, location).reusable(*columns).rows(*columns)
-    return isolation.isolation_scores(facts, contamination, seed)
+    facts = _prices(spark, location).rows("price_id", "price")
+    with temporary_tables():
+        counts = materialize(price_counts(facts), "price-counts")
+        return IsolationForest.grow(counts, contamination, seed).scored(facts)
+
+
+@temporary_tables()
+def isolation_anomaly_report(
+    spark: SparkSession,
+    location: str,
+    *,
+    contamination: float = 0.05,
+    seed: int = 42,
+    output: str | None = None,
+) -> DataFrame:
+    """Report the isolation forest's anomalies in full, and where they concentrate.
+
+    Each has its z-score within its product, the numbers of anomalies in its category and its store,
+    and a top_rank if it is among the 20 that lie farthest out. The tables anomalies, by_category,
+    by_store and strongest_anomalies go to `output`.
+    """
+    _check_range("contamination", contamination, 0.01, 0.2)
+    prices = _prices(spark, location)
+    products, counts = prices.stored_summaries(["product_name"], ["price"])
+    forest = IsolationForest.grow(counts.select("price", "observations"), contamination, seed)
+    with publishing(spark, output, "isolation_anomaly_report") as draft:
+        found = outliers.isolation_anomalies(prices, products, forest)
+        found = draft.write("anomalies", found).result()
+        draft.write("strongest_anomalies", outliers.strongest(found))
+        for group in ("category", "store"):
+            totals = found.groupBy(f"{group}_name").count()
+            draft.write(f"by_{group}", totals.withColumnRenamed("count", f"{group}_anomalies"))
+    for group in ("category", "store"):
+        found = lookup(found, draft.read(f"by_{group}"), [f"{group}_name"], spread_by="price_id")
+    ranks = draft.read("strongest_anomalies").selectExpr("price_id", "rank_no AS top_rank")
+    return lookup(found, ranks, ["price_id"], "left", spread_by=None).selectExpr(
+        *FLAT_COLUMNS, "avg_price", "z_score", "category_anomalies", "store_anomalies", "top_rank"
+    )
 
 
 def product_price_features(spark: SparkSession, location: str) -> DataFrame:
@@ -83,17 +125,46 @@ def segment_top_products(
     return top_per_group(members, ["cluster_no"], count, order)
 
 
+def segment_members(
+    spark: SparkSession,
+    location: str,
+    *,
+    clusters: int = 4,
+    cluster: int | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """List all products of one segment or of each, dearest first, with their category."""
+    _check_range("clusters", clusters, 2, 8)
+    _check_range("cluster", cluster or 0, 0, clusters - 1)
+    features = product_price_features(spark, location)
+    return segments.members(segments.clustered(features, clusters, seed), cluster)
+
+
 def product_price_forecast(spark: SparkSession, location: str, *, horizon: int = 30) -> DataFrame:
     """Forecast every product seen on ten dates, with trend, weekly pattern and an error band.
 
     Each row carries its Holt-Winters model, so a forecast can be audited or continued.
     """
-    prices, names = _prices(spark, location).with_name_keys()
-    models = forecasts.fit_models(prices.summary("name_key", "price_date"), ["name_key"])
-    days = forecasts.daily_forecasts(models.join(names, "name_key"), horizon)
+    days = forecasts.daily_forecasts(_product_models(_prices(spark, location)), horizon)
     return days.selectExpr("product_name", *BAND_COLUMNS, *MODEL_COLUMNS)
 
 
+def product_price_outlook(
+    spark: SparkSession, location: str, *, product: str | None = None, horizon: int = 30
+) -> DataFrame:
+    """Sum up the forecast of every product seen on ten dates, or of one, against its last week."""
+    _check_range("horizon", horizon, 7, 90)
+    prices = _prices(spark, location)
+    if product is None:
+        return forecasts.outlook(_product_models(prices), ["product_name"], horizon)
+    chosen = prices.where_product(one_of("product_name", [product]))
+    daily = chosen.summary("product_name", "price_date")
+    model = materialize(forecasts.fit_models(daily, ["product_name"]), "model")
+    if model.isEmpty():
+        log.warning("%r has too few dates for a forecast; it needs %d", product, MIN_DATES)
+    return forecasts.outlook(model, ["product_name"], horizon)
+
+
 def category_price_outlook(
     spark: SparkSession, location: str, *, horizon: int = 30, output: str | None = None
 ) -> DataFrame:
@@ -126,5 +197,16 @@ def item_store_forecast(spark: SparkSession, location: str, *, horizon: int = 14
     return forecasts.item_forecasts(summarise(facts, ITEM_DAY), horizon)
 
 
+def _product_models(prices: Observations) -> DataFrame:
+    prices, names = prices.with_name_keys()
+    models = forecasts.fit_models(prices.summary("name_key", "price_date"), ["name_key"])
+    return models.join(names, "name_key")
+
+
+def _check_range(name: str, value: float, lowest: float, highest: float) -> None:
+    if not lowest <= value <= highest:
+        raise ValueError(f"{name} must be from {lowest} to {highest}, not {value}")
+
+
 def _prices(spark: SparkSession, location: str) -> Observations:
     return shelf_prices(Warehouse.open(spark, location))

@@ -53,7 +53,7 @@ def product_store_prices(spark: SparkSession, location: str) -> DataFrame:
 
 def price_details_preview(spark: SparkSession, location: str, *, count: int = 20) -> DataFrame:
     """Show the first loaded observations in full, to check a load by eye."""
-    return top(price_details(spark, location), count, "price_id", [], lowest=True)
+    return views.first_price_details(Warehouse.open(spark, location), count)
 
 
 def latest_daily_prices(spark: SparkSession, location: str, *, count: int = 30) -> DataFrame:

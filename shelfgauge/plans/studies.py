@@ -14,11 +14,12 @@ from shelfgauge.operators.outliers import Fences
 from shelfgauge.operators.significance import StorePair
 from shelfgauge.operators.staples import BROAD, STRICT
 from shelfgauge.operators.summaries import stored_summaries
-from shelfgauge.sources.scratch import materialize
+from shelfgauge.sources.scratch import materialize, temporary_tables
 from shelfgauge.sources.snapshots import publishing
 from shelfgauge.sources.warehouse import Warehouse
 
 
+@temporary_tables()
 def basket_study(
     spark: SparkSession,
     location: str,
@@ -53,6 +54,7 @@ def basket_study(
     return conclusion.result()
 
 
+@temporary_tables()
 def brand_study(
     spark: SparkSession,
     location: str,
@@ -65,12 +67,14 @@ def brand_study(
     The comparison, the overlap of brands, the weighted comparison, the removed outliers and three
     short reports on them go to `output` as CSV.
     """
-    fences = Fences(staples.single_pack_facts(Warehouse.open(spark, location), listed=True), OFFER)
+    warehouse = Warehouse.open(spark, location)
+    fences = Fences(staples.single_pack_facts(warehouse), OFFER)
     with publishing(spark, output, "brand_study") as draft:
-        draft.write("removed_outliers", fences.removed_facts(), file_format="csv")
+        removed = staples.with_product_names(fences.removed_facts(), warehouse)
+        draft.write("removed_outliers", removed, file_format="csv")
         draft.write("outlier_report", fences.tally("store_name"), file_format="csv")
 
-        offers = materialize(fences.kept_summary(), "offers")
+        offers = materialize(fences.kept_summary(), "offers", lasting=True)
         overlap = brands.overlap(offers, stores)
         comparison = brands.common_brand_prices(offers, stores, count_brands=True)
         draft.write("brand_overlap", overlap, file_format="csv")
@@ -83,6 +87,7 @@ def brand_study(
     return comparison
 
 
+@temporary_tables()
 def store_verdict(
     spark: SparkSession,
     location: str,

@@ -1,19 +1,32 @@
 """The dashboard refreshes: their tables, filters, fallback and refusals."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from shelfgauge.operators.filters import PriceFilter
+from shelfgauge.operators.filters import BasketFilter, PriceFilter
 from shelfgauge.plans import brands, ingest, models, stores, studies
 from shelfgauge.plans.dashboards import (
+    AnomalyChoice,
     ForecastChoice,
     NoDataError,
     TrendChoice,
+    basket_dashboard_panels,
     basket_dashboard_refresh,
     price_dashboard_refresh,
 )
 from shelfgauge.sources.snapshots import Snapshot
-from tests.helpers import assert_matches_plain_sql, assert_same_rows, records, run_sql, tuples
-from tests.samples import day, write_prices
+from tests.helpers import (
+    assert_matches_plain_sql,
+    assert_same_rows,
+    physical_plan,
+    records,
+    run_sql,
+    tuples,
+)
+from tests.samples import day, store_folders, write_prices
 
 HEADLINE = """
     SELECT count(*) AS observations, count(DISTINCT product_name) AS products,
@@ -59,10 +72,30 @@ def test_the_price_dashboard_writes_the_tables_of_the_single_reports(spark, smal
     }.items():
         assert_matches_plain_sql(written.read(table), statement, small_tables)
     assert_same_rows(written.read("store_tests"), stores.store_price_ttest(spark, small_tables))
-    assert_same_rows(written.read("product_segments"), models.product_segments(spark, small_tables))
+    members = written.read("product_segments").drop("category_name")
+    assert_same_rows(members, models.product_segments(spark, small_tables))
     first = models.category_price_outlook(spark, small_tables).orderBy("category_name").first()
     forecast = written.read("forecast").groupBy("series_name").avg("forecast").collect()
     assert forecast == [(first.category_name, pytest.approx(first.forecast_avg))]
+    assert written.read("forecast_summary").first().change_pct == pytest.approx(first.change_pct)
+
+
+def test_a_large_price_dashboard_reads_the_facts_three_times_and_stores_no_copy(
+    spark, medium_tables, output, as_if_huge, settings, monkeypatch
+):
+    passes, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        write(writer, path, **options)
+        passes.extend([spark.read.schema(writer._df.schema).parquet(path).count() for _ in range(physical_plan(writer._df).count("fact_prices"))])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    with settings({"spark.sql.maxMetadataStringLength": "2000"}):
+        price_dashboard_refresh(spark, medium_tables, output=output, anomalies=AnomalyChoice("isolation"))
+    assert len(passes) == 3 and sum(passes) < 40_000
+    flagged = models.isolation_forest_anomalies(spark, medium_tables).where("is_anomaly")
+    anomalies = Snapshot.latest(spark, output).read("anomalies")
+    assert tuples(anomalies, "price_id") == tuples(flagged, "price_id")
 
 
 def test_price_filters_apply_to_every_table(spark, tmp_path, output):
@@ -101,6 +134,70 @@ def test_the_price_dashboard_falls_back_on_the_master_file(
     )
 
 
+def test_sheets_are_stacked_under_their_own_headers_and_served(spark, tmp_path, output):
+    files = {
+        ("A", "2026-04-01.csv"): b'Price,Name,Product_Category\n"1,250.00"," a ""b""\r\n",NA\n'
+        b"KES 90,Jam,\n0,Free,\n7,,Food\n7,,Food\n",
+        ("B", "2026-04-02.csv"): b"product_name,price\nTea,5\n",
+        ("B", "latest.csv"): b"Name,Price\nTea,5\n",
+    }
+    folders = store_folders(tmp_path, files)
+    served = ingest.sheets_to_master_file(spark, "", output=output, folders=folders)
+    assert tuples(served, *served.columns) == [
+        (date(2026, 4, 1), "A", ' a "b"\r\n', None, 1250.0),
+        *[(date(2026, 4, 1), "A", None, "Food", 7.0)] * 2,
+    ]
+    written = Snapshot.latest(spark, output)
+    assert sorted(written.read("row_report").collect()) == [("A", 5, 3, 2), ("B", 1, 0, 1)]
+    assert ("latest.csv", "no_date") in tuples(written.read("sheet_log"), "file_name", "status")
+    assert tuples(written.read("master_file").where("store_name = 'B'"), "price_2") == [("5",)]
+    assert next(Path(output).glob("master_file/*/*.csv")).read_text().startswith(
+        "Date,Store,Source_File,Name,Product_Category,Unit,Quantity,Price,"
+        "product_name,category,unit,quantity,price\n"
+    )
+
+
+def test_any_master_file_with_the_five_headers_will_do(spark, tmp_path):
+    master = tmp_path / "master.csv"
+    master.write_bytes(
+        b"\xef\xbb\xbfStore,price,Price,Note,Name,Product_Category,Date\r\n"
+        b"A,1,20,x,Tea,Hot,2026-04-01\r\nA,1,40,x,Jam,,2026-04-03\r\nA,1,9,x,Jam,,soon\r\n"
+    )
+    (headline,) = price_dashboard_refresh(spark, str(tmp_path), master_file=str(master)).collect()
+    assert (headline.observations, headline.avg_price, headline.span_days) == (2, 30.0, 2)
+
+
+def test_the_basket_panels_follow_their_filters(spark, tmp_path):
+    prices = [(no, "StoreA", "Alvo Rice", price) for no, price in enumerate((100, 110, 120))]
+    prices += [(no, "StoreB", "Alvo Rice", price) for no, price in enumerate((130, 140))]
+    prices += [(2, "StoreB", "Zed Rice", 150), (3, "StoreA", "Late Rice", 300)]
+    location = write_prices(tmp_path, [*prices, (0, "StoreA", "Tea", 200)])
+    panels = basket_dashboard_panels(spark, location, filters=BasketFilter(None, day(2), without=["tea"]))
+    figures = {tuple(row[:-1]): row.metric_value for row in panels.collect()}
+    bins = {
+        ("cost_histogram", None, store, f"bin_{number}"): float(number in (1, 11, 20))
+        for store in ("StoreA", "StoreB")
+        for number in range(1, 21)
+    }
+    counts = {
+        ("brand_counts", item, store, "brands"): count
+        for item in ("rice", None)
+        for store, count in (("StoreA", 1), ("StoreB", 2), (None, 2))
+    }
+    others = {
+        ("item_prices", "rice", "StoreA", "avg_price"): 110,
+        ("item_prices", "rice", "StoreB", "avg_price"): 140,
+        ("availability", None, None, "Both Stores"): 1,
+        ("availability", None, None, "StoreA Only"): 0,
+        ("availability", None, None, "StoreB Only"): 1,
+        ("ttest", None, None, "t_stat"): -3.674235,
+        ("ttest", None, None, "p_value"): 0.021312,
+    }
+    assert figures == pytest.approx(bins | counts | others, abs=1e-6)
+    nothing = basket_dashboard_panels(spark, location, filters=BasketFilter(items=["caviar"]))
+    assert sorted(tuples(nothing, "panel", "metric_value")) == [("availability", 0)] * 3 + [("ttest", None)] * 2
+
+
 def test_the_basket_dashboard_writes_the_tables_of_the_single_reports(spark, medium_tables, output):
     basket_dashboard_refresh(spark, medium_tables, output=output)
     written = Snapshot.latest(spark, output)
@@ -109,6 +206,8 @@ def test_the_basket_dashboard_writes_the_tables_of_the_single_reports(spark, med
         "cost_statistics": "basket_cost_stats",
         "cost_trend": "basket_cost_smoothed",
         "top_brands": "top_brands_per_store",
+        "cost_histogram": "basket_cost_histogram",
+        "brand_counts": "brand_variety",
     }.items():
         assert_matches_plain_sql(written.read(table), statement, medium_tables)
     for table, report in {

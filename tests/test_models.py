@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from shelfgauge import plain_sql
-from shelfgauge.operators import holt_winters, kmeans, segments
+from shelfgauge.operators import holt_winters, isolation, kmeans, segments
 from shelfgauge.plans import models, stores
 from shelfgauge.sources.snapshots import Snapshot
 from tests import brute_force
@@ -81,6 +81,19 @@ def test_category_outlooks_sum_up_their_forecasts(spark, tables, output):
         assert_banded_forecasts(daily[key], series[key], errors, ahead)
 
 
+def test_product_outlooks_sum_up_their_forecasts(spark, small_tables, caplog):
+    series = daily_series(small_tables, "product_name", "shelf", 10)
+    outlooks = by_series(models.product_price_outlook(spark, small_tables), "product_name")
+    assert set(outlooks) == set(series)
+    for key, (row,) in outlooks.items():
+        _, ahead = replay(row, series[key], 30)
+        figures = [row[name] for name in ("current_avg", "forecast_avg", "forecast_max")]
+        assert figures == pytest.approx([series[key].tail(7).mean(), np.mean(ahead), max(ahead)])
+    assert_same_rows(models.product_price_outlook(spark, small_tables, product=key[0]).drop("start_state"), [{name: row[name] for name in list(row)[:-1]}])
+    assert models.product_price_outlook(spark, small_tables, product="?").isEmpty()
+    assert "too few dates" in caplog.text
+
+
 def test_staples_are_forecast_per_store(spark, tables):
     series = daily_series(tables, "item_name, store_name", "basket_brands", 14)
     forecasts = by_series(models.item_store_forecast(spark, tables), "item_name", "store_name")
@@ -160,9 +173,29 @@ def test_segments_are_as_good_as_restarted_k_means(spark, tables, clusters):
     assert_good_partition(members.to_pandas(), clusters)
 
 
-def test_segments_converge_from_a_coarse_grid(spark, medium_tables, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_CELLS", 60)
-    assert_good_partition(models.product_segments(spark, medium_tables).toArrow().to_pandas(), 4)
+def test_segments_that_do_not_converge_are_an_error(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    with pytest.raises(kmeans.NotConvergedError):
+        models.product_segments(spark, small_tables)
+
+
+def test_segment_members_are_all_listed_dearest_first(spark, awkward_tables):
+    features, clusters, labels, members = (
+        query(spark, awkward_tables).toArrow().to_pandas()
+        for query in (
+            models.product_price_features,
+            models.product_segments,
+            models.segment_profiles,
+            models.segment_members,
+        )
+    )
+    expected = features.merge(clusters[["product_name", "cluster_no"]]).merge(labels)
+    expected["order"] = -expected.price_mean.round(6)
+    expected = expected.sort_values(["order", "product_name"])
+    expected["rank_no"] = expected.groupby("cluster_no").cumcount() + 1
+    assert_same_rows(members.to_dict("records"), expected[members.columns].to_dict("records"))
+    chosen = models.segment_members(spark, awkward_tables, cluster=2)
+    assert_same_rows(chosen, members[members.cluster_no == 2].to_dict("records"))
 
 
 @pytest.mark.parametrize(
@@ -205,6 +238,34 @@ def test_isolation_scores_are_those_of_a_large_forest(spark, tables):
     assert 0 < rows.is_anomaly.mean() <= 0.0501
 
 
+def test_every_tree_draws_from_all_facts(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(isolation, "prices_at", lambda _, ranks: drawn.append(ranks) or 1.0 * ranks)
+    counts = spark.sql("SELECT 5D AS price, 10000000000 AS observations")
+    isolation.IsolationForest.grow(counts, 0.05, 1)
+    assert drawn[0].shape == (100, 256) and len(np.unique(drawn)) > 25_590
+
+
+def test_the_isolation_report_describes_the_flagged_facts(spark, tables, output):
+    flagged = models.isolation_forest_anomalies(spark, tables).where("is_anomaly").toArrow()
+    rows = run_sql(tables, "FROM shelf", "shelf").to_pandas()
+    by_name = rows.groupby("product_name").price
+    rows["avg_price"] = by_name.transform("mean")
+    rows["z_score"] = (rows.price - rows.avg_price) / by_name.transform("std")
+    rows.loc[by_name.transform("nunique") == 1, "z_score"] = 0.0
+    rows = rows[rows.price_id.isin(flagged["price_id"].to_numpy())].copy()
+    for group in ("category", "store"):
+        rows[f"{group}_anomalies"] = rows.groupby(f"{group}_name").price.transform("size")
+    farthest = rows.assign(order=-rows.z_score.abs().round(6)).sort_values(["order", "price_id"])
+
+    report = models.isolation_anomaly_report(spark, tables, output=output)
+    assert_same_rows(report.drop("top_rank"), rows[report.columns[:-1]].to_dict("records"))
+    ranked = sorted(report.select("top_rank", "price_id").dropna().collect())
+    assert ranked == list(enumerate(farthest.price_id[:20], 1)) != []
+    by_store = Snapshot.latest(spark, output).read("by_store")
+    assert dict(by_store.collect()) == rows.store_name.value_counts().to_dict()
+
+
 @pytest.mark.parametrize(
     ("prices", "flagged"), [([], []), ([7], []), ([7] * 30, []), ([*range(50, 69), 9_000], [9_000])]
 )
@@ -224,7 +285,15 @@ def test_models_do_not_depend_on_the_partitioning(spark, medium_tables, settings
 
 
 @pytest.mark.parametrize(
-    "model", [models.segment_profiles, models.product_price_forecast, models.category_price_outlook]
+    "model",
+    [
+        models.segment_profiles,
+        models.segment_members,
+        models.isolation_anomaly_report,
+        models.product_price_forecast,
+        models.product_price_outlook,
+        models.category_price_outlook,
+    ],
 )
 def test_models_of_an_empty_warehouse_are_empty(spark, empty_tables, model):
     assert model(spark, empty_tables).isEmpty()
