@@ -46,19 +46,33 @@ def store_price_index(spark: SparkSession, location: str) -> DataFrame:
     """Track each store's inflation with a weekly chained Jevons index that starts at 100.
 
     A week's link is the geometric mean of the price ratios of the products that the store also
-    priced in the week before. A week without such products leaves the index where it was.
+    priced in its latest earlier week, so a missed week loses no price move. A week without such
+    products leaves the index where it was.
     """
     rows = _keyed_prices(spark, location).rows("store_name", "name_key", "price_date", "price")
     rows = rows.selectExpr("*", f"{week_start('price_date')} AS week_start")
     listing = "(PARTITION BY store_name, name_key ORDER BY week_start)"
-    change = f"""IF(lag(week_start) OVER {listing} = week_start - 7,
-        ln(avg_price / lag(avg_price) OVER {listing}), NULL) AS change"""
-    chain = "sum(link) OVER (PARTITION BY store_name ORDER BY week_start)"
+    store = "PARTITION BY store_name ORDER BY week_start"
+    earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    chain = f"sum(link) OVER ({store})"
     return (
         summarise(rows, ["store_name", "name_key", "week_start"])
-        .selectExpr("store_name", "week_start", change)
+        .selectExpr(
+            "store_name",
+            "week_start",
+            f"lag(week_start) OVER {listing} AS since",
+            f"ln(avg_price / lag(avg_price) OVER {listing}) AS change",
+        )
+        .groupBy("store_name", "week_start", "since")
+        .agg(*exprs("count(change) AS products", "avg(change) AS change"))
+        .selectExpr("*", f"since = max(week_start) OVER ({store} {earlier}) AS is_link")
         .groupBy("store_name", "week_start")
-        .agg(*exprs("count(change) AS matched_products", "avg(change) AS link"))
+        .agg(
+            *exprs(
+                "sum(IF(is_link, products, 0)) AS matched_products",
+                "max(change) FILTER (WHERE is_link) AS link",
+            )
+        )
         .selectExpr(
             "* EXCEPT (link)",
             f"{denoised('100 * expm1(link)')} AS pct_change",

@@ -6,10 +6,13 @@ WITH weeks AS (
 links AS (
     SELECT w.store_name, w.week_start, count(earlier.mean) AS matched_products,
            geomean(w.mean / earlier.mean) AS link
-    FROM weeks w
+    FROM (SELECT *, (SELECT max(o.week_start) FROM weeks o
+                     WHERE o.store_name = weeks.store_name AND o.week_start < weeks.week_start)
+                        AS week_before
+          FROM weeks) w
     LEFT JOIN weeks earlier ON earlier.store_name = w.store_name
                            AND earlier.product_name = w.product_name
-                           AND earlier.week_start = w.week_start - 7
+                           AND earlier.week_start = w.week_before
     GROUP BY ALL)
 SELECT store_name, week_start, matched_products,
        if(abs(100 * (link - 1)) < 1e-6, 0, 100 * (link - 1)) AS pct_change,

@@ -17,7 +17,7 @@ from shelfgauge.sources.warehouse import Warehouse
 def recent_daily_prices(
     spark: SparkSession, location: str, *, as_of: date | None = None, days: int = 30
 ) -> DataFrame:
-    """Summarise each store's prices per day from `days` days before `as_of` on.
+    """Summarise each store's prices per day, from `days` days before `as_of` up to that date.
 
     `as_of` defaults to the warehouse's latest date rather than today, so reruns agree.
     """
@@ -26,7 +26,8 @@ def recent_daily_prices(
     aged = unshuffled_if_tiny(warehouse["dim_dates"]).selectExpr(
         "*", f"datediff({end}, price_date) AS age"
     )
-    return views.daily_store_prices(warehouse.on_dates(aged.where(f"age <= {literal(days)}")))
+    recent = aged.where(f"age BETWEEN 0 AND {literal(days)}")
+    return views.daily_store_prices(warehouse.on_dates(recent))
 
 
 def monthly_store_prices(spark: SparkSession, location: str) -> DataFrame:
