@@ -20,6 +20,7 @@ from shelfgauge.plans import (
     stores,
     studies,
     trends,
+    upkeep,
 )
 from shelfgauge.streaming import jobs
 
@@ -37,6 +38,7 @@ def _plans_in(module: ModuleType) -> dict[str, Plan]:
 AREAS = {
     "Loading": _plans_in(loads),
     "Steps of a load": _plans_in(ingest),
+    "Definitions and catalogue": _plans_in(upkeep),
     "Views and SQL": _plans_in(sql_reports),
     "Data quality": _plans_in(quality),
     "Products and categories": _plans_in(products),

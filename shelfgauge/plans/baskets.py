@@ -7,14 +7,15 @@ comparable use the 'strict' rules. Prices outside an item's plausible range neve
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge.functions.sql import exprs
-from shelfgauge.operators import baskets, distributions, staples
+from shelfgauge.operators import baskets, distributions, inflation, pack_sizes, staples
 from shelfgauge.operators.baskets import ITEM_DAY
 from shelfgauge.operators.observations import all_prices
 from shelfgauge.operators.significance import StorePair
 from shelfgauge.operators.staples import BROAD, STRICT
 from shelfgauge.operators.summaries import merge, price_counts, summarise
-from shelfgauge.sources.scratch import materialize
-from shelfgauge.sources.snapshots import publishing
+from shelfgauge.schemas import TABLES
+from shelfgauge.sources.scratch import materialize, temporary_tables, unshuffled_if_tiny
+from shelfgauge.sources.snapshots import publishing, read_parquet
 from shelfgauge.sources.warehouse import Warehouse
 
 _ITEM_STORE = ("item_name", "store_name")
@@ -116,6 +117,7 @@ def basket_common_dates(
     return baskets.common_date_report(_paired_costs(spark, location, stores))
 
 
+@temporary_tables()
 def complete_basket_cost(
     spark: SparkSession,
     location: str,
@@ -164,6 +166,44 @@ def basket_cheaper_days(
     return baskets.cheaper_days(basket_head_to_head(spark, location, stores=stores))
 
 
+def unit_price_comparison(spark: SparkSession, location: str) -> DataFrame:
+    """Compare the stores on each staple's price per kilogram or litre, over packs of any size.
+
+    other_sizes counts the observations that the basket itself leaves out for their size, and
+    premium_pct says how far a store's mean lies above the cheapest store's.
+    """
+    warehouse = Warehouse.open(spark, location)
+    rules = warehouse["basket_rules"].where(f"rule_set = '{BROAD}'")
+    sized = pack_sizes.staples_of_any_size(warehouse["dim_products"], rules, warehouse["unit_factors"])
+    ranged = staples.with_price_range(sized, warehouse["basket_items"])
+    return pack_sizes.unit_prices(staples.facts_of(warehouse, ranged))
+
+
+@temporary_tables()
+def basket_cpi_benchmark(
+    spark: SparkSession,
+    location: str,
+    *,
+    official_index: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Set each store's monthly basket cost against the official price index of the same staples.
+
+    Both indices are 100 in the store's first month and weigh items by their prices then. The
+    official figures are the Parquet table `official_index`, by default official_price_index. What
+    they lack goes to `output` as left_out, beside the item_months behind the result.
+    """
+    warehouse, name = Warehouse.open(spark, location), "official_price_index"
+    paths = [official_index] if official_index else warehouse.paths(name)
+    releases = read_parquet(spark, paths, TABLES[name])
+    facts = staples.basket_facts(warehouse, BROAD)
+    with publishing(spark, output, "basket_cpi_benchmark") as draft:
+        months = inflation.item_months(facts, warehouse["basket_items"], releases)
+        months = unshuffled_if_tiny(draft.write("item_months", months).result())
+        draft.write("left_out", inflation.unmeasured(months))
+    return inflation.basket_indices(months)
+
+
 def _item_days(spark: SparkSession, location: str, rule_set: str) -> DataFrame:
     return summarise(staples.basket_facts(Warehouse.open(spark, location), rule_set), ITEM_DAY)
 
