@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgauge.functions.sql import unused_name
 from shelfgauge.llm.arrays import portions
 from shelfgauge.llm.entity_examples import KEY_PREFIXES, SECRET_NAMES, made_up_examples
 from shelfgauge.llm.semi_crf import SegmentModel, Span, passes_luhn
 from shelfgauge.llm.shipping import ship
-from shelfgauge.llm.texts import map_texts, unused_name
+from shelfgauge.llm.texts import map_texts
 
 RULE_KINDS = ("email", "ip", "card", "phone")
 
@@ -85,7 +86,7 @@ def mask_personal_data(docs: DataFrame, model: SegmentModel | None = None) -> Da
     all other columns stay as they are.
     """
     shipped = ship(docs.sparkSession, model or default_model())
-    masked = unused_name(docs, "masked")
+    masked = unused_name("masked", docs)
 
     def mask(texts):
         found = _spans(texts, shipped())

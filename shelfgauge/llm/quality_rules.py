@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgauge.functions.sql import unused_name
 from shelfgauge.llm.arrays import group_sums, row_numbers
 from shelfgauge.llm.texts import (
     WHITE_SPACE,
@@ -20,7 +21,6 @@ from shelfgauge.llm.texts import (
     byte_classes,
     map_texts,
     text_batches,
-    unused_name,
     utf8,
     valid_text,
 )
@@ -174,7 +174,7 @@ def drop_low_quality(
         profile = _Profile(texts, limits)
         return [_nearest_reference(profile, references, limits)[0] & ~profile.failed]
 
-    kept = unused_name(docs, "kept")
+    kept = unused_name("kept", docs)
     return map_texts(docs, judge, f"{kept} BOOLEAN", docs.columns).where(kept).drop(kept)
 
 

@@ -30,13 +30,6 @@ def valid_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """`name`, lengthened until no column of `rows` has it."""
-    while name in map(str.lower, rows.columns):
-        name += "_"
-    return name
-
-
 def text_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text"
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
