@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfgauge.llm.arrays import bounds_of, combined_hash
+from shelfgauge.llm.arrays import bounds_of, combined_hash, owners_of
 
 MAX_ENTITY_TOKENS = 24
 # An entity is also bounded by the number of ordinary words after its first token.
@@ -52,22 +52,38 @@ def _shape(token: str) -> str:
     return f"{case}9:{len(token).bit_length()}"
 
 
-def _describe(gap: str, token: str) -> tuple[int, ...]:
-    """What `_Lattice` keeps of a token and the white space before it."""
-    spacing = "\n" if "\n" in gap else " " if gap else ""
-    return (
-        len(gap),
-        len(token),
-        zlib.crc32(token.lower().encode()),
-        zlib.crc32(_shape(token).encode()),
-        zlib.crc32((spacing + _shape(token)).encode()),
-        spacing == "\n" or not token,
-        bool(gap) and token.isalpha(),
-        token.isalnum() or token in ("+", "("),
-        token.isalnum(),
-        sum(map(str.isdigit, token)),
-        token in ("@", "at"),
-    )
+class _Token(NamedTuple):
+    """What the features know of a token and the white space before it. Texts are kept as hashes."""
+
+    gap: int
+    length: int
+    word: int
+    shape: int
+    spaced_shape: int
+    outline: int
+    is_break: bool
+    is_plain_word: bool
+    may_open: bool
+    may_close: bool
+    n_digits: int
+    is_at_sign: bool
+
+    @classmethod
+    def of(cls, gap: str, token: str) -> "_Token":
+        spacing = "\n" if "\n" in gap else " " if gap else ""
+        shape, outline = _shape(token), "w" if token.isalnum() else token
+        texts = (token.lower(), shape, spacing + shape, spacing + outline)
+        return cls(
+            len(gap),
+            len(token),
+            *(zlib.crc32(text.encode()) for text in texts),
+            is_break=spacing == "\n" or not token,
+            is_plain_word=bool(gap) and token.isalpha(),
+            may_open=token.isalnum() or token in ("+", "("),
+            may_close=token.isalnum(),
+            n_digits=sum(map(str.isdigit, token)),
+            is_at_sign=token in ("@", "at"),
+        )
 
 
 class _Lattice:
@@ -82,36 +98,36 @@ class _Lattice:
             tokens += own
             sizes.append(len(own))
         numbers = {token: number for number, token in enumerate(dict.fromkeys(tokens))}
-        table = np.array([_describe(*token) for token in numbers], np.int64)
-        columns = table.T[:, np.fromiter(map(numbers.get, tokens), np.int64, len(tokens))]
-        gaps, lengths, self.words, self.shapes, self.spaced, breaks, plain, *rest = columns
-        self.opens, self.closes = rest[0] > 0, rest[1] > 0
-        self.empty = lengths == 0
-        self.breaks, self.plain, self.digits, self.ats = map(bounds_of, (breaks, plain, *rest[2:]))
-        self.bounds = bounds_of(sizes)
-        self.owners = np.repeat(np.arange(len(sizes)), sizes)
-        reached = bounds_of(gaps + lengths)
+        table = np.array([_Token.of(*token) for token in numbers], np.int64)
+        # Each field is an array over all tokens.
+        self.tokens = _Token(*table.T[:, np.fromiter(map(numbers.get, tokens), np.int64)])
+        self.breaks, self.plain = map(bounds_of, (self.tokens.is_break, self.tokens.is_plain_word))
+        self.digits, self.ats = map(bounds_of, (self.tokens.n_digits, self.tokens.is_at_sign))
+        self.bounds, self.owners = bounds_of(sizes), owners_of(sizes)
+        reached = bounds_of(self.tokens.gap + self.tokens.length)
         self.ends = reached[1:] - reached[self.bounds[self.owners]]
-        self.starts = self.ends - lengths
+        self.starts = self.ends - self.tokens.length
 
     def segments(self, low: int, high: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First token, last token and feature slots of each possible entity begun in a range."""
-        first = low + np.flatnonzero(self.opens[low:high])
-        last, pattern = first, self.shapes[first].astype(np.uint64)
-        found = []
+        tokens, found = self.tokens, []
+        first = last = low + np.flatnonzero(tokens.may_open[low:high])
+        pattern, outline = tokens.shape[first].astype(np.uint64), np.zeros(len(first), np.uint64)
         for _ in range(MAX_ENTITY_TOKENS):
-            found.append([values[self.closes[last]] for values in (first, last, pattern)])
+            complete = tokens.may_close[last] > 0
+            found.append([values[complete] for values in (first, last, pattern, outline)])
             last = last + 1
             within = (self.breaks[last + 1] == self.breaks[first + 1]) & (
                 self.plain[last + 1] - self.plain[first + 1] <= MAX_ENTITY_WORDS
             )
             first, last = first[within], last[within]
-            pattern = combined_hash(pattern[within], self.spaced[last])
-        first, last, pattern = map(np.concatenate, zip(*found))
-        return first, last, self._features(first, last, pattern)
+            pattern = combined_hash(pattern[within], tokens.spaced_shape[last])
+            outline = combined_hash(outline[within], tokens.outline[last])
+        first, last, pattern, outline = map(np.concatenate, zip(*found))
+        return first, last, self._features(first, last, pattern, outline)
 
-    def _features(self, first: np.ndarray, last: np.ndarray, pattern: np.ndarray) -> np.ndarray:
-        words, shapes, spaced = self.words, self.shapes, self.spaced
+    def _features(self, first, last, pattern, outline) -> np.ndarray:
+        words, shapes, spaced = self.tokens.word, self.tokens.shape, self.tokens.spaced_shape
         n_digits, n_ats = (counts[last + 1] - counts[first] for counts in (self.digits, self.ats))
         n_words = self.plain[last + 1] - self.plain[first + 1]
         n_chars = np.frexp(self.ends[last] - self.starts[first])[1]
@@ -122,6 +138,7 @@ class _Lattice:
                 checked[i] = 1 + passes_luhn(re.sub("[^0-9]", "", text))
         features = (
             (pattern,),
+            (outline, n_words),
             (checked,),
             (np.minimum(n_digits, 24), n_words),
             (n_ats, n_words, shapes[last]),
@@ -133,6 +150,7 @@ class _Lattice:
             (shapes[last], spaced[last + 1], spaced[last + 2]),
             (words[first],),
             (words[last],),
+            (words[last], shapes[last], n_digits > 0),
             (words[first - 1],),
             (words[first - 2], words[first - 1]),
             (words[first - 3], words[first - 2], words[first - 1]),
