@@ -10,7 +10,7 @@ from shelfgauge.sources.warehouse import Warehouse
 
 
 def definition_report(warehouse: Warehouse) -> DataFrame:
-    """Per definition, how many products fit it, how many of them no earlier one takes, and a status.
+    """Per definition, the products that fit it, those that no earlier one takes, and a status.
 
     It is 'invalid' for a price range that is upside down, a rule of an unknown item or a blank
     term, else 'unused' if nothing fits, 'shadowed' if nothing is won, or 'ok'.

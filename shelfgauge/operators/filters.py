@@ -63,7 +63,8 @@ class BasketFilter:
     def prune(self, warehouse: Warehouse) -> Warehouse:
         """The warehouse with only these days, and with only these staples in its basket."""
         chosen = one_of("item_name", self.items) if self.items else "true"
-        items = warehouse["basket_items"].where(f"{chosen} AND NOT {one_of('item_name', self.without)}")
+        barred = one_of("item_name", self.without)
+        items = warehouse["basket_items"].where(f"{chosen} AND NOT {barred}")
         days = PriceFilter(self.first_date, self.last_date)
         return days.prune(warehouse).with_tables(basket_items=items)
 

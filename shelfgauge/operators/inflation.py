@@ -20,7 +20,8 @@ def item_months(facts: DataFrame, items: DataFrame, releases: DataFrame) -> Data
     months = summarise(dated, ["store_name", "month_start", "item_name"])
     months = lookup(months, items.select("item_name", "item_code"), ["item_name"], spread_by=None)
     months = lookup(months, official, official.columns[:2], "left", spread_by=None, bound=releases)
-    at_base = "max(IF(month_start = base_month, {}, NULL)) OVER (PARTITION BY store_name, item_name)"
+    listing = "PARTITION BY store_name, item_name"
+    at_base = f"max(IF(month_start = base_month, {{}}, NULL)) OVER ({listing})"
     return months.selectExpr(
         "store_name",
         "month_start",
@@ -56,6 +57,7 @@ def basket_indices(months: DataFrame) -> DataFrame:
 
 
 def unmeasured(months: DataFrame) -> DataFrame:
-    """The items and months that have prices but no official value, and how many stores that hits."""
-    missing = months.where("official_value IS NULL").groupBy("item_name", "item_code", "month_start")
-    return missing.agg(*exprs("count(*) AS stores", "count_if(month_start = base_month) AS bases"))
+    """Each store's items and months that have prices but no official value."""
+    missing = months.where("official_value IS NULL")
+    is_base = "month_start = base_month AS is_base_month"
+    return missing.selectExpr("store_name", "item_name", "item_code", "month_start", is_base)

@@ -48,7 +48,7 @@ class IsolationForest:
         def score(prices: pd.Series) -> pd.Series:
             return pd.Series(scores[np.searchsorted(cuts, prices.to_numpy())])
 
-        # `percentile` keeps one entry per distinct score, and the forest has a fixed number of them.
+        # `percentile` keeps one entry per distinct score, of which the forest has a fixed number.
         cutoff = f"percentile(score, {literal(1 - contamination)}, observations)"
         (threshold,) = counts.withColumn("score", score("price")).selectExpr(cutoff).first()
         return cls(score("price"), threshold)

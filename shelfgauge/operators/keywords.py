@@ -12,7 +12,7 @@ _WORDS = f"array_distinct(regexp_extract_all(lower(product_name), {_LETTERS}, 0)
 
 
 def category_keywords(products: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """Each word of `min_support` categorised products, its commonest category and that one's share."""
+    """Each word of `min_support` categorised products, its commonest category and its share."""
     categorised = products.where("category_name IS NOT NULL")
     counts = categorised.selectExpr("category_name", f"explode({_WORDS}) AS keyword")
     return (
@@ -33,7 +33,8 @@ def category_keywords(products: DataFrame, min_support: int = MIN_SUPPORT) -> Da
 def suggested_categories(products: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each uncategorised product with the surest of its stored keywords, if it has any."""
     uncategorised = products.where("category_name IS NULL")
-    words = uncategorised.selectExpr("product_id", "product_name", f"explode_outer({_WORDS}) AS keyword")
+    keyword = f"explode_outer({_WORDS}) AS keyword"
+    words = uncategorised.selectExpr("product_id", "product_name", keyword)
     merits = "-confidence, -support, keyword, category_name, support, confidence"
     shown = (f"best.{name}" for name in ("category_name", "keyword", "support", "confidence"))
     return (

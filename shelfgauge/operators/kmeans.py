@@ -77,7 +77,8 @@ def _seeded(points: DataFrame, axes: Sequence[str], clusters: int) -> list[_Rest
         # Of exponential clocks with these odds as rates, the first to ring is such a draw.
         clocks = _beside(points, restarts).selectExpr("*", f"{odds} AS odds").where("odds > 1e-20")
         clocks = clocks.selectExpr("*", f"-ln({uniform}) / odds AS rings")
-        drawn = clocks.groupBy("restart").agg(*exprs(*(f"min_by({x}, rings)" for x in axes))).collect()
+        first = exprs(*(f"min_by({axis}, rings)" for axis in axes))
+        drawn = clocks.groupBy("restart").agg(*first).collect()
         if len(drawn) < len(restarts):
             break
         for number, *point in drawn:
@@ -94,7 +95,8 @@ def _best_centres(points: DataFrame, axes: Sequence[str], restarts: list[_Restar
             own = found[run.restart]
             if len(own) < len(run.centres):
                 continue
-            if run.previous and sum(c.moved for c in own) <= SETTLED_SHARE * sum(c.size for c in own):
+            moved_share = sum(c.moved for c in own) / sum(c.size for c in own)
+            if run.previous and moved_share <= SETTLED_SHARE:
                 # It is the previous partition that has just been shown to agree with its own means.
                 settled.append((round(sum(c.cost for c in own), 6), run.restart, run.previous))
             else:
@@ -118,7 +120,8 @@ def _clusters_around(
     measured = _beside(points, restarts).selectExpr(
         "restart", *axes, *(f"{value} AS {name}" for value, name in zip(distances, now + before))
     )
-    clusters = measured.selectExpr("*", f"{_nearest(now)} AS cluster_no").groupBy("restart", "cluster_no")
+    assigned = measured.selectExpr("*", f"{_nearest(now)} AS cluster_no")
+    clusters = assigned.groupBy("restart", "cluster_no")
     measures = exprs(
         "count(*) AS size",
         f"array({', '.join(f'avg({axis})' for axis in axes)}) AS mean",

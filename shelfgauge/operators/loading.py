@@ -183,7 +183,8 @@ class _Load:
         properties = self.draft.properties
         properties["facts"] += loaded
         news = loaded / properties["facts"]
-        shares = Counter({key: (1 - news) * share for key, share in properties[HOT_PRODUCTS].items()})
+        earlier = properties[HOT_PRODUCTS].items()
+        shares = Counter({key: (1 - news) * share for key, share in earlier})
         for key, share in hot_key_shares(counts, ["product_id"], "row_count").items():
             shares[str(key)] += news * share
         properties[HOT_PRODUCTS] = {key: share for key, share in shares.items() if share > _COOLED}

@@ -128,7 +128,9 @@ class Observations:
         names = self._catalogue.groupBy("product_name").agg(*exprs("min(product_id) AS name_key"))
         return self.of_names(names), names
 
-    def stored_summaries(self, *grains: Sequence[str], extremes: Sequence[str] = ()) -> list[DataFrame]:
+    def stored_summaries(
+        self, *grains: Sequence[str], extremes: Sequence[str] = ()
+    ) -> list[DataFrame]:
         """One stored `summary` per list of keys, from a single pass that carries no names."""
         by_id = [self._by_id(grain) for grain in grains]
         measured = ("price", *(_EXTREMES[name][1] for name in extremes))
@@ -136,9 +138,8 @@ class Observations:
         summaries = stored_summaries(rows, *by_id, extra=_taken(extremes))
         for place, grain in enumerate(grains):
             if by_id[place] != list(grain):
-                named = lookup(
-                    summaries[place], self.products, ["product_id"], spread_by=None, bound=self._catalogue
-                )
+                parts, bound = summaries[place], self._catalogue
+                named = lookup(parts, self.products, ["product_id"], spread_by=None, bound=bound)
                 summaries[place] = materialize(merge(named, grain, *_merged(extremes)), "summary")
         return summaries
 

@@ -18,7 +18,8 @@ def with_base_size(rows: DataFrame, factors: DataFrame, spread_by: str | None) -
     spelling = f"IF(quantity > 0 AND NOT isnan(quantity), lower({stripped('unit')}), NULL)"
     spelled = rows.selectExpr("*", f"{spelling} AS unit_text")
     converted = lookup(spelled, factors, ["unit_text"], "left", spread_by=spread_by)
-    return converted.selectExpr("* EXCEPT (unit_text, factor)", "quantity * factor AS base_quantity")
+    size = "quantity * factor AS base_quantity"
+    return converted.selectExpr("* EXCEPT (unit_text, factor)", size)
 
 
 def product_sizes(products: DataFrame, factors: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def members(products: DataFrame, cluster: int | None = None) -> DataFrame:
     segments = profiles(products).where(chosen).selectExpr("cluster_no", "segment", before)
     dearest = F.expr(comparable("price_mean")).desc()
     ranked = with_rank(products.where(chosen), "cluster_no", dearest, "product_name")
-    return lookup(ranked, materialize(segments, "segments"), ["cluster_no"], spread_by="rank").selectExpr(
+    labelled = lookup(ranked, materialize(segments, "segments"), ["cluster_no"], spread_by="rank")
+    return labelled.selectExpr(
         "cluster_no",
         "segment",
         "rank - before + 1 AS rank_no",

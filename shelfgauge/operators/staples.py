@@ -182,7 +182,7 @@ def basket_facts(
 
 
 def single_pack_facts(warehouse: Warehouse) -> DataFrame:
-    """The facts of the brand study: single packs at any positive price, branded by the long list."""
+    """The brand study's facts: single packs at any positive price, branded by the long list."""
     staples = staple_products(warehouse, PIECE, LONG_LIST)
     facts = facts_of(warehouse, staples).where("price > 0")
     return facts.selectExpr("price_id", "price_date", "store_name", *staples.columns, "price")

@@ -60,11 +60,11 @@ def first_price_details(warehouse: Warehouse, count: int) -> DataFrame:
 
     Only the first facts are joined, and more of them if too few have all their references.
     """
-    wanted = 2 * count + 10
+    facts, catalogue, wanted = warehouse["fact_prices"], warehouse["dim_products"], 2 * count + 10
     while wanted <= _MAX_FIRST_FACTS:
-        first = materialize(warehouse["fact_prices"].orderBy("price_id").limit(wanted), "first-facts")
-        products = lookup(warehouse["dim_products"], first, ["product_id"], "left_semi", spread_by=None)
-        few = warehouse.with_tables(fact_prices=first, dim_products=materialize(products, "products"))
+        first = materialize(facts.orderBy("price_id").limit(wanted), "first-facts")
+        own = lookup(catalogue, first, ["product_id"], "left_semi", spread_by=None)
+        few = warehouse.with_tables(fact_prices=first, dim_products=materialize(own, "products"))
         if price_details(few).count() >= count or first.count() < wanted:
             warehouse = few
             break

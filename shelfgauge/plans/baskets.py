@@ -174,7 +174,8 @@ def unit_price_comparison(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, location)
     rules = warehouse["basket_rules"].where(f"rule_set = '{BROAD}'")
-    sized = pack_sizes.staples_of_any_size(warehouse["dim_products"], rules, warehouse["unit_factors"])
+    products, factors = warehouse["dim_products"], warehouse["unit_factors"]
+    sized = pack_sizes.staples_of_any_size(products, rules, factors)
     ranged = staples.with_price_range(sized, warehouse["basket_items"])
     return pack_sizes.unit_prices(staples.facts_of(warehouse, ranged))
 

@@ -37,8 +37,8 @@ def duplicate_sheets(
     """
     keys = ["store_name", "price_date", "digest"]
     scan = sheets.scan_sheets(sheets.dropped_files(spark, location, folders), digests=True)
-    files = scan.where("digest IS NOT NULL").selectExpr("file_id", "source_file AS file_name", *keys)
-    files = materialize(files, "digests")
+    loaded = scan.where("digest IS NOT NULL")
+    files = materialize(loaded.selectExpr("file_id", "source_file AS file_name", *keys), "digests")
     first = "min(struct(length(file_name), file_name, file_id)) AS original"
     originals = files.groupBy(*keys).agg(*exprs(first, "count(*) AS files")).where("files > 1")
     return (

@@ -62,9 +62,10 @@ class FileOpener:
             self._folders[folder] = _resolve(folder)
         system, path = self._folders[folder]
         try:
-            return io.BufferedReader(_Stored(system.open_input_file(f"{path}/{name}")), _BUFFER_BYTES)
+            file = system.open_input_file(f"{path}/{name}")
         except (FileNotFoundError, PermissionError):
             return io.BytesIO()
+        return io.BufferedReader(_Stored(file), _BUFFER_BYTES)
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:

@@ -61,7 +61,8 @@ def fact_feed(warehouse: Warehouse, files_per_batch: int | None) -> DataFrame:
         reader = _reader(spark, "fact_prices", files_per_batch).option("recursiveFileLookup", True)
         files = reader.parquet(f"{literal_pattern(root)}/{{{choices}}}")
         partition = "regexp_extract(_metadata.file_path, '/date_id=(-?[0-9]+)/')"
-        feeds.append(files.withColumn("date_id", F.expr(f"nvl(date_id, try_cast({partition} AS LONG))")))
+        date_id = F.expr(f"coalesce(date_id, try_cast({partition} AS BIGINT))")
+        feeds.append(files.withColumn("date_id", date_id))
     return reduce(DataFrame.union, feeds)
 
 
@@ -100,7 +101,8 @@ def process_new_facts(
 ) -> DataFrame:
     """`process_new_files` for the facts of a warehouse, across appends but not a rebuild."""
     lineage = warehouse.snapshot.properties.get(LINEAGE)
-    if output and Snapshot.latest(warehouse.spark, output).properties.get(LINEAGE, lineage) != lineage:
+    earlier = Snapshot.latest(warehouse.spark, output).properties if output else {}
+    if earlier.get(LINEAGE, lineage) != lineage:
         raise RuntimeError("the warehouse has been rebuilt since the last run; use a new output")
 
     def apply_noting_lineage(draft: Draft, batch: DataFrame) -> None:

@@ -134,7 +134,8 @@ def test_bulk_packs_are_listed_as_first_observed(tmp_path, expect):
     write_prices(tmp_path, fat + oil)
     litres = {"unit": "L", "quantity": 1.0}
     change_products(tmp_path, Can={"unit": "L"}, Small=litres, Odd={"unit": None})
-    packs = [("fat", "Big Fat", 2.0, "Kg", 7.0, day(1), A), ("oil", "Can Oil", 2.0, "L", 5.0, day(0), A)]
+    packs = [("fat", "Big Fat", 2.0, "Kg", 7.0, day(1), A)]
+    packs += [("oil", "Can Oil", 2.0, "L", 5.0, day(0), A)]
     expect("bulk_pack_report", packs)
 
 
@@ -167,7 +168,8 @@ def test_sizes_come_from_the_columns_or_else_from_the_name(tmp_path, expect):
         ("Jam 1,5kg .5kg 3  kg", "kg", None): ("none", None, None),
     }
     columns = ("product_id", "product_name", "unit", "quantity")
-    write_table(tmp_path, "dim_products", [dict(zip(columns, (n, *key))) for n, key in enumerate(sizes)])
+    products = [dict(zip(columns, (number, *key))) for number, key in enumerate(sizes)]
+    write_table(tmp_path, "dim_products", products)
     write_definitions(tmp_path)
     expect("product_pack_sizes", [(n, key[0], *sizes[key]) for n, key in enumerate(sizes)])
 

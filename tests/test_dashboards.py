@@ -87,11 +87,13 @@ def test_a_large_price_dashboard_reads_the_facts_three_times_and_stores_no_copy(
 
     def noting(writer, path, **options):
         write(writer, path, **options)
-        passes.extend([spark.read.schema(writer._df.schema).parquet(path).count() for _ in range(physical_plan(writer._df).count("fact_prices"))])
+        for _ in range(physical_plan(writer._df).count("fact_prices")):
+            passes.append(spark.read.parquet(path).count())
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noting)
     with settings({"spark.sql.maxMetadataStringLength": "2000"}):
-        price_dashboard_refresh(spark, medium_tables, output=output, anomalies=AnomalyChoice("isolation"))
+        by_forest = AnomalyChoice("isolation")
+        price_dashboard_refresh(spark, medium_tables, output=output, anomalies=by_forest)
     assert len(passes) == 3 and sum(passes) < 40_000
     flagged = models.isolation_forest_anomalies(spark, medium_tables).where("is_anomaly")
     anomalies = Snapshot.latest(spark, output).read("anomalies")
@@ -172,7 +174,8 @@ def test_the_basket_panels_follow_their_filters(spark, tmp_path):
     prices += [(no, "StoreB", "Alvo Rice", price) for no, price in enumerate((130, 140))]
     prices += [(2, "StoreB", "Zed Rice", 150), (3, "StoreA", "Late Rice", 300)]
     location = write_prices(tmp_path, [*prices, (0, "StoreA", "Tea", 200)])
-    panels = basket_dashboard_panels(spark, location, filters=BasketFilter(None, day(2), without=["tea"]))
+    filters = BasketFilter(last_date=day(2), without=["tea"])
+    panels = basket_dashboard_panels(spark, location, filters=filters)
     figures = {tuple(row[:-1]): row.metric_value for row in panels.collect()}
     bins = {
         ("cost_histogram", None, store, f"bin_{number}"): float(number in (1, 11, 20))
@@ -195,7 +198,8 @@ def test_the_basket_panels_follow_their_filters(spark, tmp_path):
     }
     assert figures == pytest.approx(bins | counts | others, abs=1e-6)
     nothing = basket_dashboard_panels(spark, location, filters=BasketFilter(items=["caviar"]))
-    assert sorted(tuples(nothing, "panel", "metric_value")) == [("availability", 0)] * 3 + [("ttest", None)] * 2
+    expected = [("availability", 0)] * 3 + [("ttest", None)] * 2
+    assert tuples(nothing, "panel", "metric_value") == expected
 
 
 def test_the_basket_dashboard_writes_the_tables_of_the_single_reports(spark, medium_tables, output):

@@ -174,10 +174,12 @@ def test_a_copy_does_not_see_its_source_grow(spark, tmp_path, output):
     for number, in_facts, in_master in ((1, "one.csv", "late.csv"), (2, "two.csv", "two.csv")):
         facts = [fact | {"price_id": number, "source_file": in_facts}]
         write_table(source, "fact_prices", facts, in_facts)
-        write_table(source, "master_rows", [row | {"row_id": number, "source_file": in_master}], in_master)
+        rows = [row | {"row_id": number, "source_file": in_master}]
+        write_table(source, "master_rows", rows, in_master)
         loads.warehouse_append(spark, str(source), output=output)
     tables = contents(spark, output)
-    assert tuples(tables["fact_prices"], "source_file") == [("late.csv",), ("one.csv",), ("two.csv",)]
+    loaded = sorted(fact["source_file"] for fact in tables["fact_prices"])
+    assert loaded == ["late.csv", "one.csv", "two.csv"]
     assert_unique_ids(tables)
 
 

@@ -89,7 +89,8 @@ def test_product_outlooks_sum_up_their_forecasts(spark, small_tables, caplog):
         _, ahead = replay(row, series[key], 30)
         figures = [row[name] for name in ("current_avg", "forecast_avg", "forecast_max")]
         assert figures == pytest.approx([series[key].tail(7).mean(), np.mean(ahead), max(ahead)])
-    assert_same_rows(models.product_price_outlook(spark, small_tables, product=key[0]).drop("start_state"), [{name: row[name] for name in list(row)[:-1]}])
+    (chosen,) = records(models.product_price_outlook(spark, small_tables, product=key[0]))
+    assert chosen == {name: pytest.approx(value) for name, value in row.items()}
     assert models.product_price_outlook(spark, small_tables, product="?").isEmpty()
     assert "too few dates" in caplog.text
 

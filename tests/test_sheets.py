@@ -170,7 +170,7 @@ def test_files_are_logged_and_scanned(spark, tmp_path, source):
 
 
 def test_no_name_or_size_hides_a_file_or_stops_a_job(spark, tmp_path, output):
-    names = ("_a_2026-04-01.csv", ".a_2026-04-01.csv", "a_2026-04-01T10:30.csv", "{*}[2026-04-01].csv")
+    names = [form % "2026-04-01" for form in ("_a_%s.csv", ".%s.csv", "%sT10:30.csv", "{*[%s.csv")]
     files = {("A 1%", name): b"Name,Price\nTea,5\n" for name in names}
     files |= {("A 1%", "2026-04-02.csv"): b"", ("A 1%", "backup.zip"): b""}
     write_table(tmp_path, "sheet_files", file_rows(files))
@@ -182,7 +182,8 @@ def test_no_name_or_size_hides_a_file_or_stops_a_job(spark, tmp_path, output):
     streamed = jobs.stream_sheet_ingest(spark, location, output=output, folders=folders)
     scanned = ingest.csv_sheet_scan(spark, location, folders=folders)
     assert tuples(streamed, "source_file") == tuples(scanned, "source_file") == sorted(zip(names))
-    expected = dict.fromkeys(names, "loaded") | {"2026-04-02.csv": "unreadable", "backup.zip": "ignored"}
+    skipped = {"2026-04-02.csv": "unreadable", "backup.zip": "ignored"}
+    expected = dict.fromkeys(names, "loaded") | skipped
     for log in (
         ingest.sheet_file_log(spark, location),
         ingest.sheet_file_log(spark, location, folders=folders),

@@ -129,7 +129,8 @@ def test_an_upload_in_progress_is_ingested_once_it_is_complete(spark, tmp_path,
     folders = store_folders(tmp_path, files)
 
     def run():
-        rows = jobs.stream_sheet_ingest(spark, "", output=output, folders=folders, files_per_batch=1)
+        options = {"output": output, "folders": folders, "files_per_batch": 1}
+        rows = jobs.stream_sheet_ingest(spark, str(tmp_path), **options)
         log = Snapshot.latest(spark, output).read("sheet_log")
         return tuples(rows, "product_name"), tuples(log, "status")
 
@@ -156,7 +157,8 @@ def test_a_stream_over_plain_tables_resumes_after_an_append_in_place(
     job(spark, feed.location, output=output)
     feed.deliver(1)
     loads.warehouse_append(spark, feed.location, output=feed.location)
-    result, expected = job(spark, feed.location, output=output, files_per_batch=9), report(spark, feed.location)
+    result = job(spark, feed.location, output=output, files_per_batch=9)
+    expected = report(spark, feed.location)
     assert_same_rows(result.select(expected.columns), expected)
     assert Snapshot.latest(spark, output).version > 2
 
