@@ -250,7 +250,8 @@ def _render(part: dict, repair: RoleRepair, template: ChatTemplate) -> dict:
         return closing + template.opening.format(role=role)
 
     for step, turn in zip(steps, part["turns"]):
-        lead = template.separator if step.merged else "".join(map(begin, (*step.inserted, step.role)))
+        opened = () if step.merged else (*step.inserted, step.role)
+        lead = template.separator if step.merged else "".join(map(begin, opened))
         pieces += lead, turn["text"]
         length += len(lead) + len(turn["text"])
         if step.role == "assistant" and turn["text"]:

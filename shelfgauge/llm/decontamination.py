@@ -99,7 +99,9 @@ def find_benchmark_passages(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule()
+) -> DataFrame:
     """The rows of `docs`, with all their columns, whose document has no hit.
 
     Rows with a null id are one document, as in `find_benchmark_passages`.
@@ -108,7 +110,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: MatchRule = Match
     ids = materialize(hit.select("doc_id"), "contaminated")
     if not ids.where("doc_id IS NULL").isEmpty():
         docs = docs.where("doc_id IS NOT NULL")
-    return lookup(docs, ids, ["doc_id"], "left_anti", spread_by=None)
+    return lookup(docs, ids, ["doc_id"], "left_anti", spread_by=None).to(docs.schema)
 
 
 def _split(texts: pa.Array) -> Words:
@@ -173,7 +175,8 @@ class _BenchmarkIndex:
         """The rank of the shingle that begins at each word, or -1 if no item has it."""
         starts, strangers = words.window_starts(width), bounds_of(known < 0)
         starts = starts[strangers[starts + width] == strangers[starts]]
-        found = pc.index_in(as_keys(known[starts[:, None] + np.arange(width)]), self.shingles[width])
+        shingles = as_keys(known[starts[:, None] + np.arange(width)])
+        found = pc.index_in(shingles, self.shingles[width])
         ranks = np.full(len(known), -1, np.int32)
         ranks[starts] = found.fill_null(-1).to_numpy()
         return ranks
@@ -239,4 +242,5 @@ class _Windows:
         """`text << 32 | item` for every item that has a window found in a text."""
         texts, windows = np.divmod(np.unique(texts.astype(np.int64) << 32 | windows), 2**32)
         counts = self.item_bounds[windows + 1] - self.item_bounds[windows]
-        return np.repeat(texts, counts) << 32 | self.items[ranges(self.item_bounds[windows], counts)]
+        items = self.items[ranges(self.item_bounds[windows], counts)]
+        return np.repeat(texts, counts) << 32 | items

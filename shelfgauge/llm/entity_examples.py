@@ -39,7 +39,7 @@ LEAD_INS = {
     "phone": ["", "", "", "call ", "Tel: ", "phone ", "Fax: "],
     "ssn": ["", "SSN ", "SSN: "],
     "iban": ["", "IBAN ", "IBAN: ", "account "],
-    "name": ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mr ", "Mrs ", "Dr ", "my name is ", "Name: "],
+    "name": ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mr ", "Dr ", "my name is ", "Name: "],
     "address": ["", "at ", "Address: "],
     "card": ["", "", "card ", "Visa: "],
 }

@@ -89,8 +89,8 @@ def mask_personal_data(docs: DataFrame, model: SegmentModel | None = None) -> Da
     masked = unused_name("masked", docs)
 
     def mask(texts):
-        found = _spans(texts, shipped())
-        return [[_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]]
+        found = zip(texts, _spans(texts, shipped()))
+        return [[_masked(text.as_py(), spans) if spans else None for text, spans in found]]
 
     rows = map_texts(docs, mask, f"{masked} STRING", docs.columns)
     return rows.withColumn("text", F.coalesce(masked, "text")).drop(masked)

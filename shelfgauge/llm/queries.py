@@ -102,7 +102,8 @@ def quality_resample(spark: SparkSession, location: str, share: float | None = N
     docs, labels = (read_table(spark, location, name) for name in ("documents", "labels"))
     if share is None:
         (share,) = labels.selectExpr("coalesce(avg(int(quality = 1)), 1D)").first()
-    good = materialize(labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id"), "good")
+    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    good = materialize(good.select("doc_id"), "good-documents")
     target = lookup(docs, good.hint("shuffle_hash"), ["doc_id"], "left_semi", spread_by=None)
     return resample(docs, target, share)
 

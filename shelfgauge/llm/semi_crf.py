@@ -289,7 +289,8 @@ class _TrainingBatch:
         chances = (forward @ moves)[start, owner] * odds[self.places]
         errors = self.gold - (chances * backward[start + extra + 1, owner])[:, 1:]
         by_weight = [
-            np.bincount(self.slot_numbers, np.tile(column, len(self.features))) for column in errors.T
+            np.bincount(self.slot_numbers, np.tile(column, len(self.features)))
+            for column in errors.T
         ]
         touches = np.einsum("tpa,tpb->ab", forward[:n_tokens], onward) * moves
         return np.column_stack(by_weight), self.gold_transitions - touches[1:, 1:]

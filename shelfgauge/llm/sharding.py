@@ -58,7 +58,8 @@ def assign_shards(
     owners = pa.array(lookup_table(shards, size), pa.int32())
     table = pa.table({"slot": pa.array(range(size), pa.int32()), "shard": owners})
     slotted = rows.withColumn("slot", F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int"))
-    placed = slotted.drop("shard").join(F.broadcast(rows.sparkSession.createDataFrame(table)), "slot")
+    slots = F.broadcast(rows.sparkSession.createDataFrame(table))
+    placed = slotted.drop("shard").join(slots, "slot")
     return placed.selectExpr("* EXCEPT (slot, shard)", "slot", "shard")
 
 

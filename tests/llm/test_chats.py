@@ -27,7 +27,8 @@ def turns(spark, rows):
 
 
 def is_legal(roles) -> bool:
-    return roles[-1] == "assistant" and all(b in NEXT_ROLES[a] for a, b in pairwise([START, *roles]))
+    steps = pairwise([START, *roles])
+    return roles[-1] == "assistant" and all(after in NEXT_ROLES[role] for role, after in steps)
 
 
 LEGAL = [roles for n in range(2, 8) for roles in product(ROLES[:4], repeat=n) if is_legal(roles)]

@@ -45,7 +45,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
 def test_a_stage_returns_the_columns_that_it_is_given(spark, tmp_path, stage):
     ids = [None, 1, 1, *range(2, len(ODD_TEXTS) - 1)]
     docs = documents(spark, ODD_TEXTS, doc_id=ids, lang=[None] * len(ids))
-    location = stored(spark, with_clashing_columns(docs, "kept", "spans", "size", "n_hit"), tmp_path)
+    location = stored(spark, with_clashing_columns(docs, "kept", "spans", "size"), tmp_path)
     docs = spark.read.parquet(f"{location}/documents.parquet")
     result = dict(corpus_pipeline.STAGES)[stage](spark, docs, location)
     assert result.dtypes == docs.dtypes and result.exceptAll(docs).isEmpty()

@@ -34,7 +34,7 @@ def test_ten_words_hit_whatever_their_case_and_punctuation_and_nine_do_not(spark
         " ".join(words[12:20]),
         f"{QUESTION}\n{QUESTION}",
     ]
-    expected = assert_like_brute_force(spark, texts, [(9, QUESTION), (10, QUESTION), (10, QUESTION)])
+    expected = assert_like_brute_force(spark, texts, [(item, QUESTION) for item in (9, 10, 10)])
     assert [(len(hit), items) for _, hit, items in expected] == [
         (10, ["10", "9"]),
         (0, []),
@@ -44,7 +44,8 @@ def test_ten_words_hit_whatever_their_case_and_punctuation_and_nine_do_not(spark
 
 
 def test_odd_documents_meet_odd_items(spark):
-    items = [(1, None), (2, "?!"), (3, "ONE"), (None, "two words"), (5, "la " * 12), (6, "école 漢字")]
+    items = [(1, None), (2, "?!"), (3, "ONE"), (None, "two words")]
+    items += [(5, "la " * 12), (6, "école 漢字")]
     assert_like_brute_force(spark, ODD_TEXTS, items)
 
 
@@ -69,7 +70,8 @@ def test_partial_containment_loses_no_passage(spark, containment):
         for seed in range(15)
     ] + [" ".join(items[3].split()[:size]) for size in (20, 30, 40)]
     rule = MatchRule(window_words=None, containment=containment, verbatim=False)
-    found = find_benchmark_passages(documents(spark, texts), benchmark(spark, enumerate(items)), rule)
+    table = benchmark(spark, enumerate(items))
+    found = find_benchmark_passages(documents(spark, texts), table, rule)
     for row in records(found):
         text = texts[row["doc_id"]]
         hits = [brute_force.contained_words(text, item, 3, containment) for item in items]
@@ -86,7 +88,8 @@ def test_contaminated_documents_go_with_all_their_rows(spark):
     texts = [QUESTION, QUESTION, "clean", "clean", None, QUESTION]
     docs = documents(spark, texts, doc_id=[1, 1, 2, 2, 3, None])
     docs = with_clashing_columns(docs, "hit_words", "item_id")
-    kept = drop_contaminated(docs, with_clashing_columns(benchmark(spark, [(1, QUESTION)]), "doc_id"))
+    items = with_clashing_columns(benchmark(spark, [(1, QUESTION)]), "doc_id")
+    kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(2,), (2,), (3,)]
 
 

@@ -39,7 +39,8 @@ def test_divergence_of_equal_disjoint_and_overlapping_histograms():
 
 def test_counts_match_brute_force_on_odd_texts(spark, references):
     half_repeated = " ".join(VOCABULARY[:15] + VOCABULARY[100:130] + VOCABULARY[:15])
-    edges = [half_repeated, half_repeated.replace(f" {VOCABULARY[110]}", ""), prose(1, 49), prose(1, 50)]
+    edges = [half_repeated, half_repeated.replace(f" {VOCABULARY[110]}", "")]
+    edges += [prose(1, 49), prose(1, 50)]
     texts = [*ODD_TEXTS, *edges, "a a a a", "a b c a b", *JUNK.values()]
     for row in records(assess_quality(documents(spark, texts), references)):
         expected = brute_force.quality_counts(texts[row["doc_id"]])
@@ -88,5 +89,6 @@ def test_verdicts_agree_with_the_labels_that_they_never_saw(spark, medium_tables
     found = document_quality(spark, medium_tables)
     assert "Exchange" not in physical_plan(found)
     judged = found.where("n_words >= 50").join(read_table(spark, medium_tables, "labels"), "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    flags = judged.selectExpr("quality", "int(kept) AS kept")
+    kept = dict(flags.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.1

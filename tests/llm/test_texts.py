@@ -32,7 +32,7 @@ def test_portions_cover_everything_and_exceed_the_limit_by_one_member_at_most():
 def test_kept_columns_may_have_any_name_and_texts_any_bytes(spark):
     # The second byte is made up to be no UTF-8.
     rows = spark.sql("SELECT string(X'61FF') AS text, 1 AS `a.b`, array(2) AS `c``d`, 'x' AS N")
-    mapped = map_texts(rows, lambda texts: [[len(text.as_py()) for text in texts]], "n INT", rows.columns)
+    mapped = map_texts(rows, lambda texts: [map(len, texts.to_pylist())], "n INT", rows.columns)
     assert mapped.columns == ["text", "a.b", "c`d", "n"]
     assert mapped.collect() == [("a�", 1, [2], 2)]
 

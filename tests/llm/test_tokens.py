@@ -27,10 +27,8 @@ _FRAGMENTS = [
     *("the", "ing", "A", "é", "ß", "漢", "🌾", "1", "20", "'", "'s", "'ll", ".", ");", "-", "|>"),
     *("<s>", "<|endoftext|>", "<0x0A>"),
 ]
-batches_of_texts = strategies.lists(
-    strategies.lists(strategies.sampled_from(_FRAGMENTS) | strategies.text(max_size=2)).map("".join),
-    min_size=1,
-)
+_fragments = strategies.sampled_from(_FRAGMENTS) | strategies.text(max_size=2)
+batches_of_texts = strategies.lists(strategies.lists(_fragments).map("".join), min_size=1)
 
 
 def as_bytes(ids) -> bytes:
@@ -70,7 +68,8 @@ def test_odd_rows_are_counted(spark):
 
 def test_sample_documents_are_counted_without_a_shuffle(spark, small_tables):
     found = queries.document_token_counts(spark, small_tables)
-    counts = {r["doc_id"]: len(PIECES.encode(r["text"])) for r in read_table(small_tables, "documents")}
+    docs = read_table(small_tables, "documents")
+    counts = {doc["doc_id"]: len(PIECES.encode(doc["text"])) for doc in docs}
     assert set(tuples(found, "doc_id", "n_tokens", "over_limit")) == {
         (doc_id, count, count > 4096) for doc_id, count in counts.items()
     }
