@@ -19,8 +19,6 @@ from shelfgauge.llm.sharding import assign_shards
 from shelfgauge.llm.similarity_join import Similarity, similarity_classes
 from shelfgauge.llm.token_counts import count_tokens
 from shelfgauge.llm.tokenizer_files import read_tokenizer
-from shelfgauge.operators.joins import lookup
-from shelfgauge.sources.scratch import materialize
 
 CONTEXT_TOKENS = 4_096
 END_OF_DOCUMENT_ID = 1
@@ -94,18 +92,21 @@ def packing_manifest(
     return training_sequences(docs, tokenizer_folder).drop("ids")
 
 
-def quality_resample(spark: SparkSession, location: str, share: float | None = None) -> DataFrame:
+def quality_resample(
+    spark: SparkSession, location: str, share: float | None = None, max_examples: int = 1_000_000
+) -> DataFrame:
     """Resample the corpus towards the documents that are labelled good and not toxic.
 
-    By default as large a share is kept as the labels call good, and everything if there are none.
+    The target model is fitted on a sample of at most `max_examples` of these, whose ids are
+    broadcast; the raw model counts all documents. By default as large a share is kept as the labels
+    call good, and everything if there are none.
     """
     docs, labels = (read_table(spark, location, name) for name in ("documents", "labels"))
     if share is None:
         (share,) = labels.selectExpr("coalesce(avg(int(quality = 1)), 1D)").first()
-    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    good = materialize(good.select("doc_id"), "good-documents")
-    target = lookup(docs, good.hint("shuffle_hash"), ["doc_id"], "left_semi", spread_by=None)
-    return resample(docs, target, share)
+    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+    examples = F.broadcast(good.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    return resample(docs, docs.join(examples, "doc_id", "left_semi"), share)
 
 
 def similar_documents(spark: SparkSession, location: str) -> DataFrame:
