@@ -2,39 +2,39 @@
 
 Heavy-tailed data gives k-means many local optima, so it needs many restarts. They share their
 passes: each seeding step and each Lloyd iteration is one aggregation, from which only a row per
-restart and cluster is collected. Draws are hashes of the rows' keys, so nothing depends on
-partitioning.
+restart and cluster is collected. To save most iterations, the first pass lets every random part of
+the rows move the centres by itself and averages where they end. Draws and parts go by hashes of the
+rows' keys, so nothing depends on partitioning.
 """
 
-import json
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from shelfgauge.functions.sql import exprs, literal
 
 log = logging.getLogger(__name__)
 
-RESTARTS = 30
+RESTARTS = 24
 MAX_ITERATIONS = 300
 # A restart has converged once at most this share of the rows changes cluster.
 SETTLED_SHARE = 0.005
+ROWS_PER_PART = 50_000
+
+# The centres of each restart, by its number.
+type Centres = dict[int, np.ndarray]
 
 
 class NotConvergedError(RuntimeError):
     """No restart settled within `MAX_ITERATIONS`."""
 
 
-@dataclass
-class _Restart:
-    restart: int
-    centres: list[list[float]] = field(default_factory=list)
-    previous: list[list[float]] | None = None
-
-
 def with_clusters(
     rows: DataFrame, key: str, features: Sequence[str], clusters: int, seed: int
 ) -> DataFrame:
@@ -44,23 +44,24 @@ def with_clusters(
     """
     if clusters < 1:
         raise ValueError("there must be at least one cluster")
-    axes = _standardised(rows, features)
+    count, axes = _standardised(rows, features)
+    if not count:
+        return rows.selectExpr("*", "0 AS cluster_no")
     points = rows.selectExpr(
         f"xxhash64({literal(seed)}, {key}) AS draw",
-        *(f"{axis} AS {name}" for axis, name in zip(axes, features)),
+        *(f"{axis} AS x{number}" for number, axis in enumerate(axes)),
     )
-    restarts = _seeded(points, features, clusters)
-    if not restarts[0].centres:
-        return rows.selectExpr("*", "0 AS cluster_no")
-    best = sorted(_best_centres(points, features, restarts), key=lambda c: [round(x, 9) for x in c])
-    distances = [_distance(axes, map(literal, centre)) for centre in best]
-    return rows.selectExpr("*", f"{_nearest(distances)} AS cluster_no")
+    starts = _moved_by_parts(points, _seeded(points, clusters), math.ceil(count / ROWS_PER_PART))
+    best = _best_centres(points, starts)
+    ascending = best[np.lexsort(best.T[::-1].round(9))]
+    return rows.selectExpr("*", f"{_nearest(axes, ascending)}.cluster_no AS cluster_no")
 
 
-def _standardised(rows: DataFrame, features: Sequence[str]) -> list[str]:
-    """Each feature at mean 0 and variance 1, or 0 where it is constant."""
-    moments = rows.selectExpr(*(f"array(avg({f}), stddev_pop({f}))" for f in features)).first()
-    return [
+def _standardised(rows: DataFrame, features: Sequence[str]) -> tuple[int, list[str]]:
+    """The number of rows, and each feature at mean 0 and variance 1, or 0 where it is constant."""
+    moments = (f"array(avg({feature}), stddev_pop({feature}))" for feature in features)
+    count, *moments = rows.selectExpr("count(*)", *moments).first()
+    return count, [
         f"({feature} - {literal(mean)}) / {literal(spread)}"
         if spread is not None and spread > 1e-12 * abs(mean)
         else "0D"
@@ -68,40 +69,61 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> list[str]:
     ]
 
 
-def _seeded(points: DataFrame, axes: Sequence[str], clusters: int) -> list[_Restart]:
+def _seeded(points: DataFrame, clusters: int) -> Centres:
     """K-means++: each restart draws a point with odds by its squared distance to earlier ones."""
-    restarts = [_Restart(number) for number in range(RESTARTS)]
-    for count in range(clusters):
-        odds = _smallest(_distances(axes, "centres", count)) if count else "1D"
-        uniform = f"(shiftrightunsigned(xxhash64(draw, restart, {count}), 12) + 0.5D) / {2**52}"
-        # Of exponential clocks with these odds as rates, the first to ring is such a draw.
-        clocks = _beside(points, restarts).selectExpr("*", f"{odds} AS odds").where("odds > 1e-20")
-        clocks = clocks.selectExpr("*", f"-ln({uniform}) / odds AS rings")
-        first = exprs(*(f"min_by({axis}, rings)" for axis in axes))
-        drawn = clocks.groupBy("restart").agg(*first).collect()
-        if len(drawn) < len(restarts):
-            break
-        for number, *point in drawn:
-            restarts[number].centres.append(point)
-    return restarts
-
-
-def _best_centres(points: DataFrame, axes: Sequence[str], restarts: list[_Restart]) -> list:
+    axes = points.columns[1:]
+    centres = {restart: np.empty((0, len(axes))) for restart in range(RESTARTS)}
+
+    def draw(batch: pa.RecordBatch) -> Iterator[list]:
+        values = _values(batch)
+        for restart, own in centres.items():
+            odds = _distances(values, own).min(axis=0) if len(own) else np.ones(len(batch))
+            hashes = pd.util.hash_array(batch["draw"].to_numpy() ^ (restart * clusters + len(own)))
+            # Of exponential clocks with these odds as rates, the first to ring is such a draw.
+            speeds = odds * (odds > 1e-20) / -np.log(((hashes >> 12) + 0.5) / 2**52)
+            yield [restart, speeds.max(), *values[:, speeds.argmax()]]
+
+    fastest = exprs("max(speed) > 0", *(f"max_by({axis}, speed)" for axis in axes))
+    for _ in range(clusters):
+        drawn = _mapped(points, draw, ["restart", "speed", *axes]).groupBy("restart").agg(*fastest)
+        for restart, is_new, *point in drawn.collect():
+            if is_new:
+                centres[int(restart)] = np.vstack([centres[int(restart)], point])
+    return centres
+
+
+def _moved_by_parts(points: DataFrame, centres: Centres, n_parts: int) -> Centres:
+    """The means of the clusters at which Lloyd's algorithm arrives within each part of the rows."""
+
+    def settle(values: np.ndarray, restart: int) -> tuple[np.ndarray, np.ndarray]:
+        own, before = centres[restart], -1
+        for _ in range(MAX_ITERATIONS):
+            owners = _distances(values, own).argmin(axis=0)
+            if np.mean(owners != before) <= SETTLED_SHARE / 4:
+                break
+            members, before = owners == np.arange(len(own))[:, None], owners
+            sizes = members.sum(axis=1, keepdims=True)
+            own = np.where(sizes > 0, members @ values.T / np.maximum(sizes, 1), own)
+        return own, own
+
+    found = _clusters(points, centres, settle, n_parts)
+    return centres | {restart: means for restart, (means, _, _) in found.items()}
+
+
+def _best_centres(points: DataFrame, centres: Centres) -> np.ndarray:
     """Lloyd's algorithm for every restart until it settles, and the centres of the cheapest."""
-    settled = []
-    for _ in range(MAX_ITERATIONS):
-        found, moving = _clusters_around(points, axes, restarts), []
-        for run in restarts:
-            own = found[run.restart]
-            if len(own) < len(run.centres):
-                continue
-            moved_share = sum(c.moved for c in own) / sum(c.size for c in own)
-            if run.previous and moved_share <= SETTLED_SHARE:
+    previous, settled = centres, []
+    for iteration in range(MAX_ITERATIONS):
+        found = _clusters(points, centres, lambda _, restart: (centres[restart], previous[restart]))
+        moving = {}
+        for restart, (means, moved_share, cost) in found.items():
+            if iteration and moved_share <= SETTLED_SHARE:
                 # It is the previous partition that has just been shown to agree with its own means.
-                settled.append((round(sum(c.cost for c in own), 6), run.restart, run.previous))
+                settled.append((round(cost, 9), restart, previous[restart]))
             else:
-                moving.append(_Restart(run.restart, [c.mean for c in own], run.centres))
-        if not (restarts := moving):
+                moving[restart] = means
+        previous, centres = centres, moving
+        if not moving:
             break
     if not settled:
         raise NotConvergedError(f"k-means did not settle in {MAX_ITERATIONS} iterations")
@@ -110,52 +132,61 @@ def _best_centres(points: DataFrame, axes: Sequence[str], restarts: list[_Restar
     return min(settled)[-1]
 
 
-def _clusters_around(
-    points: DataFrame, axes: Sequence[str], restarts: list[_Restart]
-) -> dict[int, list[Row]]:
-    """By restart, each cluster's size, mean, cost and number of points that were elsewhere."""
-    count = len(restarts[0].centres)
-    now, before = ([f"{side}_{n}" for n in range(count)] for side in ("now", "before"))
-    distances = _distances(axes, "centres", count) + _distances(axes, "previous", count)
-    measured = _beside(points, restarts).selectExpr(
-        "restart", *axes, *(f"{value} AS {name}" for value, name in zip(distances, now + before))
-    )
-    assigned = measured.selectExpr("*", f"{_nearest(now)} AS cluster_no")
-    clusters = assigned.groupBy("restart", "cluster_no")
-    measures = exprs(
-        "count(*) AS size",
-        f"array({', '.join(f'avg({axis})' for axis in axes)}) AS mean",
-        f"sum({_smallest(now)}) AS cost",
-        f"count_if(cluster_no != {_nearest(before)}) AS moved",
-    )
-    found = defaultdict(list)
-    for cluster in sorted(clusters.agg(*measures).collect()):
-        found[cluster.restart].append(cluster)
+def _clusters(
+    points: DataFrame, restarts: Iterable[int], centres_of: Callable, n_parts: int | None = None
+) -> dict[int, tuple[np.ndarray, float, float]]:
+    """Per restart that fills all its clusters: their means, the share moved and the mean cost.
+
+    `centres_of(values, restart)` gives the centres to assign to, and those to compare with.
+    """
+
+    def tally(batch) -> Iterator[list]:
+        values = _values(batch)
+        for restart in restarts:
+            now, before = (_distances(values, own) for own in centres_of(values, restart))
+            owners = now.argmin(axis=0)
+            moved = owners != before.argmin(axis=0)
+            measures = np.vstack([np.ones(len(owners)), moved, now.min(axis=0), values])
+            yield from ([restart, n, *measures @ (owners == n)] for n in range(len(now)))
+
+    columns = ["restart", "cluster_no", "size", "moved", "cost", *points.columns[1:]]
+    totals = _mapped(points, tally, columns, n_parts).groupBy(columns[:2]).sum(*columns[2:])
+    totals, found = np.array(sorted(totals.collect())), {}
+    for restart in restarts:
+        sizes, moved, cost, *sums = totals[totals[:, 0] == restart, 2:].T
+        if sizes.all():
+            found[restart] = (sums / sizes).T, moved.sum() / sizes.sum(), cost.sum() / sizes.sum()
     return found
 
 
-def _beside(points: DataFrame, restarts: list[_Restart]) -> DataFrame:
-    """Every point once per restart. As one constant, the centres need no new code in each pass."""
-    centres = "ARRAY<ARRAY<DOUBLE>>"
-    shape = f"ARRAY<STRUCT<restart INT, centres {centres}, previous {centres}>>"
-    values = literal(json.dumps([asdict(run) for run in restarts]))
-    return points.selectExpr("*", f"inline(from_json({values}, '{shape}'))")
+def _mapped(
+    points: DataFrame, step: Callable, columns: list[str], n_parts: int | None = None
+) -> DataFrame:
+    """The rows of numbers that `step` makes of each batch, or of each of `n_parts` parts."""
 
+    def apply(make: Callable, batch):
+        return make(list(np.array(list(step(batch)), float).T), names=columns)
 
-def _distance(axes: Sequence[str], centre) -> str:
-    return " + ".join(f"pow({axis} - {value}, 2)" for axis, value in zip(axes, centre))
+    schema = ", ".join(f"{name} DOUBLE" for name in columns)
+    if n_parts is None:
+        return points.mapInArrow(lambda own: map(partial(apply, pa.record_batch), own), schema)
+    parts = points.groupBy(*exprs(f"pmod(draw, {n_parts})"))
+    return parts.applyInArrow(lambda part: apply(pa.table, part), schema)
 
 
-def _distances(axes: Sequence[str], centres: str, count: int) -> list[str]:
-    """The squared distances to the first `count` points of an array column."""
-    places = range(len(axes))
-    return [_distance(axes, (f"{centres}[{n}][{i}]" for i in places)) for n in range(count)]
+def _values(batch) -> np.ndarray:
+    """The points of a batch, with one row per axis."""
+    return np.array([column.to_numpy() for column in batch.columns[1:]])
 
 
-def _smallest(values: Sequence[str]) -> str:
-    return f"least({', '.join(values)})" if len(values) > 1 else values[0]
+def _distances(values: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum(np.square(axis - places[:, None]) for axis, places in zip(values, centres.T))
 
 
-def _nearest(distances: Sequence[str]) -> str:
-    cases = " ".join(f"WHEN {distance} THEN {number}" for number, distance in enumerate(distances))
-    return f"CASE {_smallest(distances)} {cases} END"
+def _nearest(axes: Sequence[str], centres: np.ndarray) -> str:
+    """A struct of the squared distance to the nearest centre and that centre's cluster_no."""
+    choices = []
+    for number, centre in enumerate(centres):
+        squares = (f"pow({axis} - {literal(value)}, 2)" for axis, value in zip(axes, centre))
+        choices.append(f"struct({' + '.join(squares)} AS distance, {number} AS cluster_no)")
+    return f"array_min(array({', '.join(choices)}))"

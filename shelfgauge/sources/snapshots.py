@@ -16,7 +16,7 @@ import copy
 import json
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -83,9 +83,12 @@ class Snapshot:
         """The full paths of the files or folders that make up a table."""
         return self._paths(self._table(name))
 
-    def read(self, name: str) -> DataFrame:
-        """A table as of this version, whatever is published later."""
-        return self._read(self._table(name))
+    def read(self, name: str, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """A table as of this version, whatever is published later.
+
+        `choose` keeps the rows of some keys. It runs before the shuffle that finds their latest.
+        """
+        return self._read(self._table(name), choose)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of stopped jobs, which this version does not read."""
@@ -107,11 +110,13 @@ class Snapshot:
     def _paths(self, table: StoredTable) -> list[str]:
         return table.borrowed + [f"{self.folder.uri}/{folder}" for folder in table.folders]
 
-    def _read(self, table: StoredTable) -> DataFrame:
+    def _read(self, table: StoredTable, choose: Callable | None = None) -> DataFrame:
         if table.file_format == "csv":
             return read_csv(self.spark, self._paths(table), table.schema, bool(table.titles))
         paths = self._paths(table)
         rows = read_parquet(self.spark, paths, table.schema)
+        if choose:
+            rows = choose(rows)
         if table.keys and len(paths) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(table.keys)} ORDER BY _version DESC)"
             rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")

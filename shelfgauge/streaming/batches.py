@@ -7,7 +7,7 @@ the written table is the state, and each micro-batch is merged into it.
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,10 +127,11 @@ def upsert(
     """
     if name not in draft.tables:
         return draft.write(name, combine(changes), keys=keys)
-    changes, stored = materialize(changes, "changes"), draft.read(name)
-    touched = lookup(stored, changes.select(*keys), keys, "left_semi", spread_by=None)
+    changes = materialize(changes, "changes")
+    by_change = partial(lookup, table=changes.select(*keys), keys=keys, spread_by=None)
+    touched = draft.read(name, partial(by_change, how="left_semi"))
     merged = combine(touched.select(changes.columns).unionByName(changes))
     if len(draft.paths(name)) < MAX_REVISIONS:
         return draft.write(name, merged, keys=keys, append=True)
-    untouched = lookup(stored, changes.select(*keys), keys, "left_anti", spread_by=None)
+    untouched = draft.read(name, partial(by_change, how="left_anti"))
     return draft.write(name, merged.unionByName(untouched), keys=keys)

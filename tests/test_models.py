@@ -174,6 +174,11 @@ def test_segments_are_as_good_as_restarted_k_means(spark, tables, clusters):
     assert_good_partition(members.to_pandas(), clusters)
 
 
+def test_segments_converge_on_all_products_from_many_parts(spark, medium_tables, monkeypatch):
+    monkeypatch.setattr(kmeans, "ROWS_PER_PART", 150)
+    assert_good_partition(models.product_segments(spark, medium_tables).toArrow().to_pandas(), 4)
+
+
 def test_segments_that_do_not_converge_are_an_error(spark, small_tables, monkeypatch):
     monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
     with pytest.raises(kmeans.NotConvergedError):

@@ -65,3 +65,8 @@ def test_long_chains_scan_the_facts_once_and_stay_in_the_jvm(plan_of, query):
 
 def test_top_lists_per_group_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(brands.unusual_item_prices))
+
+
+def test_the_preview_joins_only_its_candidates(plan_of, as_if_huge):
+    plan = plan_of(sql_reports.price_details_preview)
+    assert "fact_prices" not in plan and "hashpartitioning" not in plan

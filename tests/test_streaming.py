@@ -12,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 from shelfgauge import plain_sql
 from shelfgauge.operators import cleaning, loading
 from shelfgauge.plans import baskets, ingest, loads, sql_reports
-from shelfgauge.sources.snapshots import Snapshot
+from shelfgauge.sources.snapshots import Draft, Snapshot, revising
 from shelfgauge.sources.storage import Folder
 from shelfgauge.streaming import batches, jobs
 from tests.helpers import (
     assert_matches_plain_sql,
     assert_same_rows,
+    physical_plan,
     read_table,
     run_sql,
     tuples,
@@ -94,6 +95,21 @@ def test_products_keep_their_ids_while_late_rows_correct_them(
     assert early_ids <= set(ids) and len({key for _, key in ids} - {None}) == len(ids)
 
 
+def test_a_small_upsert_picks_its_rows_before_any_shuffle(spark, output, monkeypatch):
+    plans, write = [], Draft.write
+
+    def noting(draft, name, rows, **options):
+        plans.append(physical_plan(rows))
+        return write(draft, name, rows, **options)
+
+    monkeypatch.setattr(Draft, "write", noting)
+    for size in (1_000, 1, 1):
+        with revising(Snapshot.latest(spark, output), "job") as draft:
+            batches.upsert(draft, "ids", ["id"], spark.range(size), lambda rows: rows.distinct())
+    below_the_filter = plans[-1].partition("LeftSemi")[2].partition("FileScan")[0]
+    assert "BroadcastHashJoin" in plans[-1] and "Exchange" not in below_the_filter
+
+
 def test_each_sheet_is_ingested_or_logged_once(spark, medium_tables, tmp_path, output):
     feed = Feed(medium_tables, tmp_path / "feed", "sheet_files", files=3)
     feed.deliver(2)
