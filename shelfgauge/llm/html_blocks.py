@@ -6,7 +6,8 @@ The scan takes time in proportion to the page and forgives unclosed, stray and c
 import html
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
+from itertools import takewhile
 from typing import NamedTuple
 
 # Elements that do not interrupt a block, that have no content, and that close an open sibling.
@@ -17,7 +18,7 @@ INLINE_TAGS = frozenset(
 VOID_TAGS = frozenset("area base col embed hr img input link meta param source track wbr".split())
 SIBLING_TAGS = {"li": ("li",), "tr": ("td", "th", "tr"), "td": ("td", "th"), "th": ("td", "th")}
 SIBLING_TAGS |= {"dt": ("dt", "dd"), "dd": ("dt", "dd")}
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 
 # Tags, ARIA roles and words of class names or ids that mark what is not the article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav object select svg".split())
@@ -30,10 +31,15 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# A class name that begins so describes the element's surroundings or topic, as in has-sidebar.
+# From such a word on, a name describes the element's surroundings or topic, as in has-sidebar.
 DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 
+# A page that is left with fewer characters may have its article in a wrapper with a bad name.
+MIN_ARTICLE_CHARS = 200
+
 _PAGE, _MAIN, _ARTICLE = range(3)
+_WRAPPER_DEPTH = 32
+_NEVER_WRAPPERS = FURNITURE_TAGS - {"form"}
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -46,70 +52,101 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL = re.compile(r"[-_][0-9]+")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """A paragraph, heading or the like. `slot` is a hash of the elements and classes around it."""
+    """A paragraph, heading or the like.
+
+    `slot` is a hash of the elements and classes around it, and `heading` its level or 0. It lies
+    inside `depth` elements, of which the block before it shares `joint`.
+    """
 
     text: str
     slot: int
-    is_heading: bool
+    heading: int
+    depth: int
+    joint: int
 
 
 class _Element(NamedTuple):
     tag: str = ""
     slot: int = 0
+    depth: int = 0
     zone: int = _PAGE
     hidden_by: str = ""
     in_link: bool = False
     block_tag: str = ""
 
 
-def page_blocks(page: str) -> tuple[list[Block], bool]:
+def page_blocks(page: str, elements: dict | None = None) -> tuple[list[Block], bool]:
     """The blocks that may be a page's main text, and whether the markup says that they are.
 
     An article or main element is believed if it holds at least a fifth of the remaining text.
-    Without one, all blocks are returned except those that are mostly links.
+    Without one, all blocks are returned except those that are mostly links. Pages that share a
+    dictionary `elements` work out each tag of their common template only once.
     """
-    reader = _Reader()
-    position = 0
-    for match in _MARKUP.finditer(page):
-        if match.start() > position:
-            reader.text(page[position : match.start()])
-        position = match.end()
-        _, closing, tag, attributes = match.groups()
-        if tag:
-            tag = tag.lower()
-            if tag == "br":
-                reader.line_break()
-            elif closing:
-                reader.close(tag)
-            else:
-                reader.open(tag, attributes)
-    reader.text(page[position:])
-    reader.end_block()
-
-    prose = [(block, zone) for block, zone, is_links in reader.blocks if not is_links]
-    total = sum(len(block.text) for block, _ in prose)
-    for wanted in (_ARTICLE, _MAIN):
-        inside = [block for block, zone, _ in reader.blocks if zone >= wanted]
-        if inside and 5 * sum(len(block.text) for block in inside) >= total:
-            return inside, True
-    return [block for block, _ in prose], False
+    reader = _Reader({} if elements is None else elements)
+    blocks, marked = reader.read(page)
+    if reader.wrappers and _length(blocks) < MIN_ARTICLE_CHARS:
+        unwrapped = _Reader({}, trusted=reader.wrappers).read(page)
+        if _length(unwrapped[0]) >= MIN_ARTICLE_CHARS:
+            return unwrapped
+    return blocks, marked
+
+
+def _length(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
 
 
 class _Reader:
-    """The open elements and the finished blocks of a page that is being scanned."""
+    """Scans one page. The elements in the slots `trusted` are never taken for furniture.
 
-    def __init__(self):
-        self.blocks: list[tuple[Block, int, bool]] = []
+    `wrappers` then has the slots around the page's last hidden title, or else first hidden article.
+    """
+
+    def __init__(self, elements: dict[tuple, _Element], trusted: frozenset[int] = frozenset()):
+        self._elements, self._trusted = elements, trusted
+        self.wrappers: frozenset[int] = frozenset()
+        self._blocks: list[tuple[Block, int, bool]] = []
         self._stack = [_Element()]
-        self._open = Counter()
+        self._open = defaultdict(int)
         self._pieces: list[str] = []
-        self._linked = 0
+        self._linked = self._joint = 0
         self._after_break = False
 
+    def read(self, page: str) -> tuple[list[Block], bool]:
+        """The result of `page_blocks` by this reader's trust."""
+        position = 0
+        for match in _MARKUP.finditer(page):
+            if match.start() > position:
+                self.text(page[position : match.start()])
+            position = match.end()
+            _, closing, tag, attributes = match.groups()
+            if tag:
+                tag = tag.lower()
+                if tag == "br":
+                    self.line_break()
+                elif closing:
+                    self.close(tag)
+                else:
+                    self.open(tag, attributes)
+        self.text(page[position:])
+        self.end_block()
+
+        prose, joint = [], 0
+        for block, _, is_links in self._blocks:
+            joint = min(joint, block.joint)
+            if not is_links:
+                prose.append(block if joint == block.joint else block._replace(joint=joint))
+                joint = block.depth
+        for wanted in (_ARTICLE, _MAIN):
+            inside = [block for block, zone, _ in self._blocks if zone >= wanted]
+            if inside and 5 * _length(inside) >= _length(prose):
+                return inside, True
+        return prose, False
+
     def text(self, raw: str) -> None:
         element = self._stack[-1]
         if not element.hidden_by:
@@ -130,9 +167,11 @@ class _Reader:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 element = self._stack[-1]
-                block = Block(text, element.slot, element.block_tag in HEADING_TAGS)
-                is_links = 3 * self._linked > 2 * len(text) and not block.is_heading
-                self.blocks.append((block, element.zone, is_links))
+                heading = HEADING_LEVELS.get(element.block_tag, 0)
+                block = Block(text, element.slot, heading, element.depth, self._joint)
+                is_links = 3 * self._linked > 2 * len(text) and heading != 1
+                self._blocks.append((block, element.zone, is_links))
+                self._joint = element.depth
             self._pieces, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -141,8 +180,14 @@ class _Reader:
             while (unclosed := self._stack[-1].block_tag) in ("p", *SIBLING_TAGS.get(tag, ())):
                 self.close(unclosed)
         if tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            self._stack.append(_child(self._stack[-1], tag, attributes))
+            key = (self._stack[-1], tag, attributes)
+            if (element := self._elements.get(key)) is None:
+                element = self._elements[key] = _child(*key, self._trusted)
+            self._stack.append(element)
             self._open[tag] += 1
+            if element.hidden_by and (tag == "h1" or (tag == "article" and not self.wrappers)):
+                around = self._stack[:_WRAPPER_DEPTH]
+                self.wrappers = frozenset(e.slot for e in around if e.tag not in _NEVER_WRAPPERS)
 
     def close(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
@@ -151,26 +196,25 @@ class _Reader:
             closed = self._stack.pop().tag
             self._open[closed] -= 1
             if closed == tag:
+                self._joint = min(self._joint, self._stack[-1].depth)
                 break
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
-    _, slot, zone, hidden_by, in_link, block_tag = parent
-    values = {}
-    if attributes and not (hidden_by and tag in INLINE_TAGS):
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+def _child(parent: _Element, tag: str, attributes: str, trusted: frozenset[int]) -> _Element:
+    _, slot, depth, zone, hidden_by, in_link, block_tag = parent
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if is_block := tag not in INLINE_TAGS:
+        name = _SERIAL.sub("", values.get("class", "").partition(" ")[0])
+        slot, depth, block_tag = zlib.crc32(f"/{tag}.{name}".encode(), slot) >> 1, depth + 1, tag
     role = values.get("role", "").lower()
     # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
     if tag == "main" or role == "main":
         zone, hidden_by = max(zone, _MAIN), ""
     elif tag == "article" or role == "article" or values.get("itemprop") == "articleBody":
         zone, hidden_by = _ARTICLE, "" if hidden_by == "form" else hidden_by
-    if hidden_by in ("", "form") and _is_furniture(tag, role, values, zone):
-        hidden_by = tag
-    if tag not in INLINE_TAGS:
-        name = "".join(_NAME_WORD.findall(values.get("class", "").partition(" ")[0])) if values else ""
-        slot, block_tag = zlib.crc32(f"/{tag}.{name}".encode(), slot) >> 1, tag
-    return _Element(tag, slot, zone, hidden_by, in_link or "href" in values, block_tag)
+    if hidden_by in ("", "form") and not (is_block and slot in trusted):
+        hidden_by = tag if _is_furniture(tag, role, values, zone) else hidden_by
+    return _Element(tag, slot, depth, zone, hidden_by, in_link or "href" in values, block_tag)
 
 
 def _is_furniture(tag: str, role: str, values: dict[str, str], zone: int) -> bool:
@@ -183,10 +227,14 @@ def _is_furniture(tag: str, role: str, values: dict[str, str], zone: int) -> boo
     if "display:none" in values.get("style", "").replace(" ", "").lower():
         return True
     # The id of a heading is made from its words.
-    own_id = "" if tag in HEADING_TAGS else values.get("id", "")
-    for name in (*values.get("class", "").split(), own_id):
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in DESCRIPTIVE_WORDS:
-            if FURNITURE_WORDS.intersection(words) or ("header" in words and zone == _PAGE):
-                return True
-    return False
+    own_id = "" if tag in HEADING_LEVELS else values.get("id", "")
+    words = {
+        word
+        for name in (*values.get("class", "").split(), own_id)
+        for word in takewhile(_names_a_part, map(str.lower, _NAME_WORD.findall(name)))
+    }
+    return bool(words & FURNITURE_WORDS) or ("header" in words and zone == _PAGE)
+
+
+def _names_a_part(word: str) -> bool:
+    return word not in DESCRIPTIVE_WORDS

@@ -7,10 +7,12 @@ the unique runs between them are kept.
 
 Articles repeat too, as copies and quotations. Repeats are therefore judged per slot of the site's
 template: a slot whose text is mostly repeats is boilerplate, while in the slot with the most
-distinct text only what stands on nearly every page is.
+distinct text only what stands on nearly every page is. Comments and teasers are unique but no
+article, so where the markup marks none, only the unique runs around the main text are kept.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfgauge.llm.arrays import as_lists, bounds_of, group_sums, owners_of, ranges, run_starts
-from shelfgauge.llm.html_blocks import page_blocks
+from shelfgauge.llm.html_blocks import Block, page_blocks
 from shelfgauge.llm.texts import Words, map_texts, valid_text
 from shelfgauge.operators.joins import lookup
 from shelfgauge.sources.scratch import materialize
@@ -31,14 +33,27 @@ REPEAT_TOKENS = 8
 EVERYWHERE_SHARE, EVERYWHERE_PAGES = 0.9, 5
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-_BLOCKS = "blocks STRING, slots ARRAY<INT>, headings ARRAY<BOOLEAN>, marked BOOLEAN"
+_BLOCKS = "blocks STRING, layout ARRAY<INT>, marked BOOLEAN"
 
 
-def extract_main_text(pages: DataFrame, *, group_bytes: int = 4 * 2**20) -> DataFrame:
+class _Layout(NamedTuple):
+    """Arrays with an entry per block: its page, whether that is marked, and the `Block` numbers."""
+
+    pages: np.ndarray
+    marked: np.ndarray
+    slots: np.ndarray
+    headings: np.ndarray
+    depths: np.ndarray
+    joints: np.ndarray
+
+
+def extract_main_text(
+    pages: DataFrame, *, group_pages: int = 128, group_bytes: int = 8 * 2**20
+) -> DataFrame:
     """Per row (page_id, url, html): page_id, url and `text`, its main blocks joined by newlines.
 
-    A host with more than `group_bytes` of HTML is dealt by hash into groups of about that size,
-    each with a suffix array of its own; a template shows in every one of them.
+    A host with more than `group_pages` pages or `group_bytes` of HTML is dealt by hash into groups
+    of about that size, each with a suffix array of its own; a template shows in every one of them.
 
     Null or empty HTML gives an empty text. Pages without a host are one host. Long pages are read
     whole. Pages with equal blocks count as one page, so copies and repeated rows keep their text,
@@ -47,9 +62,10 @@ def extract_main_text(pages: DataFrame, *, group_bytes: int = 4 * 2**20) -> Data
     """
     rows = pages.select("page_id", valid_text("url"), "html")
     rows = rows.withColumn("host", F.xxhash64(F.lower(F.regexp_extract("url", _HOST, 1))))
-    size = F.sum(F.expr("coalesce(octet_length(html), 0) + 256"))
-    large = rows.groupBy("host").agg(F.ceil(size / group_bytes).alias("groups")).where("groups > 1")
-    sized = lookup(rows, materialize(large, "large-hosts"), ["host"], "left", spread_by="page_id")
+    shares = f"count(*) / {group_pages}, sum(octet_length(html)) / {group_bytes}"
+    hosts = rows.groupBy("host").agg(F.expr(f"ceil(greatest({shares})) AS groups"))
+    large = materialize(hosts.where("groups > 1"), "large-hosts")
+    sized = lookup(rows, large, ["host"], "left", spread_by="page_id")
     dealt = sized.withColumn("group_no", F.expr("pmod(xxhash64(page_id, url), nvl(groups, 1))"))
     parsed = map_texts(dealt, _parse, _BLOCKS, ("page_id", "url", "host", "group_no"), "html")
     schema = StructType([rows.schema["page_id"], *StructType.fromDDL("url STRING, text STRING")])
@@ -85,78 +101,87 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     return sharing
 
 
-def _parse(pages: pa.Array) -> Iterator[Iterable]:
+def _parse(pages: pa.Array) -> Iterator[tuple]:
+    elements = {}
+
     def columns(page: str) -> tuple:
-        blocks, marked = page_blocks(page)
-        texts, slots, headings = zip(*blocks) if blocks else ((), (), ())
-        return "\n".join(texts) or None, slots, headings, marked
+        blocks, marked = page_blocks(page, elements)
+        layout = [number for block in blocks for number in block[1:]]
+        return "\n".join(block.text for block in blocks) or None, layout, marked
 
     return zip(*map(columns, pages.to_pylist()))
 
 
 def _without_boilerplate(group: pa.Table) -> pa.Table:
-    texts = group["blocks"].combine_chunks().fill_null("")
-    layouts = zip(texts.to_pylist(), map(tuple, group["slots"].to_pylist()))
+    contents = zip(group["blocks"].to_pylist(), map(tuple, group["layout"].to_pylist()))
     numbers: dict[tuple, int] = {}
-    copies = np.array([numbers.setdefault(layout, len(numbers)) for layout in layouts])
+    copies = np.array([numbers.setdefault(content, len(numbers)) for content in contents])
     distinct = group.take(np.unique(copies, return_index=True)[1])
 
-    sizes = pc.list_value_length(distinct["slots"]).to_numpy()
-    blocks = pc.split_pattern(distinct["blocks"].combine_chunks(), "\n").flatten()
-    kept = np.zeros(0, bool)
-    if len(blocks):
-        slots, headings = (pc.list_flatten(distinct[name]).to_numpy() for name in ("slots", "headings"))
-        marked = np.repeat(distinct["marked"].to_numpy(), sizes)
-        kept = _main_blocks(Words.split(blocks), owners_of(sizes), slots, headings, marked)
+    lists = pc.split_pattern(distinct["blocks"].combine_chunks(), "\n")
+    blocks, sizes = lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy()
+    columns = pc.list_flatten(distinct["layout"]).to_numpy().reshape(-1, len(Block._fields) - 1).T
+    layout = _Layout(owners_of(sizes), np.repeat(distinct["marked"].to_numpy(), sizes), *columns)
+    kept = _main_blocks(Words.split(blocks), layout) if len(blocks) else np.zeros(0, bool)
     lists = as_lists(blocks.filter(kept), bounds_of(group_sums(kept, bounds_of(sizes))))
     joined = pc.binary_join(lists, pa.scalar("\n", blocks.type))
     return group.select(["page_id", "url"]).append_column("text", joined.take(copies))
 
 
-def _main_blocks(
-    words: Words, pages: np.ndarray, slots: np.ndarray, headings: np.ndarray, marked: np.ndarray
-) -> np.ndarray:
-    """Which blocks to keep; all arrays have one entry per block of the distinct pages."""
-    slots, counts = np.unique(slots, return_inverse=True)[1], words.counts
+def _main_blocks(words: Words, layout: _Layout) -> np.ndarray:
+    """Which blocks of a host's distinct pages to keep."""
+    slots, counts = np.unique(layout.slots, return_inverse=True)[1], words.counts
     # Its slot's token frames each block, so that even one word in its frame is a long substring.
     framed = counts + REPEAT_TOKENS - 1
     tokens = np.repeat(len(words.vocabulary) + slots, framed)
     places = ranges(bounds_of(framed)[:-1] + REPEAT_TOKENS // 2, counts)
     tokens[places] = words.ids
-    sharing = pages_sharing(tokens, np.repeat(pages, framed), REPEAT_TOKENS)[places]
+    sharing = pages_sharing(tokens, np.repeat(layout.pages, framed), REPEAT_TOKENS)[places]
 
     def covered(by_pages: float) -> tuple[np.ndarray, np.ndarray]:
         """For each block, the share of its words, and of its slot's, that so many pages have."""
         repeats = group_sums(sharing >= by_pages, words.bounds)
         return repeats / counts, (np.bincount(slots, repeats) / np.bincount(slots, counts))[slots]
 
-    # The power favours a slot of long paragraphs over one of many short remarks.
-    distinct_text = np.add.reduceat(1 / sharing, words.bounds[:-1])
-    in_main_slot = slots == np.bincount(slots, distinct_text * np.sqrt(counts)).argmax()
-    everywhere, slot_everywhere = covered(max(EVERYWHERE_PAGES, EVERYWHERE_SHARE * len(set(pages))))
+    # Text weighs more the more of it stands side by side, as paragraphs do and comments do not.
+    distinct_words = np.add.reduceat(1 / sharing, words.bounds[:-1])
+    siblings = np.cumsum(run_starts(layout.pages) | (layout.joints < layout.depths - 1))
+    company = np.bincount(siblings, distinct_words)[siblings]
+    weights = np.bincount(slots, distinct_words * np.sqrt(company)).round(6)
+    in_main_slot = slots == weights.argmax()
+
+    n_pages = np.count_nonzero(run_starts(layout.pages))
+    everywhere, slot_everywhere = covered(max(EVERYWHERE_PAGES, EVERYWHERE_SHARE * n_pages))
     twice, slot_twice = covered(2)
     thrice, slot_thrice = covered(3)
     # Where all pages are versions of one article, being everywhere proves nothing.
     boilerplate = (everywhere >= 0.7) & (slot_everywhere[in_main_slot][0] < 0.5)
     # Inside a marked article more evidence is asked for than outside.
     articles_differ = slot_thrice[in_main_slot][0] < 0.5
-    inserts = (thrice >= 0.7) & (slot_thrice >= 0.9) & ~headings & articles_differ
-    boilerplate |= ~in_main_slot & np.where(marked, inserts, (twice >= 0.5) & (slot_twice >= 0.6))
-    return ~boilerplate & (marked | _near_main_text(pages, boilerplate, in_main_slot, headings))
+    inserts = (thrice >= 0.7) & (slot_thrice >= 0.9) & (layout.headings == 0) & articles_differ
+    template = (twice >= 0.5) & (slot_twice >= 0.6)
+    boilerplate |= ~in_main_slot & np.where(layout.marked, inserts, template)
+
+    kept = ~boilerplate
+    for page in np.split(np.arange(len(kept)), np.flatnonzero(run_starts(layout.pages))[1:]):
+        if kept[page].any() and not layout.marked[page[0]]:
+            own = _Layout(*(column[page] for column in layout))
+            first, last = _article_range(own, kept[page], weights[slots[page]])
+            kept[page[:first]] = kept[page[last + 1 :]] = False
+    return kept
 
 
-def _near_main_text(
-    pages: np.ndarray, boilerplate: np.ndarray, in_main_slot: np.ndarray, headings: np.ndarray
-) -> np.ndarray:
-    """The blocks from a page's first unique run with main text to its last, and headings before.
+def _article_range(page: _Layout, unique: np.ndarray, weights: np.ndarray) -> tuple[int, int]:
+    """The first and last block of an unmarked page's article.
 
-    Unique text beyond the boilerplate that ends an article is comments and teasers. A page without
-    any block in the main slot keeps all its runs.
+    It spans the unique blocks of the page's weightiest slot, the unique runs next to them in the
+    same parent element, and everything from the last title before.
     """
-    runs = np.cumsum(boilerplate)
-    main = in_main_slot & ~boilerplate
-    first, last = np.full(pages[-1] + 1, runs[-1] + 1), np.full(pages[-1] + 1, -1)
-    np.minimum.at(first, pages[main], runs[main])
-    np.maximum.at(last, pages[main], runs[main])
-    first, last = first[pages], last[pages]
-    return (last < 0) | (((runs >= first) | headings) & (runs <= last))
+    main = np.flatnonzero(unique & (weights == weights[unique].max()))
+    first, last, parent = main[0], main[-1], page.depths[main[0]] - 1
+    while first > 0 and unique[first - 1] and page.joints[first] >= parent:
+        first -= 1
+    while last + 1 < len(unique) and unique[last + 1] and page.joints[last + 1] >= parent:
+        last += 1
+    titles = np.flatnonzero((unique & (page.headings == 1))[: main[0] + 1])
+    return min([first, *titles[-1:]]), last

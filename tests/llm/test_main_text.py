@@ -37,14 +37,14 @@ def extracted(spark, pages, **options) -> list[str]:
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
-        ("<p>a <b>bo</b>ld\n\t&amp;&nbsp;&#233; &lt;p&gt; 1 < 2<p>b", ["a bold & é <p> 1 < 2", "b"]),
+        ("<p><b>bo</b>ld\n\t&amp;&nbsp;&#233; &lt;p&gt; 1 < 2<p>b", ["bold & é <p> 1 < 2", "b"]),
         ("<title>t</title><script>'</p>x'</script><!-- <p>c --><STYLE>p{}</STYLE>kept", ["kept"]),
-        ("<p title='a>b'>one<br>two<br> <br>three</i></div><p>cut <a hr", ["one two", "three", "cut"]),
+        ("<p title='a>b'>x<br>y<br> <br>z</i></div><p>cut <a hr", ["x y", "z", "cut"]),
         ("<ul><li>a<li class=ad>b<li>c</ul><table><tr><td>d<td>e", ["a", "c", "d", "e"]),
         ("<header>h</header><nav>n</nav><p>text<aside>s</aside><form>f</form><footer>x", ["text"]),
         ("<div id=cookieNotice>c</div><p hidden>h<p>text<div role=search>s</div>", ["text"]),
-        ("<div class='has-sidebar shadow'><h2 id=social-life>Life</h2></div>", ["Life"]),
-        ("<div><a href=/>Home</a> <a href=/x>News</a></div>see <a href=/>it</a> here", ["see it here"]),
+        ("<div class='text-with-sidebar shadow'><h2 id=social-life>Life</h2></div>", ["Life"]),
+        ("<div><a href=/>Home</a> <a href=/x>News</a></div>see <a href=/>it</a>", ["see it"]),
         ("out<article><header><h1>T</h1></header><p>in<footer>f</footer></article>", ["T", "in"]),
         ("<form>f<article>in<div class=comments><article>remark</article></div></article>", ["in"]),
         ("<p>&#" + "9" * 5_000 + ";", ["�"]),
@@ -83,6 +83,21 @@ def test_repeats_expose_the_boilerplate_of_unmarked_pages(spark, n_pages, group_
     assert found == ["\n".join(blocks) for blocks in articles]
 
 
+def test_a_lone_unmarked_page_keeps_its_article_and_no_comments(spark):
+    title, *body = article(0)
+    remarks = "".join(f"<div class=c><p>{prose(number, 45)}</p></div>" for number in range(5))
+    html = f"""<div class=a>{NOTICES[0]}</div><div><h1>{title}</h1></div>
+        <div class=b><p>{"<p>".join(body)}<ul><li>last point</ul></div><div>{remarks}</div>"""
+    assert extracted(spark, [("a.example", html)]) == ["\n".join([title, *body, "last point"])]
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div class=sidebar-layout"])
+def test_an_article_is_found_inside_a_wrapper_that_looks_like_furniture(wrapper):
+    inside = f"<div class=ad>{NOTICES[0]}</div>{paragraphs(article(0))}"
+    html = f"<div class=masthead><h1>Site</h1></div><{wrapper}>{inside}"
+    assert [block.text for block in page_blocks(html)[0]] == article(0)
+
+
 def test_inside_articles_only_the_template_goes_and_only_on_its_own_host(spark):
     def page(blocks):
         return f"<article>{paragraphs(blocks)}<p>{NOTICES[0]}</p></article>"
@@ -101,8 +116,8 @@ def test_versions_of_one_article_keep_their_text(spark):
 
 def test_odd_rows_each_give_a_row(spark):
     long = prose("long", 40_000)
-    rows = [(None, None, None), (1, "", ""), (2, "::", "<nav>x</nav>"), (3, "http://c.example", long)]
-    rows += [(4, None, "<p>same</p>")] * 2
+    rows = [(None, None, None), (1, "", ""), (2, "::", "<nav>x</nav>")]
+    rows += [(3, "http://c.example", long), *[(4, None, "<p>same</p>")] * 2]
     pages = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING").coalesce(2)
     found = extract_main_text(with_clashing_columns(pages, "text", "host", "groups"))
     assert tuples(found, "page_id", "url", "text") == [
@@ -120,4 +135,5 @@ def test_sample_pages_give_exactly_their_articles(spark, medium_tables):
     for page in read_table(medium_tables, "pages"):
         inside = page["html"].partition("<article>")[2].partition("</article>")[0]
         text = "\n".join(block.text for block in page_blocks(inside)[0])
-        assert (found[page["page_id"]]["text"], found[page["page_id"]]["n_chars"]) == (text, len(text))
+        row = found[page["page_id"]]
+        assert (row["text"], row["n_chars"]) == (text, len(text))
