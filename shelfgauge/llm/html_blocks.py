@@ -83,9 +83,9 @@ class _Element(NamedTuple):
 def page_blocks(page: str, elements: dict | None = None) -> tuple[list[Block], bool]:
     """The blocks that may be a page's main text, and whether the markup says that they are.
 
-    An article or main element is believed if it holds at least a fifth of the remaining text.
-    Without one, all blocks are returned except those that are mostly links. Pages that share a
-    dictionary `elements` work out each tag of their common template only once.
+    An article element is believed if it holds at least a fifth of the remaining text. Without one,
+    the blocks of such a main element, or else all, are returned unless they are mostly links. Pages
+    that share a dictionary `elements` work out each tag of their common template only once.
     """
     reader = _Reader({} if elements is None else elements)
     blocks, marked = reader.read(page)
@@ -135,17 +135,21 @@ class _Reader:
         self.text(page[position:])
         self.end_block()
 
-        prose, joint = [], 0
-        for block, _, is_links in self._blocks:
+        prose = self._prose(_PAGE)
+        article = [block for block, zone, _ in self._blocks if zone == _ARTICLE]
+        if article and 5 * _length(article) >= _length(prose):
+            return article, True
+        main = self._prose(_MAIN)
+        return main if 5 * _length(main) >= _length(prose) else prose, False
+
+    def _prose(self, within: int) -> list[Block]:
+        blocks, joint = [], 0
+        for block, zone, is_links in self._blocks:
             joint = min(joint, block.joint)
-            if not is_links:
-                prose.append(block if joint == block.joint else block._replace(joint=joint))
+            if zone >= within and not is_links:
+                blocks.append(block if joint == block.joint else block._replace(joint=joint))
                 joint = block.depth
-        for wanted in (_ARTICLE, _MAIN):
-            inside = [block for block, zone, _ in self._blocks if zone >= wanted]
-            if inside and 5 * _length(inside) >= _length(prose):
-                return inside, True
-        return prose, False
+        return blocks
 
     def text(self, raw: str) -> None:
         element = self._stack[-1]

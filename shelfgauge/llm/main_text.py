@@ -12,6 +12,7 @@ article, so where the markup marks none, only the unique runs around the main te
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from shelfgauge.llm.arrays import as_lists, bounds_of, group_sums, owners_of, ranges, run_starts
 from shelfgauge.llm.html_blocks import Block, page_blocks
 from shelfgauge.llm.texts import Words, map_texts, valid_text
-from shelfgauge.operators.joins import lookup
+from shelfgauge.operators.joins import hot_key_shares, lookup
 from shelfgauge.sources.scratch import materialize
 
 # Substrings count from this many tokens, a power of two.
@@ -65,11 +66,12 @@ def extract_main_text(
     shares = f"count(*) / {group_pages}, sum(octet_length(html)) / {group_bytes}"
     hosts = rows.groupBy("host").agg(F.expr(f"ceil(greatest({shares})) AS groups"))
     large = materialize(hosts.where("groups > 1"), "large-hosts")
-    sized = lookup(rows, large, ["host"], "left", spread_by="page_id")
+    parsed = map_texts(rows, _parse, _BLOCKS, ("page_id", "url", "host"), "html")
+    busiest = partial(hot_key_shares, large, ["host"], "groups")
+    sized = lookup(parsed, large, ["host"], "left", spread_by="page_id", known_shares=busiest)
     dealt = sized.withColumn("group_no", F.expr("pmod(xxhash64(page_id, url), nvl(groups, 1))"))
-    parsed = map_texts(dealt, _parse, _BLOCKS, ("page_id", "url", "host", "group_no"), "html")
     schema = StructType([rows.schema["page_id"], *StructType.fromDDL("url STRING, text STRING")])
-    return parsed.groupBy("host", "group_no").applyInArrow(_without_boilerplate, schema)
+    return dealt.groupBy("host", "group_no").applyInArrow(_without_boilerplate, schema)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,34 +156,51 @@ def _main_blocks(words: Words, layout: _Layout) -> np.ndarray:
     everywhere, slot_everywhere = covered(max(EVERYWHERE_PAGES, EVERYWHERE_SHARE * n_pages))
     twice, slot_twice = covered(2)
     thrice, slot_thrice = covered(3)
-    # Where all pages are versions of one article, being everywhere proves nothing.
-    boilerplate = (everywhere >= 0.7) & (slot_everywhere[in_main_slot][0] < 0.5)
     # Inside a marked article more evidence is asked for than outside.
-    articles_differ = slot_thrice[in_main_slot][0] < 0.5
-    inserts = (thrice >= 0.7) & (slot_thrice >= 0.9) & (layout.headings == 0) & articles_differ
+    inserts = (thrice >= 0.7) & (slot_thrice >= 0.9) & (layout.headings == 0)
     template = (twice >= 0.5) & (slot_twice >= 0.6)
+    boilerplate = everywhere >= 0.7
+    # Where the articles themselves repeat as often, as versions of one do, that proves nothing.
+    main = in_main_slot.argmax()
+    inserts &= slot_thrice[main] < 0.5
+    template &= (slot_twice[main] < 0.5) | ~np.isin(siblings, siblings[in_main_slot])
+    boilerplate &= slot_everywhere[main] < 0.5
     boilerplate |= ~in_main_slot & np.where(layout.marked, inserts, template)
 
     kept = ~boilerplate
     for page in np.split(np.arange(len(kept)), np.flatnonzero(run_starts(layout.pages))[1:]):
-        if kept[page].any() and not layout.marked[page[0]]:
+        if kept[page].any():
             own = _Layout(*(column[page] for column in layout))
-            first, last = _article_range(own, kept[page], weights[slots[page]])
+            first, last = _article_range(own, kept[page], weights[slots[page]], counts[page])
             kept[page[:first]] = kept[page[last + 1 :]] = False
     return kept
 
 
-def _article_range(page: _Layout, unique: np.ndarray, weights: np.ndarray) -> tuple[int, int]:
-    """The first and last block of an unmarked page's article.
+def _article_range(
+    page: _Layout, unique: np.ndarray, weights: np.ndarray, n_words: np.ndarray
+) -> tuple[int, int]:
+    """The first and last block of a page's article.
 
-    It spans the unique blocks of the page's weightiest slot, the unique runs next to them in the
-    same parent element, and everything from the last title before.
+    A marked article ends early only at a boilerplate heading after its text, as over comments. An
+    unmarked one spans the unique blocks of the page's weightiest slot, the unique runs next to them
+    in their common element, and everything from the last title before. Without class names a
+    sidebar may have that slot too, so only the title's element counts if it holds most of its text.
     """
     main = np.flatnonzero(unique & (weights == weights[unique].max()))
-    first, last, parent = main[0], main[-1], page.depths[main[0]] - 1
+    if page.marked[0]:
+        endings = np.flatnonzero(~unique & (page.headings > 0))
+        return 0, endings[endings > main[-1]].min(initial=len(unique)) - 1
+    titles = np.flatnonzero(unique & (page.headings == 1))
+    if len(titles) and titles[0] < main[-1]:
+        after = main[main > titles[0]]
+        shared = np.minimum.accumulate(page.joints[titles[0] + 1 :])[after - titles[0] - 1]
+        titled = after[shared == shared[0]]
+        if 2 * n_words[titled].sum() >= n_words[main].sum():
+            main = titled
+    first, last = main[0], main[-1]
+    parent = page.joints[first + 1 : last + 1].min() if first < last else page.depths[first] - 1
     while first > 0 and unique[first - 1] and page.joints[first] >= parent:
         first -= 1
     while last + 1 < len(unique) and unique[last + 1] and page.joints[last + 1] >= parent:
         last += 1
-    titles = np.flatnonzero((unique & (page.headings == 1))[: main[0] + 1])
-    return min([first, *titles[-1:]]), last
+    return min([first, *titles[titles <= main[0]][-1:]]), last

@@ -91,6 +91,12 @@ def test_a_lone_unmarked_page_keeps_its_article_and_no_comments(spark):
     assert extracted(spark, [("a.example", html)]) == ["\n".join([title, *body, "last point"])]
 
 
+def test_without_class_names_the_title_tells_the_article_from_its_neighbours(spark):
+    before, after = (f"<div><p>{notice}</p></div>" for notice in NOTICES[:2])
+    html = f"{before}<div>{paragraphs(article(0))}</div>{after}"
+    assert extracted(spark, [("a.example", html)]) == ["\n".join(article(0))]
+
+
 @pytest.mark.parametrize("wrapper", ["form", "div class=sidebar-layout"])
 def test_an_article_is_found_inside_a_wrapper_that_looks_like_furniture(wrapper):
     inside = f"<div class=ad>{NOTICES[0]}</div>{paragraphs(article(0))}"
@@ -108,6 +114,15 @@ def test_inside_articles_only_the_template_goes_and_only_on_its_own_host(spark):
     assert found == ["\n".join(blocks) for blocks in (*articles, [*articles[0], NOTICES[0]])]
 
 
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_comments_go_even_if_the_markup_counts_them_in(spark, tag):
+    def page(number):
+        remarks = f"<div><h3>Readers say</h3><div><p>{prose(number, 20)}</div></div>"
+        return "a.example", f"<{tag}><div>{paragraphs(article(number))}</div>{remarks}</{tag}>"
+
+    assert extracted(spark, map(page, range(6))) == ["\n".join(article(n)) for n in range(6)]
+
+
 def test_versions_of_one_article_keep_their_text(spark):
     versions = [[*article(0)[:3], edited(article(0)[3], 1, seed)] for seed in range(7)]
     pages = [("//a.example", f"<main>{paragraphs(blocks)}</main>") for blocks in versions]
