@@ -20,6 +20,7 @@ from shelfgauge.llm.texts import (
     Words,
     byte_classes,
     map_texts,
+    select_texts,
     text_batches,
     utf8,
     valid_text,
@@ -101,7 +102,7 @@ def language_references(
             yield from _reference_counts(texts, batch["lang"], limits)
 
     counts = (
-        docs.select(valid_text(), valid_text("lang"))
+        select_texts(docs, valid_text("lang"))
         .mapInArrow(count, "lang STRING, tally INT, word STRING, n BIGINT")
         .groupBy("lang", "tally", "word")
         .agg(F.sum("n").alias("n"))

@@ -21,8 +21,8 @@ from shelfgauge.llm.texts import (
     Words,
     byte_classes,
     map_texts,
+    select_texts,
     text_batches,
-    valid_text,
 )
 from shelfgauge.operators.ranking import with_rank
 from shelfgauge.sources.scratch import materialize
@@ -42,7 +42,7 @@ def ngram_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
                 totals += np.bincount(features, minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    partial = docs.select(valid_text()).mapInArrow(count, "bucket BIGINT, n BIGINT")
+    partial = select_texts(docs).mapInArrow(count, "bucket BIGINT, n BIGINT")
     summed = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(buckets, np.int64)
     counts[summed["bucket"].to_numpy()] = summed["n"].to_numpy()

@@ -20,6 +20,7 @@ from shelfgauge.llm.arrays import owners_of, portions, ranges
 
 # A task works on this much text at a time, or on one longer text, whatever Arrow's batch size.
 BATCH_BYTES = 2 * 2**20
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -30,6 +31,18 @@ def valid_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
 
 
+def select_texts(rows: DataFrame, *others: Column, source: str = "text") -> DataFrame:
+    """The texts of `rows` and some other columns, ready to be sent to Python workers.
+
+    Spark's default batch is sized for short rows, and both sides buffer it several times over. So
+    a session that has not chosen a limit of its own is given a smaller one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_LIMIT, None) is None:
+        settings.set(_ARROW_BATCH_LIMIT, 2 * BATCH_BYTES)
+    return rows.select(valid_text(source), *others)
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text"
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -61,7 +74,7 @@ def map_texts(
         for name, alias in zip(kept, inner)
         if name != source
     )
-    given = rows.select(valid_text(source), *carried)
+    given = select_texts(rows, *carried, source=source)
     schema = StructType([given.schema[name] for name in inner] + added.fields)
 
     def run(batches):
