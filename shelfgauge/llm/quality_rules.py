@@ -25,6 +25,7 @@ from shelfgauge.llm.texts import (
     utf8,
     valid_text,
 )
+from shelfgauge.sources.scratch import materialize, temporary_tables
 
 # Every character counts once, in the class of its first UTF-8 byte.
 CHARACTER_CLASSES = {
@@ -82,6 +83,7 @@ class LanguageReference:
     word_counts: list[int]
 
 
+@temporary_tables()
 def language_references(
     docs: DataFrame,
     limits: QualityLimits = QualityLimits(),
@@ -94,7 +96,7 @@ def language_references(
 
     A class has the share that it has in the median document, so junk does not shift the reference.
     A null `lang` is a language of its own; one with under `min_reference_words` gets no reference.
-    Counts are summed map-side, and only each partition's leading words are ranked per language.
+    A common word makes up a thousandth of all words at least, which bounds what is gathered.
     """
 
     def count(batches):
@@ -107,21 +109,21 @@ def language_references(
         .groupBy("lang", "tally", "word")
         .agg(F.sum("n").alias("n"))
     )
-    place = F.expr("row_number() OVER (PARTITION BY lang, tally ORDER BY n DESC, word)")
-    leading = counts.withColumn("place", place).where(F.col("place") <= common_words)
-    languages = leading.groupBy("lang").agg(
-        F.expr(f"max(n) FILTER (WHERE tally = {_ALL_WORDS}) AS total"),
-        F.expr(f"collect_list(array(tally, n)) FILTER (WHERE tally < {_ALL_WORDS})"),
-        F.expr("array_sort(collect_list((place, word, n)) FILTER (WHERE word IS NOT NULL))"),
+    counts = materialize(counts, "reference-counts")
+    totals = counts.where((F.col("tally") == _ALL_WORDS) & (F.col("n") >= min_reference_words))
+    largest = totals.orderBy(F.desc("n"), "lang").limit(max_languages)
+    largest = F.broadcast(largest.selectExpr("lang AS language", "n AS total"))
+    languages = (
+        counts.join(largest, F.expr("lang <=> language"))
+        .where("word IS NULL OR 1000 * n >= total")
+        .groupBy("lang", "total")
+        .agg(
+            F.expr(f"collect_list(array(tally, n)) FILTER (WHERE tally < {_ALL_WORDS})"),
+            F.expr("array_sort(collect_list((-n, word, n)) FILTER (WHERE word IS NOT NULL))"),
+        )
     )
-    large = languages.where(F.col("total") >= min_reference_words).orderBy(F.desc("total"), "lang")
-    references = []
-    for lang, total, tallies, top in large.limit(max_languages).collect():
-        levels = np.bincount(*np.transpose(tallies), _ALL_WORDS).reshape(-1, _LEVELS).cumsum(axis=1)
-        medians = (2 * levels < levels[:, -1:]).sum(axis=1).tolist()
-        words, common = [row.word for row in top], [row.n for row in top]
-        references.append(LanguageReference(lang, medians, words, [*common, total - sum(common)]))
-    return references
+    found = sorted(languages.collect(), key=lambda row: (-row.total, row.lang or ""))
+    return [_reference(*figures, frequent[:common_words]) for *figures, frequent in found]
 
 
 def assess_quality(
@@ -171,12 +173,12 @@ def drop_low_quality(
     if references is None:
         references = language_references(docs, limits)
 
-    def judge(texts):
+    def decide(texts):
         profile = _Profile(texts, limits)
         return [_nearest_reference(profile, references, limits)[0] & ~profile.failed]
 
     kept = unused_name("kept", docs)
-    return map_texts(docs, judge, f"{kept} BOOLEAN", docs.columns).where(kept).drop(kept)
+    return map_texts(docs, decide, f"{kept} BOOLEAN", docs.columns).where(kept).drop(kept)
 
 
 def jensen_shannon_divergence(counts: np.ndarray, reference: Sequence[int]) -> np.ndarray:
@@ -261,6 +263,13 @@ def _reference_counts(texts: pa.Array, langs: pa.Array, limits: QualityLimits):
             yield pa.record_batch(columns, names=["lang", "tally", "word", "n"])
 
 
+def _reference(lang: str | None, total: int, tallies: list, common: list) -> LanguageReference:
+    levels = np.bincount(*np.transpose(tallies), _ALL_WORDS).reshape(-1, _LEVELS).cumsum(axis=1)
+    medians = (2 * levels < levels[:, -1:]).sum(axis=1).tolist()
+    words, counts = [row.word for row in common], [row.n for row in common]
+    return LanguageReference(lang, medians, words, [*counts, total - sum(counts)])
+
+
 def _nearest_reference(
     profile: _Profile, references: Sequence[LanguageReference], limits: QualityLimits
 ) -> tuple:
