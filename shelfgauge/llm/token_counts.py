@@ -3,13 +3,13 @@
 Two facts are proved from the model before any text is read: which of its strings encode alone as
 one token, and which pairs of bytes no token holds, so that no merge can cross between them. Tasks
 cut texts at those gaps into pre-tokens, count the whole tokens by a lookup, and have the library
-merge only the remaining distinct pre-tokens of a batch.
+merge only the remaining pre-tokens, each distinct one once.
 """
 
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from shelfgauge.llm.arrays import group_sums
 from shelfgauge.llm.shipping import ship
 from shelfgauge.llm.texts import Words, map_texts, utf8
+from shelfgauge.llm.word_memory import WordMemory
 
 _SPACE_MARK = "▁"
 # The library puts a space before whatever it encodes. A line break, which never merges, shields
@@ -35,6 +36,7 @@ class WholeTokenCounter:
     prefix: str
     gaps: np.ndarray
     whole_tokens: pa.Array
+    memory: WordMemory = field(default_factory=WordMemory)
 
     @classmethod
     def prove(cls, model: bytes) -> "WholeTokenCounter":
@@ -59,7 +61,7 @@ class WholeTokenCounter:
         for piece in pieces:
             data = list(piece.encode())
             gaps[data[:-1], data[1:]] = False
-        alone = _merged_lengths(processor, pieces) == 1
+        alone = np.equal(_merged_lengths(processor, pieces), 1)
         return cls(model, prefix, gaps.ravel(), pa.array(pieces, pa.large_string()).filter(alone))
 
     @cached_property
@@ -77,7 +79,7 @@ class WholeTokenCounter:
         whole = pc.is_in(pretokens.vocabulary, self.whole_tokens).to_numpy(zero_copy_only=False)
         rest = pretokens.vocabulary.filter(~whole).to_numpy(zero_copy_only=False)
         lengths = np.ones(len(whole), np.int64)
-        lengths[~whole] = _merged_lengths(self._processor, rest)
+        lengths[~whole] = self.memory.recall(rest, partial(_merged_lengths, self._processor))
         totals = (group_sums(each[pretokens.ids], pretokens.bounds) for each in (lengths, whole))
         return sizes, *(np.where(sizes > 0, total, 0) for total in totals)
 
@@ -95,7 +97,7 @@ def count_tokens(docs: DataFrame, model: bytes, *, keep: Sequence[str] = ("doc_i
     return map_texts(docs, lambda texts: counter().count(texts), columns, keep)
 
 
-def _merged_lengths(processor: SentencePieceProcessor, pretokens: Sequence[str]) -> np.ndarray:
-    encoded = processor.encode([_SHIELD + text for text in ("", *pretokens)], num_threads=1)
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return lengths[1:] - lengths[0]
+def _merged_lengths(processor: SentencePieceProcessor, pretokens: Sequence[str]) -> list[int]:
+    shielded = [_SHIELD + text for text in ("", *pretokens)]
+    shield, *encoded = processor.encode(shielded, num_threads=1)
+    return [len(ids) - len(shield) for ids in encoded]
