@@ -6,10 +6,12 @@ no padding and no sequence crosses documents. Nothing is shuffled.
 """
 
 import json
+import os
 import re
 from array import array
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +22,9 @@ from tokenizers import Tokenizer
 from shelfgauge.llm.arrays import as_lists, bounds_of
 from shelfgauge.llm.shipping import ship
 from shelfgauge.llm.texts import Words, byte_classes, classify, map_texts, utf8
+from shelfgauge.llm.word_memory import WordMemory
 
-# How many words' ids a worker remembers, and how long such a word may be.
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_CHARS = 40
-_WORDS_PER_CALL = 4_096
+_WORDS_PER_CALL = 256
 
 # First bytes of the characters that some Unicode version counts as white space.
 _MAYBE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -54,24 +54,33 @@ class ByteLevelEncoder:
         )
         added = [re.escape(token["content"]) for token in settings["added_tokens"]]
         self._added_token = re.compile("|".join(added) or "(?!)")
-        self._known: dict[str, bytes] = {}
+        self._memory = WordMemory()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """By id, how many bytes of text a token stands for: one per character of its name."""
+        names = self._tokenizer.get_vocab()
+        return np.bincount(list(names.values()), list(map(len, names))).astype(np.int64)
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit integers."""
         whole = texts.to_pylist()
         if not self._splits_by_pattern:
-            return self._by_library(whole)
+            return [self._by_library([text]) for text in whole]
         words = self._words(texts)
-        ids = self._recall(words.vocabulary.to_numpy(zero_copy_only=False))[words.ids]
+        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
+        ids = self._memory.recall(distinct, self._each)[words.ids]
         return [
-            self._by_library([text])[0] if self._added_token.search(text) else b"".join(own.tolist())
+            self._by_library([text]) if self._added_token.search(text) else b"".join(own.tolist())
             for text, own in zip(whole, np.split(ids, words.bounds[1:-1]))
         ]
 
@@ -84,23 +93,19 @@ class ByteLevelEncoder:
         gaps[:-1] |= (data[1:-1] == ord(" ")) & solid[2:]
         return Words.cut(data, bounds, gaps)
 
-    def _recall(self, words: np.ndarray) -> np.ndarray:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.equal(ids, None)
-        ids[new] = np.fromiter(self._by_library(words[new]), object)
-        self._known.update(
-            pair for pair in zip(words[new], ids[new]) if len(pair[0]) <= _REMEMBERED_CHARS
+    def _each(self, words: np.ndarray) -> Iterator[bytes]:
+        """Many words share a call; each ends where its tokens add up to its bytes."""
+        for some in batched(words, _WORDS_PER_CALL):
+            ids = self._by_library(some)
+            covered = bounds_of(self._token_bytes[np.frombuffer(ids, np.uint32)])
+            cuts = 4 * covered.searchsorted(bounds_of([len(word.encode()) for word in some]))
+            yield from (ids[start:stop] for start, stop in pairwise(cuts.tolist()))
+
+    def _by_library(self, parts: Sequence[str]) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [parts], is_pretokenized=True, add_special_tokens=False
         )
-        return ids
-
-    def _by_library(self, texts) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for some in batched(texts, _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+        return array("I", encoding.ids).tobytes()
 
 
 def binary_pieces(n_tokens: int, max_length: int) -> list[int]:

@@ -11,7 +11,7 @@ from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfgauge.llm import packing, queries
+from shelfgauge.llm import queries, word_memory
 from shelfgauge.llm.packing import ByteLevelEncoder, binary_pieces, pack_documents, write_buckets
 from shelfgauge.llm.token_counts import WholeTokenCounter, count_tokens
 from shelfgauge.llm.tokenizer_files import read_tokenizer
@@ -122,6 +122,6 @@ def test_other_kinds_of_model_and_a_full_memory_give_the_same_ids(monkeypatch):
     other = read_tokenizer("word_bpe_49k.json")
     expected = Tokenizer.from_buffer(other).encode_batch(texts, add_special_tokens=False)
     assert ByteLevelEncoder(other).encode(pa.array(texts)) == [as_bytes(e.ids) for e in expected]
-    monkeypatch.setattr(packing, "_REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(word_memory, "MAX_WORDS", 3)
     for text in texts * 2:
         assert ENCODER.encode(pa.array([text])) == [as_bytes(byte_ids(text))]
