@@ -42,11 +42,11 @@ from shelfgauge.llm.arrays import (
 from shelfgauge.llm.components import connected_components
 from shelfgauge.llm.texts import Words, map_texts
 from shelfgauge.operators.joins import lookup
-from shelfgauge.sources.scratch import freeing_shuffles, materialize
+from shelfgauge.sources.scratch import freeing_shuffles, materialize, temporary_tables
 
 # A tile holds about so many words. Each document counts for some more, which bounds their number.
 TILE_WORDS = 500_000
-_WORDS_PER_ROW = 200
+_WORDS_PER_ROW = 2_000
 
 _SKETCHES = "sketches ARRAY<STRUCT<size BIGINT, band BIGINT, spare BIGINT, blocks ARRAY<BIGINT>>>"
 
@@ -87,7 +87,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         members = _with_first_copy(suspects)
         originals = members.where("doc_id = node").select("doc_id")
         distinct = lookup(suspects, originals, ["doc_id"], "left_semi", spread_by=None)
-        components = _components(_cells(distinct, similarity), suspects, similarity)
+        with temporary_tables():
+            components = _components(_cells(distinct, similarity), suspects, similarity)
+            components = materialize(components, "components", lasting=True)
     linked = lookup(members, components, ["node"], "left", spread_by="doc_id")
     classes = linked.selectExpr(
         "doc_id", "n_shingles", "coalesce(parent, node, doc_id) AS component_id"
@@ -105,11 +107,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeats = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
     repeats = materialize(repeats, "repeats")
     kept = lookup(docs, copies, ["doc_id"], "left_anti", spread_by=None)
-    if repeats.isEmpty():
-        return kept
-    once = lookup(kept, repeats, ["doc_id"], "left_anti", spread_by=None)
-    often = lookup(kept, repeats, ["doc_id"], "left_semi", spread_by=None)
-    return once.union(often.dropDuplicates(["doc_id"]))
+    if not repeats.isEmpty():
+        once = lookup(kept, repeats, ["doc_id"], "left_anti", spread_by=None)
+        often = lookup(kept, repeats, ["doc_id"], "left_semi", spread_by=None)
+        kept = once.union(often.dropDuplicates(["doc_id"]))
+    return kept.to(docs.schema)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, *keep: str) -> DataFrame:
@@ -272,7 +274,8 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> pa.ListArray:
     numbers = (hashes >> 33).view(np.int64) * np.repeat(n_blocks, sizes) >> 31
     filled = np.bincount(numbers + np.repeat(block_bounds[:-1], sizes), minlength=block_bounds[-1])
     running = np.bitwise_xor.accumulate(np.append(np.uint64(0), hashes))[bounds_of(filled)]
-    keys = combined_hash(running[1:] ^ running[:-1], np.repeat(bands, n_blocks), ranges(0, n_blocks))
+    blocks = running[1:] ^ running[:-1]
+    keys = combined_hash(blocks, np.repeat(bands, n_blocks), ranges(0, n_blocks))
     columns = [sizes, bands, n_blocks - allowed - 1, as_lists(keys.view(np.int64), block_bounds)]
     sketches = pa.StructArray.from_arrays(columns, ["size", "band", "spare", "blocks"])
     return as_lists(sketches, bounds_of(n_bands))
