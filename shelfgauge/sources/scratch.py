@@ -5,7 +5,7 @@ the loss of any executor, and its real size is known to the joins that follow.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -50,9 +50,20 @@ def materialize(rows: DataFrame, purpose: str, *, lasting: bool = False) -> Data
     The table goes when the enclosing `temporary_tables` ends. Without one, or if it is `lasting`,
     it stays until the application ends.
     """
+    return _store(rows, purpose, None if lasting else _temporary.get())
+
+
+def materialize_step(step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`materialize(step())`, after which every table that `step` stored on its way is removed."""
+    enclosing = _temporary.get()
+    with temporary_tables():
+        return _store(step(), purpose, enclosing)
+
+
+def _store(rows: DataFrame, purpose: str, temporary: list[OwnFolder] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = _new_folder(spark, purpose)
-    if not lasting and (temporary := _temporary.get()) is not None:
+    if temporary is not None:
         temporary.append(folder)
     rows.write.parquet(folder.uri)
     return unshuffled_if_tiny(spark.read.schema(rows.schema).parquet(folder.uri))

@@ -7,7 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfgauge.concurrency import concurrently
-from shelfgauge.sources.scratch import materialize, shared_folder, temporary_tables
+from shelfgauge.sources.scratch import (
+    materialize,
+    materialize_step,
+    shared_folder,
+    temporary_tables,
+)
 from shelfgauge.sources.snapshots import Snapshot, publishing, revising
 from tests.helpers import assert_same_rows
 
@@ -88,3 +93,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_step_frees_its_own_tables_and_its_result_goes_with_the_enclosing_block(spark):
+    def stored():
+        return {path.name.split("-")[1] for path in Path(shared_folder(spark)).glob("*/step-*")}
+
+    def step():
+        return materialize(spark.range(3), "step-inner").where("id > 0")
+
+    with temporary_tables():
+        assert materialize_step(step, "step-result").count() == 2
+        assert stored() == {"result"}
+    assert not stored()
