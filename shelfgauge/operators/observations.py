@@ -128,6 +128,32 @@ class Observations:
         names = self._catalogue.groupBy("product_name").agg(*exprs("min(product_id) AS name_key"))
         return self.of_names(names), names
 
+    def product_days(self) -> DataFrame:
+        """observations, total_price and avg_price per product_id and price_date, of all facts.
+
+        They are partitioned by product_id, so neither the join with `products` nor grouping a
+        product's days shuffles them again. Only the hot products are summed before that shuffle:
+        the others have about one fact per store and day, which would shrink too little.
+        """
+        hot = one_of("xxhash64(product_id)", hot_products(self.warehouse))
+        keys, sums = ("product_id", "price_date"), ("observations", "total_price")
+        summed = summarise(self.facts.where(hot), keys).select(*keys, *sums)
+        single = self.facts.where(f"NOT ({hot})").selectExpr(*keys, "1L", "price")
+        days = summed.union(single).repartition("product_id").groupBy(*keys)
+        totals = days.agg(*exprs(*(f"sum({name}) AS {name}" for name in sums)))
+        return totals.selectExpr("*", "total_price / observations AS avg_price")
+
+    def products_by_namesakes(self) -> tuple[DataFrame, DataFrame]:
+        """product_id and product_name of the products with a name of their own, and of the rest."""
+        products = self.products.select("product_id", "product_name").dropna()
+        names = products.groupBy("product_name").agg(
+            *exprs("min(product_id) AS product_id", "count(*) AS ids")
+        )
+        shared = names.where("ids > 1").select("product_name")
+        return names.where("ids = 1").drop("ids"), lookup(
+            products, shared, ["product_name"], spread_by="product_id", bound=self._catalogue
+        )
+
     def stored_summaries(
         self, *grains: Sequence[str], extremes: Sequence[str] = ()
     ) -> list[DataFrame]:

@@ -12,7 +12,7 @@ from shelfgauge.operators import holt_winters, isolation, kmeans, segments
 from shelfgauge.plans import models, stores
 from shelfgauge.sources.snapshots import Snapshot
 from tests import brute_force
-from tests.helpers import assert_same_rows, records, run_sql, tuples
+from tests.helpers import assert_same_rows, plans_for_huge_tables, records, run_sql, tuples
 from tests.samples import day, write_prices
 
 WEEKLY = np.array([0, 3, -2, 5, 1, -4, -3.0])
@@ -64,6 +64,11 @@ def test_product_forecasts_continue_well_fitted_models(spark, tables):
         assert_banded_forecasts(rows, series[key], *replay(rows[0], series[key], 30))
 
 
+def test_product_forecasts_hold_with_a_large_catalogue(spark, tables):
+    with plans_for_huge_tables(spark, always_broadcast_bytes=0):
+        test_product_forecasts_continue_well_fitted_models(spark, tables)
+
+
 def test_category_outlooks_sum_up_their_forecasts(spark, tables, output):
     series = daily_series(tables, "category_name", "shelf", 10)
     outlooks = by_series(

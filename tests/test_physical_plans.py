@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from shelfgauge.plans import baskets, brands, products, sql_reports, stores, trends
-from tests.helpers import physical_plan
+from shelfgauge.plans import baskets, brands, models, products, sql_reports, stores, trends
+from tests.helpers import physical_plan, plans_for_huge_tables
 
 
 @pytest.fixture
@@ -63,6 +63,16 @@ def test_long_chains_scan_the_facts_once_and_stay_in_the_jvm(plan_of, query):
     assert fact_scan(plan) and "Python" not in plan
 
 
+def test_with_a_large_catalogue_forecasts_shuffle_the_facts_once(spark, small_tables, settings):
+    with (
+        plans_for_huge_tables(spark, always_broadcast_bytes=0),
+        settings({"spark.sql.adaptive.enabled": "false"}),
+    ):
+        plan = physical_plan(models.product_price_forecast(spark, small_tables))
+    by_id = re.findall(r"- (\w*Exchange).* hashpartitioning\(product_id.*REPARTITION_BY_COL", plan)
+    assert by_id == ["Exchange", "ReusedExchange"]
+
+
 def test_top_lists_per_group_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(brands.unusual_item_prices))
 
