@@ -6,13 +6,14 @@ n - t + 1, so only that prefix is joined with the documents' shingles. Length an
 discard most candidates, and the containment of the rest is verified over passages of the window's
 size. Words and shingles are compared themselves, never by hash.
 
-The benchmark is broadcast in blocks of bounded size, so no text of the corpus is shuffled.
+The benchmark is broadcast in blocks of bounded size, and each row is searched where it is read.
+One block needs no shuffle at all; the hits of further blocks are joined by the digest of the text.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgauge.functions.sql import exprs, unused_name
 from shelfgauge.llm.arrays import (
     as_keys,
     as_lists,
@@ -32,13 +34,21 @@ from shelfgauge.llm.arrays import (
 )
 from shelfgauge.llm.shipping import ship
 from shelfgauge.llm.texts import PUNCTUATION, Words, byte_classes, map_texts, valid_text
-from shelfgauge.operators.joins import lookup
+from shelfgauge.operators.joins import lookup, probed_shares
 from shelfgauge.sources.scratch import materialize
 
+BLOCK_BYTES = 4 * 2**20
+
 _AT_ASCII_SIGNS = byte_classes(bytes([*range(0x21), 0x7F]) + PUNCTUATION)
 # How many shingles of candidate passages a task compares at once.
 _VERIFIED_AT_ONCE = 1_000_000
 
+_FOUND = "n_words BIGINT, hit_words ARRAY<INT>, item_ids ARRAY<STRING>"
+_HITS = ("hit_words", "item_ids")
+_DIGEST = "unhex(sha2(string(text), 256))"
+
+type _Block = Callable[[], _BenchmarkIndex]
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -67,7 +77,7 @@ def find_benchmark_passages(
     items: DataFrame,
     rule: MatchRule = MatchRule(),
     *,
-    block_bytes: int = 4 * 2**20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per document: doc_id, n_words, hit_words (positions from 0) and item_ids (as text).
 
@@ -75,42 +85,73 @@ def find_benchmark_passages(
     The corpus is read once per `block_bytes` of `items` (item_id, text).
 
     A null or empty text has no words: such a document has no hit, and such an item hits nothing.
-    An item with a null id hits words but is not listed. Long texts are read whole. Rows that share
-    a doc_id, null included, are one document with their hits united; repeated items count once.
+    An item with a null id hits words but is not listed. Long texts are read whole. Every row gets
+    the hits of its own text, also if its doc_id is null or repeated; repeated items count once.
     No documents give no rows and no items give no hits. Other columns are ignored.
     """
-    spark = docs.sparkSession
+    *earlier, last = _blocks(items, rule, block_bytes)
+    if earlier:
+        keyed = docs.selectExpr("doc_id", "text", f"{_DIGEST} AS digest")
+        found = lookup(
+            _search(keyed, last, "doc_id", "digest"),
+            _hits_by_digest(docs, earlier),
+            ["digest"],
+            "left",
+            spread_by="doc_id",
+            known_shares=partial(probed_shares, keyed, ["digest"], "doc_id"),
+        ).withColumns({name: F.expr(f"{name} || nvl(other_{name}, array())") for name in _HITS})
+    else:
+        found = _search(docs, last, "doc_id")
+    ordered = (f"sort_array(array_distinct({name})) AS {name}" for name in _HITS)
+    return found.selectExpr("doc_id", "n_words", *ordered)
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    rule: MatchRule = MatchRule(),
+    *,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, in which `find_benchmark_passages` has no hit.
+
+    A row is judged by its own text, so a clean one stays whatever shares its id or its lack of one.
+    """
+    *earlier, last = _blocks(items, rule, block_bytes)
+    columns, digest, clean = docs.columns, unused_name("digest", docs), unused_name("clean", docs)
+    if earlier:
+        hit = _hits_by_digest(docs, earlier).select(F.col("digest").alias(digest))
+        keyed = docs.withColumn(digest, F.expr(_DIGEST))
+        docs = lookup(keyed, hit, [digest], "left_anti", spread_by="doc_id")
+
+    def decide(texts):
+        _, hit_words, _ = last().search(texts)
+        return [pc.equal(pc.list_value_length(hit_words), 0)]
+
+    return map_texts(docs, decide, f"{clean} BOOLEAN", columns).where(clean).drop(clean)
+
+
+def _blocks(items: DataFrame, rule: MatchRule, block_bytes: int) -> Iterator[_Block]:
+    """The broadcast index of each `block_bytes` of the items; an empty one if there are none."""
     items = items.select(valid_text("item_id"), valid_text()).where("text != ''").distinct()
     (size,) = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()
     n_blocks = math.ceil((size or 1) / block_bytes)
-    columns = "n_words BIGINT, hit_words ARRAY<INT>, item_ids ARRAY<STRING>"
-
-    def search(number: int) -> DataFrame:
+    for number in range(n_blocks):
         block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").toArrow()
-        index = ship(spark, _BenchmarkIndex(block, rule))
-        return map_texts(docs, lambda texts: index().search(texts), columns)
+        yield ship(items.sparkSession, _BenchmarkIndex(block, rule))
 
-    found = reduce(DataFrame.union, map(search, range(n_blocks)))
-    united = "array_sort(array_distinct(flatten(collect_set({0})))) AS {0}"
-    return found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.expr(united.format("hit_words")),
-        F.expr(united.format("item_ids")),
-    )
 
+def _search(docs: DataFrame, block: _Block, *keep: str) -> DataFrame:
+    return map_texts(docs, lambda texts: block().search(texts), _FOUND, keep)
 
-def drop_contaminated(
-    docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule()
-) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose document has no hit.
 
-    Rows with a null id are one document, as in `find_benchmark_passages`.
-    """
-    hit = find_benchmark_passages(docs, items, rule).where("size(hit_words) > 0")
-    ids = materialize(hit.select("doc_id"), "contaminated")
-    if not ids.where("doc_id IS NULL").isEmpty():
-        docs = docs.where("doc_id IS NOT NULL")
-    return lookup(docs, ids, ["doc_id"], "left_anti", spread_by=None).to(docs.schema)
+def _hits_by_digest(docs: DataFrame, blocks: Sequence[_Block]) -> DataFrame:
+    """The texts that `blocks` hit. Copies have equal hits, so a group holds one set per block."""
+    keyed = docs.selectExpr("text", f"{_DIGEST} AS digest")
+    found = reduce(DataFrame.union, (_search(keyed, block, "digest") for block in blocks))
+    united = (f"flatten(collect_set({name})) AS other_{name}" for name in _HITS)
+    hits = found.where("size(hit_words) > 0").groupBy("digest").agg(*exprs(*united))
+    return materialize(hits, "benchmark-hits")
 
 
 def _split(texts: pa.Array) -> Words:

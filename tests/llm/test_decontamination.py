@@ -8,7 +8,7 @@ import pytest
 from shelfgauge.llm import decontamination
 from shelfgauge.llm.decontamination import MatchRule, drop_contaminated, find_benchmark_passages
 from shelfgauge.llm.queries import benchmark_contamination
-from tests.helpers import read_table, records, tuples
+from tests.helpers import physical_plan, read_table, records, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
@@ -93,6 +93,27 @@ def test_contaminated_documents_go_with_all_their_rows(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(2,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 300])
+def test_a_row_is_judged_by_its_own_text_whatever_its_id(spark, as_if_huge, block_bytes):
+    items = benchmark(spark, [(number, prose(number, 15)) for number in range(8)])
+    texts = [prose(number, 15) for number in range(8)] + ["clean", "clean", "also clean", None]
+    docs = documents(spark, texts, doc_id=[None, 1] * 6)
+    docs = with_clashing_columns(docs, "digest", "clean", "other_hit_words", "a.b")
+    kept = drop_contaminated(docs, items, block_bytes=block_bytes)
+    assert kept.dtypes == docs.dtypes
+    expected = [(1, "clean"), (1, None), (None, "also clean"), (None, "clean")]
+    assert tuples(kept, "doc_id", "text") == expected
+    found = records(find_benchmark_passages(docs, items, block_bytes=block_bytes))
+    assert sorted(row["item_ids"] for row in found) == [[]] * 4 + [[str(n)] for n in range(8)]
+
+
+def test_a_benchmark_of_one_block_costs_one_scan_and_no_shuffle(spark, small_tables, as_if_huge):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    for operator in (find_benchmark_passages, drop_contaminated):
+        plan = physical_plan(operator(docs, benchmark(spark, [(1, QUESTION)])))
+        assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_the_report_on_the_sample_documents(spark, medium_tables):
     docs = read_table(medium_tables, "documents")
     items = tuples(read_table(medium_tables, "benchmark"), "item_id", "text")
