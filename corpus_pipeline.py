@@ -12,7 +12,7 @@ from shelfgauge.llm.personal_data import mask_personal_data
 from shelfgauge.llm.quality_rules import drop_low_quality
 from shelfgauge.llm.queries import read_table, training_sequences
 from shelfgauge.llm.similarity_join import drop_near_duplicates
-from shelfgauge.sources.scratch import materialize
+from shelfgauge.sources.scratch import materialize_step
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +50,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`; each reads its predecessor's result from Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`; each reads its predecessor's result from Parquet.
+
+    Once a stage's result is written, its input and its working tables are removed, so the shared
+    folder does not fill with one copy of the corpus per stage.
+    """
     *cleaning, (_, last) = STAGES
-    for name, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir)
+    return last(spark, _stored_result(spark, cleaning, sf_dir), sf_dir)
+
+
+def _stored_result(spark: SparkSession, stages: list, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return materialize_step(
+        lambda: stage(spark, _stored_result(spark, earlier, sf_dir), sf_dir), name
+    )

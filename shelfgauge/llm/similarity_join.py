@@ -42,7 +42,7 @@ from shelfgauge.llm.arrays import (
 from shelfgauge.llm.components import connected_components
 from shelfgauge.llm.texts import Words, map_texts
 from shelfgauge.operators.joins import lookup
-from shelfgauge.sources.scratch import freeing_shuffles, materialize, temporary_tables
+from shelfgauge.sources.scratch import freeing_shuffles, materialize, materialize_step
 
 # A tile holds about so many words. Each document counts for some more, which bounds their number.
 TILE_WORDS = 500_000
@@ -87,9 +87,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         members = _with_first_copy(suspects)
         originals = members.where("doc_id = node").select("doc_id")
         distinct = lookup(suspects, originals, ["doc_id"], "left_semi", spread_by=None)
-        with temporary_tables():
-            components = _components(_cells(distinct, similarity), suspects, similarity)
-            components = materialize(components, "components", lasting=True)
+        components = materialize_step(
+            lambda: _components(_cells(distinct, similarity), suspects, similarity), "components"
+        )
     linked = lookup(members, components, ["node"], "left", spread_by="doc_id")
     classes = linked.selectExpr(
         "doc_id", "n_shingles", "coalesce(parent, node, doc_id) AS component_id"

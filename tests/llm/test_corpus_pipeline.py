@@ -1,12 +1,14 @@
 """The pipeline from documents to sequences. The documents and the address in them are made up."""
 
 import struct
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfgauge.llm.tokenizer_files import read_tokenizer
+from shelfgauge.sources.scratch import shared_folder
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 QUESTION = prose("question", 20)
@@ -51,5 +53,15 @@ def test_a_stage_returns_the_columns_that_it_is_given(spark, tmp_path, stage):
     assert result.dtypes == docs.dtypes and result.exceptAll(docs).isEmpty()
 
 
+def test_only_the_table_that_the_sequences_read_stays_stored(spark, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/*"))
+    docs = documents(spark, [prose(1, 900), prose(1, 900), prose(2, 900)])
+    sequences = corpus_pipeline.run(spark, stored(spark, docs, tmp_path))
+    assert {row.doc_id for row in sequences.collect()} == {0, 2}
+    (left,) = set(shared.glob("*/*")) - before
+    assert left.name.startswith("personal_data")
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, stored(spark, documents(spark, []), tmp_path)).isEmpty()
