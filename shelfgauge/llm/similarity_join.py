@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgauge.functions.sql import unused_name
 from shelfgauge.llm.arrays import (
     as_lists,
     bounds_of,
@@ -77,9 +78,52 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     A pair exactly at the threshold links. Null and wordless texts have no shingles and link with
     nothing; nor do rows with a null id, whose component is null. Long texts are compared whole.
-    An integer id stands for one text, and its repeated rows give one row. An empty table gives an
-    empty result, and other columns are ignored.
+    The rows of one integer id give one row, for the longest of their texts, with ties decided by
+    digest. An empty table gives an empty result, and other columns are ignored.
     """
+    compared, _ = _one_row_per_id(docs.select("doc_id", "text"))
+    return _classes(compared, similarity)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows, with all their columns, of the document with the smallest id in each class.
+
+    Of rows with the same id and text one stays. What `similarity_classes` does not compare is
+    never dropped for a copy: rows with a null id, and the further texts of a repeated id.
+    """
+    compared, others = _one_row_per_id(docs)
+    copies = materialize_step(
+        lambda: _classes(compared, similarity).where("doc_id != component_id").select("doc_id"),
+        "copies",
+    )
+    return others.unionByName(lookup(compared, copies, ["doc_id"], "left_anti", spread_by=None))
+
+
+def _one_row_per_id(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with each id's longest text, and those with its other texts, all without repeats.
+
+    Later steps join by id, so the rows of a frequent id would otherwise all fill the same tile.
+    """
+    repeats = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
+    repeats = materialize(repeats.select("doc_id"), "repeats")
+    if repeats.isEmpty():
+        return docs, docs.limit(0)
+    once = lookup(docs, repeats, ["doc_id"], "left_anti", spread_by="text")
+    often = lookup(docs, repeats, ["doc_id"], "left_semi", spread_by="text")
+
+    version, longest = unused_name("version", docs), unused_name("longest", docs)
+    by_length = "concat_ws(' ', doc_id, lpad(length(text), 10, '0'), sha2(string(text), 256))"
+    often = often.withColumn(version, F.expr(by_length)).dropDuplicates([version])
+    often = materialize(often, "repeated-rows")
+    chosen = often.groupBy("doc_id").agg(F.max(version).alias(longest)).select(longest)
+    firsts, others = (
+        often.join(chosen, F.col(version) == F.col(longest), how).drop(version)
+        for how in ("left_semi", "left_anti")
+    )
+    return firsts.unionByName(once), others
+
+
+def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with freeing_shuffles(docs.sparkSession):
         screened = _screen(texts, similarity)
@@ -97,23 +141,6 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     return classes.union(screened.where("alone").select("doc_id", "size", "doc_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, with all their columns, of the document with the smallest id in each class.
-
-    Of a document's repeated rows one stays. Rows with a null id link with nothing and all stay.
-    """
-    classes = similarity_classes(docs, similarity)
-    copies = materialize(classes.where("doc_id != component_id").select("doc_id"), "copies")
-    repeats = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeats = materialize(repeats, "repeats")
-    kept = lookup(docs, copies, ["doc_id"], "left_anti", spread_by=None)
-    if not repeats.isEmpty():
-        once = lookup(kept, repeats, ["doc_id"], "left_anti", spread_by=None)
-        often = lookup(kept, repeats, ["doc_id"], "left_semi", spread_by=None)
-        kept = once.union(often.dropDuplicates(["doc_id"]))
-    return kept.to(docs.schema)
-
-
 def _sketches(texts: DataFrame, similarity: Similarity, *keep: str) -> DataFrame:
     """A row per document and band: its blocks, and how many of them are `spare` beyond d + 1."""
     sketched = map_texts(texts, lambda batch: [_sketch(batch, similarity)], _SKETCHES, keep)
@@ -161,7 +188,7 @@ def _with_first_copy(suspects: DataFrame) -> DataFrame:
     rows = suspects.select("doc_id", "n_shingles", "digest")
     firsts = materialize(rows.groupBy("digest").agg(F.min("doc_id").alias("node")), "originals")
     members = lookup(rows, firsts, ["digest"], "left", spread_by="doc_id").drop("digest")
-    return materialize(members.distinct(), "members")
+    return materialize(members, "members")
 
 
 def _cells(distinct: DataFrame, similarity: Similarity) -> DataFrame:

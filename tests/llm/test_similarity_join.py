@@ -70,5 +70,15 @@ def test_one_row_of_each_class_stays(spark):
     assert tuples(kept, "doc_id") == [(3,), (4,), (5,), (6,), (None,), (None,)]
 
 
+def test_a_repeated_id_is_compared_by_its_longest_text_and_loses_no_other(spark):
+    text, short, shorter = prose(1, 200), prose(2, 100), prose(3, 50)
+    rows = [(1, text), (2, text), (2, short), (3, shorter), (3, short), (3, None)] * 20
+    ids, texts = map(list, zip(*rows))
+    docs = with_clashing_columns(documents(spark, texts, doc_id=ids), "version", "longest")
+    assert tuples(similarity_classes(docs), "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
+    kept = [(row.doc_id, row.text) for row in drop_near_duplicates(docs).collect()]
+    assert len(kept) == 5 and set(kept) == set(rows) - {(2, text)}
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
