@@ -18,10 +18,6 @@ A group of copies or near copies thus costs work in proportion to its size. Only
 stay just short of the threshold to a large group have to meet every tile of it.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,18 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.sql import unused_name
-from shelfgauge.llm.arrays import (
-    as_lists,
-    bounds_of,
-    combined_hash,
-    group_sums,
-    owners_of,
-    ranges,
-    row_numbers,
-    run_starts,
-    scramble,
-)
 from shelfgauge.llm.components import connected_components
+from shelfgauge.llm.parity_sketches import ShingleSets, Similarity, block_sketches, hashed_sets
 from shelfgauge.llm.texts import Words, map_texts
 from shelfgauge.operators.joins import lookup
 from shelfgauge.sources.scratch import freeing_shuffles, materialize, materialize_step
@@ -52,37 +38,22 @@ _WORDS_PER_ROW = 2_000
 _SKETCHES = "sketches ARRAY<STRUCT<size BIGINT, band BIGINT, spare BIGINT, blocks ARRAY<BIGINT>>>"
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if the Jaccard index of their shingle sets is at least `threshold`.
-
-    Words are split at ASCII white space, with A-Z in lower case. A text of fewer than
-    `shingle_words` words is one shingle.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need a word at least, and the threshold must be in (0, 1]")
-
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as a fraction, so that ties are decided exactly."""
-        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
-
-
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, count_links: bool = False
+) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest id that its links reach.
 
+    `count_links` adds n_links, the number of other documents that each links with. Exact copies
+    are counted without comparing them, but every pair of near copies is then verified, in tiles
+    that emit only counts.
+
     A pair exactly at the threshold links. Null and wordless texts have no shingles and link with
     nothing; nor do rows with a null id, whose component is null. Long texts are compared whole.
     The rows of one integer id give one row, for the longest of their texts, with ties decided by
     digest. An empty table gives an empty result, and other columns are ignored.
     """
     compared, _ = _one_row_per_id(docs.select("doc_id", "text"))
-    return _classes(compared, similarity)
+    return _classes(compared, similarity, count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -123,7 +94,7 @@ def _one_row_per_id(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return firsts.unionByName(once), others
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with freeing_shuffles(docs.sparkSession):
         screened = _screen(texts, similarity)
@@ -131,19 +102,29 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = _with_first_copy(suspects)
         originals = members.where("doc_id = node").select("doc_id")
         distinct = lookup(suspects, originals, ["doc_id"], "left_semi", spread_by=None)
-        components = materialize_step(
-            lambda: _components(_cells(distinct, similarity), suspects, similarity), "components"
-        )
-    linked = lookup(members, components, ["node"], "left", spread_by="doc_id")
-    classes = linked.selectExpr(
-        "doc_id", "n_shingles", "coalesce(parent, node, doc_id) AS component_id"
+
+        def join() -> DataFrame:
+            cells = _cells(distinct, similarity)
+            components = _components(cells, suspects, similarity)
+            if not count_links:
+                return components
+            counts = _link_counts(cells, members, suspects, similarity)
+            return counts.join(components, "node", "left")
+
+        nodes = materialize_step(join, "components")
+    linked = lookup(members, nodes, ["node"], "left", spread_by="doc_id")
+    alone = screened.where("alone").selectExpr("doc_id", "size AS n_shingles")
+    return linked.unionByName(alone, allowMissingColumns=True).selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(parent, node, doc_id) AS component_id",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
     )
-    return classes.union(screened.where("alone").select("doc_id", "size", "doc_id"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, *keep: str) -> DataFrame:
     """A row per document and band: its blocks, and how many of them are `spare` beyond d + 1."""
-    sketched = map_texts(texts, lambda batch: [_sketch(batch, similarity)], _SKETCHES, keep)
+    sketched = map_texts(texts, lambda batch: [block_sketches(batch, similarity)], _SKETCHES, keep)
     return sketched.select(*keep, F.inline("sketches"))
 
 
@@ -171,7 +152,7 @@ def _suspects(texts: DataFrame, screened: DataFrame, similarity: Similarity) ->
 
     def measure(batch):
         words = Words.split(pc.ascii_lower(batch))
-        return np.diff(_hashed_sets(words, similarity)[1]), words.counts + _WORDS_PER_ROW
+        return np.diff(hashed_sets(words, similarity)[1]), words.counts + _WORDS_PER_ROW
 
     marked = lookup(texts, screened.hint("shuffle_hash"), ["doc_id"], "left", spread_by=None)
     oddity = "shiftleft(coalesce(own_permille, 0), 52) + shiftrightunsigned(xxhash64(doc_id), 12)"
@@ -259,84 +240,64 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return filled.groupBy("pivot", "tile").applyInArrow(link, "node BIGINT, parent BIGINT")
 
 
-def _shingle_columns(words: Words, values: np.ndarray, width: int) -> tuple[list, np.ndarray]:
-    """The values of each shingle's first, second... word, 0 past the end, and the texts' bounds."""
-    counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
-    firsts = words.bounds[:-1] + width * np.arange(len(counts))
-    padded = np.zeros(len(values) + width * len(counts), values.dtype)
-    padded[ranges(firsts, words.counts)] = values
-    starts = ranges(firsts, counts)
-    return [padded[offset:][starts] for offset in range(width)], bounds_of(counts)
-
-
-def _as_sets(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles in ascending order, and their new bounds."""
-    for start, stop in pairwise(bounds.tolist()):
-        shingles[start:stop].sort()
-    first = run_starts(shingles)
-    first[bounds[bounds < len(first)]] = True
-    return shingles[first], bounds_of(group_sums(first, bounds))
-
-
-def _hashed_sets(words: Words, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    columns, bounds = _shingle_columns(words, words.hashes(), similarity.shingle_words)
-    return _as_sets(combined_hash(*columns), bounds)
-
-
-def _sketch(texts: pa.Array, similarity: Similarity) -> pa.ListArray:
-    p, q = similarity.ratio
-    hashes, bounds = _hashed_sets(Words.split(pc.ascii_lower(texts)), similarity)
-    sizes = np.diff(bounds)
-    lowest, own = (np.frexp(size)[1] for size in ((p * sizes + q - 1) // q, sizes))
-    n_bands = np.where(sizes > 0, own - lowest + 1, 0)
-
-    texts_of, bands = owners_of(n_bands), ranges(lowest, n_bands)
-    sizes, largest = sizes[texts_of], (1 << bands) - 1
-    allowed = (q - p) * np.minimum(sizes, largest) // p
-    # Blocks beyond the d + 1 that the band needs let each document pass over its commonest ones.
-    n_blocks = ((q - p) * largest // p + 1) * 5 // 4 + 4
-
-    # A block takes a range of hashes, so the sorted hashes of a sketch lie block by block.
-    hashes, block_bounds = hashes[ranges(bounds[texts_of], sizes)], bounds_of(n_blocks)
-    numbers = (hashes >> 33).view(np.int64) * np.repeat(n_blocks, sizes) >> 31
-    filled = np.bincount(numbers + np.repeat(block_bounds[:-1], sizes), minlength=block_bounds[-1])
-    running = np.bitwise_xor.accumulate(np.append(np.uint64(0), hashes))[bounds_of(filled)]
-    blocks = running[1:] ^ running[:-1]
-    keys = combined_hash(blocks, np.repeat(bands, n_blocks), ranges(0, n_blocks))
-    columns = [sizes, bands, n_blocks - allowed - 1, as_lists(keys.view(np.int64), block_bounds)]
-    sketches = pa.StructArray.from_arrays(columns, ["size", "band", "spare", "blocks"])
-    return as_lists(sketches, bounds_of(n_bands))
-
-
 def _merge_similar(
     texts: pa.Array, components: np.ndarray, order: np.ndarray, similarity: Similarity
 ) -> np.ndarray:
     """The `components` of a tile's texts after uniting all similar ones, tried in `order`."""
-    p, q = similarity.ratio
-    words = Words.split(pc.ascii_lower(texts))
-    columns, bounds = _shingle_columns(words, words.ids + 1, similarity.shingle_words)
-    shingles, bounds = _as_sets(row_numbers(np.column_stack(columns)).copy(), bounds)
-    sizes, sets = np.diff(bounds), np.split(shingles, bounds[1:-1])
-
-    n_bits = 64 * (int(sizes.mean()) // 16 + 1)
-    flipped = (scramble(shingles) % n_bits).view(np.int64) + owners_of(sizes) * np.int64(n_bits)
-    parity = np.bincount(flipped, minlength=len(sets) * n_bits) % 2
-    sketches = np.packbits(parity).view(np.uint64).reshape(len(sets), -1)
-
-    components = components.copy()
-    held = np.zeros(shingles.max(initial=0) + 1, bool)
+    sets, components = ShingleSets(texts, similarity), components.copy()
     for place, own in enumerate(order):
         others = order[place + 1 :]
         others = others[components[others] != components[own]]
         if not len(others):
             break
-        distances = np.bitwise_count(sketches[others] ^ sketches[own]).sum(axis=1, dtype=np.int64)
-        held[sets[own]] = True
-        for other in others[(p + q) * distances <= (q - p) * (sizes[others] + sizes[own])]:
+        # Evaluated lazily, so a text that an earlier link has connected is not verified.
+        apart = (row for row in sets.candidates(own, others) if components[row] != components[own])
+        for other in sets.verified(own, apart):
             low, high = sorted((components[own], components[other]))
-            if low != high:
-                shared = np.count_nonzero(held[sets[other]])
-                if q * shared >= p * (sizes[own] + sizes[other] - shared):
-                    components[components == high] = low
-        held[sets[own]] = False
+            components[components == high] = low
     return components
+
+
+def _link_counts(
+    cells: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Per distinct text: its `node`, and the n_links of every document that has it."""
+    copies = members.where("node IS NOT NULL").groupBy("node").count().toDF("doc_id", "copies")
+    centres = texts.join(cells.selectExpr("pivot AS doc_id").distinct(), "doc_id", "left_semi")
+    cells = cells.union(centres.select("doc_id", "doc_id", "weight"))
+    cells = materialize(cells, "cells-with-pivots")
+    # A document lies in its own cell and at most one more per block of its sketch.
+    homes = cells.groupBy("doc_id").agg(F.collect_list("pivot").alias("pivots"))
+    described = homes.join(copies, "doc_id").join(texts.select("doc_id", "text"), "doc_id")
+
+    sizes = cells.groupBy("pivot").agg(F.ceil(2 * F.sum("weight") / TILE_WORDS).alias("strips"))
+    strips = lookup(cells, sizes, ["pivot"], spread_by="doc_id", bound=cells).selectExpr(
+        "pivot",
+        "doc_id",
+        "pmod(xxhash64(doc_id), strips) AS strip",
+        "explode(sequence(0, strips - 1)) AS other",
+    )
+    near = (
+        strips.join(described, "doc_id")
+        .selectExpr("*", "least(strip, other) AS low", "greatest(strip, other) AS high")
+        .withColumn("pivots", F.expr("filter(pivots, earlier -> earlier < pivot)"))
+        .groupBy("pivot", "low", "high")
+        .applyInArrow(lambda tile: _count_in_tile(tile, similarity), "node BIGINT, n BIGINT")
+    )
+    links = near.union(copies.selectExpr("doc_id", "copies - 1"))
+    return links.groupBy("node").agg(F.sum("n").alias("n_links"))
+
+
+def _count_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Count a tile's links. A pair counts in its first common cell, in the tile of its strips."""
+    sets = ShingleSets(tile["text"].combine_chunks(), similarity)
+    strips, facing, copies = (tile[name].to_numpy() for name in ("strip", "other", "copies"))
+    earlier_cells = [set(pivots) for pivots in tile["pivots"].to_pylist()]
+    counts = np.zeros(len(tile), np.int64)
+    for own, cells in enumerate(earlier_cells):
+        candidates = sets.candidates(own, np.flatnonzero(strips[:own] == facing[own]))
+        unmet = (row for row in candidates if cells.isdisjoint(earlier_cells[row]))
+        linked = list(sets.verified(own, unmet))
+        counts[own] += copies[linked].sum()
+        counts[linked] += copies[own]
+    return pa.table({"node": tile["doc_id"], "n": counts}).filter(counts > 0)

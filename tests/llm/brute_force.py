@@ -103,9 +103,9 @@ def shingle_set(text, width):
 
 
 def similarity_classes(texts: dict, width, percent):
-    """(doc_id, n_shingles, component_id) by comparing all pairs."""
+    """(doc_id, n_shingles, component_id, n_links) by comparing all pairs."""
     sets = {doc_id: shingle_set(text, width) for doc_id, text in texts.items()}
-    parents = {doc_id: doc_id for doc_id in sets}
+    parents, links = {doc_id: doc_id for doc_id in sets}, Counter()
 
     def root(node):
         while parents[node] != node:
@@ -117,4 +117,5 @@ def similarity_classes(texts: dict, width, percent):
         if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
             low, high = sorted((root(a), root(b)))
             parents[high] = low
-    return sorted((doc_id, len(sets[doc_id]), root(doc_id)) for doc_id in sets)
+            links.update((a, b))
+    return sorted((doc_id, len(sets[doc_id]), root(doc_id), links[doc_id]) for doc_id in sets)

@@ -11,13 +11,14 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, VOCABULARY, documents, edited, prose, with_clashing_columns
 
 
-def assert_like_brute_force(spark, texts, width=4, percent=85):
+def assert_like_brute_force(spark, texts, width=4, percent=85, *, count_links=False):
     ids = random.Random(0).sample(range(-(2**60), 2**60), len(texts))
     by_id = dict(zip(ids, texts))
-    found = similarity_classes(documents(spark, by_id), Similarity(width, percent / 100))
+    docs, similarity = documents(spark, by_id), Similarity(width, percent / 100)
+    found = similarity_classes(docs, similarity, count_links=count_links)
     expected = brute_force.similarity_classes(by_id, width, percent)
-    assert sorted(found.collect()) == expected
-    return len({component for *_, component in expected})
+    assert sorted(found.collect()) == [row if count_links else row[:3] for row in expected]
+    return len({component for _, _, component, _ in expected})
 
 
 def families() -> list[str]:
@@ -37,6 +38,11 @@ def test_no_link_is_lost_or_invented(spark, width, percent):
     assert 20 < assert_like_brute_force(spark, texts, width, percent) < len(texts)
 
 
+def test_each_link_is_counted_once_and_every_copy_counts(spark):
+    texts = families() + families()[::3] + ODD_TEXTS * 2
+    assert assert_like_brute_force(spark, texts, 5, 80, count_links=True) > 20
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     at, below = VOCABULARY[:23], VOCABULARY[100:123]
     texts = [" ".join(words) for words in (at, at[:20], below, below[:19])]
@@ -49,7 +55,7 @@ def test_large_groups_are_split_into_tiles_without_losing_links(spark, monkeypat
     texts = [original] * 150 + [edited(original, 1 + seed % 4, seed) for seed in range(200)]
     texts += [edited(text, 1, seed) for seed, text in enumerate(texts[150:200])]
     texts += [f"{notice} {prose(seed, 4 + seed % 30)}" for seed in range(90)]
-    assert assert_like_brute_force(spark, texts) > 30
+    assert assert_like_brute_force(spark, texts, count_links=True) > 30
 
 
 def test_a_drifting_text_is_one_class_though_its_ends_differ(spark):
