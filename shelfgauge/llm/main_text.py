@@ -9,10 +9,14 @@ Articles repeat too, as copies and quotations. Repeats are therefore judged per
 template: a slot whose text is mostly repeats is boilerplate, while in the slot with the most
 distinct text only what stands on nearly every page is. Comments and teasers are unique but no
 article, so where the markup marks none, only the unique runs around the main text are kept.
+
+A host that is too large for one task is dealt into groups of distinct pages. The groups' counts per
+substring and per slot are summed over the host before any block is judged.
 """
 
+import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +24,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfgauge.llm.arrays import as_lists, bounds_of, group_sums, owners_of, ranges, run_starts
+from shelfgauge.functions.sql import exprs
+from shelfgauge.llm.arrays import (
+    as_lists,
+    bounds_of,
+    combined_hash,
+    group_sums,
+    owners_of,
+    ranges,
+    run_starts,
+)
 from shelfgauge.llm.html_blocks import Block, page_blocks
-from shelfgauge.llm.texts import Words, map_texts, valid_text
+from shelfgauge.llm.texts import Words, map_texts, select_texts, text_batches, valid_text
 from shelfgauge.operators.joins import hot_key_shares, lookup
-from shelfgauge.sources.scratch import materialize
+from shelfgauge.sources.scratch import freeing_shuffles, materialize, materialize_step
 
 # Substrings count from this many tokens, a power of two.
 REPEAT_TOKENS = 8
@@ -34,7 +48,10 @@ REPEAT_TOKENS = 8
 EVERYWHERE_SHARE, EVERYWHERE_PAGES = 0.9, 5
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-_BLOCKS = "blocks STRING, layout ARRAY<INT>, marked BOOLEAN"
+_BLOCKS = "blocks STRING, layout ARRAY<INT>, marked BOOLEAN, digest BINARY"
+_GROUP = ["host", "group_no"]
+# The substrings' hashes outweigh the text, so they are shuffled in so many parts, one at a time.
+_PASSES = 4
 
 
 class _Layout(NamedTuple):
@@ -48,13 +65,24 @@ class _Layout(NamedTuple):
     joints: np.ndarray
 
 
+class _Evidence(NamedTuple):
+    """Whole numbers per block or slot: its words, those on 2, 3 or nearly all pages, its weight."""
+
+    words: np.ndarray
+    twice: np.ndarray
+    thrice: np.ndarray
+    everywhere: np.ndarray
+    weight: np.ndarray
+
+
 def extract_main_text(
     pages: DataFrame, *, group_pages: int = 128, group_bytes: int = 8 * 2**20
 ) -> DataFrame:
     """Per row (page_id, url, html): page_id, url and `text`, its main blocks joined by newlines.
 
-    A host with more than `group_pages` pages or `group_bytes` of HTML is dealt by hash into groups
-    of about that size, each with a suffix array of its own; a template shows in every one of them.
+    Every page is judged against its whole host. A host with more than `group_pages` pages or
+    `group_bytes` of HTML is worked on in groups of about that size, which compare their substrings
+    by 64-bit hashes. The two limits bound a task's memory and do not change the result.
 
     Null or empty HTML gives an empty text. Pages without a host are one host. Long pages are read
     whole. Pages with equal blocks count as one page, so copies and repeated rows keep their text,
@@ -66,12 +94,25 @@ def extract_main_text(
     shares = f"count(*) / {group_pages}, sum(octet_length(html)) / {group_bytes}"
     hosts = rows.groupBy("host").agg(F.expr(f"ceil(greatest({shares})) AS groups"))
     large = materialize(hosts.where("groups > 1"), "large-hosts")
-    parsed = map_texts(rows, _parse, _BLOCKS, ("page_id", "url", "host"), "html")
     busiest = partial(hot_key_shares, large, ["host"], "groups")
-    sized = lookup(parsed, large, ["host"], "left", spread_by="page_id", known_shares=busiest)
-    dealt = sized.withColumn("group_no", F.expr("pmod(xxhash64(page_id, url), nvl(groups, 1))"))
+    sized = lookup(rows, large, ["host"], "left", spread_by="page_id", known_shares=busiest)
+
+    def parsed(some: DataFrame) -> DataFrame:
+        return map_texts(some, _parse, _BLOCKS, ("page_id", "url", "host"), "html")
+
+    small, dealt = sized.where("groups IS NULL"), sized.where("groups IS NOT NULL")
     schema = StructType([rows.schema["page_id"], *StructType.fromDDL("url STRING, text STRING")])
-    return dealt.groupBy("host", "group_no").applyInArrow(_without_boilerplate, schema)
+    whole = parsed(small).groupBy("host").applyInArrow(_without_boilerplate, schema)
+    if large.isEmpty():
+        return whole
+    with freeing_shuffles(pages.sparkSession):
+        verdicts = materialize_step(lambda: _dropped_blocks(dealt), "dropped-blocks")
+    text = """concat_ws('\\n',
+        filter(split(blocks, '\\n'), (block, i) -> array_contains(dropped, i) IS NOT TRUE))"""
+    keys, probe = ["host", "digest"], parsed(dealt.where("pmod(xxhash64(page_id, url), 100) = 0"))
+    copied = partial(hot_key_shares, probe, keys)
+    judged = lookup(parsed(dealt), verdicts, keys, "left", spread_by="page_id", known_shares=copied)
+    return whole.union(judged.selectExpr("page_id", "url", f"{text} AS text"))
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,12 +133,18 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = np.cumsum(changes)
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most `pages` that have in common a substring of `length` around it."""
+def pages_sharing(
+    tokens: np.ndarray, pages: np.ndarray, length: int, elsewhere: np.ndarray | int = 0
+) -> np.ndarray:
+    """For each token, the most `pages` that have in common a substring of `length` around it.
+
+    `elsewhere` counts the further pages that have the substring which begins at each token.
+    """
     order, changes = suffix_array(tokens, length)
     intervals = np.cumsum(changes) - 1
     sharing = np.empty(len(tokens), np.int64)
     sharing[order] = np.bincount(intervals[changes | run_starts(pages[order])])[intervals]
+    sharing += elsewhere
     for shift in 2 ** np.arange(length.bit_length() - 1):
         sharing[shift:] = np.maximum(sharing[shift:], sharing[:-shift])
     return sharing
@@ -109,59 +156,225 @@ def _parse(pages: pa.Array) -> Iterator[tuple]:
     def columns(page: str) -> tuple:
         blocks, marked = page_blocks(page, elements)
         layout = [number for block in blocks for number in block[1:]]
-        return "\n".join(block.text for block in blocks) or None, layout, marked
+        text = "\n".join(block.text for block in blocks)
+        digest = hashlib.sha256(f"{marked}{layout}{text}".encode()).digest()
+        return text or None, layout, marked, digest
 
     return zip(*map(columns, pages.to_pylist()))
 
 
-def _without_boilerplate(group: pa.Table) -> pa.Table:
-    contents = zip(group["blocks"].to_pylist(), map(tuple, group["layout"].to_pylist()))
-    numbers: dict[tuple, int] = {}
-    copies = np.array([numbers.setdefault(content, len(numbers)) for content in contents])
-    distinct = group.take(np.unique(copies, return_index=True)[1])
-
-    lists = pc.split_pattern(distinct["blocks"].combine_chunks(), "\n")
-    blocks, sizes = lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy()
-    columns = pc.list_flatten(distinct["layout"]).to_numpy().reshape(-1, len(Block._fields) - 1).T
-    layout = _Layout(owners_of(sizes), np.repeat(distinct["marked"].to_numpy(), sizes), *columns)
-    kept = _main_blocks(Words.split(blocks), layout) if len(blocks) else np.zeros(0, bool)
-    lists = as_lists(blocks.filter(kept), bounds_of(group_sums(kept, bounds_of(sizes))))
+class _Stream:
+    """The blocks of some distinct pages as one row of tokens."""
+
+    def __init__(self, pages: pa.Table):
+        lists = pc.split_pattern(pages["blocks"].combine_chunks(), "\n")
+        self.blocks = lists.flatten()
+        self.sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        columns = pc.list_flatten(pages["layout"]).to_numpy().reshape(-1, len(Block._fields) - 1).T
+        marked = np.repeat(pages["marked"].to_numpy(), self.sizes)
+        self.layout = layout = _Layout(owners_of(self.sizes), marked, *columns)
+        self.words = words = Words.split(self.blocks)
+
+        # Its slot's token frames each block, so that one word in its frame is a long substring.
+        # Token 0 surrounds each page, so that no substring with a word depends on the next page.
+        self.slots, slots = np.unique(layout.slots, return_inverse=True)
+        framed = words.counts + REPEAT_TOKENS - 1
+        starts = bounds_of(framed)[:-1] + REPEAT_TOKENS * layout.pages + REPEAT_TOKENS // 2
+        self.owners = owners_of(group_sums(framed, bounds_of(self.sizes)) + REPEAT_TOKENS)
+        self.places = ranges(starts + REPEAT_TOKENS // 2, words.counts)
+        self.tokens = np.zeros(len(self.owners), np.int64)
+        self.tokens[ranges(starts, framed)] = np.repeat(1 + slots, framed)
+        self.tokens[self.places] = 1 + len(self.slots) + words.ids
+
+    def substring_hashes(self) -> np.ndarray:
+        """A hash of the substring that begins at each token, the same in every group."""
+        frames = np.append(np.uint64(0), combined_hash(self.slots, 1))
+        hashes = np.pad(frames.take(self.tokens, mode="clip"), (0, REPEAT_TOKENS))
+        hashes[self.places] = self.words.hashes()
+        return combined_hash(*(hashes[i : i - REPEAT_TOKENS] for i in range(REPEAT_TOKENS)))
+
+    def evidence(self, n_pages: int, elsewhere: np.ndarray | int = 0) -> _Evidence:
+        """The figures of each block, on a host of `n_pages` distinct pages with text."""
+        sharing = pages_sharing(self.tokens, self.owners, REPEAT_TOKENS, elsewhere)[self.places]
+        levels = (2, 3, max(EVERYWHERE_PAGES, EVERYWHERE_SHARE * n_pages))
+        repeats = (group_sums(sharing >= level, self.words.bounds) for level in levels)
+        # Text weighs more the more of it stands side by side, as paragraphs do and comments do not.
+        distinct_words = np.add.reduceat(1 / sharing, self.words.bounds[:-1])
+        siblings = _siblings(self.layout)
+        company = np.bincount(siblings, distinct_words)[siblings]
+        # In millionths, whose sum does not depend on the order of adding.
+        weights = np.rint(1e6 * distinct_words * np.sqrt(company)).astype(np.int64)
+        return _Evidence(self.words.counts, *repeats, weights)
+
+
+def _siblings(layout: _Layout) -> np.ndarray:
+    return np.cumsum(run_starts(layout.pages) | (layout.joints < layout.depths - 1))
+
+
+def _without_boilerplate(host: pa.Table) -> pa.Table:
+    copies = host["digest"].combine_chunks().dictionary_encode().indices.to_numpy()
+    stream = _Stream(host.take(np.unique(copies, return_index=True)[1]))
+
+    blocks, kept = stream.blocks, np.zeros(0, bool)
+    if len(blocks):
+        own = stream.evidence(np.count_nonzero(stream.sizes))
+        slots = np.searchsorted(stream.slots, stream.layout.slots)
+        totals = _Evidence(*(np.bincount(slots, column) for column in own))
+        kept = _main_blocks(stream.layout, own, slots, totals)
+    lists = as_lists(blocks.filter(kept), bounds_of(group_sums(kept, bounds_of(stream.sizes))))
     joined = pc.binary_join(lists, pa.scalar("\n", blocks.type))
-    return group.select(["page_id", "url"]).append_column("text", joined.take(copies))
-
-
-def _main_blocks(words: Words, layout: _Layout) -> np.ndarray:
-    """Which blocks of a host's distinct pages to keep."""
-    slots, counts = np.unique(layout.slots, return_inverse=True)[1], words.counts
-    # Its slot's token frames each block, so that even one word in its frame is a long substring.
-    framed = counts + REPEAT_TOKENS - 1
-    tokens = np.repeat(len(words.vocabulary) + slots, framed)
-    places = ranges(bounds_of(framed)[:-1] + REPEAT_TOKENS // 2, counts)
-    tokens[places] = words.ids
-    sharing = pages_sharing(tokens, np.repeat(layout.pages, framed), REPEAT_TOKENS)[places]
-
-    def covered(by_pages: float) -> tuple[np.ndarray, np.ndarray]:
-        """For each block, the share of its words, and of its slot's, that so many pages have."""
-        repeats = group_sums(sharing >= by_pages, words.bounds)
-        return repeats / counts, (np.bincount(slots, repeats) / np.bincount(slots, counts))[slots]
-
-    # Text weighs more the more of it stands side by side, as paragraphs do and comments do not.
-    distinct_words = np.add.reduceat(1 / sharing, words.bounds[:-1])
-    siblings = np.cumsum(run_starts(layout.pages) | (layout.joints < layout.depths - 1))
-    company = np.bincount(siblings, distinct_words)[siblings]
-    weights = np.bincount(slots, distinct_words * np.sqrt(company)).round(6)
-    in_main_slot = slots == weights.argmax()
-
-    n_pages = np.count_nonzero(run_starts(layout.pages))
-    everywhere, slot_everywhere = covered(max(EVERYWHERE_PAGES, EVERYWHERE_SHARE * n_pages))
-    twice, slot_twice = covered(2)
-    thrice, slot_thrice = covered(3)
+    return host.select(["page_id", "url"]).append_column("text", joined.take(copies))
+
+
+def _dropped_blocks(pages: DataFrame) -> DataFrame:
+    """Host and digest of each distinct page that loses blocks, and the numbers of those `dropped`."""
+    blocks = materialize_step(lambda: _block_evidence(pages), "block-evidence")
+    sums = (f"double(sum(CAST({name} AS DECIMAL(28)))) AS {name}" for name in _Evidence._fields)
+    totals = blocks.groupBy("host", "slots").agg(*exprs(*sums))
+    main = totals.groupBy("host").agg(F.expr("min_by(slots, (-weight, slots)) AS slots"))
+    needed = blocks.select(_GROUP).distinct().join(main, "host")
+    needed = needed.unionByName(blocks.select(*_GROUP, "slots")).distinct()
+    by_group = needed.join(totals, ["host", "slots"])
+    both = blocks.groupBy(_GROUP).cogroup(by_group.toDF(*by_group.columns).groupBy(_GROUP))
+    return both.applyInArrow(_judge_group, "host BIGINT, digest BINARY, dropped ARRAY<INT>")
+
+
+def _block_evidence(pages: DataFrame) -> DataFrame:
+    """A row per block of each distinct page: its `_Layout` and its `_Evidence` on all the host."""
+    schema = StructType.fromDDL(f"host BIGINT, groups BIGINT, {_BLOCKS}")
+    given = select_texts(pages, F.col("host"), F.col("groups"), source="html")
+    # Copies meet in one group, to which each batch sends only one of them.
+    parsed = given.mapInArrow(partial(_parse_distinct, to_arrow_schema(schema)), schema)
+    dealt = parsed.selectExpr("*", "pmod(xxhash64(digest), groups) AS group_no")
+    keys = "host BIGINT, group_no BIGINT"
+    packed = f"{keys}, groups BIGINT, n_pages BIGINT, pages BINARY"
+    groups = materialize(dealt.groupBy(_GROUP).applyInArrow(_pack_group, packed), "page-groups")
+
+    sizes = groups.groupBy("host").agg(F.sum("n_pages").alias("n_pages"))
+    news = [groups.select(_GROUP).join(sizes, "host")]
+    counted = f"{keys}, part BIGINT, start BIGINT, hashes ARRAY<BIGINT>, counts ARRAY<INT>"
+    summed = f"{keys}, start BIGINT, elsewhere ARRAY<BIGINT>"
+    for number in range(_PASSES):
+        parts = groups.mapInArrow(partial(_count_substrings, number), counted)
+        sums = parts.groupBy("host", "part").applyInArrow(_sum_substrings, summed)
+        news.append(materialize(sums, "shared-substrings"))
+    told = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), news)
+    names = ("place", *_Layout._fields, *_Evidence._fields)
+    figures = ", ".join(f"{name} BIGINT" for name in names)
+    both = groups.groupBy(_GROUP).cogroup(told.toDF(*told.columns).groupBy(_GROUP))
+    return both.applyInArrow(_weigh_group, f"{keys}, digest BINARY, {figures}")
+
+
+def _parse_distinct(
+    schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch, html in text_batches(batches, "html"):
+        rows = zip(batch["host"].to_pylist(), batch["groups"].to_pylist(), *_parse(html))
+        pages = (dict(zip(schema.names, row)) for row in rows)
+        distinct = {(page["host"], page["digest"]): page for page in pages if page["blocks"]}
+        yield pa.RecordBatch.from_pylist(list(distinct.values()), schema)
+
+
+def _pack_group(group: pa.Table) -> pa.Table:
+    """A group's distinct pages as one compressed row, which is read again without a shuffle."""
+    firsts = pc.index_in(pc.unique(group["digest"]), group["digest"])
+    pages = group.take(firsts).select(["digest", "blocks", "layout", "marked"])
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, pages.schema, options=options) as writer:
+        writer.write_table(pages)
+    row = group.select([*_GROUP, "groups"])[:1].append_column("n_pages", [[len(pages)]])
+    return row.append_column("pages", [[sink.getvalue().to_pybytes()]])
+
+
+def _unpacked(pages: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(pages.as_py()).read_all()
+
+
+def _count_substrings(number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One pass's ranges of each group's distinct hashes, each with its number of pages.
+
+    A range begins at `start` in the order of all the group's hashes.
+    """
+    for group in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        stream = _Stream(_unpacked(group["pages"][0]))
+        hashes = stream.substring_hashes()
+        for page in np.split(hashes, np.flatnonzero(run_starts(stream.owners))[1:]):
+            page.sort()
+        once_a_page = hashes[run_starts(hashes) | run_starts(stream.owners)]
+        hashes, counts = np.unique(once_a_page, return_counts=True)
+        per_pass = -(-group["groups"][0].as_py() // _PASSES)
+        parts = ((hashes >> 32) * np.uint64(per_pass * _PASSES) >> 32).astype(np.int64)
+        low, high = np.searchsorted(parts, [number * per_pass, (number + 1) * per_pass])
+        starts = low + np.flatnonzero(run_starts(parts[low:high]))
+        bounds = np.append(starts, high) - low
+        yield pa.record_batch(
+            {name: pa.repeat(group[name][0], len(starts)) for name in _GROUP}
+            | {"part": parts[starts], "start": starts}
+            | {"hashes": as_lists(hashes[low:high].view(np.int64), bounds)}
+            | {"counts": as_lists(counts[low:high].astype(np.int32), bounds)}
+        )
+
+
+def _sum_substrings(part: pa.Table) -> pa.Table:
+    """The pages of other groups that have each hash, for the ranges where there are any."""
+    hashes, counts = (pc.list_flatten(part[name]).to_numpy() for name in ("hashes", "counts"))
+    numbers = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    elsewhere = np.bincount(numbers, counts).astype(np.int64)[numbers] - counts
+    bounds = bounds_of(pc.list_value_length(part["hashes"]).to_numpy())
+    rows = part.select([*_GROUP, "start"]).append_column("elsewhere", as_lists(elsewhere, bounds))
+    return rows.filter(group_sums(elsewhere, bounds) > 0)
+
+
+def _weigh_group(group: pa.Table, news: pa.Table) -> pa.Table:
+    pages = _unpacked(group["pages"][0])
+    stream, shared = _Stream(pages), news.filter(news["start"].is_valid())
+    distinct, numbers = np.unique(stream.substring_hashes(), return_inverse=True)
+    elsewhere = np.zeros(len(distinct), np.int64)
+    sizes = pc.list_value_length(shared["elsewhere"]).to_numpy()
+    places = ranges(shared["start"].to_numpy(), sizes)
+    elsewhere[places] = pc.list_flatten(shared["elsewhere"]).to_numpy()
+    evidence = stream.evidence(pc.max(news["n_pages"]).as_py(), elsewhere[numbers])
+    figures = {"place": ranges(0, stream.sizes)} | stream.layout._asdict() | evidence._asdict()
+    return pa.table(
+        {name: pa.repeat(group[name][0], len(stream.blocks)) for name in _GROUP}
+        | {"digest": pages["digest"].take(stream.layout.pages)}
+        | {name: column.astype(np.int64) for name, column in figures.items()}
+    )
+
+
+def _judge_group(blocks: pa.Table, slots: pa.Table) -> pa.Table:
+    def columns(kind, table):
+        return kind(*(table[name].to_numpy() for name in kind._fields))
+
+    blocks = blocks.sort_by([("pages", "ascending"), ("place", "ascending")])
+    layout, slots = columns(_Layout, blocks), slots.sort_by("slots")
+    numbers = np.searchsorted(slots["slots"].to_numpy(), layout.slots)
+    kept = _main_blocks(layout, columns(_Evidence, blocks), numbers, columns(_Evidence, slots))
+    dropped = np.flatnonzero(~kept)
+    firsts = np.flatnonzero(run_starts(layout.pages[dropped]))
+    places = blocks["place"].to_numpy()[dropped].astype(np.int32)
+    lists = as_lists(places, np.append(firsts, len(dropped)))
+    return blocks.select(["host", "digest"]).take(dropped[firsts]).append_column("dropped", lists)
+
+
+def _main_blocks(
+    layout: _Layout, blocks: _Evidence, slots: np.ndarray, totals: _Evidence
+) -> np.ndarray:
+    """Which blocks of some distinct pages to keep.
+
+    `totals` are the host's, for its main slot and those of the blocks, in order of the slots'
+    hashes. `slots` has each block's place in them.
+    """
+    counts, weights, siblings = blocks.words, totals.weight, _siblings(layout)
+    main = weights.argmax()
+    in_main_slot = slots == main
+    twice, thrice, everywhere = (repeats / counts for repeats in blocks[1:4])
+    slot_twice, slot_thrice, slot_everywhere = (repeats / totals.words for repeats in totals[1:4])
     # Inside a marked article more evidence is asked for than outside.
-    inserts = (thrice >= 0.7) & (slot_thrice >= 0.9) & (layout.headings == 0)
-    template = (twice >= 0.5) & (slot_twice >= 0.6)
+    inserts = (thrice >= 0.7) & (slot_thrice[slots] >= 0.9) & (layout.headings == 0)
+    template = (twice >= 0.5) & (slot_twice[slots] >= 0.6)
     boilerplate = everywhere >= 0.7
     # Where the articles themselves repeat as often, as versions of one do, that proves nothing.
-    main = in_main_slot.argmax()
     inserts &= slot_thrice[main] < 0.5
     template &= (slot_twice[main] < 0.5) | ~np.isin(siblings, siblings[in_main_slot])
     boilerplate &= slot_everywhere[main] < 0.5

@@ -83,6 +83,25 @@ def test_repeats_expose_the_boilerplate_of_unmarked_pages(spark, n_pages, group_
     assert found == ["\n".join(blocks) for blocks in articles]
 
 
+def test_a_rotating_box_goes_although_no_group_sees_it_often_enough(spark):
+    def page(number):
+        box = f"<div class=z>{prose(f'box{number % 20}', 14)}</div>"
+        return "a.example", f"<article>{paragraphs(article(number))}{box}</article>"
+
+    found = extracted(spark, map(page, range(60)), group_pages=6)
+    assert found == ["\n".join(article(number)) for number in range(60)]
+
+
+def test_the_size_of_the_groups_does_not_change_the_result(spark, as_if_huge):
+    pages = [("a.example", unmarked_page(n % 25, article(n % 20))) for n in range(40)]
+    for number in range(20):
+        blocks = article(number) + [NOTICES[0]] * (number > 1) + [NOTICES[1]] * (number > 2)
+        pages.append(("b.example", f"<article>{paragraphs(blocks)}</article>"))
+    pages += [pages[-1]] * 30 + [("b.example", None), ("c.example", pages[0][1])]
+    pages += [("d.example", "")] * 3 + [(None, "<p>same</p>")] * 3
+    assert extracted(spark, pages, group_pages=2) == extracted(spark, pages, group_pages=1_000)
+
+
 def test_a_lone_unmarked_page_keeps_its_article_and_no_comments(spark):
     title, *body = article(0)
     remarks = "".join(f"<div class=c><p>{prose(number, 45)}</p></div>" for number in range(5))
