@@ -2,8 +2,8 @@
 
 The rules find e-mail addresses, IPv4 addresses, card numbers and international phone numbers. The
 model adds what no single pattern describes: national phone formats, disguised addresses, IPv6,
-bank and social security numbers, credentials, street addresses and introduced names. It labels the
-surroundings of every digit, at sign and cue word of a text, since each such entity has one nearby.
+bank and social security numbers, credentials, street addresses and introduced names. It labels
+every text from end to end.
 """
 
 import re
@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.sql import unused_name
-from shelfgauge.llm.arrays import portions
-from shelfgauge.llm.entity_examples import KEY_PREFIXES, SECRET_NAMES, made_up_examples
+from shelfgauge.llm.entity_examples import made_up_examples
 from shelfgauge.llm.semi_crf import SegmentModel, Span, passes_luhn
 from shelfgauge.llm.shipping import ship
 from shelfgauge.llm.texts import map_texts
@@ -33,15 +32,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-
-_CUE = re.compile(
-    rf"[0-9@]|[\[(]at[\])]|AKIA|{'|'.join(KEY_PREFIXES)}|Bearer |(?:Mrs?|Ms|Dr|Prof)[. ]"
-    rf"|(?i:name is |name:|{'|'.join(SECRET_NAMES)})",
-    re.ASCII,
-)
-_REACH = 48
-_SPACE = re.compile(r"\s|\Z")
-_CHARS_AT_ONCE = 200_000
+# Each of these four patterns needs such a character.
+_RULE_SIGN = "[0-9@]"
 
 _SPANS = "spans ARRAY<STRUCT<kind STRING, start INT, end INT, by_rule BOOLEAN>>"
 
@@ -126,35 +118,18 @@ def _emails(text: str) -> Iterator[Span]:
             yield Span("email", start, match.end())
 
 
-def _cued_stretches(text: str) -> list[list[int]]:
-    """Disjoint ranges of whole words that reach `_REACH` characters beyond every cue."""
-    stretches, end, position = [], 0, 0
-    while end < len(text) and (cue := _CUE.search(text, position)):
-        start = text.rfind(" ", end, max(cue.start() - _REACH, 0))
-        if start >= 0 or not stretches:
-            stretches.append([max(start, 0), None])
-        end = stretches[-1][1] = _SPACE.search(text, max(cue.end() + _REACH, end)).start()
-        position = max(cue.end(), end - 2 * _REACH)
-    return stretches
-
-
 def _spans(texts: pa.Array, model: SegmentModel) -> list[list[tuple]]:
     found = [[] for _ in range(len(texts))]
-    passages, origins, taken = [], [], {}
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _CUE.pattern)).to_pylist():
+    taken = {}
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _RULE_SIGN)).to_pylist():
         text = texts[row].as_py()
         taken[row] = bytearray(len(text))
         for kind, start, end in rule_spans(text):
             found[row].append((kind, start, end, True))
             taken[row][start:end] = b"\x01" * (end - start)
-        for start, end in _cued_stretches(text):
-            passages.append(text[start:end])
-            origins.append((row, start))
-    for some in portions([len(passage) for passage in passages], _CHARS_AT_ONCE):
-        for number, (kind, start, end) in model.decode(passages[some], MARGIN):
-            row, offset = origins[some.start + number]
-            if not any(taken[row][offset + start : offset + end]):
-                found[row].append((kind, offset + start, offset + end, False))
+    for row, (kind, start, end) in model.decode(texts, MARGIN):
+        if not any(taken.get(row, b"")[start:end]):
+            found[row].append((kind, start, end, False))
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 

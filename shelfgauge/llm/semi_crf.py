@@ -1,20 +1,36 @@
-"""A semi-Markov conditional random field over short passages (Sarawagi and Cohen, 2004).
+"""A semi-Markov conditional random field over texts of any length (Sarawagi and Cohen, 2004).
 
 A labelling cuts the tokens into entities of bounded length and single outside tokens. Its score is
 the sum of each entity's feature weights and of a transition weight wherever two entities touch.
 Features describe the whole span, such as its pattern, length and check digit, and its context.
+
+Decoding reads every token, in overlapping stretches of bounded size. It leaves out only the
+segments that an upper bound, taken from the model's own weights, shows to be in no best labelling.
 """
 
 import re
+import string
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-
-from shelfgauge.llm.arrays import bounds_of, combined_hash, owners_of
+import pyarrow as pa
+
+from shelfgauge.llm.arrays import (
+    bounds_of,
+    combined_hash,
+    group_sums,
+    owners_of,
+    ranges,
+    row_numbers,
+)
+from shelfgauge.llm.texts import PUNCTUATION, WHITE_SPACE, Words, byte_classes, classify, utf8
+from shelfgauge.llm.word_memory import WordMemory
 
 MAX_ENTITY_TOKENS = 24
 # An entity is also bounded by the number of ordinary words after its first token.
@@ -22,9 +38,16 @@ MAX_ENTITY_WORDS = 3
 
 _FEATURE_SLOTS = 2**18
 _TOKENS_AT_ONCE = 8_192
+_STRETCH_TOKENS = 131_072
 _CONTEXT = 3
+# The features that know only the forms of a segment's tokens and of their neighbours.
+_FORM_FEATURES = [0, 1, 3, 4, 7, 8, 9, 10]
+# Far more than sums of 32-bit weights differ by when they are added in another order.
+_ROUNDING = 0.01
 _TOKEN = re.compile(r"(\s*+)([^\W_]++|\S)")
 _NUMBER = re.compile(r"[0-9 .-]+")
+_AT_SIGNS = byte_classes(WHITE_SPACE + PUNCTUATION)
+_CASES = bytes.maketrans(string.ascii_letters.encode(), b"a" * 26 + b"A" * 26)
 
 
 class Span(NamedTuple):
@@ -86,32 +109,163 @@ class _Token(NamedTuple):
         )
 
 
+def _slots(number: int, *parts: np.ndarray) -> np.ndarray:
+    return combined_hash(*parts, number).view(np.int64) & (_FEATURE_SLOTS - 1)
+
+
+def _bounded(openers: np.ndarray) -> Iterator[np.ndarray]:
+    return (openers[low : low + _TOKENS_AT_ONCE] for low in range(0, len(openers), _TOKENS_AT_ONCE))
+
+
+def _pieces(passages: pa.Array) -> Words:
+    """Cut passages before ASCII signs and white space, so that each token stays with its gap."""
+    data, bounds = utf8(passages)
+    gaps = (classify(data[1:], _AT_SIGNS) == 0) & (data[:-1] > 0x20)
+    # All white space beyond ASCII begins with one of these bytes.
+    gaps[1:] &= data[:-2] != 0xC2
+    gaps[2:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    return Words.cut(data, bounds, gaps)
+
+
+def _packed(tokens: Sequence[tuple[str, str]]) -> bytes:
+    return b"".join(struct.pack(f"{len(_Token._fields)}I", *_Token.of(*token)) for token in tokens)
+
+
+def _packed_pieces(pieces: np.ndarray) -> Iterator[bytes]:
+    """The tokens of each piece. Plain words of the same cases differ only in the field `word`."""
+    by_cases, place = {}, 4 * _Token._fields.index("word")
+    for piece in pieces:
+        word = piece.lstrip().encode()
+        if word.isalpha() and word != b"at":
+            cases = piece.encode().translate(_CASES)
+            if (alike := by_cases.get(cases)) is None:
+                alike = by_cases[cases] = _packed(_TOKEN.findall(piece))
+            yield alike[:place] + struct.pack("I", zlib.crc32(word.lower())) + alike[place + 4 :]
+        else:
+            yield _packed(_TOKEN.findall(piece.rstrip()))
+
+
 class _Lattice:
     """The tokens of some passages in one row, with empty tokens around each passage."""
 
-    def __init__(self, passages: Sequence[str]):
-        self.passages = passages
-        border = [("", "")] * _CONTEXT
-        tokens, sizes = [], []
-        for passage in (*passages, ""):
-            own = border + _TOKEN.findall(passage.rstrip())
-            tokens += own
-            sizes.append(len(own))
-        numbers = {token: number for number, token in enumerate(dict.fromkeys(tokens))}
-        table = np.array([_Token.of(*token) for token in numbers], np.int64)
-        # Each field is an array over all tokens.
-        self.tokens = _Token(*table.T[:, np.fromiter(map(numbers.get, tokens), np.int64)])
-        self.breaks, self.plain = map(bounds_of, (self.tokens.is_break, self.tokens.is_plain_word))
-        self.digits, self.ats = map(bounds_of, (self.tokens.n_digits, self.tokens.is_at_sign))
-        self.bounds, self.owners = bounds_of(sizes), owners_of(sizes)
-        reached = bounds_of(self.tokens.gap + self.tokens.length)
-        self.ends = reached[1:] - reached[self.bounds[self.owners]]
-        self.starts = self.ends - self.tokens.length
+    def __init__(self, passages: Sequence[str] | pa.Array, memory: WordMemory | None = None):
+        if not isinstance(passages, pa.Array):
+            passages = pa.array(passages, pa.large_string())
+        self.passages, pieces = passages.to_pylist(), _pieces(passages)
+        distinct = pieces.vocabulary.to_numpy(zero_copy_only=False)
+        packed = (memory or WordMemory()).recall(distinct, _packed_pieces)
+        table = np.frombuffer(b"".join([_packed([("", "")]), *packed]), np.uint32)
+        table = table.reshape(-1, len(_Token._fields))
+        # Each field is an array over the tokens of the distinct pieces, the empty token first.
+        self.table = _Token(*np.ascontiguousarray(table.T))
+        # A token's form is all that is known of it but its word and its length.
+        form = (self.table.spaced_shape, self.table.n_digits, self.table.is_at_sign)
+        self.forms = row_numbers(np.column_stack(form))
+
+        lengths = np.fromiter(map(len, packed), np.int64) // table[0].nbytes
+        counts = lengths[pieces.ids]
+        sizes = np.append(group_sums(counts, pieces.bounds), 0)
+        self.bounds, self.owners = bounds_of(sizes + _CONTEXT), owners_of(sizes + _CONTEXT)
+        self.ids = np.zeros(len(self.owners), np.int64)
+        places = ranges(self.bounds[:-1] + _CONTEXT, sizes)
+        self.ids[places] = ranges(1 + bounds_of(lengths)[pieces.ids], counts)
+        reached = bounds_of((self.table.gap + self.table.length)[self.ids])
+        self.ends = reached[1:] - reached[self.bounds[:-1]][self.owners]
+        self.starts = self.ends - self.table.length[self.ids]
 
     def segments(self, low: int, high: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First token, last token and feature slots of each possible entity begun in a range."""
+        stretch = _Stretch(self, low, high)
+        first, last, features = stretch.segments(stretch.openers)
+        return first + stretch.offset, last + stretch.offset, features
+
+
+class _Stretch:
+    """A range of a lattice with all that the entities begun in it see, counted from `offset`."""
+
+    def __init__(self, lattice: _Lattice, low: int, high: int):
+        self.offset = max(low - _CONTEXT, 0)
+        seen = slice(self.offset, high + MAX_ENTITY_TOKENS + _CONTEXT)
+        self.lattice, self.ids, self.owners = lattice, lattice.ids[seen], lattice.owners[seen]
+        self.passages = lattice.passages
+        self.starts, self.ends = lattice.starts[seen], lattice.ends[seen]
+        self.tokens = _Token(*(column.take(self.ids) for column in lattice.table))
+        self.breaks, self.plain = map(bounds_of, (self.tokens.is_break, self.tokens.is_plain_word))
+        self.digits, self.ats = map(bounds_of, (self.tokens.n_digits, self.tokens.is_at_sign))
+        low, high = low - self.offset, high - self.offset
+        self.openers = low + np.flatnonzero(self.tokens.may_open[low:high])
+
+    def ceilings(self, model: "SegmentModel", best: np.ndarray) -> np.ndarray:
+        """For each opener, a score that none of its segments exceeds as any kind.
+
+        `best` is the largest weight of each slot. Features are numbered as in `_features`.
+        """
+        table, ids, words = self.lattice.table, self.ids, self.tokens.word.astype(np.uint64)
+
+        def most(number, *parts):
+            return best.take(_slots(number, *parts))
+
+        opening = most(11, table.word).take(ids)
+        opening[1:] += most(14, table.word).take(ids[:-1])
+        opening[2:] += most(15, words[:-2], words[1:-1])
+        opening[3:] += most(16, words[:-3], words[1:-2], words[2:-1])
+        closing = np.maximum(*(most(13, table.word, table.shape, digits) for digits in (0, 1)))
+        closing = (closing + most(12, table.word)).take(ids)
+
+        found = np.full(len(self.openers), -np.inf, model.weights.dtype)
+        runs, by_form, patterns = self._form_ceilings(model)
+        active, last, before = np.arange(len(runs)), self.openers, words[self.openers - 1]
+        longest = MAX_ENTITY_TOKENS - 1 - np.isfinite(by_form)[::-1].argmax(axis=0)
+        for extra in range(MAX_ENTITY_TOKENS):
+            scores = by_form[extra].take(runs) + closing.take(last + extra, mode="clip")
+            scores += most(6, patterns[extra].take(runs), before)
+            found[active] = np.maximum(found[active], scores)
+            longer = np.flatnonzero(longest.take(runs) > extra)
+            active, last, before, runs = (x.take(longer) for x in (active, last, before, runs))
+        return found + opening[self.openers] + most(2, np.arange(3)).max()
+
+    def _form_ceilings(self, model: "SegmentModel") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each opener's run of forms; by length and run, what forms can add and the pattern."""
+        tokens, first, end = self.tokens, self.openers, len(self.ids) - _CONTEXT
+        breaks = np.append(np.flatnonzero(tokens.is_break), end)[self.breaks[first + 1]]
+        plain = np.append(np.flatnonzero(tokens.is_plain_word), end)
+        plain = plain.take(self.plain[first + 1] + MAX_ENTITY_WORDS, mode="clip")
+        stop = np.minimum(np.minimum(breaks, plain), first + MAX_ENTITY_TOKENS)
+        longest = int((self.ends[stop - 1] - self.starts[first]).max(initial=1))
+
+        # A run reaches from the token before the opener to the second after its longest segment.
+        forms, sizes = self.lattice.forms, stop - first + 3
+        forms = forms.astype(np.min_scalar_type(forms.max())).take(self.ids)
+        buffers = bounds_of(sizes) * forms.itemsize, forms.take(ranges(first - 1, sizes))
+        runs = pa.Array.from_buffers(
+            pa.large_binary(), len(first), [None, *map(pa.py_buffer, buffers)]
+        ).dictionary_encode()
+        numbers, examples = runs.indices.to_numpy(), np.empty(len(runs.dictionary), np.int64)
+        examples[numbers] = first
+
+        by_form = np.full((MAX_ENTITY_TOKENS, len(examples)), -np.inf, model.weights.dtype)
+        patterns = np.zeros(by_form.shape, np.uint64)
+        for some in _bounded(examples):
+            opener, last, pattern, outline = self._extents(some)
+            features = self._features(opener, last, pattern, outline)
+            shapes = np.column_stack([tokens.shape[opener], tokens.shape[last]])
+            pairs = row_numbers(shapes)
+            shapes = shapes[np.unique(pairs, return_index=True)[1]].T
+            n_chars = np.indices((longest.bit_length(), shapes.shape[1]))[0] + 1
+            by_length = model.weights[_slots(5, n_chars, *shapes)].max(axis=0)
+            scores = model.scores(features[_FORM_FEATURES]) + by_length[pairs]
+            cells = last - opener, numbers[np.searchsorted(first, opener)]
+            by_form[cells], patterns[cells] = scores.max(axis=1), pattern
+        return numbers.astype(np.int64), by_form, patterns
+
+    def segments(self, openers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First token, last token and feature slots of each possible entity that these begin."""
+        first, last, pattern, outline = self._extents(openers)
+        return first, last, self._features(first, last, pattern, outline)
+
+    def _extents(self, openers: np.ndarray) -> tuple[np.ndarray, ...]:
         tokens, found = self.tokens, []
-        first = last = low + np.flatnonzero(tokens.may_open[low:high])
+        first = last = openers
         pattern, outline = tokens.shape[first].astype(np.uint64), np.zeros(len(first), np.uint64)
         for _ in range(MAX_ENTITY_TOKENS):
             complete = tokens.may_close[last] > 0
@@ -120,11 +274,12 @@ class _Lattice:
             within = (self.breaks[last + 1] == self.breaks[first + 1]) & (
                 self.plain[last + 1] - self.plain[first + 1] <= MAX_ENTITY_WORDS
             )
+            if not within.any():
+                break
             first, last = first[within], last[within]
             pattern = combined_hash(pattern[within], tokens.spaced_shape[last])
             outline = combined_hash(outline[within], tokens.outline[last])
-        first, last, pattern, outline = map(np.concatenate, zip(*found))
-        return first, last, self._features(first, last, pattern, outline)
+        return tuple(map(np.concatenate, zip(*found)))
 
     def _features(self, first, last, pattern, outline) -> np.ndarray:
         words, shapes, spaced = self.tokens.word, self.tokens.shape, self.tokens.spaced_shape
@@ -155,8 +310,7 @@ class _Lattice:
             (words[first - 2], words[first - 1]),
             (words[first - 3], words[first - 2], words[first - 1]),
         )
-        slots = [combined_hash(*parts, n) % _FEATURE_SLOTS for n, parts in enumerate(features)]
-        return np.array(slots, np.int64)
+        return np.array([_slots(number, *parts) for number, parts in enumerate(features)])
 
 
 @dataclass
@@ -166,6 +320,7 @@ class SegmentModel:
     kinds: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    _memory: WordMemory = field(default_factory=WordMemory, init=False, repr=False, compare=False)
 
     @classmethod
     def fit(
@@ -198,21 +353,26 @@ class SegmentModel:
         """The score of each segment as each kind."""
         return sum(self.weights.take(slots, axis=0) for slots in features)
 
-    def decode(self, passages: Sequence[str], margin: float = 0.0) -> Iterator[tuple[int, Span]]:
+    def decode(
+        self, passages: Sequence[str] | pa.Array, margin: float = 0.0
+    ) -> Iterator[tuple[int, Span]]:
         """The entities of the best labelling, each with the number of its passage.
 
         Every entity is charged `margin`, which trades recall for precision.
         """
-        lattice = _Lattice(passages)
+        lattice = _Lattice(passages, self._memory)
         # A segment this far below the outside's score of 0 is in no best labelling.
         hopeless = -2 * max(self.transitions.max(), 0)
-        candidates = []
-        for low in range(0, len(lattice.owners), _TOKENS_AT_ONCE):
-            first, last, features = lattice.segments(low, low + _TOKENS_AT_ONCE)
-            scores = self.scores(features) - margin
-            rows, kinds = np.nonzero(scores > hopeless)
-            columns = (first[rows], last[rows], kinds, scores[rows, kinds])
-            candidates += zip(*(column.tolist() for column in columns))
+        best, candidates = reduce(np.maximum, self.weights.T), []
+        for low in range(0, len(lattice.owners), _STRETCH_TOKENS):
+            stretch = _Stretch(lattice, low, low + _STRETCH_TOKENS)
+            hopeful = stretch.ceilings(self, best) + _ROUNDING - margin > hopeless
+            for first, last, features in map(stretch.segments, _bounded(stretch.openers[hopeful])):
+                first, last = first + stretch.offset, last + stretch.offset
+                scores = self.scores(features) - margin
+                rows, kinds = np.nonzero(scores > hopeless)
+                columns = (first[rows], last[rows], kinds, scores[rows, kinds])
+                candidates += zip(*(column.tolist() for column in columns))
         for first, last, kind in self._best_path(sorted(candidates)):
             span = Span(self.kinds[kind], int(lattice.starts[first]), int(lattice.ends[last]))
             yield int(lattice.owners[first]), span
