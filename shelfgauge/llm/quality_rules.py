@@ -2,15 +2,18 @@
 
 One pass over the corpus builds a reference per language. A second, without a shuffle, measures
 each document's Jensen-Shannon distance to the references, in character classes and common words.
+Only a corpus with more languages than are sent to every task has the rest joined by `lang`.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.sql import unused_name
@@ -25,7 +28,12 @@ from shelfgauge.llm.texts import (
     utf8,
     valid_text,
 )
-from shelfgauge.sources.scratch import materialize, temporary_tables
+from shelfgauge.operators.joins import hot_key_shares, lookup
+from shelfgauge.sources.scratch import materialize, materialize_step, temporary_tables
+
+# The references of so many languages, the largest, are sent to every task.
+SHARED_LANGUAGES = 200
+COMMON_WORDS, MIN_REFERENCE_WORDS = 32, 1_000
 
 # Every character counts once, in the class of its first UTF-8 byte.
 CHARACTER_CLASSES = {
@@ -88,16 +96,25 @@ def language_references(
     docs: DataFrame,
     limits: QualityLimits = QualityLimits(),
     *,
-    common_words: int = 32,
-    min_reference_words: int = 1_000,
-    max_languages: int = 200,
+    common_words: int = COMMON_WORDS,
+    min_reference_words: int = MIN_REFERENCE_WORDS,
+    max_languages: int | None = None,
 ) -> list[LanguageReference]:
-    """References for the largest values of `lang`, from all documents that pass the base rules.
+    """A reference per value of `lang`, from all documents that pass the base rules.
 
+    The largest languages come first, and all are returned unless `max_languages` is given.
     A class has the share that it has in the median document, so junk does not shift the reference.
     A null `lang` is a language of its own; one with under `min_reference_words` gets no reference.
     A common word makes up a thousandth of all words at least, which bounds what is gathered.
     """
+    table = _reference_table(docs, limits, common_words, min_reference_words)
+    return _largest(table, max_languages)
+
+
+def _reference_table(
+    docs: DataFrame, limits: QualityLimits, common_words: int, min_reference_words: int
+) -> DataFrame:
+    """Per language with enough words: lang, its `language` key, its `total` and its `figures`."""
 
     def count(batches):
         for batch, texts in text_batches(batches):
@@ -109,21 +126,51 @@ def language_references(
         .groupBy("lang", "tally", "word")
         .agg(F.sum("n").alias("n"))
     )
-    counts = materialize(counts, "reference-counts")
+    counts = materialize(counts, "reference-counts").withColumn("language", _language_key())
     totals = counts.where((F.col("tally") == _ALL_WORDS) & (F.col("n") >= min_reference_words))
-    largest = totals.orderBy(F.desc("n"), "lang").limit(max_languages)
-    largest = F.broadcast(largest.selectExpr("lang AS language", "n AS total"))
-    languages = (
-        counts.join(largest, F.expr("lang <=> language"))
+    totals = materialize(totals.selectExpr("language", "n AS total"), "language-totals")
+    tallies = f"collect_list(array(tally, n)) FILTER (WHERE tally < {_ALL_WORDS})"
+    frequent = "array_sort(collect_list((-n, word, n)) FILTER (WHERE word IS NOT NULL))"
+    figures = f"lang, total, {tallies} AS tallies, slice({frequent}, 1, {common_words}) AS common"
+    return (
+        lookup(counts, totals, ["language"], spread_by="word")
         .where("word IS NULL OR 1000 * n >= total")
-        .groupBy("lang", "total")
-        .agg(
-            F.expr(f"collect_list(array(tally, n)) FILTER (WHERE tally < {_ALL_WORDS})"),
-            F.expr("array_sort(collect_list((-n, word, n)) FILTER (WHERE word IS NOT NULL))"),
-        )
+        .groupBy("lang", "language", "total")
+        .agg(F.expr(f"to_json(struct({figures})) AS figures"))
     )
-    found = sorted(languages.collect(), key=lambda row: (-row.total, row.lang or ""))
-    return [_reference(*figures, frequent[:common_words]) for *figures, frequent in found]
+
+
+def _language_key() -> Column:
+    """A join key that is never null, and tells a null `lang` from every other."""
+    return F.to_json(F.array(valid_text("lang")))
+
+
+def _largest(table: DataFrame, count: int | None) -> list[LanguageReference]:
+    ordered = table.orderBy(F.desc("total"), "lang")
+    rows = ordered.collect() if count is None else ordered.take(count)
+    return [_reference(row.figures) for row in rows]
+
+
+def _with_references(
+    docs: DataFrame, references: Sequence[LanguageReference] | None, limits: QualityLimits
+) -> tuple[DataFrame, Sequence[LanguageReference], list[Column]]:
+    """`docs`, the references for all its rows, and the further columns of `_nearest_reference`."""
+    no_figures = F.lit(None).cast("string")
+    if references is not None:
+        return docs, references, [F.lit(True), no_figures]
+    step = partial(_reference_table, docs, limits, COMMON_WORDS, MIN_REFERENCE_WORDS)
+    table = materialize_step(step, "language-references")
+    shared = _largest(table, SHARED_LANGUAGES)
+    keys = (F.to_json(F.array(F.lit(reference.lang).cast("string"))) for reference in shared)
+    is_shared = _language_key().isin(*keys)
+    if len(shared) < SHARED_LANGUAGES:
+        return docs, shared, [is_shared, no_figures]
+    key, own = unused_name("language", docs), unused_name("figures", docs)
+    rest = table.where(~is_shared).selectExpr(f"language AS {key}", f"figures AS {own}")
+    keyed = docs.withColumn(key, _language_key())
+    busiest = partial(hot_key_shares, keyed, [key])
+    joined = lookup(keyed, rest, [key], "left", spread_by="text", known_shares=busiest)
+    return joined, shared, [is_shared | F.col(own).isNotNull(), F.col(own)]
 
 
 def assess_quality(
@@ -136,20 +183,23 @@ def assess_quality(
     """The columns `keep` of every row with its counts, its distances and the verdict `kept`.
 
     A document is kept if it passes the base rules and lies within both limits of some reference,
-    so a wrong or null `lang` does not hurt it. By default the references come from `docs`. If
-    there is none, the base rules decide alone and the distances are null.
+    so a wrong or null `lang` does not hurt it. If there is no reference at all, the base rules
+    decide alone and the distances are null.
+
+    By default the references come from `docs`. A document then meets that of its own language and
+    those of the `SHARED_LANGUAGES` largest. If its own language has too little text for a
+    reference, the base rules decide alone. Given `references` hold for all rows, whatever `lang`.
 
     Null and empty texts have no words and fail the base rules, with null distances. Long texts
     are read whole, repeated rows are assessed alike, and of equally near references the first
     counts. An empty table gives an empty result; result columns replace kept ones of their name.
     """
-    if references is None:
-        references = language_references(docs, limits)
+    rows, references, beside = _with_references(docs, references, limits)
 
-    def assess(texts):
+    def assess(texts, *own):
         profile = _Profile(texts, limits)
         classes = profile.class_counts
-        near, *distances = _nearest_reference(profile, references, limits)
+        near, *distances = _nearest_reference(profile, references, limits, *own)
         return (
             profile.words.counts,
             classes.sum(axis=1) - classes[:, _SPACE],
@@ -161,7 +211,7 @@ def assess_quality(
             *distances,
         )
 
-    return map_texts(docs, assess, _COLUMNS, keep)
+    return map_texts(rows, assess, _COLUMNS, keep, beside=beside)
 
 
 def drop_low_quality(
@@ -170,15 +220,15 @@ def drop_low_quality(
     limits: QualityLimits = QualityLimits(),
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, that `assess_quality` would keep."""
-    if references is None:
-        references = language_references(docs, limits)
+    rows, references, beside = _with_references(docs, references, limits)
 
-    def decide(texts):
+    def decide(texts, *own):
         profile = _Profile(texts, limits)
-        return [_nearest_reference(profile, references, limits)[0] & ~profile.failed]
+        return [_nearest_reference(profile, references, limits, *own)[0] & ~profile.failed]
 
     kept = unused_name("kept", docs)
-    return map_texts(docs, decide, f"{kept} BOOLEAN", docs.columns).where(kept).drop(kept)
+    decided = map_texts(rows, decide, f"{kept} BOOLEAN", docs.columns, beside=beside)
+    return decided.where(kept).drop(kept)
 
 
 def jensen_shannon_divergence(counts: np.ndarray, reference: Sequence[int]) -> np.ndarray:
@@ -263,18 +313,29 @@ def _reference_counts(texts: pa.Array, langs: pa.Array, limits: QualityLimits):
             yield pa.record_batch(columns, names=["lang", "tally", "word", "n"])
 
 
-def _reference(lang: str | None, total: int, tallies: list, common: list) -> LanguageReference:
+def _reference(figures: str) -> LanguageReference:
+    fields = json.loads(figures)
+    lang, total, tallies, common = map(fields.get, ("lang", "total", "tallies", "common"))
     levels = np.bincount(*np.transpose(tallies), _ALL_WORDS).reshape(-1, _LEVELS).cumsum(axis=1)
     medians = (2 * levels < levels[:, -1:]).sum(axis=1).tolist()
-    words, counts = [row.word for row in common], [row.n for row in common]
+    words, counts = [row["word"] for row in common], [row["n"] for row in common]
     return LanguageReference(lang, medians, words, [*counts, total - sum(counts)])
 
 
 def _nearest_reference(
-    profile: _Profile, references: Sequence[LanguageReference], limits: QualityLimits
+    profile: _Profile,
+    shared: Sequence[LanguageReference],
+    limits: QualityLimits,
+    has_reference: pa.Array,
+    own_figures: pa.Array,
 ) -> tuple:
-    """Per text: whether the nearest reference is near enough, its language and both distances."""
-    n_texts = len(profile.failed)
+    """Per text: whether the nearest reference is near enough, its language and both distances.
+
+    A text meets the `shared` references and that of its `own_figures`, if it has any. Unless its
+    language `has_reference`, every distance is near enough.
+    """
+    n_texts, own = len(profile.failed), own_figures.dictionary_encode()
+    references = [*shared, *map(_reference, own.dictionary.to_pylist())]
     if not references:
         return np.ones(n_texts, bool), *[[None] * n_texts] * 3
     divergence = np.empty((len(references), 2, n_texts))
@@ -291,9 +352,11 @@ def _nearest_reference(
             divergence[number, test] = jensen_shannon_divergence(counts, expected)
             allowed[number, test] = limit**2 + noise
     strain = (divergence / allowed).max(axis=1)
+    foreign = np.arange(len(own.dictionary))[:, None] != own.indices.fill_null(-1).to_numpy()
+    strain[len(shared) :][foreign] = np.inf
     nearest = strain.argmin(axis=0)
     distances = np.sqrt(divergence[nearest, :, np.arange(n_texts)])
     langs = np.array([reference.lang for reference in references], object)[nearest]
     wordless = profile.words.counts == 0
     found = (pa.array(column, mask=wordless) for column in (langs, *distances.T))
-    return strain.min(axis=0) <= 1, *found
+    return (strain.min(axis=0) <= 1) | ~has_reference.to_numpy(zero_copy_only=False), *found

@@ -60,10 +60,12 @@ def map_texts(
     columns: str,
     keep: Sequence[str] = ("doc_id",),
     source: str = "text",
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
     """The columns `keep` of every row, followed by the `columns` that `step` makes of its text.
 
     `step` returns one array per column. A new column replaces a kept one of the same name.
+    The columns `beside` are its further arguments.
     """
     added = StructType.fromDDL(columns)
     types = to_arrow_schema(added).types
@@ -74,12 +76,15 @@ def map_texts(
         for name, alias in zip(kept, inner)
         if name != source
     )
-    given = select_texts(rows, *carried, source=source)
+    further = [f"beside_{i}" for i in range(len(beside))]
+    arguments = (column.alias(name) for column, name in zip(beside, further))
+    given = select_texts(rows, *carried, *arguments, source=source)
     schema = StructType([given.schema[name] for name in inner] + added.fields)
 
     def run(batches):
         for batch, texts in text_batches(batches, source):
-            made = [pa.array(values, kind) for values, kind in zip(step(texts), types, strict=True)]
+            arrays = step(texts, *(batch[name] for name in further))
+            made = [pa.array(values, kind) for values, kind in zip(arrays, types, strict=True)]
             yield pa.record_batch([batch[name] for name in inner] + made, names=schema.names)
 
     return given.mapInArrow(run, schema).toDF(*kept, *added.names)

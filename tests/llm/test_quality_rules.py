@@ -75,6 +75,31 @@ def test_without_a_reference_the_base_rules_decide(spark):
     assert assess_quality(documents(spark, [])).isEmpty()
 
 
+def in_another_script(text: str) -> str:
+    return text.lower().translate({ord("a") + number: 0x430 + number for number in range(26)})
+
+
+def test_the_base_rules_decide_for_a_language_with_too_little_text(spark):
+    rare = in_another_script(prose("rare", 200))
+    texts = [rare, rare, "short", JUNK["shouting"], *CLEAN["en"]]
+    docs = documents(spark, texts, lang=["xx", None, "xx", *["en"] * 13])
+    expected = [(number,) for number in range(16) if number not in (2, 3)]
+    for kept in (assess_quality(docs).where("kept"), drop_low_quality(docs)):
+        assert sorted(kept.select("doc_id").collect()) == expected
+
+
+def test_the_smallest_of_many_languages_is_judged_by_its_own_reference(spark, as_if_huge):
+    texts = [in_another_script(prose(seed, 300)) for seed in range(4)] + [JUNK["numbers"]]
+    langs = ["small"] * 5 + [f"large{number}" for number in range(200)]
+    docs = documents(spark, texts + [prose(1, 1_500)] * 200, lang=langs)
+    docs = with_clashing_columns(docs, "language", "figures")
+    found = sorted(assess_quality(docs).collect())
+    assert [row.kept for row in found] == [True] * 4 + [False] + [True] * 200
+    assert {row.nearest_lang for row in found[:4]} == {"small"}
+    kept = drop_low_quality(docs)
+    assert kept.columns == docs.columns and kept.count() == 204
+
+
 def test_repeated_rows_null_ids_and_clashing_columns_pass_through(spark, references):
     texts = [CLEAN["en"][3]] * 3 + [JUNK["symbols"]]
     docs = with_clashing_columns(documents(spark, texts, doc_id=[1, 1, None, 2]), "kept", "n_words")
