@@ -6,14 +6,15 @@ n - t + 1, so only that prefix is joined with the documents' shingles. Length an
 discard most candidates, and the containment of the rest is verified over passages of the window's
 size. Words and shingles are compared themselves, never by hash.
 
-The benchmark is broadcast in blocks of bounded size, and each row is searched where it is read.
-One block needs no shuffle at all; the hits of further blocks are joined by the digest of the text.
+A benchmark of bounded size is broadcast as one index, and each row is searched where it is read,
+without a shuffle. A larger one stays in tables: its prefixes are joined with the shingles of the
+distinct texts, frequent ones salted, and the hits return to the rows by the digest of the text.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from shelfgauge.llm.arrays import (
 from shelfgauge.llm.shipping import ship
 from shelfgauge.llm.texts import PUNCTUATION, Words, byte_classes, map_texts, valid_text
 from shelfgauge.operators.joins import lookup, probed_shares
-from shelfgauge.sources.scratch import materialize
+from shelfgauge.sources.scratch import freeing_shuffles, materialize, materialize_step
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -46,6 +47,8 @@ _VERIFIED_AT_ONCE = 1_000_000
 _FOUND = "n_words BIGINT, hit_words ARRAY<INT>, item_ids ARRAY<STRING>"
 _HITS = ("hit_words", "item_ids")
 _DIGEST = "unhex(sha2(string(text), 256))"
+_LOWER = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_WORDS = rf"regexp_extract_all(nvl({_LOWER}, ''), r'[^\x00-\x2f\x3a-\x60\x7b-\x7f]+', 0)"
 
 type _Block = Callable[[], _BenchmarkIndex]
 
@@ -82,26 +85,26 @@ def find_benchmark_passages(
     """Per document: doc_id, n_words, hit_words (positions from 0) and item_ids (as text).
 
     Words are runs of ASCII letters and digits and of all other scripts, with A-Z in lower case.
-    The corpus is read once per `block_bytes` of `items` (item_id, text).
+    `items` (item_id, text) are broadcast if they fit in `block_bytes`, and else joined as a table.
 
     A null or empty text has no words: such a document has no hit, and such an item hits nothing.
     An item with a null id hits words but is not listed. Long texts are read whole. Every row gets
     the hits of its own text, also if its doc_id is null or repeated; repeated items count once.
     No documents give no rows and no items give no hits. Other columns are ignored.
     """
-    *earlier, last = _blocks(items, rule, block_bytes)
-    if earlier:
-        keyed = docs.selectExpr("doc_id", "text", f"{_DIGEST} AS digest")
+    items = _distinct_items(items)
+    if block := _single_block(items, rule, block_bytes):
+        found = map_texts(docs, lambda texts: block().search(texts), _FOUND)
+    else:
+        keyed = docs.select("doc_id", valid_text(), F.expr(f"{_DIGEST} AS digest"))
         found = lookup(
-            _search(keyed, last, "doc_id", "digest"),
-            _hits_by_digest(docs, earlier),
+            keyed.selectExpr("doc_id", "digest", f"bigint(size({_WORDS})) AS n_words"),
+            _hits_by_digest(docs, items, rule),
             ["digest"],
             "left",
             spread_by="doc_id",
             known_shares=partial(probed_shares, keyed, ["digest"], "doc_id"),
-        ).withColumns({name: F.expr(f"{name} || nvl(other_{name}, array())") for name in _HITS})
-    else:
-        found = _search(docs, last, "doc_id")
+        ).withColumns({name: F.expr(f"nvl({name}, array())") for name in _HITS})
     ordered = (f"sort_array(array_distinct({name})) AS {name}" for name in _HITS)
     return found.selectExpr("doc_id", "n_words", *ordered)
 
@@ -117,41 +120,120 @@ def drop_contaminated(
 
     A row is judged by its own text, so a clean one stays whatever shares its id or its lack of one.
     """
-    *earlier, last = _blocks(items, rule, block_bytes)
+    items = _distinct_items(items)
     columns, digest, clean = docs.columns, unused_name("digest", docs), unused_name("clean", docs)
-    if earlier:
-        hit = _hits_by_digest(docs, earlier).select(F.col("digest").alias(digest))
+    if not (block := _single_block(items, rule, block_bytes)):
+        hit = _hits_by_digest(docs, items, rule).select(F.col("digest").alias(digest))
         keyed = docs.withColumn(digest, F.expr(_DIGEST))
-        docs = lookup(keyed, hit, [digest], "left_anti", spread_by="doc_id")
+        return lookup(keyed, hit, [digest], "left_anti", spread_by="doc_id").drop(digest)
 
     def decide(texts):
-        _, hit_words, _ = last().search(texts)
+        _, hit_words, _ = block().search(texts)
         return [pc.equal(pc.list_value_length(hit_words), 0)]
 
     return map_texts(docs, decide, f"{clean} BOOLEAN", columns).where(clean).drop(clean)
 
 
-def _blocks(items: DataFrame, rule: MatchRule, block_bytes: int) -> Iterator[_Block]:
-    """The broadcast index of each `block_bytes` of the items; an empty one if there are none."""
-    items = items.select(valid_text("item_id"), valid_text()).where("text != ''").distinct()
-    (size,) = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()
-    n_blocks = math.ceil((size or 1) / block_bytes)
-    for number in range(n_blocks):
-        block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").toArrow()
-        yield ship(items.sparkSession, _BenchmarkIndex(block, rule))
-
-
-def _search(docs: DataFrame, block: _Block, *keep: str) -> DataFrame:
-    return map_texts(docs, lambda texts: block().search(texts), _FOUND, keep)
+def _distinct_items(items: DataFrame) -> DataFrame:
+    return items.select(valid_text("item_id"), valid_text()).where("text != ''").distinct()
 
 
-def _hits_by_digest(docs: DataFrame, blocks: Sequence[_Block]) -> DataFrame:
-    """The texts that `blocks` hit. Copies have equal hits, so a group holds one set per block."""
-    keyed = docs.selectExpr("text", f"{_DIGEST} AS digest")
-    found = reduce(DataFrame.union, (_search(keyed, block, "digest") for block in blocks))
-    united = (f"flatten(collect_set({name})) AS other_{name}" for name in _HITS)
-    hits = found.where("size(hit_words) > 0").groupBy("digest").agg(*exprs(*united))
-    return materialize(hits, "benchmark-hits")
+def _single_block(items: DataFrame, rule: MatchRule, block_bytes: int) -> _Block | None:
+    """The broadcast index of the items, or None if they exceed `block_bytes`."""
+    (size,) = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()
+    if (size or 0) > block_bytes:
+        return None
+    return ship(items.sparkSession, _BenchmarkIndex(items.toArrow(), rule))
+
+
+def _hits_by_digest(docs: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """The digest, hit_words and item_ids of each text that is hit, as a stored table."""
+
+    def hits() -> DataFrame:
+        windows = materialize(_item_windows(items, rule), "benchmark-windows")
+        prefixes = materialize_step(lambda: _prefixes(windows, rule), "benchmark-prefixes")
+        found = materialize_step(lambda: _occurrences(docs, prefixes, rule), "occurrences")
+        pairs, owners = found.select("digest", "window").distinct(), windows["window", "item_id"]
+        listed = lookup(pairs, owners, ["window"], spread_by="digest", bound=windows)
+        words = found.selectExpr("digest", "explode(sequence(first, last)) AS word")
+        both = words.unionByName(listed, allowMissingColumns=True).groupBy("digest")
+        return both.agg(*exprs("collect_set(word) hit_words", "collect_set(item_id) item_ids"))
+
+    with freeing_shuffles(docs.sparkSession):
+        return materialize_step(hits, "benchmark-hits")
+
+
+def _shingles(words: str) -> str:
+    """SQL for the shingles of an array of words, as wide as the column `width`."""
+    openers = f"slice({words}, 1, greatest(size({words}) - width + 1, 0))"
+    return f"transform({openers}, (word, i) -> array_join(slice({words}, i + 1, width), ' '))"
+
+
+def _item_windows(items: DataFrame, rule: MatchRule) -> DataFrame:
+    """A row per window of an item, with its words as `wording` and their digest as `window`."""
+    length = f"least(size(words), {rule.window_words or 'size(words)'})"
+    return (
+        items.selectExpr("item_id", f"{_WORDS} AS words")
+        .where("size(words) > 0")
+        .selectExpr("*", f"{length} AS width")
+        .selectExpr("item_id", "width AS length", f"explode({_shingles('words')}) AS wording")
+        .withColumn("width", F.expr(f"least(length, {rule.shingle_words})"))
+        .withColumn("window", F.expr("unhex(sha2(wording, 256))"))
+    )
+
+
+def _prefixes(windows: DataFrame, rule: MatchRule) -> DataFrame:
+    """A row per distinct window and `shingle` of its prefix, with the number `needed` for a hit."""
+    needed = f"greatest(int(ceil(round({float(rule.containment)}D * size(members), 9))), 1)"
+    sets = (
+        windows.drop("item_id")
+        .distinct()
+        .withColumn("words", F.split("wording", " "))
+        .withColumn("members", F.expr(f"array_distinct({_shingles('words')})"))
+        .withColumn("needed", F.expr(needed))
+    )
+    sets = materialize(sets.drop("words"), "window-sets")
+    members = sets.selectExpr("window", "explode(members) AS shingle")
+    rarity = materialize(members.groupBy("shingle").agg(F.expr("count(*) AS n")), "shingle-counts")
+    counted = lookup(members, rarity, ["shingle"], spread_by="window")
+    ordered = counted.groupBy("window").agg(F.expr("sort_array(collect_list((n, shingle))) ranked"))
+    prefix = "explode(slice(ranked.shingle, 1, size(ranked) - needed + 1)) AS shingle"
+    return sets.drop("members").join(ordered, "window").selectExpr("*", prefix).drop("ranked")
+
+
+def _occurrences(docs: DataFrame, prefixes: DataFrame, rule: MatchRule) -> DataFrame:
+    """The digest of the text, the window and the first and last word of each verified passage."""
+    keyed = docs.select(valid_text(), F.expr(f"{_DIGEST} AS digest")).distinct()
+    texts = materialize(keyed.selectExpr("digest", f"{_WORDS} AS words"), "distinct-texts")
+    wanted = materialize(prefixes.select("shingle", "length").distinct(), "prefix-shingles")
+    (widths,) = prefixes.agg(F.collect_set("width")).first()
+    shingles = texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))).selectExpr(
+        "digest", "width", f"posexplode({_shingles('words')}) AS (place, shingle)"
+    )
+    places = lookup(shingles, wanted, ["shingle"], spread_by="digest").groupBy("digest")
+    # Only the shingles of some prefix travel on, each with the words that its passages can hold.
+    candidates = (
+        places.agg(F.expr("collect_list((place, shingle, length, width)) AS places"))
+        .join(texts, "digest")
+        .selectExpr("digest", "words", "inline(places)")
+        .selectExpr("*", "greatest(place - length + width, 0) AS origin")
+        .withColumn("around", F.expr("slice(words, origin + 1, place + length - origin)"))
+        .select("digest", "shingle", "length", "origin", "around")
+    )
+    candidates = materialize(candidates, "candidate-passages")
+    passage = "slice(theirs, start + 1, size(ours))"
+    contained = f"size(array_intersect(ours, {passage})) >= needed"
+    test = f"{passage} = ours" if rule.verbatim else contained
+    starts = f"filter(sequence(0, greatest(size(theirs) - size(ours), 0)), start -> {test})"
+    last = "origin + least(shift + length, size(around)) - 1"
+    return (
+        lookup(candidates, prefixes, ["shingle", "length"], spread_by="digest")
+        .withColumn("words", F.split("wording", " "))
+        .selectExpr("*", f"{_shingles('words')} AS ours", f"{_shingles('around')} AS theirs")
+        .selectExpr("*", f"explode({starts}) AS shift")
+        .selectExpr("digest", "window", "origin + shift AS first", f"{last} AS last")
+        .distinct()
+    )
 
 
 def _split(texts: pa.Array) -> Words:

@@ -79,6 +79,17 @@ def test_partial_containment_loses_no_passage(spark, containment):
         assert row["item_ids"] == [str(number) for number, hit in enumerate(hits) if hit]
 
 
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(None, containment=0.5, verbatim=False)])
+def test_a_large_benchmark_gives_the_same_hits_without_a_local_index(spark, monkeypatch, rule):
+    items = [(1, None), (2, "?!"), (3, "ONE"), (None, "two words"), (5, "la " * 12)]
+    items = benchmark(spark, [*items, (6, "école 漢字"), (7, QUESTION), (8, "emoji 🌾🌾")])
+    texts = [f"{prose(seed, seed)} {edited(QUESTION, seed, seed)}" for seed in range(6)]
+    docs = documents(spark, [*ODD_TEXTS, *texts, " ".join(QUESTION.split()[:18])])
+    expected = sorted(find_benchmark_passages(docs, items, rule).collect())
+    monkeypatch.delattr(decontamination, "_BenchmarkIndex")
+    assert sorted(find_benchmark_passages(docs, items, rule, block_bytes=50).collect()) == expected
+
+
 def test_empty_tables_give_no_hits(spark):
     assert_like_brute_force(spark, [QUESTION], [])
     assert_like_brute_force(spark, [], [(1, QUESTION)])
