@@ -16,6 +16,7 @@ from shelfgauge.functions.numbers import NOISE, denoised, percent
 from shelfgauge.functions.sql import exprs, literal, partition_by
 from shelfgauge.operators import holt_winters
 from shelfgauge.operators.holt_winters import PERIOD
+from shelfgauge.operators.joins import partitioned
 
 MODEL_COLUMNS = ("alpha", "beta", "gamma", "start_state")
 BAND_COLUMNS = ("forecast_date", "days_ahead", "forecast", "lower_bound", "upper_bound")
@@ -28,16 +29,18 @@ BAND_WIDTH = 1.96
 _FITTED = f"{holt_winters.MODEL}, current_avg DOUBLE"
 
 
-def fit_models(daily: DataFrame, keys: Sequence[str], min_dates: int = MIN_DATES) -> DataFrame:
+def fit_models(
+    daily: DataFrame, keys: Sequence[str], min_dates: int = MIN_DATES, tasks: int | None = None
+) -> DataFrame:
     """One model per series of a summary per `keys` and price_date with at least `min_dates` rows.
 
     Days without a row repeat the day before. Beside the model stand last_date and current_avg, the
-    mean of the last week.
+    mean of the last week. The series are dealt to `tasks`, or else to the session's partitions.
     """
     if min_dates <= PERIOD:
         raise ValueError("a weekly pattern and a trend need more than a week of dates")
     # The rows are unique already, so collecting parts of a series before the shuffle gains nothing.
-    series = daily.repartition(*keys).groupBy(*keys)
+    series = partitioned(daily, keys, tasks).groupBy(*keys)
     return (
         series.agg(
             *exprs(

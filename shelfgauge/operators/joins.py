@@ -14,6 +14,13 @@ from shelfgauge.sources.storage import broadcast_threshold, estimated_bytes
 # Tables this small, such as the list of stores, are broadcast whatever the session's threshold.
 ALWAYS_BROADCAST_BYTES = 16 * 1024
 
+# Parquet holds a fact in a few bytes, so this much takes 100 to 200 MB once it is sorted or hashed.
+STORED_BYTES_PER_TASK = 4 * 2**20
+
+# More tasks than this strain the scheduler, so only the session's own setting can ask for them.
+_MAX_TASKS = 100_000
+# Catalyst reports exabytes for rows whose size it does not know.
+_UNKNOWN_BYTES = 2**56
 _PROBED_SHARE = 0.01
 # Parts land in partitions by hash, so they must be well below a partition in size to even out.
 _PARTS_PER_PARTITION = 8
@@ -25,6 +32,24 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return size <= ALWAYS_BROADCAST_BYTES or size <= broadcast_threshold(stored.sparkSession)
 
 
+def tasks_for(*stored: DataFrame) -> int | None:
+    """How many tasks a shuffle of these stored tables needs, for `STORED_BYTES_PER_TASK` each.
+
+    None leaves it to the session: its own tasks are small enough, or the size is unknown.
+    """
+    spark, size = stored[0].sparkSession, sum(map(estimated_bytes, stored))
+    tasks, usual = math.ceil(size / STORED_BYTES_PER_TASK), _session_partitions(stored[0])
+    # Adaptive execution merges the session's partitions down to about one per core.
+    if tasks <= min(usual, spark.sparkContext.defaultParallelism) or size >= _UNKNOWN_BYTES:
+        return None
+    return min(tasks, max(usual, _MAX_TASKS))
+
+
+def partitioned(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Shuffle by `keys` into `tasks` partitions, which are never merged, or else the session's."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -35,6 +60,7 @@ def lookup(
     bound: DataFrame | None = None,
     remeasure: bool = False,
     known_shares: Callable[[], Mapping[int, float]] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """`rows.join(table, keys, how)` without ever sending a frequent key to a single task.
 
@@ -51,7 +77,14 @@ def lookup(
         remeasure: `table` may be far smaller than `bound`. If `bound` is too large, write `table`
             and go by its real size.
         known_shares: gives the `hot_key_shares` of `rows`, which then need not be probed.
+        tasks: the `tasks_for` both sides, should they be shuffled.
     """
+
+    def shuffled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = partitioned(left, on, tasks), partitioned(right, on, tasks)
+        return left.join(right, on, how)
+
     keys = list(keys)
     small = fits_broadcast(table if bound is None else bound)
     if not small and remeasure:
@@ -60,31 +93,33 @@ def lookup(
     if small:
         return rows.join(F.broadcast(table), keys, how)
     if spread_by is None:
-        return rows.join(table, keys, how)
+        return shuffled_join(rows, table, keys)
 
-    shares = known_shares() if known_shares else probed_shares(rows, keys, spread_by)
-    parts, keys_by_salts = _parts(rows), defaultdict(list)
+    shares = known_shares() if known_shares else probed_shares(rows, keys, spread_by, tasks)
+    parts, keys_by_salts = _parts(rows, tasks), defaultdict(list)
     for key, share in shares.items():
         if parts * share > 1:
             # Powers of two keep the choice to a few set lookups, however many keys are hot.
             keys_by_salts[2 ** math.ceil(math.log2(parts * share))].append(key)
     if not keys_by_salts:
-        return rows.join(table, keys, how)
+        return shuffled_join(rows, table, keys)
     fingerprint = _fingerprint(rows, keys)
     cases = (f"WHEN {one_of(fingerprint, hot)} THEN {n}" for n, hot in keys_by_salts.items())
     count = f"CASE {' '.join(cases)} ELSE 1 END"
     salt = unused_name("salt", rows, table)
     salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {count})) AS {salt}")
     copies = table.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS {salt}")
-    return salted.join(copies, [*keys, salt], how).drop(salt)
+    return shuffled_join(salted, copies, [*keys, salt]).drop(salt)
 
 
-def hot_key_shares(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> dict[int, float]:
+def hot_key_shares(
+    rows: DataFrame, keys: Sequence[str], weight: str = "1", tasks: int | None = None
+) -> dict[int, float]:
     """The share of the rows, by the key's hash, of each key that would unbalance a shuffle.
 
     These are the keys with over an eighth of a partition's rows, which bounds their number.
     """
-    parts = _parts(rows)
+    parts = _parts(rows, tasks)
     weighted = rows.selectExpr(f"{_fingerprint(rows, keys)} AS key", f"{weight} AS weight")
     totals = weighted.rollup("key").agg(F.sum("weight").alias("total"))
     busiest = dict(totals.orderBy(F.desc("total")).limit(parts + 1).collect())
@@ -92,15 +127,21 @@ def hot_key_shares(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> d
     return {key: count / total for key, count in busiest.items() if parts * count > total}
 
 
-def probed_shares(rows: DataFrame, keys: Sequence[str], spread_by: str) -> dict[int, float]:
+def probed_shares(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, tasks: int | None = None
+) -> dict[int, float]:
     """`hot_key_shares` estimated from a probe of the rows. They steer a plan, never a result."""
     # A condition on a hash, unlike `sample`, is pushed below any joins that produce the rows.
     probe = rows.where(f"xxhash64({spread_by}) < {int((_PROBED_SHARE - 0.5) * 2**64)}")
-    return hot_key_shares(probe, keys)
+    return hot_key_shares(probe, keys, tasks=tasks)
+
+
+def _parts(rows: DataFrame, tasks: int | None) -> int:
+    return _PARTS_PER_PARTITION * max(tasks or 0, _session_partitions(rows))
 
 
-def _parts(rows: DataFrame) -> int:
-    return _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _session_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> str:

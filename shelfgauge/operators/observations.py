@@ -5,14 +5,14 @@ data and one product may own a third of the facts, so that join waits until it i
 wanted: summaries aggregate by product id first, and single rows go through a salted lookup.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 
 from shelfgauge.functions.sql import exprs, one_of
-from shelfgauge.operators.joins import fits_broadcast, lookup, probed_shares
+from shelfgauge.operators.joins import fits_broadcast, lookup, partitioned, probed_shares, tasks_for
 from shelfgauge.operators.summaries import merge, stored_summaries, summarise
 from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.storage import estimated_bytes
@@ -29,7 +29,7 @@ _EXTREMES = {
     "last_date": ("max", "price_date"),
 }
 
-_probed_facts: dict[tuple[int, int], dict[int, float]] = {}
+_probed_facts: dict[tuple[int, int, int | None], dict[int, float]] = {}
 
 
 @dataclass(frozen=True)
@@ -129,18 +129,10 @@ class Observations:
         return self.of_names(names), names
 
     def product_days(self) -> DataFrame:
-        """observations, total_price and avg_price per product_id and price_date, of all facts.
-
-        They are partitioned by product_id, so neither the join with `products` nor grouping a
-        product's days shuffles them again. Only the hot products are summed before that shuffle:
-        the others have about one fact per store and day, which would shrink too little.
-        """
-        hot = one_of("xxhash64(product_id)", hot_products(self.warehouse))
-        keys, sums = ("product_id", "price_date"), ("observations", "total_price")
-        summed = summarise(self.facts.where(hot), keys).select(*keys, *sums)
-        single = self.facts.where(f"NOT ({hot})").selectExpr(*keys, "1L", "price")
-        days = summed.union(single).repartition("product_id").groupBy(*keys)
-        totals = days.agg(*exprs(*(f"sum({name}) AS {name}" for name in sums)))
+        """The `product_totals` per price_date: observations, total_price and their avg_price."""
+        totals = product_totals(
+            self.warehouse, self.facts, ["price_date"], observations="1L", total_price="price"
+        )
         return totals.selectExpr("*", "total_price / observations AS avg_price")
 
     def products_by_namesakes(self) -> tuple[DataFrame, DataFrame]:
@@ -154,6 +146,30 @@ class Observations:
             products, shared, ["product_name"], spread_by="product_id", bound=self._catalogue
         )
 
+    def map_product_series(self, step: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        """What `step` makes of each product name's avg_price per price_date, with product_name.
+
+        `step` gets the daily rows and the keys of their series, and must return those keys. Where
+        the facts need `fact_tasks`, the rows come partitioned by the keys into that many.
+        """
+        tasks = fact_tasks(self.warehouse)
+        if tasks is None and fits_broadcast(self._catalogue):
+            keyed, names = self.with_name_keys()
+            made = step(keyed.summary("name_key", "price_date"), ["name_key"])
+            return names.join(made, "name_key").drop("name_key")
+
+        # One shuffle by id serves the joins, the daily means and the series; only namesakes move
+        # again. A task has few products, and hashing them spares it sorting their days.
+        days, by_id = self.product_days(), ["product_id"]
+        unique, namesakes = (each.hint("shuffle_hash") for each in self.products_by_namesakes())
+        own = step(days.join(unique, by_id, "left_semi"), by_id)
+        own = lookup(own, unique, by_id, spread_by=None, bound=self._catalogue, tasks=tasks)
+        keys = ("product_name", "price_date")
+        pooled = partitioned(days.join(namesakes, by_id), keys, tasks).groupBy(*keys)
+        pooled = pooled.agg(*exprs("sum(total_price) / sum(observations) AS avg_price"))
+        shared = step(partitioned(pooled, ["product_name"], tasks), ["product_name"])
+        return own.select(shared.columns).union(shared)
+
     def stored_summaries(
         self, *grains: Sequence[str], extremes: Sequence[str] = ()
     ) -> list[DataFrame]:
@@ -208,13 +224,34 @@ def hot_products(warehouse: Warehouse) -> dict[int, float]:
     """The `hot_key_shares` of the facts' product ids: as loads recorded them, or probed once."""
     if (recorded := warehouse.snapshot.properties.get(HOT_PRODUCTS)) is not None:
         return {int(key): share for key, share in recorded.items()}
-    facts = warehouse["fact_prices"]
-    version = (facts.semanticHash(), estimated_bytes(facts))
+    facts, tasks = warehouse["fact_prices"], fact_tasks(warehouse)
+    version = (facts.semanticHash(), estimated_bytes(facts), tasks)
     if version not in _probed_facts:
-        _probed_facts[version] = probed_shares(facts, ["product_id"], "price_id")
+        _probed_facts[version] = probed_shares(facts, ["product_id"], "price_id", tasks)
     return _probed_facts[version]
 
 
+def fact_tasks(warehouse: Warehouse) -> int | None:
+    """The `tasks_for` a shuffle that brings the facts and their products together."""
+    return tasks_for(warehouse["fact_prices"], warehouse["dim_products"])
+
+
+def product_totals(
+    warehouse: Warehouse, facts: DataFrame, keys: Sequence[str], /, **amounts: str
+) -> DataFrame:
+    """The sums of `amounts` per product_id and `keys`, over `facts` of the warehouse.
+
+    They are partitioned by product_id into `fact_tasks`, so neither a join with the products nor
+    grouping a product's rows shuffles them again. Only the hot products are summed before that
+    shuffle: the others have about one fact per store and day, which would shrink too little.
+    """
+    hot = one_of("xxhash64(product_id)", hot_products(warehouse))
+    keys, sums = ("product_id", *keys), exprs(*(f"sum({name}) AS {name}" for name in amounts))
+    single = facts.selectExpr(*keys, *(f"{value} AS {name}" for name, value in amounts.items()))
+    parts = single.where(hot).groupBy(*keys).agg(*sums).union(single.where(f"NOT ({hot})"))
+    return partitioned(parts, ["product_id"], fact_tasks(warehouse)).groupBy(*keys).agg(*sums)
+
+
 def catalogue_of(warehouse: Warehouse) -> DataFrame:
     """The ids and names of all products: the size bound of anything with a row per product."""
     return warehouse["dim_products"].selectExpr("product_id", "product_name")

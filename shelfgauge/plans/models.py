@@ -1,17 +1,18 @@
 """Anomalies, segments and forecasts of the shelf prices."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge.functions.numbers import comparable
-from shelfgauge.functions.sql import exprs, one_of
+from shelfgauge.functions.sql import one_of
 from shelfgauge.operators import forecasts, outliers, segments, staples
 from shelfgauge.operators.baskets import ITEM_DAY
 from shelfgauge.operators.forecasts import BAND_COLUMNS, MIN_DATES, MODEL_COLUMNS
 from shelfgauge.operators.isolation import IsolationForest
-from shelfgauge.operators.joins import fits_broadcast, lookup
-from shelfgauge.operators.observations import FLAT_COLUMNS, Observations, catalogue_of, shelf_prices
+from shelfgauge.operators.joins import lookup
+from shelfgauge.operators.observations import FLAT_COLUMNS, Observations, fact_tasks, shelf_prices
 from shelfgauge.operators.outliers import Z_THRESHOLD
 from shelfgauge.operators.ranking import top_per_group
 from shelfgauge.operators.summaries import price_counts, summarise
@@ -198,18 +199,8 @@ def item_store_forecast(spark: SparkSession, location: str, *, horizon: int = 14
 
 
 def _product_models(prices: Observations) -> DataFrame:
-    if fits_broadcast(catalogue_of(prices.warehouse)):
-        prices, names = prices.with_name_keys()
-        models = forecasts.fit_models(prices.summary("name_key", "price_date"), ["name_key"])
-        return models.join(names, "name_key")
-
-    # One shuffle by id serves the join, the daily means and the series; only namesakes move again.
-    days, (unique, namesakes) = prices.product_days(), prices.products_by_namesakes()
-    own = forecasts.fit_models(days.join(unique, "product_id", "left_semi"), ["product_id"])
-    pooled = days.join(namesakes, "product_id").groupBy("product_name", "price_date")
-    pooled = pooled.agg(*exprs("sum(total_price) / sum(observations) AS avg_price"))
-    named = own.join(unique, "product_id").drop("product_id")
-    return named.unionByName(forecasts.fit_models(pooled, ["product_name"]))
+    fit = partial(forecasts.fit_models, tasks=fact_tasks(prices.warehouse))
+    return prices.map_product_series(fit)
 
 
 def _check_range(name: str, value: float, lowest: float, highest: float) -> None:
