@@ -58,7 +58,7 @@ def test_tasks_grow_with_the_stored_size_where_that_is_known(spark, location, ou
     assert joins.tasks_for(spark.createDataFrame(facts.rdd, facts.schema)) is None
 
 
-@pytest.mark.parametrize("query", [models.product_price_forecast])
+@pytest.mark.parametrize("query", [models.product_price_forecast, models.product_price_outlook])
 def test_a_task_fits_few_of_the_series(spark, location, outgrown, monkeypatch, query):
     columns = ("* EXCEPT (start_state)", *(f"start_state[{n}]" for n in range(9)))
     fitted = query(spark, location).selectExpr(*columns)
