@@ -1,6 +1,7 @@
 """How prices move over time. In every mean each observation weighs the same, not each day."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,9 +83,8 @@ def daily_series_fill(spark: SparkSession, location: str, *, min_dates: int = 10
 
     Days without an observation repeat the day before and are marked is_filled.
     """
-    prices, names = shelf_prices(Warehouse.open(spark, location)).with_name_keys()
-    filled = series.gapless(prices.summary("name_key", "price_date"), ["name_key"], min_dates)
-    return names.join(filled, "name_key").drop("name_key")
+    prices = shelf_prices(Warehouse.open(spark, location))
+    return prices.map_product_series(partial(series.gapless, min_dates=min_dates))
 
 
 def seasonal_decomposition(spark: SparkSession, location: str) -> DataFrame:

@@ -3,10 +3,15 @@
 import pytest
 
 from shelfgauge.operators import joins
-from shelfgauge.plans import models
+from shelfgauge.plans import models, trends
 from shelfgauge.sources.storage import estimated_bytes
 from shelfgauge.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, plans_for_huge_tables, write_table
+from tests.helpers import (
+    assert_matches_plain_sql,
+    assert_same_rows,
+    plans_for_huge_tables,
+    write_table,
+)
 from tests.samples import day
 
 TASKS = 16
@@ -68,3 +73,9 @@ def test_a_task_fits_few_of_the_series(spark, location, outgrown, monkeypatch, q
         patch.setattr(joins, "STORED_BYTES_PER_TASK", 2**30)
         patch.setattr(joins, "ALWAYS_BROADCAST_BYTES", 2**30)
         assert_same_rows(found, query(spark, location).selectExpr(*columns))
+
+
+def test_a_task_fills_few_of_the_series(spark, location, outgrown):
+    filled = trends.daily_series_fill(spark, location)
+    assert largest_share(filled) < 3 / TASKS
+    assert_matches_plain_sql(filled, "daily_series_fill", location)
