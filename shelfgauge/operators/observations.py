@@ -92,6 +92,7 @@ class Observations:
             # Names are most of the catalogue's size.
             remeasure=self.narrowed or "product_name" not in attributes,
             known_shares=partial(hot_products, self.warehouse),
+            tasks=fact_tasks(self.warehouse),
         ).selectExpr(*columns)
 
     def summary(self, *keys: str, extremes: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from shelfgauge.operators import joins
-from shelfgauge.plans import models, trends
+from shelfgauge.plans import models, sql_reports, trends
 from shelfgauge.sources.storage import estimated_bytes
 from shelfgauge.sources.warehouse import Warehouse
 from tests.helpers import (
@@ -79,3 +79,9 @@ def test_a_task_fills_few_of_the_series(spark, location, outgrown):
     filled = trends.daily_series_fill(spark, location)
     assert largest_share(filled) < 3 / TASKS
     assert_matches_plain_sql(filled, "daily_series_fill", location)
+
+
+def test_a_task_joins_few_of_the_facts_with_their_products(spark, location, outgrown):
+    details = sql_reports.price_details(spark, location)
+    assert largest_share(details) < 3 / TASKS
+    assert_matches_plain_sql(details, "price_details", location)
