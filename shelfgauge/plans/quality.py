@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge.functions.sql import exprs
 from shelfgauge.operators.joins import lookup
-from shelfgauge.operators.observations import all_prices, store_days
+from shelfgauge.operators.observations import all_prices, product_totals, store_days
 from shelfgauge.sources.warehouse import Warehouse
 
 
@@ -45,8 +45,8 @@ def date_coverage_gaps(spark: SparkSession, location: str) -> DataFrame:
 def warehouse_integrity_check(spark: SparkSession, location: str) -> DataFrame:
     """Count dangling references, repeated names and observations, and prices of 0 or less.
 
-    Parquet enforces no keys, so this stands in for a database's constraints. The facts are read
-    once, and their references are checked only after repeats have been folded.
+    Parquet enforces no keys, so this stands in for a database's constraints. The facts are
+    shuffled once, and their references are checked only after repeats have been folded.
     """
     warehouse = Warehouse.open(spark, location)
 
@@ -57,15 +57,18 @@ def warehouse_integrity_check(spark: SparkSession, location: str) -> DataFrame:
     def dangling(key: str) -> str:
         return f"sum(IF(has_{key}, 0, facts))"
 
-    cells = warehouse["fact_prices"].groupBy("date_id", "store_id", "product_id")
-    cells = cells.agg(*exprs("count(*) AS facts", "count_if(price <= 0) AS not_positive"))
-    cells = with_flag(cells, "dim_dates", "date_id", spread_by="product_id")
-    cells = with_flag(cells, "dim_stores", "store_id", spread_by="product_id")
-    facts = with_flag(cells, "dim_products", "product_id", spread_by=None).selectExpr(
+    amounts = {"facts": "1L", "not_positive": "IF(price <= 0, 1L, 0L)"}
+    cells = product_totals(warehouse, warehouse["fact_prices"], ["date_id", "store_id"], **amounts)
+    cells = with_flag(cells, "dim_products", "product_id", spread_by=None)
+    days = cells.groupBy("date_id", "store_id", "has_product_id").agg(
+        *exprs("count(*) AS cells", *(f"sum({name}) AS {name}" for name in amounts))
+    )
+    days = with_flag(days, "dim_dates", "date_id", spread_by=None)
+    facts = with_flag(days, "dim_stores", "store_id", spread_by=None).selectExpr(
         f"{dangling('date_id')} AS unknown_date",
         f"{dangling('store_id')} AS unknown_store",
         f"{dangling('product_id')} AS unknown_product",
-        "sum(facts - 1) AS repeated_observation",
+        "sum(facts - cells) AS repeated_observation",
         "sum(not_positive) AS price_not_positive",
     )
     products = with_flag(warehouse["dim_products"], "dim_categories", "category_id", "product_id")

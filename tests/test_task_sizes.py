@@ -1,14 +1,17 @@
 """The size of the facts, not the session's number of partitions, decides what a task holds."""
 
+import re
+
 import pytest
 
 from shelfgauge.operators import joins
-from shelfgauge.plans import models, sql_reports, trends
+from shelfgauge.plans import models, quality, sql_reports, trends
 from shelfgauge.sources.storage import estimated_bytes
 from shelfgauge.sources.warehouse import Warehouse
 from tests.helpers import (
     assert_matches_plain_sql,
     assert_same_rows,
+    physical_plan,
     plans_for_huge_tables,
     write_table,
 )
@@ -85,3 +88,11 @@ def test_a_task_joins_few_of_the_facts_with_their_products(spark, location, outg
     details = sql_reports.price_details(spark, location)
     assert largest_share(details) < 3 / TASKS
     assert_matches_plain_sql(details, "price_details", location)
+
+
+def test_repeats_are_folded_after_one_shuffle_that_is_sized_to_the_facts(spark, location, outgrown):
+    checks = quality.warehouse_integrity_check(spark, location)
+    plan = physical_plan(checks)
+    (tasks,) = re.findall(r"hashpartitioning\(product_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks) >= TASKS
+    assert_matches_plain_sql(checks, "warehouse_integrity_check", location)
