@@ -6,6 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def bounds_of(sizes) -> np.ndarray:
     """Where consecutive groups of these sizes begin, followed by their total."""
@@ -46,6 +48,18 @@ def as_lists(values, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The groups as a binary column, which Spark copies whole rather than number by number."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
+    """The values of all groups of `as_blobs`."""
+    return np.frombuffer(b"".join(blobs.to_pylist()), dtype)
+
+
 def as_keys(rows: np.ndarray) -> pa.Array:
     """Each row of a matrix of 32-bit integers as one value that Arrow can hash and compare."""
     data = pa.py_buffer(np.ascontiguousarray(rows, np.int32).ravel())
@@ -74,3 +88,18 @@ def combined_hash(first: np.ndarray, *others) -> np.ndarray:
         combined *= np.uint64(0x9E3779B97F4A7C15)
         combined += np.asarray(other).astype(np.uint64, copy=False)
     return scramble(combined)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all bytes of each `data[start:end]`, none of which may be empty."""
+    eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+
+    def pieces(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return combined_hash(eight_from[places] & _LOW_BYTES.take(left, mode="clip"), left)
+
+    hashes = pieces(starts, lengths := ends - starts)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owners, offsets = np.repeat(long, further), 8 * ranges(1, further)
+    np.add.at(hashes, owners, pieces(starts[owners] + offsets, lengths[owners] - offsets))
+    return hashes

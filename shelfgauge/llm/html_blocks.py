@@ -7,7 +7,7 @@ import html
 import re
 import zlib
 from collections import defaultdict
-from itertools import takewhile
+from itertools import batched, takewhile
 from typing import NamedTuple
 
 # Elements that do not interrupt a block, that have no content, and that close an open sibling.
@@ -118,12 +118,9 @@ class _Reader:
 
     def read(self, page: str) -> tuple[list[Block], bool]:
         """The result of `page_blocks` by this reader's trust."""
-        position = 0
-        for match in _MARKUP.finditer(page):
-            if match.start() > position:
-                self.text(page[position : match.start()])
-            position = match.end()
-            _, closing, tag, attributes = match.groups()
+        parts = iter(_MARKUP.split(page))
+        self.text(next(parts))
+        for _, closing, tag, attributes, text in batched(parts, _MARKUP.groups + 1):
             if tag:
                 tag = tag.lower()
                 if tag == "br":
@@ -132,7 +129,8 @@ class _Reader:
                     self.close(tag)
                 else:
                     self.open(tag, attributes)
-        self.text(page[position:])
+            if text:
+                self.text(text)
         self.end_block()
 
         prose = self._prose(_PAGE)
@@ -169,7 +167,11 @@ class _Reader:
 
     def end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
+            text = "".join(self._pieces).strip()
+            # The space is the only printable white space.
+            if "  " in text or not text.isprintable():
+                text = " ".join(text.split())
+            if text:
                 element = self._stack[-1]
                 heading = HEADING_LEVELS.get(element.block_tag, 0)
                 block = Block(text, element.slot, heading, element.depth, self._joint)

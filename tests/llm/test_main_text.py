@@ -1,11 +1,15 @@
 """Page blocks, the suffix array and boilerplate removal. All sites and pages are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfgauge.llm import main_text
+from shelfgauge.llm.arrays import from_blobs, span_hashes
 from shelfgauge.llm.html_blocks import page_blocks
 from shelfgauge.llm.main_text import extract_main_text, pages_sharing, suffix_array
 from shelfgauge.llm.queries import page_main_text
+from shelfgauge.llm.texts import Words, utf8
 from tests.helpers import read_table, records, tuples
 from tests.llm.corpus import edited, prose, with_clashing_columns
 
@@ -102,6 +106,35 @@ def test_the_size_of_the_groups_does_not_change_the_result(spark, as_if_huge):
     assert extracted(spark, pages, group_pages=2) == extracted(spark, pages, group_pages=1_000)
 
 
+def test_a_word_hash_depends_on_all_its_bytes_and_on_no_others():
+    words = [f"{'a' * size}{end}" for size in range(20) for end in ("a", "b", "\0", "é")]
+    words += ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
+    data, bounds = utf8(pa.array(words + words[::-1]))
+    hashes = span_hashes(data, bounds[:-1], bounds[1:]).tolist()
+    assert hashes == hashes[::-1] and len(set(hashes)) == len(words)
+
+
+def test_groups_are_shuffled_compressed_and_counted_without_a_vocabulary(monkeypatch):
+    texts = ["\n".join(article(number)) for number in range(3)]
+    rows = [{"host": 1, "groups": 5, "html": paragraphs(article(n % 3))} for n in range(4)]
+    schema = pa.schema(
+        dict.fromkeys(("host", "groups"), pa.int64())
+        | {"blocks": pa.binary(), "layout": pa.list_(pa.int32()), "marked": pa.bool_()}
+        | {"digest": pa.binary(), "size": pa.int32()}
+    )
+    (sent,) = main_text._parse_distinct(schema, [pa.RecordBatch.from_pylist(rows)])
+    assert sent["blocks"].nbytes < 0.7 * sum(map(len, texts))
+
+    group = main_text._pack_group(pa.table(sent).append_column("group_no", [[0] * 3]))
+    pages = main_text._unpacked(group["pages"][0])
+    assert pages["blocks"].to_pylist() == texts
+    monkeypatch.delattr(Words, "split")
+    passes = (main_text._count_substrings(n, group.to_batches()) for n in range(main_text._PASSES))
+    counted = [from_blobs(part["hashes"], np.uint64) for parts in passes for part in parts]
+    expected = np.unique(main_text._Stream(pages).substring_hashes())
+    assert np.concatenate(counted).tolist() == expected.tolist()
+
+
 def test_a_lone_unmarked_page_keeps_its_article_and_no_comments(spark):
     title, *body = article(0)
     remarks = "".join(f"<div class=c><p>{prose(number, 45)}</p></div>" for number in range(5))
