@@ -146,7 +146,7 @@ def product_price_forecast(spark: SparkSession, location: str, *, horizon: int =
 
     Each row carries its Holt-Winters model, so a forecast can be audited or continued.
     """
-    days = forecasts.daily_forecasts(_product_models(_prices(spark, location)), horizon)
+    days = forecasts.daily_forecasts(_product_models(spark, location), horizon)
     return days.selectExpr("product_name", *BAND_COLUMNS, *MODEL_COLUMNS)
 
 
@@ -155,10 +155,9 @@ def product_price_outlook(
 ) -> DataFrame:
     """Sum up the forecast of every product seen on ten dates, or of one, against its last week."""
     _check_range("horizon", horizon, 7, 90)
-    prices = _prices(spark, location)
     if product is None:
-        return forecasts.outlook(_product_models(prices), ["product_name"], horizon)
-    chosen = prices.where_product(one_of("product_name", [product]))
+        return forecasts.outlook(_product_models(spark, location), ["product_name"], horizon)
+    chosen = _prices(spark, location).where_product(one_of("product_name", [product]))
     daily = chosen.summary("product_name", "price_date")
     model = materialize(forecasts.fit_models(daily, ["product_name"]), "model")
     if model.isEmpty():
@@ -198,7 +197,8 @@ def item_store_forecast(spark: SparkSession, location: str, *, horizon: int = 14
     return forecasts.item_forecasts(summarise(facts, ITEM_DAY), horizon)
 
 
-def _product_models(prices: Observations) -> DataFrame:
+def _product_models(spark: SparkSession, location: str) -> DataFrame:
+    prices = shelf_prices(Warehouse.open_for_shuffle(spark, location))
     fit = partial(forecasts.fit_models, tasks=fact_tasks(prices.warehouse))
     return prices.map_product_series(fit)
 

@@ -48,7 +48,7 @@ def warehouse_integrity_check(spark: SparkSession, location: str) -> DataFrame:
     Parquet enforces no keys, so this stands in for a database's constraints. The facts are
     shuffled once, and their references are checked only after repeats have been folded.
     """
-    warehouse = Warehouse.open(spark, location)
+    warehouse = Warehouse.open_for_shuffle(spark, location)
 
     def with_flag(rows: DataFrame, dimension: str, key: str, spread_by: str | None) -> DataFrame:
         known = warehouse[dimension].selectExpr(key, f"true AS has_{key}")

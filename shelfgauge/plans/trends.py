@@ -83,7 +83,7 @@ def daily_series_fill(spark: SparkSession, location: str, *, min_dates: int = 10
 
     Days without an observation repeat the day before and are marked is_filled.
     """
-    prices = shelf_prices(Warehouse.open(spark, location))
+    prices = shelf_prices(Warehouse.open_for_shuffle(spark, location))
     return prices.map_product_series(partial(series.gapless, min_dates=min_dates))
 
 

@@ -3,6 +3,7 @@
 Paths go through Hadoop's file systems, so they may be local, on HDFS or in an object store.
 """
 
+import copy
 import re
 import uuid
 
@@ -84,6 +85,19 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def with_split_limit(spark: SparkSession, limit: int) -> SparkSession:
+    """A copy of the session that cuts the files it opens into splits of at most `limit` bytes.
+
+    Readers have no option for this, but a scan keeps the split size of the session that opened it.
+    """
+    # `newSession` would lose the settings made since the start, and take over `RDD.toDF`.
+    limited = copy.copy(spark)
+    limited._jsparkSession = spark._jsparkSession.cloneSession()
+    size = min(limit, spark._jconf.filesMaxPartitionBytes())
+    limited._jconf.setConfString("spark.sql.files.maxPartitionBytes", str(size))
+    return limited
+
+
 def literal_pattern(path: str) -> str:
     """`path` as a pattern that matches only itself; Spark's readers take every path for one."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

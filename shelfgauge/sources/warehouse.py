@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge import schemas
 from shelfgauge.sources.snapshots import Snapshot, read_parquet
+from shelfgauge.sources.storage import estimated_bytes, with_split_limit
 
 # Any load may follow any other at the same output.
 WAREHOUSE_OWNER = "warehouse"
@@ -15,6 +16,9 @@ WAREHOUSE_OWNER = "warehouse"
 # the facts that the busiest products own.
 LINEAGE, HOT_PRODUCTS = "lineage", "hot_products"
 
+# A task holds all the facts that it feeds to a wide shuffle, at about ten times their stored size.
+SMALL_SPLIT_BYTES = 32 * 2**20
+
 
 class Warehouse:
     """The star schema at a location, and the input and definition tables beside it.
@@ -33,6 +37,17 @@ class Warehouse:
         """The current state of the warehouse at `location`."""
         return cls(Snapshot.latest(spark, location))
 
+    @classmethod
+    def open_for_shuffle(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """`open` for jobs that shuffle single facts: a task reads at most `SMALL_SPLIT_BYTES`."""
+        warehouse, name = cls.open(spark, location), "fact_prices"
+        if estimated_bytes(warehouse[name]) <= SMALL_SPLIT_BYTES:
+            return warehouse
+        reader = with_split_limit(spark, SMALL_SPLIT_BYTES)
+        facts = read_parquet(reader, warehouse.paths(name), schemas.TABLES[name])
+        # A union runs in the session of its first branch, which the optimizer drops as empty.
+        return warehouse.with_tables(fact_prices=warehouse[name].limit(0).union(facts))
+
     def __contains__(self, name: str) -> bool:
         return name in self.snapshot.tables or self.snapshot.folder.exists(f"{name}.parquet")
 

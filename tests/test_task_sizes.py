@@ -1,11 +1,15 @@
 """The size of the facts, not the session's number of partitions, decides what a task holds."""
 
 import re
+from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from shelfgauge.operators import joins
+from shelfgauge.operators import joins, observations
 from shelfgauge.plans import models, quality, sql_reports, trends
+from shelfgauge.sources import warehouse
 from shelfgauge.sources.storage import estimated_bytes
 from shelfgauge.sources.warehouse import Warehouse
 from tests.helpers import (
@@ -52,6 +56,16 @@ def outgrown(spark, location, settings, monkeypatch):
         yield
 
 
+@pytest.fixture
+def large_file(location, tmp_path, monkeypatch):
+    """The same tables in short row groups, with facts that fill about `TASKS` small splits."""
+    for path in Path(location).iterdir():
+        pq.write_table(pq.read_table(path), tmp_path / path.name, row_group_size=100)
+    size = (tmp_path / "fact_prices.parquet").stat().st_size
+    monkeypatch.setattr(warehouse, "SMALL_SPLIT_BYTES", size // TASKS, raising=False)
+    return str(tmp_path)
+
+
 def largest_share(rows) -> float:
     """The share of the rows that the busiest task of the last stage makes."""
     sizes = rows.rdd.glom().map(len).collect()
@@ -78,6 +92,33 @@ def test_a_task_fits_few_of_the_series(spark, location, outgrown, monkeypatch, q
         assert_same_rows(found, query(spark, location).selectExpr(*columns))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.product_price_outlook,
+        models.product_price_forecast,
+        trends.daily_series_fill,
+        quality.warehouse_integrity_check,
+    ],
+)
+def test_a_task_feeds_few_of_the_facts_to_the_shuffle(spark, large_file, outgrown, query):
+    with (
+        # Stores and dates stay small enough to broadcast, so the facts come straight from the scan.
+        plans_for_huge_tables(spark),
+        mock.patch.object(observations, "partitioned", wraps=joins.partitioned) as shuffles,
+    ):
+        query(spark, large_file)
+    facts, keys, _ = shuffles.call_args_list[0].args
+    assert keys == ["product_id"] and largest_share(facts) < 3 / TASKS
+
+
+def test_small_splits_change_neither_the_rows_nor_the_session(spark, large_file, outgrown):
+    before = spark.conf.getAll
+    filled = trends.daily_series_fill(spark, large_file)
+    assert_matches_plain_sql(filled, "daily_series_fill", large_file)
+    assert filled.sparkSession is spark and spark.conf.getAll == before
+
+
 def test_a_task_fills_few_of_the_series(spark, location, outgrown):
     filled = trends.daily_series_fill(spark, location)
     assert largest_share(filled) < 3 / TASKS
