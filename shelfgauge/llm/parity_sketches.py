@@ -87,8 +87,12 @@ def hashed_sets(words: Words, similarity: Similarity) -> tuple[np.ndarray, np.nd
 
 def block_sketches(texts: pa.Array, similarity: Similarity) -> pa.ListArray:
     """Per text, a sketch (size, band, spare, blocks) for each band in which it may meet another."""
+    return set_sketches(*hashed_sets(Words.split(pc.ascii_lower(texts)), similarity), similarity)
+
+
+def set_sketches(hashes: np.ndarray, bounds: np.ndarray, similarity: Similarity) -> pa.ListArray:
+    """The `block_sketches` of texts whose `hashed_sets` are at hand."""
     p, q = similarity.ratio
-    hashes, bounds = hashed_sets(Words.split(pc.ascii_lower(texts)), similarity)
     sizes = np.diff(bounds)
     lowest, own = (np.frexp(size)[1] for size in ((p * sizes + q - 1) // q, sizes))
     n_bands = np.where(sizes > 0, own - lowest + 1, 0)

@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 
 from shelfgauge.functions.sql import unused_name
 from shelfgauge.llm.components import connected_components
-from shelfgauge.llm.parity_sketches import ShingleSets, Similarity, block_sketches, hashed_sets
+from shelfgauge.llm.parity_sketches import (
+    ShingleSets,
+    Similarity,
+    block_sketches,
+    hashed_sets,
+    set_sketches,
+)
 from shelfgauge.llm.texts import Words, map_texts
 from shelfgauge.operators.joins import lookup
 from shelfgauge.sources.scratch import freeing_shuffles, materialize, materialize_step
@@ -104,7 +110,7 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool = False)
         distinct = lookup(suspects, originals, ["doc_id"], "left_semi", spread_by=None)
 
         def join() -> DataFrame:
-            cells = _cells(distinct, similarity)
+            cells = _cells(distinct)
             components = _components(cells, suspects, similarity)
             if not count_links:
                 return components
@@ -148,18 +154,22 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that may have a partner. The lower its `oddity`, the better a pivot one is."""
+    """The documents that may have a partner. The lower its `oddity`, the better a pivot one is.
+
+    They come with their `sketches`, so that no text has to move again until it is compared.
+    """
 
     def measure(batch):
         words = Words.split(pc.ascii_lower(batch))
-        return np.diff(hashed_sets(words, similarity)[1]), words.counts + _WORDS_PER_ROW
+        hashes, bounds = hashed_sets(words, similarity)
+        sketches = set_sketches(hashes, bounds, similarity)
+        return np.diff(bounds), words.counts + _WORDS_PER_ROW, sketches
 
     marked = lookup(texts, screened.hint("shuffle_hash"), ["doc_id"], "left", spread_by=None)
     oddity = "shiftleft(coalesce(own_permille, 0), 52) + shiftrightunsigned(xxhash64(doc_id), 12)"
     open_cases = marked.where("alone IS NOT TRUE").withColumn("oddity", F.expr(oddity))
-    measured = map_texts(
-        open_cases, measure, "n_shingles BIGINT, weight BIGINT", ["doc_id", "text", "oddity"]
-    )
+    columns = f"n_shingles BIGINT, weight BIGINT, {_SKETCHES}"
+    measured = map_texts(open_cases, measure, columns, ["doc_id", "text", "oddity"])
     digest = "IF(n_shingles > 0 AND doc_id IS NOT NULL, unhex(sha2(text, 256)), NULL)"
     return materialize(measured.withColumn("digest", F.expr(digest)), "suspects")
 
@@ -172,10 +182,10 @@ def _with_first_copy(suspects: DataFrame) -> DataFrame:
     return materialize(members, "members")
 
 
-def _cells(distinct: DataFrame, similarity: Similarity) -> DataFrame:
+def _cells(distinct: DataFrame) -> DataFrame:
     """Rows (pivot, doc_id, weight) such that any similar pair shares a cell or its pivot."""
     keep = ("doc_id", "oddity", "weight")
-    sketches = materialize(_sketches(distinct, similarity, *keep), "sketches")
+    sketches = materialize(distinct.select(*keep, F.inline("sketches")), "sketches")
     blocks = sketches.select(*keep, "band", "spare", F.explode("blocks").alias("block"))
     holders = blocks.groupBy("block").agg(
         F.count("*").alias("n"), F.min_by("doc_id", "oddity").alias("pivot")
@@ -204,7 +214,9 @@ def _components(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     known = components.toDF("doc_id", "component")
     crowded = lookup(members.where("tiles > 1"), known, ["doc_id"], "left", spread_by=None)
     crowded = crowded.withColumn("component", F.coalesce("component", "doc_id"))
-    links = _compare(_tiles_of_outsiders(materialize(crowded, "crowded")), texts, similarity)
+    crowded = materialize(crowded, "crowded")
+    needed = lookup(texts, crowded.select("doc_id"), ["doc_id"], "left_semi", spread_by=None)
+    links = _compare(_tiles_of_outsiders(crowded), needed, similarity)
     return connected_components(components.union(links))
 
 

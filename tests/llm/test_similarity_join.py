@@ -1,6 +1,7 @@
 """The parity-sketch join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -58,6 +59,40 @@ def test_large_groups_are_split_into_tiles_without_losing_links(spark, monkeypat
     assert assert_like_brute_force(spark, texts, count_links=True) > 30
 
 
+def test_cells_are_formed_without_the_texts(spark, monkeypatch):
+    cells = similarity_join._cells
+
+    def blind(distinct, *others):
+        return cells(distinct.drop("text"), *others)
+
+    monkeypatch.setattr(similarity_join, "_cells", blind)
+    assert_like_brute_force(spark, families())
+
+
+def test_only_the_texts_of_crowded_cells_are_fetched_again(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "TILE_WORDS", 40_000)
+    group = [edited(prose("group", 120), 1 + seed % 4, seed) for seed in range(60)]
+    pairs = [edited(prose(seed // 2, 120), 1, seed) for seed in range(100)]
+    compare, fetched = similarity_join._compare, []
+
+    def counting(tiles, texts, similarity):
+        fetched.append(texts.count())
+        return compare(tiles, texts, similarity)
+
+    monkeypatch.setattr(similarity_join, "_compare", counting)
+    assert_like_brute_force(spark, group + pairs)
+    assert fetched[0] > len(pairs) and 0 < fetched[1] <= len(group)
+
+
+def test_null_ids_null_texts_and_repeated_rows_link_with_nothing(spark, as_if_huge):
+    text = prose(1, 200)
+    rows = [(1, text), (1, text), (2, edited(text, 1, 0)), (None, text), (None, text)]
+    ids, texts = map(list, zip(*rows, (None, None), (3, None), (4, None), (5, ""), (6, "")))
+    found = similarity_classes(documents(spark, texts, doc_id=ids)).collect()
+    unlinked = [(None, 196, None)] * 2 + [(None, 0, None)] + [(n, 0, n) for n in range(3, 7)]
+    assert Counter(found) == Counter([(1, 196, 1), (2, 196, 1), *unlinked])
+
+
 def test_a_drifting_text_is_one_class_though_its_ends_differ(spark):
     texts = [" ".join(VOCABULARY[start : start + 100]) for start in range(0, 200, 6)]
     assert assert_like_brute_force(spark, texts) == 1
