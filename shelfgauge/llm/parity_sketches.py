@@ -86,12 +86,15 @@ def hashed_sets(words: Words, similarity: Similarity) -> tuple[np.ndarray, np.nd
 
 
 def block_sketches(texts: pa.Array, similarity: Similarity) -> pa.ListArray:
-    """Per text, a sketch (size, band, spare, blocks) for each band in which it may meet another."""
-    return set_sketches(*hashed_sets(Words.split(pc.ascii_lower(texts)), similarity), similarity)
+    """The texts' `set_sketches` without the empty blocks, which all kinds of texts share."""
+    hashes, bounds = hashed_sets(Words.split(pc.ascii_lower(texts)), similarity)
+    return set_sketches(hashes, bounds, similarity, with_empty=False)
 
 
-def set_sketches(hashes: np.ndarray, bounds: np.ndarray, similarity: Similarity) -> pa.ListArray:
-    """The `block_sketches` of texts whose `hashed_sets` are at hand."""
+def set_sketches(
+    hashes: np.ndarray, bounds: np.ndarray, similarity: Similarity, *, with_empty: bool = True
+) -> pa.ListArray:
+    """Per set, a sketch (size, band, spare, blocks) for each band in which it may meet another."""
     p, q = similarity.ratio
     sizes = np.diff(bounds)
     lowest, own = (np.frexp(size)[1] for size in ((p * sizes + q - 1) // q, sizes))
@@ -110,6 +113,8 @@ def set_sketches(hashes: np.ndarray, bounds: np.ndarray, similarity: Similarity)
     running = np.bitwise_xor.accumulate(np.append(np.uint64(0), hashes))[bounds_of(filled)]
     blocks = running[1:] ^ running[:-1]
     keys = combined_hash(blocks, np.repeat(bands, n_blocks), ranges(0, n_blocks))
+    if not with_empty:
+        keys, block_bounds = keys[filled > 0], bounds_of(filled > 0)[block_bounds]
     columns = [sizes, bands, n_blocks - allowed - 1, as_lists(keys.view(np.int64), block_bounds)]
     sketches = pa.StructArray.from_arrays(columns, ["size", "band", "spare", "blocks"])
     return as_lists(sketches, bounds_of(n_bands))

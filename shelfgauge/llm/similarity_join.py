@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgauge.functions.sql import unused_name
+from shelfgauge.functions.sql import one_of, unused_name
 from shelfgauge.llm.components import connected_components
 from shelfgauge.llm.parity_sketches import (
     ShingleSets,
@@ -34,12 +34,14 @@ from shelfgauge.llm.parity_sketches import (
     set_sketches,
 )
 from shelfgauge.llm.texts import Words, map_texts
-from shelfgauge.operators.joins import lookup
+from shelfgauge.operators.joins import hot_key_shares, lookup
 from shelfgauge.sources.scratch import freeing_shuffles, materialize, materialize_step
 
 # A tile holds about so many words. Each document counts for some more, which bounds their number.
 TILE_WORDS = 500_000
 _WORDS_PER_ROW = 2_000
+# One document in so many is probed for the blocks that would unbalance a shuffle.
+_PROBE_EVERY = 100
 
 _SKETCHES = "sketches ARRAY<STRUCT<size BIGINT, band BIGINT, spare BIGINT, blocks ARRAY<BIGINT>>>"
 
@@ -129,7 +131,7 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool = False)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, *keep: str) -> DataFrame:
-    """A row per document and band: its blocks, and how many of them are `spare` beyond d + 1."""
+    """A row per document and band, with the blocks that hold a shingle."""
     sketched = map_texts(texts, lambda batch: [block_sketches(batch, similarity)], _SKETCHES, keep)
     return sketched.select(*keep, F.inline("sketches"))
 
@@ -137,13 +139,8 @@ def _sketches(texts: DataFrame, similarity: Similarity, *keep: str) -> DataFrame
 def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents with blocks of their own: their share, and whether it leaves them `alone`."""
     p, q = similarity.ratio
-    sketches = _sketches(texts.where("doc_id IS NOT NULL"), similarity, "doc_id")
-    blocks = sketches.selectExpr("doc_id", "64 * size + band AS shape", "explode(blocks) AS block")
-    holders = blocks.groupBy("block").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("shape").alias("shape")
-    )
-    own = holders.where("n = 1").groupBy("doc_id", "shape").count()
-    own = own.selectExpr("doc_id", "shape DIV 64 AS size", "int(shape % 64) AS band", "count")
+    own = _own_blocks(texts.where("doc_id IS NOT NULL"), similarity).groupBy("doc_id", "band")
+    own = own.agg(F.max("size").alias("size"), F.sum("change").alias("count")).where("count > 0")
     allowed = f"{q - p} * least(size, shiftleft(1L, band) - 1) DIV {p}"
     n_bands = f"length(bin(size)) - length(bin(({p} * size + {q - 1}) DIV {q})) + 1"
     screened = own.groupBy("doc_id", "size").agg(
@@ -153,6 +150,32 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(screened, "screened")
 
 
+def _own_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows whose `change` adds up, per doc_id and band, to the blocks that only this sketch has.
+
+    Those are the great majority, so they get no row. A sketch's first block brings the number of
+    all its blocks and the document's `size`, and every shared block takes one off.
+    """
+
+    def blocks_of(rows: DataFrame) -> DataFrame:
+        sketches = _sketches(rows, similarity, "doc_id")
+        return sketches.selectExpr("*", "posexplode(blocks) AS (place, block)")
+
+    probe = blocks_of(texts.where(f"pmod(xxhash64(doc_id), {_PROBE_EVERY}) = 0"))
+    hot = one_of("xxhash64(block)", hot_key_shares(probe, ["block"]))
+    # A hot block counts as shared at once, so its holders need not meet in one task. If the probe
+    # errs, a document is merely compared that could have been spared.
+    blocks = blocks_of(texts).selectExpr(
+        f"IF(place = 0, size(blocks), 0) - int({hot}) AS known",
+        f"IF({hot}, xxhash64(block, doc_id), block) AS block",
+        "doc_id",
+        "IF(place = 0, 64 * size, 0) + band AS shape",
+    )
+    change = F.expr("known - int(count(*) OVER (PARTITION BY block) > 1)")
+    changes = blocks.withColumn("change", change).where("change != 0")
+    return changes.selectExpr("doc_id", "shape DIV 64 AS size", "int(shape % 64) AS band", "change")
+
+
 def _suspects(texts: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that may have a partner. The lower its `oddity`, the better a pivot one is.
 

@@ -59,6 +59,31 @@ def test_large_groups_are_split_into_tiles_without_losing_links(spark, monkeypat
     assert assert_like_brute_force(spark, texts, count_links=True) > 30
 
 
+def test_blocks_that_nobody_shares_do_not_travel_back(spark):
+    docs = documents(spark, [prose(seed, 1_000) for seed in range(60)])
+    changes = similarity_join._own_blocks(docs, Similarity()).collect()
+    assert 20 * len(changes) < sum(row.change for row in changes)
+
+
+def test_the_screen_counts_exactly_the_blocks_with_one_holder(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "hot_key_shares", lambda *_: {})
+    docs = documents(spark, families() + ODD_TEXTS * 2)
+    sketches = similarity_join._sketches(docs, Similarity(), "doc_id").collect()
+    holders = Counter(block for sketch in sketches for block in sketch.blocks)
+    own = Counter(row.doc_id for row in sketches for block in row.blocks if holders[block] == 1)
+    counts = similarity_join._own_blocks(docs, Similarity()).groupBy("doc_id").sum("change")
+    assert Counter(dict(counts.collect())) == own
+
+
+def test_the_holders_of_a_hot_block_do_not_meet_in_one_task(spark, settings):
+    docs = documents(spark, [prose("notice", 10)] * 3_000)
+    with settings({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}):
+        changes = similarity_join._own_blocks(docs, Similarity())
+        tasks = Counter(changes.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < 2 * tasks.total() / 40
+    assert {row.component_id for row in similarity_classes(docs).collect()} == {0}
+
+
 def test_cells_are_formed_without_the_texts(spark, monkeypatch):
     cells = similarity_join._cells
 
