@@ -4,11 +4,12 @@ import logging
 import re
 import threading
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from shelfgauge.functions.numbers import plain_decimal
-from shelfgauge.operators.joins import lookup
+from shelfgauge.operators.joins import fits_broadcast, lookup
 from shelfgauge.operators.observations import all_prices, store_days
 from shelfgauge.operators.ranking import labelled, top
 from shelfgauge.operators.summaries import PRICE_LEVELS, merge
@@ -20,6 +21,21 @@ log = logging.getLogger(__name__)
 
 LISTING = ("product_name", "category_name", "store_name")
 
+_CALENDAR = (
+    "price_date",
+    "year_no",
+    "month_no",
+    "quarter_no",
+    "week_of_year",
+    "day_of_week",
+    "month_name",
+    "is_weekend",
+)
+_PRODUCT = ("product_name", "category_name", "unit", "quantity", "pack_size")
+_DETAILS = ("price_id", *_CALENDAR, "store_name", *_PRODUCT, "price", "source_file")
+# Rows compress better with the columns that a sheet's facts share apart from those that vary.
+_SHUFFLED_FACT = ("date_id", "store_name", "source_file", "price", "product_id", "price_id")
+
 # The first facts pass through one task. If so many are not enough, all facts are joined instead.
 _MAX_FIRST_FACTS = 100_000
 
@@ -27,32 +43,21 @@ _MAX_FIRST_FACTS = 100_000
 _SESSION_NAMES = threading.RLock()
 
 
-def price_details(warehouse: Warehouse) -> DataFrame:
-    """One row per observation with its calendar, store, product and category columns."""
+def price_details(warehouse: Warehouse, *, all_days: bool = False) -> DataFrame:
+    """One row per observation with its calendar, store, product and category columns.
+
+    `all_days` says that no filter on the calendar follows. Its columns then stay out of the facts'
+    shuffle; otherwise they are joined first, so that such a filter shrinks that shuffle.
+    """
+    dates = warehouse["dim_dates"]
+    dates_last = all_days and fits_broadcast(dates)
     pack_size = f"concat({plain_decimal('quantity')}, unit) AS pack_size"
-    return (
-        all_prices(warehouse)
-        .with_product_columns(pack_size)
-        .rows(
-            "price_id",
-            "price_date",
-            "year_no",
-            "month_no",
-            "quarter_no",
-            "week_of_year",
-            "day_of_week",
-            "month_name",
-            "is_weekend",
-            "store_name",
-            "product_name",
-            "category_name",
-            "unit",
-            "quantity",
-            "pack_size",
-            "price",
-            "source_file",
-        )
-    )
+    observed = all_prices(warehouse, dated=not dates_last).with_product_columns(pack_size)
+    if not dates_last:
+        return observed.rows(*_DETAILS)
+    narrow = replace(observed, facts=observed.facts.select(*_SHUFFLED_FACT))
+    rows = narrow.rows(*_SHUFFLED_FACT, *_PRODUCT)
+    return lookup(rows, dates, ["date_id"], spread_by="price_id").select(*_DETAILS)
 
 
 def first_price_details(warehouse: Warehouse, count: int) -> DataFrame:

@@ -38,7 +38,7 @@ _SIZE_METRICS = {
 
 def price_details(spark: SparkSession, location: str) -> DataFrame:
     """Flatten the star schema into one row per observation with a known date, store and product."""
-    return views.price_details(Warehouse.open(spark, location))
+    return views.price_details(Warehouse.open(spark, location), all_days=True)
 
 
 def daily_store_prices(spark: SparkSession, location: str) -> DataFrame:
