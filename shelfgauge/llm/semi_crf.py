personal_data_spans: tokenise plain words a column at a time

Symptom: Finding personal data took 380 CPU s a GB, 362 of them in Python.
Evidence: Half of the Python profile was the word memory and its misses: 750,000 new pieces in 53 MB of text, each tokenised by its own Python code.
Fix: A space followed by letters, which is nearly every piece, gets its token fields column by column. Only the other pieces go through the tokeniser and the word memory.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 440 -> 343 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2765 -> 1660 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 68 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 261 -> 219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfgauge.llm.arrays import (
     bounds_of,
@@ -145,6 +146,40 @@ def _packed_pieces(pieces: np.ndarray) -> Iterator[bytes]:
             yield _packed(_TOKEN.findall(piece.rstrip()))
 
 
+def _plain_words(pieces: pa.Array) -> tuple[np.ndarray, _Token]:
+    """Which pieces are one space and a word of letters, and their tokens with an array per field.
+
+    They are nearly all of a vocabulary, and differ only in their case, `length` and `word`.
+    """
+
+    def each(function, values, dtype=bool):
+        return np.fromiter(map(function, values), dtype)
+
+    spaced = pc.and_(pc.starts_with(pieces, " "), pc.not_equal(pieces, " at"))
+    words = pc.utf8_slice_codeunits(pieces, 1).to_numpy(zero_copy_only=False)
+    plain = spaced.to_numpy(zero_copy_only=False) & each(str.isalpha, words)
+    words = words[plain]
+    tests = [each(test, words) for test in (str.islower, str.isupper, str.istitle)]
+    examples = np.array([_Token.of(" ", word) for word in ("a", "A", "Aa", "aA")], np.uint32)
+    return plain, _Token(*examples.T.take(np.select(tests, [0, 1, 2], 3), axis=1))._replace(
+        length=each(len, words, np.uint32),
+        word=each(zlib.crc32, map(str.encode, map(str.lower, words)), np.uint32),
+    )
+
+
+def _token_table(pieces: pa.Array, memory: WordMemory) -> tuple[_Token, np.ndarray, np.ndarray]:
+    """The tokens of distinct pieces, where each piece's begin among them, and how many it has."""
+    plain, words = _plain_words(pieces)
+    packed = memory.recall(pieces.filter(~plain).to_numpy(zero_copy_only=False), _packed_pieces)
+    others = np.frombuffer(b"".join([_packed([("", "")]), *packed]), np.uint32)
+    others = others.reshape(-1, len(_Token._fields))
+    firsts, lengths = np.ones((2, len(pieces)), np.int64)
+    lengths[~plain] = np.fromiter(map(len, packed), np.int64) // others[0].nbytes
+    firsts[~plain] = 1 + bounds_of(lengths[~plain])[:-1]
+    firsts[plain] = len(others) + np.arange(len(words.word))
+    return _Token(*map(np.concatenate, zip(others.T, words))), firsts, lengths
+
+
 class _Lattice:
     """The tokens of some passages in one row, with empty tokens around each passage."""
 
@@ -152,23 +187,18 @@ class _Lattice:
         if not isinstance(passages, pa.Array):
             passages = pa.array(passages, pa.large_string())
         self.passages, pieces = passages.to_pylist(), _pieces(passages)
-        distinct = pieces.vocabulary.to_numpy(zero_copy_only=False)
-        packed = (memory or WordMemory()).recall(distinct, _packed_pieces)
-        table = np.frombuffer(b"".join([_packed([("", "")]), *packed]), np.uint32)
-        table = table.reshape(-1, len(_Token._fields))
         # Each field is an array over the tokens of the distinct pieces, the empty token first.
-        self.table = _Token(*np.ascontiguousarray(table.T))
+        self.table, firsts, lengths = _token_table(pieces.vocabulary, memory or WordMemory())
         # A token's form is all that is known of it but its word and its length.
         form = (self.table.spaced_shape, self.table.n_digits, self.table.is_at_sign)
         self.forms = row_numbers(np.column_stack(form))
 
-        lengths = np.fromiter(map(len, packed), np.int64) // table[0].nbytes
         counts = lengths[pieces.ids]
         sizes = np.append(group_sums(counts, pieces.bounds), 0)
         self.bounds, self.owners = bounds_of(sizes + _CONTEXT), owners_of(sizes + _CONTEXT)
         self.ids = np.zeros(len(self.owners), np.int64)
         places = ranges(self.bounds[:-1] + _CONTEXT, sizes)
-        self.ids[places] = ranges(1 + bounds_of(lengths)[pieces.ids], counts)
+        self.ids[places] = ranges(firsts[pieces.ids], counts)
         reached = bounds_of((self.table.gap + self.table.length)[self.ids])
         self.ends = reached[1:] - reached[self.bounds[:-1]][self.owners]
         self.starts = self.ends - self.table.length[self.ids]
