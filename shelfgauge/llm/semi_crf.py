personal_data_spans: rule out hopeless segments with less work

Symptom: Decoding still took 341 CPU s a GB, 320 of them in Python.
Evidence: Bounding and scoring segments was half of the profile. The bound granted every segment a valid check digit, so 3.5% of all words were scored in full, and it hashed every segment of every word.
Fix: Only segments with a card's number of digits get that allowance, and a rough bound per word comes before the one per segment. Both bounds come from the model's weights, so no span is lost.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 440 -> 343 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2765 -> 1660 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 68 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 261 -> 219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -225,10 +225,13 @@ class _Stretch:
         low, high = low - self.offset, high - self.offset
         self.openers = low + np.flatnonzero(self.tokens.may_open[low:high])
 
-    def ceilings(self, model: "SegmentModel", best: np.ndarray) -> np.ndarray:
+    def ceilings(
+        self, model: "SegmentModel", best: np.ndarray, low_enough: float = -np.inf
+    ) -> np.ndarray:
         """For each opener, a score that none of its segments exceeds as any kind.
 
-        `best` is the largest weight of each slot. Features are numbered as in `_features`.
+        `best` is the largest weight of each slot. Features are numbered as in `_features`. Segments
+        are bounded one by one only where a rough bound on all of them is not `low_enough`.
         """
         table, ids, words = self.lattice.table, self.ids, self.tokens.word.astype(np.uint64)
 
@@ -242,9 +245,15 @@ class _Stretch:
         closing = np.maximum(*(most(13, table.word, table.shape, digits) for digits in (0, 1)))
         closing = (closing + most(12, table.word)).take(ids)
 
-        found = np.full(len(self.openers), -np.inf, model.weights.dtype)
-        runs, by_form, patterns = self._form_ceilings(model)
-        active, last, before = np.arange(len(runs)), self.openers, words[self.openers - 1]
+        opening, stop = opening.take(self.openers), self._stops()
+        runs, by_form, patterns = self._form_ceilings(model, stop)
+        reaches = np.column_stack([self.openers, stop]).ravel()
+        found = np.maximum.reduceat(closing, reaches)[::2] + by_form.max(axis=0).take(runs)
+        found += best.max()  # Stands in for feature 6, which takes a hash per segment.
+
+        active = np.flatnonzero(found + opening > low_enough)
+        found[active], last, runs = -np.inf, self.openers[active], runs[active]
+        before = words[last - 1]
         longest = MAX_ENTITY_TOKENS - 1 - np.isfinite(by_form)[::-1].argmax(axis=0)
         for extra in range(MAX_ENTITY_TOKENS):
             scores = by_form[extra].take(runs) + closing.take(last + extra, mode="clip")
@@ -252,15 +261,19 @@ class _Stretch:
             found[active] = np.maximum(found[active], scores)
             longer = np.flatnonzero(longest.take(runs) > extra)
             active, last, before, runs = (x.take(longer) for x in (active, last, before, runs))
-        return found + opening[self.openers] + most(2, np.arange(3)).max()
+        return found + opening
 
-    def _form_ceilings(self, model: "SegmentModel") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each opener's run of forms; by length and run, what forms can add and the pattern."""
+    def _stops(self) -> np.ndarray:
+        """For each opener, the first token that none of its segments reaches."""
         tokens, first, end = self.tokens, self.openers, len(self.ids) - _CONTEXT
         breaks = np.append(np.flatnonzero(tokens.is_break), end)[self.breaks[first + 1]]
         plain = np.append(np.flatnonzero(tokens.is_plain_word), end)
         plain = plain.take(self.plain[first + 1] + MAX_ENTITY_WORDS, mode="clip")
-        stop = np.minimum(np.minimum(breaks, plain), first + MAX_ENTITY_TOKENS)
+        return np.minimum(np.minimum(breaks, plain), first + MAX_ENTITY_TOKENS)
+
+    def _form_ceilings(self, model: "SegmentModel", stop: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each opener's run of forms; by length and run, what forms can add and the pattern."""
+        tokens, first = self.tokens, self.openers
         longest = int((self.ends[stop - 1] - self.starts[first]).max(initial=1))
 
         # A run reaches from the token before the opener to the second after its longest segment.
@@ -275,17 +288,21 @@ class _Stretch:
 
         by_form = np.full((MAX_ENTITY_TOKENS, len(examples)), -np.inf, model.weights.dtype)
         patterns = np.zeros(by_form.shape, np.uint64)
+        # Forms tell whether a segment can have a check digit, but not whether that is right.
+        by_check = model.weights[_slots(2, np.arange(3))]
+        by_check = np.array([by_check[0], by_check.max(axis=0)])
         for some in _bounded(examples):
             opener, last, pattern, outline = self._extents(some)
-            features = self._features(opener, last, pattern, outline)
+            features = self._features(opener, last, pattern, outline, _FORM_FEATURES)
             shapes = np.column_stack([tokens.shape[opener], tokens.shape[last]])
             pairs = row_numbers(shapes)
             shapes = shapes[np.unique(pairs, return_index=True)[1]].T
             n_chars = np.indices((longest.bit_length(), shapes.shape[1]))[0] + 1
             by_length = model.weights[_slots(5, n_chars, *shapes)].max(axis=0)
-            scores = model.scores(features[_FORM_FEATURES]) + by_length[pairs]
+            scores = model.scores(features) + by_length.take(pairs, axis=0)
+            scores += by_check.take(self._is_card_sized(opener, last), axis=0)
             cells = last - opener, numbers[np.searchsorted(first, opener)]
-            by_form[cells], patterns[cells] = scores.max(axis=1), pattern
+            by_form[cells], patterns[cells] = reduce(np.maximum, scores.T), pattern
         return numbers.astype(np.int64), by_form, patterns
 
     def segments(self, openers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -311,13 +328,17 @@ class _Stretch:
             outline = combined_hash(outline[within], tokens.outline[last])
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _features(self, first, last, pattern, outline) -> np.ndarray:
+    def _is_card_sized(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        n_digits = self.digits[last + 1] - self.digits[first]
+        return (n_digits >= 13) & (n_digits <= 19) & (self.plain[last + 1] == self.plain[first + 1])
+
+    def _features(self, first, last, pattern, outline, only: Sequence[int] = ()) -> np.ndarray:
         words, shapes, spaced = self.tokens.word, self.tokens.shape, self.tokens.spaced_shape
         n_digits, n_ats = (counts[last + 1] - counts[first] for counts in (self.digits, self.ats))
         n_words = self.plain[last + 1] - self.plain[first + 1]
         n_chars = np.frexp(self.ends[last] - self.starts[first])[1]
         checked = np.zeros(len(first), np.int64)
-        for i in np.flatnonzero((n_digits >= 13) & (n_digits <= 19) & (n_words == 0)):
+        for i in np.flatnonzero(self._is_card_sized(first, last)):
             text = self.passages[self.owners[first[i]]][self.starts[first[i]] : self.ends[last[i]]]
             if _NUMBER.fullmatch(text):
                 checked[i] = 1 + passes_luhn(re.sub("[^0-9]", "", text))
@@ -340,7 +361,7 @@ class _Stretch:
             (words[first - 2], words[first - 1]),
             (words[first - 3], words[first - 2], words[first - 1]),
         )
-        return np.array([_slots(number, *parts) for number, parts in enumerate(features)])
+        return np.array([_slots(i, *features[i]) for i in only or range(len(features))])
 
 
 @dataclass
@@ -393,10 +414,11 @@ class SegmentModel:
         lattice = _Lattice(passages, self._memory)
         # A segment this far below the outside's score of 0 is in no best labelling.
         hopeless = -2 * max(self.transitions.max(), 0)
+        low_enough = hopeless + margin - _ROUNDING
         best, candidates = reduce(np.maximum, self.weights.T), []
         for low in range(0, len(lattice.owners), _STRETCH_TOKENS):
             stretch = _Stretch(lattice, low, low + _STRETCH_TOKENS)
-            hopeful = stretch.ceilings(self, best) + _ROUNDING - margin > hopeless
+            hopeful = stretch.ceilings(self, best, low_enough) > low_enough
             for first, last, features in map(stretch.segments, _bounded(stretch.openers[hopeful])):
                 first, last = first + stretch.offset, last + stretch.offset
                 scores = self.scores(features) - margin
